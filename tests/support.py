@@ -1,8 +1,10 @@
 """Helpers shared by the tests: building small inputs and comparing results with DuckDB's."""
 
+import io
 import math
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tradeloom import schemas
 
 
-def write_inputs(folder: Path, tickers: Sequence[str] = ("aaa",), **tables: Sequence[Mapping]) -> str:
+def write_inputs(
+    folder: Path, tickers: Sequence[str] = ("aaa",), **tables: Sequence[Mapping]
+) -> str:
     """Write all input tables into a folder. Tables and columns that are not given stay empty."""
     folder.mkdir(parents=True, exist_ok=True)
     prices = schemas.layout(price_date=schemas.DATE, **dict.fromkeys(tickers, schemas.DOUBLE))
@@ -32,7 +36,14 @@ def run_sql(statement: str, input_dir: str) -> pa.Table:
             path = Path(input_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def plan_of(df: DataFrame) -> str:
+    """Give the formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:

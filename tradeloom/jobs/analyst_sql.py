@@ -2,7 +2,9 @@
 
 _ENTRIES = "(SELECT dag_run_id, unnest(queries) AS entry FROM query_run_logs)"
 
-APPEND_QUERY_LOG = f"SELECT DISTINCT dag_run_id, entry.* FROM {_ENTRIES} WHERE entry IS NOT NULL"
+APPEND_QUERY_LOG = f"""
+SELECT * REPLACE (query_number::INT AS query_number)
+FROM (SELECT DISTINCT dag_run_id, entry.* FROM {_ENTRIES} WHERE entry IS NOT NULL)"""
 
 QUERY_RUN_HEALTH = f"""
 SELECT dag_run_id, execution_date, count(DISTINCT entry.query_number) AS question_count,

@@ -64,8 +64,10 @@ def store_filled_prices(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     before, after = Observation(), Observation()
     missing = F.count_if(F.col("stock_price").isNull()).alias("missing")
     quotes = prices.long_prices(inputs.prices).observe(before, missing)
-    stored = warehouse.replace("cleaned_prices", prices.carry_forward(quotes).observe(after, missing))
-    log.info("missing prices: %s before filling, %s after", *before.get.values(), *after.get.values())
+    filled = prices.carry_forward(quotes).observe(after, missing)
+    stored = warehouse.replace("cleaned_prices", filled)
+    counts = before.get["missing"], after.get["missing"]
+    log.info("missing prices: %s before filling, %s after", *counts)
     return stored
 
 

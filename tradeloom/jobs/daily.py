@@ -17,8 +17,9 @@ from tradeloom.jobs.analytics import ANALYTICS, HOLIDAY_TRADES
 from tradeloom.jobs.cleaning import CLEANED_TRADES, load_cleaned_trades
 from tradeloom.jobs.publishing import publish_all
 from tradeloom.jobs.runs import Run
-from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades, store_final_stocks
+from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades, merge_sides
 from tradeloom.operators.quality import key_fingerprint
+from tradeloom.operators.ranking import sort_with_repeats
 from tradeloom.operators.reshape import literal_table
 from tradeloom.plans import codes
 from tradeloom.plans.facts import cleaned_fact
@@ -105,15 +106,16 @@ def _stream_and_merge(run: Run, trades: DataFrame, fact: Callable[[], DataFrame]
 
     def merge() -> None:
         batch = codes.encode_trades(side(encoding.BATCH_SIDE), _codebook(run))
-        merged = store_final_stocks(batch, work.read(STREAMED_TRADES), _codebook(run), store)
+        merged = merge_sides(batch, work.read(STREAMED_TRADES))
+        stored = store.replace(FINAL_STOCKS, sort_with_repeats(merged, "transaction_id"))
+        store.replace(encoding.codebook_of(FINAL_STOCKS), _codebook(run))
         found, expected = run_together(
-            spark, [partial(key_fingerprint, each, "transaction_id") for each in (merged, trades)]
+            spark, [partial(key_fingerprint, each, "transaction_id") for each in (stored, trades)]
         )
         if found != expected:
             raise VerificationError(f"{FINAL_STOCKS} has lost or doubled trades")
 
-    for stage in (split, fit, publish, consume, merge):
-        run.stage(stage.__name__, stage)
+    run.stages([split], [fit, publish], [consume], [merge])
 
 
 def _control_totals(warehouse: Warehouse, name: str) -> Row:

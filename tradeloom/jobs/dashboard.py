@@ -28,7 +28,9 @@ SECTOR_TRENDS = Report(
     order=("sector", "trade_date"),
 )
 BUY_VS_SELL = Report(
-    "viz_buy_vs_sell_transactions", "Trades, shares and mean log price per side", reports.buy_vs_sell
+    "viz_buy_vs_sell_transactions",
+    "Trades, shares and mean log price per side",
+    reports.buy_vs_sell,
 )
 ACTIVITY_BY_DAY = Report(
     "viz_trading_activity_by_day", "Trading per day of the week", reports.activity_by_day
@@ -83,7 +85,8 @@ def prepare_dashboard_reports(
         store_encoded_trades(Inputs(spark, input_dir), store)
     codebook = store.read(codebook_of(ENCODED_TRADES))
     coded = stored_summaries(codes.decode_calendar(store.read(ENCODED_TRADES)))
-    return publish_reports(Summaries(*(codes.decode_labels(each, codebook) for each in coded)), store)
+    labelled = Summaries(*(codes.decode_labels(summary, codebook) for summary in coded))
+    return publish_reports(labelled, store)
 
 
 def publish_reports(summaries: Summaries, warehouse: Warehouse) -> DataFrame:

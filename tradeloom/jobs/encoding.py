@@ -111,7 +111,7 @@ def stream_draw(trades: DataFrame, fraction: float = STREAM_FRACTION, seed: int
 def store_sides(fact: DataFrame, is_streamed: Column, warehouse: Warehouse) -> list[DataFrame]:
     """Replace the stream side and the batch side, and return them in that order."""
     sides = {STREAM_SIDE: fact.where(is_streamed), BATCH_SIDE: fact.where(~is_streamed)}
-    return run_together(warehouse.spark, [partial(warehouse.replace, *side) for side in sides.items()])
+    return warehouse.replace_all(sides)
 
 
 def _verify_sides(stream: DataFrame, batch: DataFrame, trades: DataFrame) -> None:

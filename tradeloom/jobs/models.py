@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.plans import anomalies, baselines, forecast, portfolios, segments
 from tradeloom.plans.facts import cleaned_fact
-from tradeloom.plans.prices import filled_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
 
@@ -17,7 +16,7 @@ def ticker_price_stats(
 ) -> DataFrame:
     """Store each ticker's mean, median and deviation of the log price over its trades."""
     inputs = Inputs(spark, input_dir)
-    statistics = baselines.ticker_price_stats(inputs.trades, filled_prices(inputs.prices))
+    statistics = baselines.ticker_price_stats(inputs.trades, inputs.prices)
     return Warehouse(spark, warehouse).replace(TICKER_BASELINES, statistics)
 
 

@@ -1,6 +1,7 @@
 """What the outlier jobs return, in DuckDB SQL."""
 
 from tradeloom.jobs.shared_sql import MEASURES, PRICES, known
+from tradeloom.schemas import TRADE_MEASURES
 
 
 def _fenced(series: str, keys: str) -> str:
@@ -22,7 +23,14 @@ fenced AS (
 
 _FENCED_MEASURES = _fenced("SELECT * FROM measures", "column_name")
 
-IQR_OUTLIERS = f"WITH {MEASURES}, {_FENCED_MEASURES} SELECT * FROM fenced"
+_EVERY_MEASURE = f"(SELECT unnest({list(TRADE_MEASURES)}) AS column_name)"
+
+IQR_OUTLIERS = f"""
+WITH {MEASURES}, {_FENCED_MEASURES}
+SELECT * REPLACE (
+    coalesce(row_count, 0) AS row_count, coalesce(outlier_count, 0) AS outlier_count,
+    needs_treatment IS TRUE AS needs_treatment)
+FROM {_EVERY_MEASURE} LEFT JOIN fenced USING (column_name)"""
 
 _BOTH_SCALES = """
     SELECT stock_ticker, 'raw' AS price_scale, price AS x FROM filled
@@ -39,7 +47,9 @@ _ALL_TREATMENTS = """
 
 OUTLIER_TREATMENT_REPORT = f"""
 WITH {MEASURES}, {_fenced(_ALL_TREATMENTS, "column_name, treatment")}
-SELECT * EXCLUDE (row_count, needs_treatment) FROM fenced"""
+SELECT * EXCLUDE (row_count, needs_treatment) REPLACE (coalesce(outlier_count, 0) AS outlier_count)
+FROM (SELECT *, unnest(['none', 'log', 'winsorized']) AS treatment FROM {_EVERY_MEASURE})
+LEFT JOIN fenced USING (column_name, treatment)"""
 
 TREAT_TRADE_OUTLIERS = f"""
 WITH {MEASURES}, {_FENCED_MEASURES},

@@ -17,10 +17,10 @@ from tradeloom.sources.storage import materialize
 def filter_domains(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the tickers, sectors, account types and date range that the filters offer."""
     inputs = Inputs(spark, input_dir)
-    sector_days = cleaned_fact(inputs, ["trade_date", "sector"]).dropna().distinct()
+    traded = cleaned_fact(inputs, ["stock_ticker", "sector", "trade_date"])
+    traded = materialize(traded.distinct())
     top_customers = reports.top_customers_by_amount(account_summary(inputs))
-    tickers = reports.trading_volume_by_ticker(inputs.trades)
-    return panels.filter_domains(tickers, sector_days, top_customers)
+    return panels.filter_domains(traded, traded.dropna(), top_customers)
 
 
 def ticker_kpis(spark: SparkSession, input_dir: str, ticker: str = ALL) -> DataFrame:

@@ -56,7 +56,8 @@ WITH activity AS (
     SELECT count(*) AS c, min(count(*)) OVER () AS lo, max(count(*)) OVER () AS hi
     FROM trades WHERE customer_id IS NOT NULL GROUP BY customer_id),
 counts AS (
-    SELECT CASE WHEN lo = hi THEN 1 ELSE least(1 + 50 * (c - lo) // (hi - lo), 50) END AS bin_number,
+    SELECT CASE WHEN lo = hi THEN 1
+                ELSE least(1 + 50 * (c - lo) // (hi - lo), 50) END AS bin_number,
         count(*) AS n
     FROM activity GROUP BY ALL)
 SELECT bin_number::INT AS bin_number, lo + (bin_number - 1) * (hi - lo) / 50 AS bin_start,

@@ -18,11 +18,10 @@ from tradeloom.sources.warehouse import Warehouse
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every column of the five raw inputs with its type and its missing values."""
     inputs = Inputs(spark, input_dir)
+    inputs.require(*RAW_TABLES)
+    profiles = {name: profile.null_profile(inputs.delivered(name)) for name in RAW_TABLES}
     return union_by_name(
-        *(
-            profile.null_profile(inputs.delivered(name)).select(F.lit(name).alias("table_name"), "*")
-            for name in RAW_TABLES
-        )
+        *(each.select(F.lit(name).alias("table_name"), "*") for name, each in profiles.items())
     )
 
 

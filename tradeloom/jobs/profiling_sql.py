@@ -1,7 +1,7 @@
 """What the profiling and validation jobs return, in DuckDB SQL."""
 
 from tradeloom.jobs.shared_sql import MEASURES, PRICES, known, over_facts
-from tradeloom.schemas import RAW_TABLES
+from tradeloom.schemas import RAW_TABLES, TRADE_MEASURES
 
 NULL_PROFILE = "\nUNION ALL".join(
     f"""
@@ -24,7 +24,8 @@ WITH {MEASURES},
 numbers AS (
     SELECT * FROM measures
     UNION ALL SELECT 'transaction_id', transaction_id FROM trades
-    UNION ALL SELECT 'customer_id', customer_id FROM trades)
+    UNION ALL SELECT 'customer_id', customer_id FROM trades
+    UNION ALL SELECT unnest({["transaction_id", "customer_id", *TRADE_MEASURES]}), NULL)
 SELECT column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
     min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median_value,
     quantile_cont(x, 0.75) AS q3, max(x) AS max_value
@@ -42,7 +43,10 @@ series AS (
     SELECT column_name AS series_name, x FROM measures
     UNION ALL SELECT 'avg_trade_size_baseline', {known("avg_trade_size_baseline")}
         FROM dim_customer
-    UNION ALL SELECT stock_ticker, price FROM filled),
+    UNION ALL SELECT stock_ticker, price FROM filled
+    UNION ALL SELECT unnest({["avg_trade_size_baseline", *TRADE_MEASURES]}), NULL
+    UNION ALL SELECT upper(column_name), NULL
+        FROM (DESCRIBE daily_trade_prices) WHERE column_name <> 'price_date'),
 moments AS (
     SELECT series_name, count(x) AS n, avg(d ** 2) AS m2, avg(d ** 3) AS m3,
         min(x) = max(x) AS is_constant

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.ranking import sort_rows
 from tradeloom.operators.reshape import union_by_name
+from tradeloom.operators.sizing import unshuffled_if_tiny
 from tradeloom.plans.summaries import Summaries
 from tradeloom.session import run_together
 from tradeloom.sources.warehouse import Warehouse
@@ -24,10 +25,14 @@ class Report:
     order: Sequence[str] = ()
     per_customer: bool = False
 
-    def publish(self, fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def store(self, fact: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the table and return it as stored."""
-        stored = warehouse.replace(self.table, self.build(fact))
-        return sort_rows(stored, *self.order) if self.order else stored
+        return warehouse.replace(self.table, self.build(fact))
+
+    def publish(self, fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Replace the table and return its rows in order."""
+        stored = self.store(fact, warehouse)
+        return sort_rows(unshuffled_if_tiny(stored), *self.order) if self.order else stored
 
 
 def publish_all(
@@ -35,13 +40,13 @@ def publish_all(
 ) -> list[DataFrame]:
     """Replace the tables of all these reports, and return them as stored."""
     sources = [summaries.customers if each.per_customer else summaries.market for each in reports]
-    actions = [partial(each.publish, source, warehouse) for each, source in zip(reports, sources)]
+    actions = [partial(each.store, source, warehouse) for each, source in zip(reports, sources)]
     return run_together(warehouse.spark, actions)
 
 
 def manifest_row(table: str, description: str, stored: DataFrame, **labels: object) -> DataFrame:
     """Describe a stored table in one row, with its size and the time."""
-    return stored.agg(
+    return unshuffled_if_tiny(stored).agg(
         F.lit(table).alias("table_name"),
         *(F.lit(label).alias(name) for name, label in labels.items()),
         F.count("*").alias("row_count"),
@@ -52,5 +57,5 @@ def manifest_row(table: str, description: str, stored: DataFrame, **labels: obje
 
 def publish_manifest(warehouse: Warehouse, name: str, rows: Sequence[DataFrame]) -> DataFrame:
     """Replace a manifest table, and return its names and sizes."""
-    manifest = warehouse.replace(name, union_by_name(*rows).coalesce(1))
+    manifest = warehouse.replace(name, union_by_name(*rows))
     return manifest.drop("description", "created_at")

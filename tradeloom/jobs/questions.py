@@ -52,7 +52,8 @@ def busiest_weekday(
 ) -> DataFrame:
     """Name the day of the week with the most trades, or with the most 'volume' or 'amount'."""
     measure = "total_trade_amount" if by == "amount" else "quantity"
-    return questions.busiest_weekday(cleaned_fact(Inputs(spark, input_dir), ["day_name", measure]), by)
+    fact = cleaned_fact(Inputs(spark, input_dir), ["day_name", measure])
+    return questions.busiest_weekday(fact, by)
 
 
 def tickers_in_tier(spark: SparkSession, input_dir: str, tier: str = "High") -> DataFrame:

@@ -5,9 +5,11 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from tradeloom.errors import MissingColumnError, MissingTableError
+from tradeloom.session import run_together
 from tradeloom.sources.storage import exists, touch
 from tradeloom.sources.warehouse import Warehouse
 
@@ -28,6 +30,11 @@ class Run:
         self.name = f"run_{re.sub(r'[^A-Za-z0-9]+', '_', self.id)[:64]}_{digest}"
         self.work = Warehouse(warehouse.spark, warehouse.path(self.name, "runs"))
 
+    def stages(self, *steps: Sequence[Callable[[], object]]) -> None:
+        """Run steps in order, and the stages of a step side by side, named as their functions."""
+        for step in steps:
+            run_together(self.work.spark, [partial(self.stage, f.__name__, f) for f in step])
+
     def stage(self, name: str, action: Callable[[], object]) -> None:
         """Run a stage unless it is done, and retry it once. Repeating it must be harmless."""
         marker = self.work.path(name, "done")

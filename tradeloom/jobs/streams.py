@@ -100,9 +100,13 @@ def consume_and_merge_stream(
         store_encoded_trades(inputs, store)
     batch, codebook = store.read(ENCODED_TRADES), store.read(codebook_of(ENCODED_TRADES))
     streamed = consume_trades(_trade_topic(inputs, topic), codebook, Run(store, run_id).work)
-    merged = store_final_stocks(batch, streamed, codebook, store)
-    store.export_csv(FINAL_STOCKS, sort_with_repeats(merged, "transaction_id"))
-    return merged
+    merged = merge_sides(batch, streamed)
+    writes = [
+        partial(store.replace, FINAL_STOCKS, merged),
+        partial(store.replace, codebook_of(FINAL_STOCKS), codebook),
+        partial(store.export_csv, FINAL_STOCKS, sort_with_repeats(merged, "transaction_id")),
+    ]
+    return run_together(spark, writes)[0]
 
 
 def materialize_wide_stream(
@@ -157,19 +161,20 @@ def stream_anomaly_flags(
 ) -> DataFrame:
     """Append to `flagged_trades` the records over three deviations from the batch's baselines."""
     store = Warehouse(spark, warehouse)
-    fits = {
-        models.TICKER_BASELINES: models.ticker_price_stats,
-        models.ACCOUNT_BASELINES: models.account_baselines,
-    }
+
+    def baselines(table: str, fit: Callable[..., DataFrame]) -> DataFrame:
+        return store.read(table) if store.has(table) else fit(spark, input_dir, store.root)
+
     tickers, accounts = run_together(
         spark,
         [
-            partial(store.read, table) if store.has(table) else partial(fit, spark, input_dir, store.root)
-            for table, fit in fits.items()
+            partial(baselines, models.TICKER_BASELINES, models.ticker_price_stats),
+            partial(baselines, models.ACCOUNT_BASELINES, models.account_baselines),
         ],
     )
     records = _trade_records(Inputs(spark, input_dir), topic)
-    return append_stream(monitors.anomaly_flags(records, tickers, accounts), store, "flagged_trades")
+    flagged = monitors.anomaly_flags(records, tickers, accounts)
+    return append_stream(flagged, store, "flagged_trades")
 
 
 def consume_trades(topic: Topic, codebook: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -185,19 +190,11 @@ def consume_wide_trades(topic: Topic, codebook: DataFrame, warehouse: Warehouse)
     return append_stream(encoded, warehouse, STREAMED_WIDE_TRADES)
 
 
-def store_final_stocks(
-    batch: DataFrame, streamed: DataFrame, codebook: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Replace `final_stocks` by both encoded sides in id order, and its codebook by theirs."""
-    merged = batch.withColumn("origin", F.lit("batch")).unionByName(
+def merge_sides(batch: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Put encoded batch and stream rows into one table, marked by `origin`. Repeats stay."""
+    return batch.withColumn("origin", F.lit("batch")).unionByName(
         streamed.drop("message_id").withColumn("origin", F.lit("stream"))
     )
-    tables = {
-        FINAL_STOCKS: sort_with_repeats(merged, "transaction_id"),
-        codebook_of(FINAL_STOCKS): codebook,
-    }
-    actions = [partial(warehouse.replace, name, rows) for name, rows in tables.items()]
-    return run_together(warehouse.spark, actions)[0]
 
 
 def _trade_topic(inputs: Inputs, address: str | None) -> Topic:

@@ -81,7 +81,8 @@ def wide_warehouse_run(
     inputs.require(*schemas.RAW_TABLES)
     run = Run(store, run_id)
     wide = partial(store.read_as, WIDE_TRADES, schemas.WIDE_FACT)
-    codebook = cache(partial(read_json_codebook, spark, store.json_path(encoding.FIRST_SEEN_LOOKUP)))
+    master_json = store.json_path(encoding.FIRST_SEEN_LOOKUP)
+    codebook = cache(partial(read_json_codebook, spark, master_json))
 
     def integrate() -> None:
         store_wide_trades(inputs, store)
@@ -112,8 +113,7 @@ def wide_warehouse_run(
         drill_down = store.replace(DRILL_DOWN, decoded, expected_rows=inputs.trades.count())
         publish_all(WIDE_REPORTS, stored_summaries(drill_down), store)
 
-    for independent in ([integrate, fit, republish], [encode, publish], [consume, report]):
-        run_together(spark, [partial(run.stage, stage.__name__, stage) for stage in independent])
+    run.stages([integrate, fit, republish], [encode, publish], [consume, report])
     return _publish_manifest(store)
 
 

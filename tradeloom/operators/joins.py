@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column, quoted
+from tradeloom.operators.sizing import estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tradeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -14,15 +15,13 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 # A key with at least this share of the rows is spread over several tasks.
 HOT_KEY_SHARE = 0.001
 
+# Hot keys are sought in this share of the rows. They decide only where rows go, never which.
+HOT_KEY_PROBE = 0.05
+
 # A stream cannot be searched for hot keys in advance, so all its keys are spread this widely.
 STREAM_SPREAD = 32
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Give the optimizer's size of a DataFrame, which starts from the size of its files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table with at most one row per value of `keys`.
@@ -66,7 +65,7 @@ def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int
     """Find each lookup's frequent keys in one pass: at most 1 / HOT_KEY_SHARE, null included."""
     if rows.isStreaming or not lookups:
         return [None] * len(lookups)
-    hashes = rows.select(
+    hashes = rows.sample(HOT_KEY_PROBE, seed=0).select(
         [F.xxhash64(*map(column, each.keys)).alias(f"key{i}") for i, each in enumerate(lookups)]
     )
     return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
@@ -78,7 +77,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int] | None)
     The salt is the partition a row comes from. Unlike a hash of the row it separates exact
     copies, and unlike a random number it is the same when a lost task runs again.
     """
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shuffle_partitions(rows)
     if hot_hashes is None:
         is_hot, spread = F.lit(True), min(spread, STREAM_SPREAD)
     else:

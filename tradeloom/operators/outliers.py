@@ -118,7 +118,8 @@ def treatment_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             scale = partial(apply_treatment, treatment=treatment, statistics=ranked[name])
             ranks = ranked[loggable[name] if treatment == LOG else name]
             q1, q3 = ranks.quantile(_Q1, scale), ranks.quantile(_Q3, scale)
-            series.append(_count(scale(column(name)), q1, q3, column_name=name, treatment=treatment))
+            treated = scale(column(name))
+            series.append(_count(treated, q1, q3, column_name=name, treatment=treatment))
     return _with_fences(_one_row_each(df, series), ["column_name", "treatment"]).drop("row_count")
 
 

@@ -21,10 +21,12 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 def orphan_keys(fact: DataFrame, key: str, dimension: DataFrame, dimension_key: str) -> DataFrame:
     """List each `key_value` of the fact, null included, that the dimension lacks.
 
-    Both sides are reduced to one row per key before any shuffle, so hot keys cost nothing.
+    Both sides are reduced to one row per key before they meet, so hot keys cost nothing. This is
+    not written as an anti join, which the optimizer may move below the grouping.
     """
-    known = dimension.select(column(dimension_key).alias("key_value")).distinct()
-    return _key_counts(fact, key).join(known, "key_value", "left_anti")
+    known = dimension.select(column(dimension_key).alias("known")).distinct()
+    matched = _key_counts(fact, key).join(known, F.col("key_value") == F.col("known"), "left")
+    return matched.where(F.col("known").isNull()).drop("known")
 
 
 def key_fingerprint(df: DataFrame, key: str) -> tuple[int, ...]:

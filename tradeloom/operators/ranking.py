@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column
 from tradeloom.functions.numeric import percent
-from tradeloom.operators.joins import estimated_bytes
+from tradeloom.operators.sizing import is_tiny, shuffle_partitions
 from tradeloom.sources.storage import materialize
 
-SINGLE_TASK_BYTES = 16 << 20
-
 
 def _ordering(key: str) -> Column:
     if key.startswith("-"):
@@ -32,9 +30,13 @@ def sort_with_repeats(df: DataFrame, *keys: str) -> DataFrame:
     """Sort by keys of which one value may fill much of the table.
 
     Equal keys are ordered by the partition they come from, so ranges can be cut between them.
+    The number of ranges is fixed, because copies compress so well that adaptive execution would
+    take their ranges for small and merge them again.
     """
+    order = [_ordering(key) for key in keys]
     tagged = df.withColumn("_source", F.spark_partition_id())
-    return sort_rows(tagged, *keys, "_source").drop("_source")
+    ranges = tagged.repartitionByRange(shuffle_partitions(df), *order, "_source")
+    return ranges.drop("_source").sortWithinPartitions(*order)
 
 
 def sort_by_category(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -71,12 +73,12 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> D
     and then shifted by the number of rows in the group's earlier ranges.
     """
     rows = materialize(df)
-    if estimated_bytes(rows) <= SINGLE_TASK_BYTES:
+    if is_tiny(rows):
         in_group = Window.partitionBy(group).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(in_group).cast("bigint") - 1)
+        return rows.coalesce(1).withColumn(name, F.row_number().over(in_group).cast("bigint") - 1)
 
-    ranges = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges)
+    ranges = rows.repartitionByRange(shuffle_partitions(df), group, *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     rows_so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
     starts = ranges.groupBy(group, "_range").count()
     starts = starts.select(group, "_range", (rows_so_far - F.col("count")).alias("_start"))

@@ -1,7 +1,7 @@
 """Random draws of an exact size that do not depend on row order or file layout.
 
 A seeded 64-bit hash of an integer key puts the keys in a random order; on such keys the hash is
-one-to-one, so there are no ties. The hash at a given place of that order is found without
+one-to-one, so there are no ties. The key at a given place of that order is found without
 sorting, by counting hashes per leading bits and then looking closer at the prefix that holds it.
 """
 
@@ -10,6 +10,7 @@ import random
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _HASH_BITS = 64
 _FEWEST_BITS_PER_PASS = 4
 
 
+class _Bucket(NamedTuple):
+    prefix: int
+    size: int
+    lowest_key: int
+    highest_key: int
+
+
 def drawn_fraction(df: DataFrame, key: str, fraction: float, seed: int) -> Column:
     """Give a test that is true for exactly floor(fraction * n) of the n distinct integer keys.
 
@@ -37,9 +45,10 @@ def drawn_fraction(df: DataFrame, key: str, fraction: float, seed: int) -> Colum
         size = math.floor(key_count * Fraction(str(fraction)))
         return [size - 1] if size else []
 
-    draw = _draw(key, seed)
-    cut_off = _draws_at(df.select(draw.alias("draw")).distinct(), last_place)
-    return draw <= cut_off[0] if cut_off else F.lit(False)
+    last_drawn = _keys_at(df.select(column(key).alias("key")).distinct(), seed, last_place)
+    if not last_drawn:
+        return F.lit(False)
+    return _draw(column(key), seed) <= _draw(F.lit(last_drawn[0]), seed)
 
 
 def split_by_key(
@@ -60,53 +69,55 @@ def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     def places(row_count: int) -> list[int]:
         return random.Random(seed).sample(range(row_count), min(size, row_count))
 
-    draw = _draw(key, seed)
-    times_drawn = Counter(_draws_at(df.select(draw.alias("draw")), places))
-    drawn = literal_table(df.sparkSession, [*times_drawn.items()], layout(_draw=BIGINT, _times=INT))
+    times_drawn = Counter(_keys_at(df.select(column(key).alias("key")), seed, places))
+    drawn = literal_table(df.sparkSession, [*times_drawn.items()], layout(_key=BIGINT, _times=INT))
     return (
-        df.join(drawn, draw == F.col("_draw"))
-        .dropDuplicates(["_draw"])
+        df.where(column(key).isin(*times_drawn))
+        .distinct()
+        .join(drawn, column(key) == F.col("_key"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-        .drop("_draw", "_times", "_copy")
+        .drop("_key", "_times", "_copy")
     )
 
 
-def _draw(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed).cast("bigint"), column(key).cast("bigint"))
+def _draw(key: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), key.cast("bigint"))
+
 
+def _keys_at(keys: DataFrame, seed: int, choose: Callable[[int], Sequence[int]]) -> list[int]:
+    """Find the keys at the places (from 0) of the random order that `choose` picks out of n."""
+
+    def prefix(bits: int) -> Column:
+        return F.shiftright(_draw(F.col("key"), seed), _HASH_BITS - bits)
+
+    def count(candidates: DataFrame, bits: int) -> list[_Bucket]:
+        buckets = candidates.groupBy(prefix(bits)).agg(F.count("*"), F.min("key"), F.max("key"))
+        return sorted(_Bucket(*row) for row in buckets.collect())
 
-def _draws_at(draws: DataFrame, choose_places: Callable[[int], Sequence[int]]) -> list[int]:
-    """Find the draws at some places (from 0) of their sorted order, chosen given their number."""
     bits = PREFIX_BITS
-    counts = _prefix_counts(draws, bits)
-    targets = [_locate(counts, place) for place in choose_places(sum(counts.values()))]
-    while targets and bits < _HASH_BITS:
-        prefixes = {prefix for prefix, _ in targets}
+    buckets = count(keys, bits)
+    targets = [_locate(buckets, place) for place in choose(sum(each.size for each in buckets))]
+    while mixed := {each for each, _ in targets if each.lowest_key != each.highest_key}:
         step = _HASH_BITS - bits
-        if sum(counts[prefix] for prefix in prefixes) > 2**PREFIX_BITS:
-            affordable = PREFIX_BITS - (len(prefixes) - 1).bit_length()
+        if sum(each.size for each in mixed) > 2**PREFIX_BITS:
+            affordable = PREFIX_BITS - (len(mixed) - 1).bit_length()
             step = min(step, max(affordable, _FEWEST_BITS_PER_PASS))
-        counts = _prefix_counts(draws.where(_prefix(bits).isin(prefixes)), bits + step)
-        longer = defaultdict(dict)
-        for prefix, count in counts.items():
-            longer[prefix >> step][prefix] = count
-        targets = [_locate(longer[prefix], place) for prefix, place in targets]
+        candidates = keys.where(prefix(bits).isin(*(each.prefix for each in mixed)))
         bits += step
-    return [draw for draw, _ in targets]
-
-
-def _prefix(bits: int) -> Column:
-    return F.shiftright("draw", _HASH_BITS - bits)
-
-
-def _prefix_counts(draws: DataFrame, bits: int) -> dict[int, int]:
-    return dict(sorted(draws.groupBy(_prefix(bits)).count().collect()))
-
-
-def _locate(counts: dict[int, int], place: int) -> tuple[int, int]:
-    """Find the prefix that holds a place, and the place within that prefix."""
-    for prefix, count in counts.items():
-        if place < count:
-            return prefix, place
-        place -= count
+        parts = defaultdict(list)
+        for part in count(candidates, bits):
+            parts[part.prefix >> step].append(part)
+        targets = [
+            _locate(parts[bucket.prefix], place) if bucket in mixed else (bucket, place)
+            for bucket, place in targets
+        ]
+    return [bucket.lowest_key for bucket, _ in targets]
+
+
+def _locate(buckets: Sequence[_Bucket], place: int) -> tuple[_Bucket, int]:
+    """Find the bucket that holds a place, and the place within that bucket."""
+    for bucket in buckets:
+        if place < bucket.size:
+            return bucket, place
+        place -= bucket.size
     raise RuntimeError("the table changed while it was being sampled")

@@ -14,9 +14,7 @@ from tradeloom.schemas import INT, STRING, layout
 from tradeloom.session import isolated_session
 
 PREVIEW_CHARACTERS = 500
-
-# A result up to this many rows is counted and previewed by a single execution.
-HEAD_ROWS = 1000
+PREVIEW_ROWS = 20
 
 _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -104,11 +102,14 @@ def measure(result: DataFrame) -> Measured:
 
     `count()` would skip the selected expressions, and with them any error that they raise.
     """
-    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    head = result.select(F.left(text, F.lit(PREVIEW_CHARACTERS))).take(HEAD_ROWS + 1)
-    preview = f"[{', '.join(row[0] for row in head)}]"[:PREVIEW_CHARACTERS]
-    if len(head) <= HEAD_ROWS:
-        return Measured(len(head), preview)
-    size = Observation()
-    result.observe(size, F.count("*").alias("rows")).write.save(format="noop", mode="append")
-    return Measured(size.get["rows"], preview)
+    rows = result.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+    text = F.left(F.to_json("row", {"ignoreNullFields": "false"}), F.lit(PREVIEW_CHARACTERS))
+    first_rows = F.collect_list(F.when(F.col("place") < PREVIEW_ROWS, text))
+    seen = Observation()
+    watched = rows.observe(seen, F.count("*").alias("rows"), first_rows.alias("head"))
+    watched.write.save(format="noop", mode="append")
+    row_count, head = seen.get["rows"], seen.get["head"]
+    # The head comes from the first partition, which may be shorter than the preview.
+    if len(head) < min(row_count, PREVIEW_ROWS):
+        head = [row[0] for row in rows.select(text).take(PREVIEW_ROWS)]
+    return Measured(row_count, f"[{', '.join(head)}]"[:PREVIEW_CHARACTERS])

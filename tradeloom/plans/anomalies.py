@@ -5,8 +5,8 @@ the week, or a holiday). Each starts from the habits of the customer's account t
 the customer's own as trades accumulate. A trade is always judged without itself, so that it
 cannot pass as normal by having shaped the profile.
 
-Each part's surprise is the log of how much less likely the trade is than a typical one. The
-parts add up, so several mild oddities together can weigh as much as one glaring one.
+Each part's surprise is the log of how much less likely the trade is than the customer's typical
+one. The parts add up, so several mild oddities together can weigh as much as one glaring one.
 """
 
 import math
@@ -45,14 +45,9 @@ def score_trades(inputs: Inputs, rarity: float = 1000.0) -> DataFrame:
     habits = materialize(_customer_habits(trades, inputs.customers))
     peers = materialize(_peer_habits(habits))
 
-    own = habits.drop(*_SUMS).where(F.col("customer_id").isNotNull())
-    profiles = materialize(attach(own, Lookup(peers, ["peer_group", *_CHOICES])))
-    strangers = peers.where(F.col("peer_group") == _UNKNOWN)
-    is_known = F.col("customer_id").isNotNull()
-    judged = attach(trades.where(is_known), Lookup(profiles, ["customer_id", *_CHOICES], grows=True))
-    judged = judged.unionByName(
-        attach(trades.where(~is_known), Lookup(strangers, _CHOICES)), allowMissingColumns=True
-    )
+    judged = attach(trades, Lookup(habits.drop(*_SUMS), ["customer_id", *_CHOICES], grows=True))
+    judged = judged.fillna(_UNKNOWN, ["peer_group"])
+    judged = attach(judged, Lookup(peers, ["peer_group", *_CHOICES]))
 
     scored = judged.withColumn("size_z", _size_z()).select(
         *_SHOWN,
@@ -65,7 +60,11 @@ def score_trades(inputs: Inputs, rarity: float = 1000.0) -> DataFrame:
     is_anomaly = score >= math.log(rarity)
     reason = F.when(size == largest, "size").when(stock == largest, "stock").otherwise("timing")
     return scored.withColumns(
-        {"anomaly_score": score, "is_anomaly": is_anomaly, "main_reason": F.when(is_anomaly, reason)}
+        {
+            "anomaly_score": score,
+            "is_anomaly": is_anomaly,
+            "main_reason": F.when(is_anomaly, reason),
+        }
     )
 
 
@@ -81,7 +80,7 @@ def _features(inputs: Inputs) -> DataFrame:
 
 
 def _customer_habits(trades: DataFrame, customers: DataFrame) -> DataFrame:
-    """Total each customer's trades per stock and timing, beside the customer's `own_` totals.
+    """Total each customer's trades per stock and timing, beside the customer's `own_` figures.
 
     However active, a customer has at most one row per listed stock and timing.
     """
@@ -89,31 +88,48 @@ def _customer_habits(trades: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("*").alias("trades"),
         F.count("size").alias("sized"),
         F.sum("size").alias("size_sum"),
-        F.sum(F.pow("size", 2)).alias("size_squares"),
+        F.sum(F.col("size") * F.col("size")).alias("size_squares"),
     )
     groups = customers.selectExpr("customer_id", "account_type AS peer_group")
-    customer = Window.partitionBy("customer_id")
-    own = {f"own_{name}": F.sum(name).over(customer) for name in _SUMS}
-    own |= {f"own_{c}": F.sum("trades").over(Window.partitionBy("customer_id", c)) for c in _CHOICES}
-    return cells.join(groups, "customer_id", "left").fillna(_UNKNOWN, ["peer_group"]).withColumns(own)
+    cells = cells.join(groups, "customer_id", "left").fillna(_UNKNOWN, ["peer_group"])
+    return _with_group_figures(cells, "customer_id", "own")
 
 
 def _peer_habits(habits: DataFrame) -> DataFrame:
-    """Give each account type's size moments, and its shares and entropies of stock and timing."""
-    cells = habits.groupBy("peer_group", *_CHOICES).agg(*(F.sum(c).alias(c) for c in _SUMS))
+    """Give each account type's choices, and how its sizes vary within and between customers."""
+    explained = F.col("size_sum") * F.try_divide("own_size_sum", "own_sized")
+    cells = habits.groupBy("peer_group", *_CHOICES).agg(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.sum(F.col("size_squares") - explained).alias("scatter"),
+        F.sum(F.col("sized") - F.try_divide("sized", "own_sized")).alias("freedom"),
+    )
     group = Window.partitionBy("peer_group")
-    trades, sized, size_sum, size_squares = (F.sum(name).over(group) for name in _SUMS)
-    mean = F.try_divide(size_sum, sized)
-    shares = {
-        f"{c}_share": F.sum("trades").over(Window.partitionBy("peer_group", c)) / trades
-        for c in _CHOICES
-    }
-    entropies = {
-        f"{c}_entropy": -F.sum(F.col("trades") * F.log(f"{c}_share")).over(group) / trades
-        for c in _CHOICES
-    }
-    moments = {"peer_mean": mean, "peer_variance": F.try_divide(size_squares, sized) - mean * mean}
-    return cells.withColumns(shares).withColumns(entropies | moments).drop(*_SUMS)
+    mean = F.try_divide("peer_size_sum", "peer_sized")
+    variance = F.try_divide("peer_size_squares", "peer_sized") - mean * mean
+    pooled = F.try_divide(F.sum("scatter").over(group), F.sum("freedom").over(group))
+    within = F.greatest(F.coalesce(pooled, variance), F.lit(MIN_SIZE_VARIANCE))
+    return _with_group_figures(cells, "peer_group", "peer").select(
+        "peer_group",
+        *_CHOICES,
+        *((F.col(f"peer_{c}") / F.col("peer_trades")).alias(f"peer_{c}_share") for c in _CHOICES),
+        *(f"peer_{choice}_entropy" for choice in _CHOICES),
+        mean.alias("peer_mean"),
+        within.alias("within_variance"),
+        F.greatest(variance - within, F.lit(MIN_SIZE_VARIANCE)).alias("between_variance"),
+    )
+
+
+def _with_group_figures(cells: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add each group's totals, its trades with the cell's stock and timing, and their entropies."""
+    group = Window.partitionBy(key)
+    totals = {f"{prefix}_{name}": F.sum(name).over(group) for name in _SUMS}
+    entropies = {}
+    for choice in _CHOICES:
+        totals[f"{prefix}_{choice}"] = F.sum("trades").over(Window.partitionBy(key, choice))
+        share = F.col(f"{prefix}_{choice}") / F.col(f"{prefix}_trades")
+        weight = F.col("trades") / F.col(f"{prefix}_trades")
+        entropies[f"{prefix}_{choice}_entropy"] = F.sum(-weight * F.log(share)).over(group)
+    return cells.withColumns(totals).withColumns(entropies)
 
 
 def _without_this_trade(total: str, contribution: Column | int) -> Column:
@@ -121,20 +137,27 @@ def _without_this_trade(total: str, contribution: Column | int) -> Column:
 
 
 def _size_z() -> Column:
-    """Standardize the log size by the posterior mean and variance of the customer's others."""
-    size, peer_mean = F.col("size"), F.col("peer_mean")
-    weight = _without_this_trade("sized", 1) + SIZE_PRIOR_TRADES
-    total = _without_this_trade("size_sum", size) + SIZE_PRIOR_TRADES * peer_mean
-    squares = _without_this_trade("size_squares", size * size) + SIZE_PRIOR_TRADES * (
-        F.col("peer_variance") + peer_mean * peer_mean
-    )
-    mean = total / weight
-    variance = F.greatest(squares / weight - mean * mean, F.lit(MIN_SIZE_VARIANCE))
-    return (size - mean) / F.sqrt(variance * (1 + 1 / weight))
+    """Standardize the log size by what the customer's other trades and the peers predict."""
+    size, within = F.col("size"), F.col("within_variance")
+    count = _without_this_trade("sized", 1)
+    total = _without_this_trade("size_sum", size)
+    scatter = _without_this_trade("size_squares", size * size) - F.try_divide(total * total, count)
+
+    # The more customers differ from each other, the sooner their own mean is believed.
+    peer_weight = within / F.col("between_variance")
+    mean = (total + peer_weight * F.col("peer_mean")) / (count + peer_weight)
+    blended = (scatter + SIZE_PRIOR_TRADES * within) / (count - 1 + SIZE_PRIOR_TRADES)
+    variance = F.coalesce(blended, within)
+    return (size - mean) / F.sqrt(variance * (1 + 1 / (count + peer_weight)))
 
 
 def _choice_surprise(choice: str) -> Column:
-    """Compare a choice's smoothed frequency for the customer with that of a typical choice."""
-    chosen = _without_this_trade(choice, 1) + CHOICE_PRIOR_TRADES * F.col(f"{choice}_share")
-    likelihood = chosen / (_without_this_trade("trades", 1) + CHOICE_PRIOR_TRADES)
-    return -F.log(likelihood) - F.col(f"{choice}_entropy")
+    """Compare a choice's smoothed frequency with that of the customer's typical choice."""
+    others = _without_this_trade("trades", 1)
+
+    def blend(own_total: Column, peers: str) -> Column:
+        return (own_total + CHOICE_PRIOR_TRADES * F.col(peers)) / (others + CHOICE_PRIOR_TRADES)
+
+    likelihood = blend(_without_this_trade(choice, 1), f"peer_{choice}_share")
+    own_entropy = F.coalesce(f"own_{choice}_entropy", F.lit(0.0))
+    return -F.log(likelihood) - blend(others * own_entropy, f"peer_{choice}_entropy")

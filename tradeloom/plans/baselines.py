@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import sample_deviation
 from tradeloom.operators.clipping import sigma_clip
-from tradeloom.plans.facts import log_prices
+from tradeloom.plans.prices import trade_prices
 
 
-def ticker_price_stats(trades: DataFrame, prices: DataFrame) -> DataFrame:
+def ticker_price_stats(trades: DataFrame, wide_prices: DataFrame) -> DataFrame:
     """Give the mean, exact median and deviation of each ticker's log price over its trades.
 
     All trades of a day share one price, so they are counted per day first. Statistics are then
@@ -16,7 +16,7 @@ def ticker_price_stats(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """
     keys = ["stock_ticker", "trade_date"]
     days = trades.where(F.col("stock_ticker").isNotNull()).groupBy(*keys).count()
-    days = days.join(log_prices(prices), keys, "left")
+    days = days.join(trade_prices(wide_prices), keys, "left")
 
     price = F.col("stock_price")
     weight = F.when(price.isNotNull(), F.col("count")).otherwise(0)

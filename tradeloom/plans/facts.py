@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.operators.filters import slice_by
 from tradeloom.operators.joins import Lookup, attach
-from tradeloom.operators.outliers import log_transformed, winsorized
+from tradeloom.operators.outliers import winsorized
 from tradeloom.operators.reshape import union_by_name
-from tradeloom.plans.prices import filled_prices, imputed_prices
+from tradeloom.plans.prices import imputed_prices, trade_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
 
@@ -48,8 +48,7 @@ def cleaned_fact(
     ]
     derived = {}
     if {"stock_price", "total_trade_amount"}.intersection(columns):
-        prices = filled_prices(inputs.prices) if prices is None else prices
-        lookups.append(Lookup(log_prices(prices), _PRICE_KEYS))
+        lookups.append(Lookup(trade_prices(inputs.prices, prices), _PRICE_KEYS))
     if "total_trade_amount" in columns:
         derived["total_trade_amount"] = F.col("raw_price") * F.col("quantity")
     if "average_trade_size" in columns:
@@ -69,16 +68,6 @@ def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.n
     return joined.withColumn("calendar_date", F.col("trade_date")).select(*columns)
 
 
-def log_prices(prices: DataFrame) -> DataFrame:
-    """Key long prices by `trade_date`, with `raw_price` and its logarithm as `stock_price`."""
-    return prices.select(
-        F.col("price_date").alias("trade_date"),
-        "stock_ticker",
-        F.col("stock_price").alias("raw_price"),
-        log_transformed(prices, "stock_price").alias("stock_price"),
-    )
-
-
 def observed_labels(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """Give few rows that show every label of these fact columns, with its first transaction_id.
 

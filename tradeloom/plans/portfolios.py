@@ -84,7 +84,8 @@ def portfolio_risk(inputs: Inputs, confidence: float = 0.95, lookback_days: int
     held = net_quantities(inputs.trades).where(F.col("net_quantity") != 0)
     held = attach(held, Lookup(materialize(stocks), ["stock_ticker"]))
     books = _books(held.withColumn("value", F.col("net_quantity") * F.col("last_price")))
-    books = books.join(inputs.customers.select("customer_id", "account_type"), "customer_id", "left")
+    accounts = inputs.customers.select("customer_id", "account_type")
+    books = books.join(accounts, "customer_id", "left")
 
     simulate = _simulation(inputs.spark.sparkContext.broadcast(returns), confidence)
     gross = F.col("gross_exposure")
@@ -129,7 +130,9 @@ def _return_matrix(history: DataFrame) -> tuple[DataFrame, np.ndarray]:
     series = history.select("stock_ticker", "returns").toArrow().sort_by("stock_ticker")
     names: Sequence[str] = series["stock_ticker"].to_pylist()
     flat = series["returns"].combine_chunks().flatten().to_numpy()
-    places = literal_table(history.sparkSession, [*enumerate(names)], layout(place=INT, stock_ticker=STRING))
+    places = literal_table(
+        history.sparkSession, [*enumerate(names)], layout(place=INT, stock_ticker=STRING)
+    )
     return places, flat.reshape(len(names), len(flat) // max(len(names), 1))
 
 
@@ -137,7 +140,7 @@ def _books(held: DataFrame) -> DataFrame:
     """Fold positions into one row per customer, with at most one holding per price column."""
     size = F.abs("value")
     holding = F.when(F.col("value").isNotNull(), F.struct("place", "value"))
-    sectors = held.groupBy("customer_id", "sector").agg(
+    sectors = held.repartition("customer_id").groupBy("customer_id", "sector").agg(
         F.count("*").alias("positions"),
         F.count_if(F.col("value").isNull()).alias("unpriced"),
         F.sum("value").alias("net"),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import nan_to_null
 from tradeloom.operators.fill import fill_from, forward_fill
-from tradeloom.operators.outliers import iqr_outliers_by_group
+from tradeloom.operators.outliers import iqr_outliers_by_group, log_transformed
 from tradeloom.operators.quality import count_with_sample_dates
 from tradeloom.operators.reshape import to_long
+from tradeloom.operators.sizing import unshuffled_if_tiny
 
 
 def tickers(wide: DataFrame) -> list[str]:
@@ -19,7 +20,7 @@ def long_prices(wide: DataFrame) -> DataFrame:
     """Turn one column per ticker into one row per date and ticker. Gaps stay, as null."""
     named = wide.toDF(*(name if name == "price_date" else name.upper() for name in wide.columns))
     cells = to_long(named, tickers(wide), "stock_ticker", "stock_price", keep=["price_date"])
-    return cells.withColumn("stock_price", nan_to_null(F.col("stock_price")))
+    return unshuffled_if_tiny(cells).withColumn("stock_price", nan_to_null(F.col("stock_price")))
 
 
 def carry_forward(prices: DataFrame) -> DataFrame:
@@ -32,6 +33,20 @@ def filled_prices(wide: DataFrame) -> DataFrame:
     return carry_forward(long_prices(wide))
 
 
+def trade_prices(wide: DataFrame, filled: DataFrame | None = None) -> DataFrame:
+    """Give each `trade_date` and ticker its `raw_price`, and its logarithm as `stock_price`.
+
+    `filled` supplies the filled prices if they are already stored.
+    """
+    quotes = long_prices(wide) if filled is None else filled
+    return (carry_forward(quotes) if filled is None else filled).select(
+        F.col("price_date").alias("trade_date"),
+        "stock_ticker",
+        F.col("stock_price").alias("raw_price"),
+        log_transformed(quotes, "stock_price").alias("stock_price"),
+    )
+
+
 def estimate_prices(trades: DataFrame, value: str = "cumulative_portfolio_value") -> DataFrame:
     """Estimate each day's and ticker's price as its trades' summed value per share.
 
@@ -54,12 +69,14 @@ def imputed_prices(wide: DataFrame, trades: DataFrame) -> DataFrame:
     is_known = F.col("stock_price").isNotNull()
 
     def credit(prices: DataFrame, source: str) -> DataFrame:
-        return prices.withColumn("price_source", F.coalesce("price_source", F.when(is_known, source)))
+        earliest_source = F.coalesce("price_source", F.when(is_known, source))
+        return prices.withColumn("price_source", earliest_source)
 
     keys = ["price_date", "stock_ticker"]
     estimates = estimate_prices(trades).withColumnRenamed("trade_date", "price_date")
     prices = long_prices(wide).withColumn("price_source", F.when(is_known, "observed"))
-    prices = credit(fill_from(prices, "stock_price", estimates, "estimated_price", keys), "estimated")
+    prices = fill_from(prices, "stock_price", estimates, "estimated_price", keys)
+    prices = credit(prices, "estimated")
     return credit(carry_forward(prices), "carried").where(is_known)
 
 

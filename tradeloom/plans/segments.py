@@ -13,12 +13,13 @@ def customer_segments(trades: DataFrame, segments: int = 5, seed: int = 42) -> D
     Counts and sizes have long tails, so they are compared as logarithms; otherwise the few
     largest customers would take segments of their own.
     """
+    shares = F.abs(F.col("quantity").cast("double"))
     habits = materialize(
         trades.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("transaction_count"),
-            F.coalesce(F.avg(F.abs(F.col("quantity").cast("double"))), F.lit(0.0)).alias("mean_quantity"),
+            F.coalesce(F.avg(shares), F.lit(0.0)).alias("mean_quantity"),
             (F.count_if(F.col("transaction_type") == "BUY") / F.count("*")).alias("buy_share"),
         )
     )

@@ -34,7 +34,7 @@ def _header_names(header: Column) -> Column:
 def file_schemas(lines: DataFrame) -> DataFrame:
     """Report each file's missing and unexpected columns, and its number of data lines."""
     files = lines.groupBy("file_name").agg(F.count_if(_is_data()).alias("data_lines"))
-    headers = lines.where(_is_header()).select("file_name", "line_text").dropDuplicates(["file_name"])
+    headers = lines.where(_is_header()).dropDuplicates(["file_name"])
     names = F.coalesce(_header_names(F.col("line_text")), F.array().cast("array<string>"))
     missing = F.array_except(F.lit(TRADES.names), names)
     extra = F.filter(names, lambda name: ~name.isin(TRADES.names))
@@ -58,9 +58,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.where(_is_header() & (F.col("line_text") != ""))
         .dropDuplicates(["file_name"])
         .select("file_name", names)
-        .select("file_name", F.size("names").alias("width"), places.cast("array<int>").alias("places"))
+        .select(
+            "file_name", F.size("names").alias("width"), places.cast("array<int>").alias("places")
+        )
     )
-    placed = attach(lines.where(_is_data()), Lookup(materialize(layouts), ["file_name"], grows=True))
+    by_file = Lookup(materialize(layouts), ["file_name"], grows=True)
+    placed = attach(lines.where(_is_data()), by_file)
     split = placed.withColumn("fields", csv_fields(F.col("line_text")))
 
     picked = split.withColumns(
@@ -73,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         {f"{c}_text": F.nullif(unquote(F.col(f"{c}_text")), F.lit("")) for c in TRADES.names}
     )
     typed = texts.withColumns(
-        {field.name: parse_strictly(F.col(f"{field.name}_text"), field.dataType) for field in TRADES}
+        {each.name: parse_strictly(F.col(f"{each.name}_text"), each.dataType) for each in TRADES}
     )
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
     return typed.withColumn("reason", _reason()).select(

@@ -1,4 +1,4 @@
-"""Key, reference, sign and calendar checks of the raw inputs, with all their rows left in."""
+"""Key, sign and calendar checks of the raw inputs, with all their rows left in."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def _offending_keys(inputs: Inputs) -> tuple[dict[str, DataFrame], dict[str, Dat
     for foreign_key, (table, key) in _FOREIGN_KEYS.items():
         dimension = inputs.table(table)
         repeated[f"duplicate_{key}"] = duplicate_keys(dimension, key)
-        unmatched[f"missing_{foreign_key}"] = orphan_keys(inputs.trades, foreign_key, dimension, key)
+        orphans = orphan_keys(inputs.trades, foreign_key, dimension, key)
+        unmatched[f"missing_{foreign_key}"] = orphans
     return repeated, unmatched
 
 
@@ -70,7 +71,7 @@ def calendar_consistency(dim_date: DataFrame) -> DataFrame:
         "is_weekend": weekday >= len(WORKING_DAYS),
     }
     wrong = dim_date.select(
-        [F.when(~F.col(name).eqNullSafe(right), date).alias(name) for name, right in expected.items()]
+        [F.when(~F.col(c).eqNullSafe(right), date).alias(c) for c, right in expected.items()]
     )
     every_check = literal_table(dim_date.sparkSession, [*zip(expected)], layout(check_name=STRING))
     dates = union_by_name(to_long(wrong, [*expected], "check_name", "wrong_date"), every_check)

@@ -31,10 +31,7 @@ def replace_column_lookups(
     warehouse: Warehouse, codebook: DataFrame, columns: Sequence[str], prefix: str
 ) -> None:
     """Replace the table `<prefix>_<column>` for each column."""
-    run_together(
-        warehouse.spark,
-        [partial(warehouse.replace, f"{prefix}_{c}", _of_column(codebook, c)) for c in columns],
-    )
+    warehouse.replace_all({f"{prefix}_{name}": _of_column(codebook, name) for name in columns})
 
 
 def read_csv_codebook(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tradeloom import schemas
 from tradeloom.errors import MissingTableError
 from tradeloom.operators.ranking import latest_per_key
 from tradeloom.operators.reshape import align_schema, nans_to_nulls, require_columns
+from tradeloom.operators.sizing import unshuffled_if_tiny
 from tradeloom.session import run_together
 from tradeloom.sources.files import read_csv
 from tradeloom.sources.storage import exists, join_path
@@ -79,12 +80,12 @@ class Inputs:
     @cached_property
     def stocks(self) -> DataFrame:
         """One row per listed ticker."""
-        return self.table("dim_stock").dropDuplicates(["stock_ticker"])
+        return unshuffled_if_tiny(self.table("dim_stock")).dropDuplicates(["stock_ticker"])
 
     @cached_property
     def calendar(self) -> DataFrame:
         """One row per calendar date."""
-        return self.table("dim_date").dropDuplicates(["calendar_date"])
+        return unshuffled_if_tiny(self.table("dim_date")).dropDuplicates(["calendar_date"])
 
 
 def _declared_types(name: str, columns: list[str]) -> StructType:

@@ -1,7 +1,8 @@
 """The folder of Parquet tables and exported files that jobs write to."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from tradeloom.errors import MissingTableError, VerificationError
 from tradeloom.operators.joins import except_keys
 from tradeloom.operators.reshape import require_columns
+from tradeloom.session import run_together
 from tradeloom.sources.files import write_csv, write_json
 from tradeloom.sources.storage import exists, join_path, list_folder, scratch_folder
 
@@ -63,6 +65,10 @@ class Warehouse:
             raise VerificationError(f"{name} holds {found} rows instead of {expected_rows}")
         return stored
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables side by side, and return them as stored."""
+        return run_together(self.spark, [partial(self.replace, *each) for each in tables.items()])
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return all that it holds."""
         df.write.parquet(self.path(name), mode="append")
@@ -76,7 +82,7 @@ class Warehouse:
 
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Replace a CSV export and return its folder."""
-        path = self.path(name, "files") + ".csv"
+        path = self.csv_path(name)
         write_csv(df, path, mode="overwrite")
         return path
 
@@ -86,6 +92,10 @@ class Warehouse:
         write_json(df, path, mode="overwrite")
         return path
 
+    def csv_path(self, name: str) -> str:
+        """Give the folder of a CSV export."""
+        return self.path(name, "files") + ".csv"
+
     def json_path(self, name: str) -> str:
         """Give the folder of a JSON export."""
         return self.path(name, "files") + ".json"

@@ -66,7 +66,7 @@ def anomaly_flags(
         "message_id",
         "transaction_id",
         "stock_ticker",
-        z_score(F.col("stock_price"), F.col("price_mean"), F.col("price_std")).alias("price_z"),
-        z_score(F.col("quantity"), F.col("quantity_mean"), F.col("quantity_std")).alias("quantity_z"),
+        z_score(*map(F.col, ("stock_price", "price_mean", "price_std"))).alias("price_z"),
+        z_score(*map(F.col, ("quantity", "quantity_mean", "quantity_std"))).alias("quantity_z"),
     )
     return scored.where((F.abs("price_z") > limit) | (F.abs("quantity_z") > limit))

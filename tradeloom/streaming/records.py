@@ -28,7 +28,8 @@ def parse_records(messages: DataFrame, schema: StructType) -> DataFrame:
     """
     dates = [field.name for field in schema if field.dataType == DATE]
     fields = [StructField(f.name, STRING) if f.name in dates else f for f in schema]
-    parsed = F.from_json("payload", StructType([*fields, StructField("EOS", BOOLEAN)]), _STRICT_JSON)
+    expected = StructType([*fields, StructField("EOS", BOOLEAN)])
+    parsed = F.from_json("payload", expected, _STRICT_JSON)
     # Filters are not pushed through a generator, so each payload is parsed only once.
     records = (
         messages.where(_is_one_document(F.col("payload")))
@@ -42,13 +43,15 @@ def parse_records(messages: DataFrame, schema: StructType) -> DataFrame:
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Label published messages as 'record' or 'end', beside their trade's id and their payload."""
     is_end = F.col("payload") == END_MARKER
+    trade_id = F.regexp_extract("payload", r'"transaction_id":\s*(-?\d+)', 1)
     return messages.select(
         F.when(is_end, "end").otherwise("record").alias("message_kind"),
-        F.from_json("payload", "transaction_id bigint")["transaction_id"].alias("transaction_id"),
+        trade_id.try_cast("bigint").alias("transaction_id"),
         "payload",
     )
 
 
 def _is_one_document(payload: Column) -> Column:
     """Test that nothing follows the JSON value, which `from_json` would overlook."""
-    return F.json_array_length(F.concat(F.lit("[0,"), payload, F.lit(",0]"))) == 3
+    closes_at_end = F.instr(payload, "}") == F.length(payload)
+    return closes_at_end | (F.json_array_length(F.concat(F.lit("[0,"), payload, F.lit(",0]"))) == 3)

@@ -57,7 +57,8 @@ class FolderTopic:
         if not exists(self.spark, self.path):
             raise MissingTableError(f"topic {self.path} does not exist")
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        source = re.sub(r"[^/]+$", r"{\g<0>}", self.path) if is_file(self.spark, self.path) else self.path
+        pattern = re.sub(r"[^/]+$", r"{\g<0>}", self.path)
+        source = pattern if is_file(self.spark, self.path) else self.path
         reader = self.spark.readStream.schema(MESSAGES)
         return reader.option("maxFilesPerTrigger", self.files_per_increment).parquet(source)
 
