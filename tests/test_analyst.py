@@ -1,15 +1,15 @@
 """Running model-written SQL. All questions, replies and hostile statements here are made up."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from tests.support import rows, run_sql, write_inputs
-from tradeloom import schemas
 from tradeloom.errors import RefusedStatementError
 from tradeloom.jobs import analyst
 from tradeloom.plans.adhoc import clean_sql, measure
-from tradeloom.sources.files import read_json
+from tradeloom.sources.run_logs import read_run_logs
 
 TRADES = [{"transaction_id": number, "quantity": number} for number in range(30)]
 
@@ -83,7 +83,7 @@ def test_sample_queries_count_what_duckdb_counts(spark, sample):
             assert row.row_count == run_sql(row.sql_generated, sample).num_rows
 
 
-def test_a_run_is_logged_as_json_and_appended_once(spark, awkward, warehouse, tmp_path):
+def test_a_run_is_logged_as_json_and_appended_once(spark, awkward, warehouse):
     for run_id in ("monday", "monday", "tuesday"):
         analyst.run_query_batch(spark, awkward, warehouse.root, run_id)
     stored = warehouse.read("agent_query_results")
@@ -91,7 +91,7 @@ def test_a_run_is_logged_as_json_and_appended_once(spark, awkward, warehouse, tm
         (day, status) for day in ("monday", "tuesday") for status in ("failed", "success")
     ]
     assert max(len(row.agent_response) for row in stored.collect()) == 500
-    logs = read_json(spark, f"{warehouse.root}/files/query_log_*", schemas.QUERY_RUN_LOGS)
+    logs = read_run_logs(spark, f"{warehouse.root}/files/query_log_*")
     summary = logs.selectExpr("dag_run_id", "total_queries", "size(queries)")
     assert rows(summary) == [("monday", 2, 2), ("tuesday", 2, 2)]
 
@@ -154,3 +154,12 @@ def test_loading_logs_again_adds_nothing_and_keeps_earlier_rows(spark, sample, a
     both = rows(analyst.append_query_log(spark, awkward, warehouse.root))
     assert len(both) == first + analyst.append_query_log(spark, awkward).count()
     assert rows(analyst.append_query_log(spark, awkward, warehouse.root)) == both
+
+
+def test_an_indented_json_log_with_plain_timestamps_is_loaded(spark, empty, tmp_path):
+    entry = {"query_number": 1, "status": "success", "timestamp": "2026-01-02T03:04:05.000006"}
+    document = {"dag_run_id": "old", "execution_date": "2026-01-02T03:00:00+00:00"}
+    (tmp_path / "log.json").write_text(json.dumps(document | {"queries": [entry, None]}, indent=2))
+    stored = analyst.append_query_log(spark, empty, json_logs=str(tmp_path))
+    logged_at = datetime(2026, 1, 2, 3, 4, 5, 6, UTC)
+    assert rows(stored) == [("old", 1, None, None, None, None, "success", logged_at)]

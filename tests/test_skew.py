@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows, tuples
 from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach
 from tradeloom.operators.ranking import sort_with_repeats
-from tradeloom.session import isolated_session, session_setting
+from tradeloom.session import isolated_session, session_settings
 
 ROWS = 48_000
 
@@ -45,10 +45,10 @@ def test_lookup_spreads_a_hot_key_and_equals_a_plain_join(cluster, hot_key):
 
 
 def test_only_a_table_within_its_limit_is_broadcast(spark):
-    with session_setting(spark, BROADCAST_LIMIT_SETTING, "10000"):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert Lookup(spark.range(100), ["id"]).fits_broadcast()
         assert not Lookup(spark.range(100_000), ["id"]).fits_broadcast()
-        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             assert Lookup(spark.range(100), ["id"]).fits_broadcast()
             assert not Lookup(spark.range(100), ["id"], grows=True).fits_broadcast()
 

@@ -12,7 +12,7 @@ from tests.awkward import BROKEN_PAYLOADS
 from tests.support import assert_matches_sql, plan_of, rows, write_inputs
 from tradeloom.errors import EmptyStreamError, MissingTableError
 from tradeloom.jobs import streams, streams_sql
-from tradeloom.jobs.encoding import encode_trades
+from tradeloom.jobs.encoding import encode_trades, first_seen_codebook
 from tradeloom.schemas import CLEANED_FACT, TRADES
 from tradeloom.sources.inputs import Inputs
 from tradeloom.streaming.records import parse_records, to_payloads
@@ -93,6 +93,8 @@ def test_late_arrival_a_crash_and_new_inputs_change_nothing(
     messages = pq.read_table(Path(awkward, f"{source}.parquet"))
     job, topic = getattr(streams, name), tmp_path / "topic"
     topic.mkdir()
+    if "wide" in name:
+        first_seen_codebook(spark, awkward, warehouse.root)
 
     pq.write_table(messages.slice(60), topic / "newer.parquet")
     job(spark, awkward, warehouse.root, str(topic))
@@ -117,6 +119,11 @@ def test_merge_needs_the_stored_batch_and_exports_in_id_order(spark, awkward, wa
     assert ids == [key for (key,) in rows(merged.select("transaction_id"))]
 
 
+def test_the_wide_stream_needs_stored_lookups(spark, awkward, warehouse):
+    with pytest.raises(MissingTableError, match="first_seen_codebook"):
+        streams.materialize_wide_stream(spark, awkward, warehouse.root)
+
+
 def test_a_wide_topic_of_markers_alone_is_an_error(spark, tmp_path):
     marker = {"message_id": 1, "sent_at": datetime.now(UTC), "payload": '"EOS"'}
     with pytest.raises(EmptyStreamError):

@@ -24,12 +24,13 @@ _LOGIN_VARIABLES = {"user": "TRADELOOM_DB_USER", "password": "TRADELOOM_DB_PASSW
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Find the jobs: the functions in `tradeloom.jobs` that take a session and an input folder."""
+    """Find the public functions in `tradeloom.jobs` that take a session and an input folder."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
         module = importlib.import_module(listed.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if [*inspect.signature(function).parameters][:2] == ["spark", "input_dir"]:
+            parameters = list(inspect.signature(function).parameters)
+            if parameters[:2] == ["spark", "input_dir"] and not name.startswith("_"):
                 found[name] = function
     return found
 

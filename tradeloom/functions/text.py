@@ -4,9 +4,11 @@ Spark's own casts and CSV reader trim blanks, close open quotes and accept '2025
 A load that must set such lines aside needs the stricter forms here.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -34,8 +36,11 @@ def unquote(field: Column) -> Column:
 
 
 def parse_strictly(text: Column, data_type: DataType) -> Column:
-    """Read text as a bigint, double, date or string; null unless it is spelled as one."""
+    """Read text as a bigint, double, date or string; null unless it spells one that fits."""
     if isinstance(data_type, StringType):
         return text
     spelling = _SPELLINGS[data_type.simpleString()]
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+    value, fits = text.try_cast(data_type), text.rlike(rf"\A{spelling}\z")
+    if isinstance(data_type, DoubleType):
+        fits &= F.abs(value) < math.inf
+    return F.when(fits, value)

@@ -1,4 +1,7 @@
-"""Jobs that run analysts' model-written SQL, and that report on the logs of such runs."""
+"""Jobs that run analysts' model-written SQL, and that report on the logs of such runs.
+
+Logs come from the input table `query_run_logs`, or from the JSON files that `json_logs` names.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -19,6 +22,7 @@ from tradeloom.plans import adhoc, query_logs
 from tradeloom.plans.query_logs import FAILED, SUCCESS
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.run_logs import read_run_logs
 from tradeloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -110,23 +114,34 @@ def run_select(
 
 
 def append_query_log(
-    spark: SparkSession, input_dir: str, warehouse: str | None = None
+    spark: SparkSession, input_dir: str, warehouse: str | None = None, json_logs: str | None = None
 ) -> DataFrame:
     """Add the entries of earlier run logs to `agent_query_results`, each distinct one once."""
-    inputs = Inputs(spark, input_dir)
-    entries = query_logs.log_entries(inputs.table("query_run_logs")).distinct()
+    entries = query_logs.log_entries(_run_logs(spark, input_dir, json_logs)).distinct()
+    entries = entries.withColumn("query_number", F.col("query_number").cast("bigint"))
     stored = Warehouse(spark, warehouse).append_new(QUERY_RESULTS, entries, entries.columns)
     return stored.withColumn("query_number", F.col("query_number").try_cast("int"))
 
 
-def query_run_health(spark: SparkSession, input_dir: str) -> DataFrame:
+def query_run_health(
+    spark: SparkSession, input_dir: str, json_logs: str | None = None
+) -> DataFrame:
     """Tell for each logged run whether 80% of its questions succeeded."""
-    return query_logs.run_health(Inputs(spark, input_dir).delivered("query_run_logs"))
+    return query_logs.run_health(_run_logs(spark, input_dir, json_logs))
 
 
-def latest_query_log_entries(spark: SparkSession, input_dir: str, count: int = 20) -> DataFrame:
+def latest_query_log_entries(
+    spark: SparkSession, input_dir: str, count: int = 20, json_logs: str | None = None
+) -> DataFrame:
     """List the most recently logged queries across all runs."""
-    return query_logs.latest_entries(Inputs(spark, input_dir).delivered("query_run_logs"), count)
+    latest = query_logs.latest_entries(_run_logs(spark, input_dir, json_logs), count)
+    return latest.withColumn("query_number", F.col("query_number").try_cast("int"))
+
+
+def _run_logs(spark: SparkSession, input_dir: str, json_logs: str | None) -> DataFrame:
+    if json_logs:
+        return read_run_logs(spark, json_logs)
+    return Inputs(spark, input_dir).delivered("query_run_logs")
 
 
 def _tables(inputs: Inputs, warehouse: str | None) -> dict[str, DataFrame]:

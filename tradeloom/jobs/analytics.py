@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.jobs.cleaning import CLEANED_TRADES, store_cleaned_trades
+from tradeloom.jobs.cleaning import CLEANED_TRADES, open_cleaned_trades, store_cleaned_trades
 from tradeloom.jobs.publishing import Report, publish_all
 from tradeloom.operators.reshape import union_by_name
 from tradeloom.plans import analytics
 from tradeloom.plans.facts import cleaned_fact
 from tradeloom.plans.summaries import account_summary, stored_summaries
-from tradeloom.schemas import CLEANED_FACT
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
 
@@ -84,9 +83,7 @@ def run_trade_analytics(
     store = Warehouse(spark, warehouse)
     if not store.has(CLEANED_TRADES):
         store_cleaned_trades(Inputs(spark, input_dir), store)
-    fact = store.read(CLEANED_TRADES, required=CLEANED_FACT.names)
-    fact.createOrReplaceTempView(CLEANED_TRADES)
-    stored = publish_all(ANALYTICS, stored_summaries(fact), store)
+    stored = publish_all(ANALYTICS, stored_summaries(open_cleaned_trades(store)), store)
     return union_by_name(*map(_as_figures, ANALYTICS, stored))
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tradeloom.plans import prices
 from tradeloom.plans.facts import cleaned_fact, wide_fact
+from tradeloom.schemas import CLEANED_FACT, RAW_TABLES
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CLEANED_TRADES = "cleaned_trades"
-WIDE_TRADES = "wide_trades"
 
 
 def unpivot_prices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ def clean_and_integrate_trades(
 
 def integrate_wide(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load `wide_trades`: every trade, untreated, with all attributes and a price in currency."""
-    return store_wide_trades(Inputs(spark, input_dir), Warehouse(spark, warehouse))
+    inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
+    inputs.require(*RAW_TABLES)
+    return store.replace("wide_trades", wide_fact(inputs), expected_rows=inputs.trades.count())
 
 
 def store_filled_prices(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -73,6 +75,7 @@ def store_filled_prices(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def store_cleaned_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace the filled prices and `cleaned_trades`, verifying that it has every trade."""
+    inputs.require(*RAW_TABLES)
     fact = cleaned_fact(inputs, prices=store_filled_prices(inputs, warehouse))
     return warehouse.replace(CLEANED_TRADES, fact, expected_rows=inputs.trades.count())
 
@@ -84,6 +87,8 @@ def load_cleaned_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def store_wide_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Replace `wide_trades`, verifying that it has every trade."""
-    return warehouse.replace(WIDE_TRADES, wide_fact(inputs), expected_rows=inputs.trades.count())
+def open_cleaned_trades(warehouse: Warehouse) -> DataFrame:
+    """Read the stored fact, check its columns, and make it available to SQL under its name."""
+    fact = warehouse.read(CLEANED_TRADES, required=CLEANED_FACT.names)
+    fact.createOrReplaceTempView(CLEANED_TRADES)
+    return fact

@@ -14,7 +14,7 @@ from tradeloom import schemas
 from tradeloom.errors import VerificationError
 from tradeloom.jobs import analyst, dashboard, encoding
 from tradeloom.jobs.analytics import ANALYTICS, HOLIDAY_TRADES
-from tradeloom.jobs.cleaning import CLEANED_TRADES, load_cleaned_trades
+from tradeloom.jobs.cleaning import CLEANED_TRADES, load_cleaned_trades, open_cleaned_trades
 from tradeloom.jobs.publishing import publish_all
 from tradeloom.jobs.runs import Run
 from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades, merge_sides
@@ -63,7 +63,7 @@ def daily_warehouse_run(
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     inputs.require(*schemas.RAW_TABLES, "analyst_queries")
     run = Run(store, run_id)
-    fact = cache(partial(store.read, CLEANED_TRADES, schemas.CLEANED_FACT.names))
+    fact = cache(partial(open_cleaned_trades, store))
     summaries = cache(lambda: stored_summaries(fact()))
 
     def encode_and_stream() -> None:
@@ -106,9 +106,8 @@ def _stream_and_merge(run: Run, trades: DataFrame, fact: Callable[[], DataFrame]
 
     def merge() -> None:
         batch = codes.encode_trades(side(encoding.BATCH_SIDE), _codebook(run))
-        merged = merge_sides(batch, work.read(STREAMED_TRADES))
-        stored = store.replace(FINAL_STOCKS, sort_with_repeats(merged, "transaction_id"))
-        store.replace(encoding.codebook_of(FINAL_STOCKS), _codebook(run))
+        merged = sort_with_repeats(merge_sides(batch, work.read(STREAMED_TRADES)), "transaction_id")
+        stored = encoding.store_with_codebook(store, FINAL_STOCKS, merged, _codebook(run))
         found, expected = run_together(
             spark, [partial(key_fingerprint, each, "transaction_id") for each in (stored, trades)]
         )

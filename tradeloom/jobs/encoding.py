@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from tradeloom.errors import VerificationError
 from tradeloom.operators import encoding
-from tradeloom.operators.joins import shared_key_count
 from tradeloom.operators.profile import describe_numeric, indicator_counts
+from tradeloom.operators.reshape import union_by_name
 from tradeloom.operators.sampling import drawn_fraction
 from tradeloom.plans import codes
 from tradeloom.plans.facts import cleaned_fact, observed_labels, wide_fact
-from tradeloom.schemas import TRADES
+from tradeloom.schemas import RAW_TABLES, TRADES
 from tradeloom.session import isolated_session, run_together
 from tradeloom.sources import codebooks
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.storage import materialize
 from tradeloom.sources.warehouse import Warehouse
 
 BATCH_SIDE = "integrated_trades_data"
 STREAM_SIDE = "stream_trades"
 ENCODED_TRADES = "encoded_trades"
+FIRST_SEEN_CODEBOOK = "first_seen_codebook"
 FIRST_SEEN_LOOKUP = "first_seen_lookup"
 
 STREAM_FRACTION = 0.05
@@ -40,22 +42,16 @@ def split_batch_stream(
 ) -> DataFrame:
     """Set a repeatable random 5% of the cleaned trades aside for streaming; list each id's side."""
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
+    inputs.require(*RAW_TABLES)
     fact, is_streamed = run_together(
         spark, [partial(cleaned_fact, inputs), partial(stream_draw, inputs.trades, fraction, seed)]
     )
     stream, batch = store_sides(fact, is_streamed, store)
-    run_together(
-        spark,
-        [
-            partial(_verify_sides, stream, batch, inputs.trades),
-            lambda: store.export_csv("stream_stats", describe_numeric(stream)),
-        ],
-    )
-    sides = stream.select("transaction_id", F.lit("stream").alias("destination")).union(
-        batch.select("transaction_id", F.lit("batch"))
-    )
-    counts = sides.groupBy("transaction_id", "destination").agg(F.count("*").alias("row_count"))
-    return counts.select("transaction_id", "row_count", "destination")
+    checks = [
+        partial(_verified_assignment, stream, batch, inputs.trades),
+        lambda: store.export_csv("stream_stats", describe_numeric(stream)),
+    ]
+    return run_together(spark, checks)[0]
 
 
 def encode_trades(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -79,23 +75,23 @@ def first_seen_codebook(
     spark: SparkSession, input_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Publish the wide fact's codes, by first appearance; return the master JSON read back."""
-    labels = observed_labels(Inputs(spark, input_dir), codes.WIDE_LABELS)
-    return export_first_seen_codebook(labels, Warehouse(spark, warehouse))
+    return export_first_seen_codebook(Inputs(spark, input_dir), Warehouse(spark, warehouse))
 
 
 def one_hot_industry(
     spark: SparkSession, input_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store `trades_by_industry`, with an indicator column per industry, and count each column."""
+    target = Warehouse(spark, warehouse)
     # Industries that differ only in case need columns that differ only in case.
     session = isolated_session(spark, {"spark.sql.caseSensitive": "true"})
-    inputs, store = Inputs(session, input_dir), Warehouse(session, warehouse)
+    inputs, store = Inputs(session, input_dir), Warehouse(session, target.root)
     labels = observed_labels(inputs, ["industry"])
     indicators = encoding.fit_indicators(labels, "industry", "industry_")
     trades = wide_fact(inputs, [*TRADES.names, "industry"])
     stored = store.replace("trades_by_industry", encoding.one_hot(trades, "industry", indicators))
     counts = store.replace("industry_indicators", indicator_counts(stored, [*indicators]))
-    return Warehouse(spark, store.root).read_as("industry_indicators", counts.schema)
+    return target.read_as("industry_indicators", counts.schema)
 
 
 def codebook_of(table: str) -> str:
@@ -114,11 +110,22 @@ def store_sides(fact: DataFrame, is_streamed: Column, warehouse: Warehouse) -> l
     return warehouse.replace_all(sides)
 
 
-def _verify_sides(stream: DataFrame, batch: DataFrame, trades: DataFrame) -> None:
-    if shared := shared_key_count(stream, batch, "transaction_id"):
+def _verified_assignment(stream: DataFrame, batch: DataFrame, trades: DataFrame) -> DataFrame:
+    """List each stored id's rows and side, failing if the sides overlap or don't add up."""
+    sides = union_by_name(stream.withColumn("streamed", F.lit(True)), batch)
+    ids = materialize(
+        sides.groupBy("transaction_id").agg(
+            F.count("*").alias("row_count"), F.count("streamed").alias("streamed")
+        )
+    )
+    is_on_both = F.col("streamed").between(1, F.col("row_count") - 1)
+    shared, found = ids.agg(F.count_if(is_on_both), F.sum("row_count")).fillna(0).first()
+    if shared:
         raise VerificationError(f"{shared} trades are on both sides of the split")
-    if (found := stream.union(batch).count()) != (expected := trades.count()):
+    if found != (expected := trades.count()):
         raise VerificationError(f"the sides of the split hold {found} rows instead of {expected}")
+    destination = F.when(F.col("streamed") > 0, "stream").otherwise("batch")
+    return ids.select("transaction_id", "row_count", destination.alias("destination"))
 
 
 def fit_on_trades(inputs: Inputs) -> DataFrame:
@@ -126,16 +133,21 @@ def fit_on_trades(inputs: Inputs) -> DataFrame:
     return codes.fit_codebook(observed_labels(inputs, [*codes.LABELS, "day_name"]))
 
 
+def store_with_codebook(
+    warehouse: Warehouse, table: str, encoded: DataFrame, codebook: DataFrame
+) -> DataFrame:
+    """Replace an encoded table and its codebook, and return the table as stored."""
+    return warehouse.replace_all({table: encoded, codebook_of(table): codebook})[0]
+
+
 def store_encoded_trades(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Replace `encoded_trades` and its codebook, and return both."""
+    inputs.require(*RAW_TABLES)
     fact, codebook = run_together(
-        inputs.spark,
-        [
-            partial(cleaned_fact, inputs),
-            lambda: warehouse.replace(codebook_of(ENCODED_TRADES), fit_on_trades(inputs)),
-        ],
+        inputs.spark, [partial(cleaned_fact, inputs), lambda: materialize(fit_on_trades(inputs))]
     )
-    return warehouse.replace(ENCODED_TRADES, codes.encode_trades(fact, codebook)), codebook
+    encoded = codes.encode_trades(fact, codebook)
+    return store_with_codebook(warehouse, ENCODED_TRADES, encoded, codebook), codebook
 
 
 def export_lookups(codebook: DataFrame, warehouse: Warehouse) -> str:
@@ -151,9 +163,15 @@ def replace_lookup_tables(codebook: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace("lookup_master_encoding", labels)
 
 
-def export_first_seen_codebook(wide: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Fit the wide codebook, export it as CSV per column and as JSON, and read the JSON back."""
-    codebook = warehouse.replace("first_seen_codebook", codes.fit_wide_codebook(wide))
+def store_first_seen_codebook(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Fit the wide fact's codebook on all trades, and replace `first_seen_codebook` by it."""
+    codebook = codes.fit_wide_codebook(observed_labels(inputs, codes.WIDE_LABELS))
+    return warehouse.replace(FIRST_SEEN_CODEBOOK, codebook)
+
+
+def export_first_seen_codebook(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Store the wide codebook, export it as CSV per column and as JSON, and read the JSON back."""
+    codebook = store_first_seen_codebook(inputs, warehouse)
     codebooks.export_column_lookups(warehouse, codebook, codes.WIDE_LABELS, FIRST_SEEN_LOOKUP)
     master_json = warehouse.export_json(FIRST_SEEN_LOOKUP, codebook)
     return codebooks.read_json_codebook(warehouse.spark, master_json)

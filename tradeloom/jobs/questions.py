@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.plans import questions
-from tradeloom.plans.facts import cleaned_fact
+from tradeloom.plans.facts import cleaned_fact, customer_fact
 from tradeloom.plans.summaries import account_summary
 from tradeloom.sources.inputs import Inputs
 
@@ -38,7 +38,7 @@ def most_liquid_sector(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def customer_trades(spark: SparkSession, input_dir: str, customer_id: int = 4747) -> DataFrame:
     """Show all cleaned trades of one customer."""
-    return cleaned_fact(Inputs(spark, input_dir), customer_id=customer_id)
+    return customer_fact(Inputs(spark, input_dir), customer_id)
 
 
 def amount_by_side(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.errors import EmptyStreamError
-from tradeloom.jobs import models
-from tradeloom.jobs.encoding import ENCODED_TRADES, codebook_of, store_encoded_trades
+from tradeloom.jobs import encoding, models
+from tradeloom.jobs.encoding import ENCODED_TRADES, codebook_of
 from tradeloom.jobs.runs import Run
 from tradeloom.operators.encoding import fit_sorted
 from tradeloom.operators.ranking import sort_with_repeats
@@ -97,13 +97,12 @@ def consume_and_merge_stream(
     """
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     if warehouse is None:
-        store_encoded_trades(inputs, store)
+        encoding.store_encoded_trades(inputs, store)
     batch, codebook = store.read(ENCODED_TRADES), store.read(codebook_of(ENCODED_TRADES))
     streamed = consume_trades(_trade_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
     writes = [
-        partial(store.replace, FINAL_STOCKS, merged),
-        partial(store.replace, codebook_of(FINAL_STOCKS), codebook),
+        partial(encoding.store_with_codebook, store, FINAL_STOCKS, merged, codebook),
         partial(store.export_csv, FINAL_STOCKS, sort_with_repeats(merged, "transaction_id")),
     ]
     return run_together(spark, writes)[0]
@@ -112,13 +111,15 @@ def consume_and_merge_stream(
 def materialize_wide_stream(
     spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
 ) -> DataFrame:
-    """Append wide records to `streamed_wide_trades`, known labels coded; fail if there are none."""
+    """Append wide records to `streamed_wide_trades`, known labels coded; fail if there are none.
+
+    A given warehouse must already hold `first_seen_codebook`.
+    """
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
-    codebook = _frozen(
-        store,
-        codebook_of(STREAMED_WIDE_TRADES),
-        lambda: codes.fit_wide_codebook(observed_labels(inputs, codes.WIDE_LABELS)),
-    )
+    if warehouse is None:
+        encoding.store_first_seen_codebook(inputs, store)
+    stored_lookups = partial(store.read, encoding.FIRST_SEEN_CODEBOOK)
+    codebook = _frozen(store, codebook_of(STREAMED_WIDE_TRADES), stored_lookups)
     source = open_topic(spark, topic or inputs.path("wide_trade_messages"))
     stored = consume_wide_trades(source, codebook, store)
     if stored.isEmpty():

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
 from tradeloom.jobs import analytics, encoding
-from tradeloom.jobs.cleaning import WIDE_TRADES, store_wide_trades
 from tradeloom.jobs.publishing import Report, manifest_row, publish_all, publish_manifest
 from tradeloom.jobs.runs import Run
 from tradeloom.jobs.streams import FINAL_STOCKS, consume_wide_trades
 from tradeloom.plans import codes, wide_reports
-from tradeloom.plans.facts import cleaned_fact, observed_labels, wide_fact
+from tradeloom.plans.facts import cleaned_fact, wide_fact
 from tradeloom.plans.summaries import account_summary, stored_summaries
 from tradeloom.session import run_together
 from tradeloom.sources.codebooks import read_json_codebook
@@ -80,15 +79,12 @@ def wide_warehouse_run(
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     inputs.require(*schemas.RAW_TABLES)
     run = Run(store, run_id)
-    wide = partial(store.read_as, WIDE_TRADES, schemas.WIDE_FACT)
     master_json = store.json_path(encoding.FIRST_SEEN_LOOKUP)
     codebook = cache(partial(read_json_codebook, spark, master_json))
-
-    def integrate() -> None:
-        store_wide_trades(inputs, store)
+    drill_down = partial(store.read_as, DRILL_DOWN, schemas.WIDE_FACT)
 
     def fit() -> None:
-        encoding.export_first_seen_codebook(observed_labels(inputs, codes.WIDE_LABELS), store)
+        encoding.export_first_seen_codebook(inputs, store)
 
     def republish() -> None:
         columns = [c for c in schemas.CLEANED_FACT.names if c not in _UNUSED_BY_ANALYTICS]
@@ -96,24 +92,25 @@ def wide_warehouse_run(
         publish_all(reports, stored_summaries(cleaned_fact(inputs, columns)), store)
 
     def encode() -> None:
-        store.replace(ENCODED_WIDE_TRADES, codes.encode_wide(wide(), codebook()))
+        encoded = codes.encode_wide(wide_fact(inputs), codebook())
+        encoding.store_with_codebook(store, ENCODED_WIDE_TRADES, encoded, codebook())
+
+    def decode() -> None:
+        decoded = codes.decode_wide(store.read(ENCODED_WIDE_TRADES), codebook())
+        store.replace(DRILL_DOWN, decoded, expected_rows=inputs.trades.count())
+
+    def report() -> None:
+        publish_all(WIDE_REPORTS, stored_summaries(drill_down()), store)
 
     def publish() -> None:
-        publish_afresh(run.work, "topic", wide().where(encoding.stream_draw(inputs.trades)))
+        publish_afresh(run.work, "topic", drill_down().where(encoding.stream_draw(drill_down())))
 
     def consume() -> None:
         topic = FolderTopic(spark, run.work.path("topic"))
-        streamed = consume_wide_trades(topic, codebook(), run.work)
-        store.replace(FINAL_STOCKS, streamed.drop("message_id"))
-        for table in (FINAL_STOCKS, ENCODED_WIDE_TRADES):
-            store.replace(encoding.codebook_of(table), codebook())
-
-    def report() -> None:
-        decoded = codes.decode_wide(store.read(ENCODED_WIDE_TRADES), codebook())
-        drill_down = store.replace(DRILL_DOWN, decoded, expected_rows=inputs.trades.count())
-        publish_all(WIDE_REPORTS, stored_summaries(drill_down), store)
+        streamed = consume_wide_trades(topic, codebook(), run.work).drop("message_id")
+        encoding.store_with_codebook(store, FINAL_STOCKS, streamed, codebook())
 
-    run.stages([integrate, fit, republish], [encode, publish], [consume, report])
+    run.stages([fit, republish], [encode], [decode], [report, publish], [consume])
     return _publish_manifest(store)
 
 

@@ -21,5 +21,13 @@ def unshuffled_if_tiny(df: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    """Give the number of tasks that the session spreads a shuffle over."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Give the number of tasks for a shuffle that adaptive execution will not resize.
+
+    That is the session's setting. If it has none, Spark's 200 would be too many for one machine
+    and too few for a large cluster, so the number of cores decides.
+    """
+    spark = df.sparkSession
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if spark.sparkContext.master.startswith("local") else max(cores, 200)

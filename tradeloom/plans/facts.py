@@ -5,13 +5,11 @@ columns you need: inputs behind the others are then neither read nor joined.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
-from tradeloom.operators.filters import slice_by
 from tradeloom.operators.joins import Lookup, attach
 from tradeloom.operators.outliers import winsorized
 from tradeloom.operators.reshape import union_by_name
@@ -33,28 +31,38 @@ _PRICE_KEYS = ("trade_date", "stock_ticker")
 def cleaned_fact(
     inputs: Inputs,
     columns: Sequence[str] = tuple(schemas.CLEANED_FACT.names),
-    *,
-    customer_id: int | None = None,
     prices: DataFrame | None = None,
 ) -> DataFrame:
     """Build the fact with log prices, amounts in currency units and capped trade sizes.
 
-    `customer_id` narrows both scans to one customer; the caps still come from all trades.
-    `prices` supplies filled long prices that are already stored.
+    `prices` supplies the filled long prices if they are already stored.
     """
-    lookups = [
-        replace(each, table=slice_by(each.table, customer_id=customer_id)) if each.grows else each
-        for each in dimension_lookups(inputs, columns)
-    ]
+    return _clean(inputs, inputs.trades, dimension_lookups(inputs, columns), columns, prices)
+
+
+def customer_fact(inputs: Inputs, customer_id: int) -> DataFrame:
+    """Build one customer's rows of the cleaned fact. The caps still come from all trades."""
+    columns, is_theirs = schemas.CLEANED_FACT.names, F.col("customer_id") == customer_id
+    account_type = inputs.customers.where(is_theirs).select("account_type").scalar()
+    trades = inputs.trades.where(is_theirs).withColumn("customer_account_type", account_type)
+    lookups = dimension_lookups(inputs, [name for name in columns if name not in trades.columns])
+    return _clean(inputs, trades, lookups, columns)
+
+
+def _clean(
+    inputs: Inputs,
+    trades: DataFrame,
+    lookups: Sequence[Lookup],
+    columns: Sequence[str],
+    prices: DataFrame | None = None,
+) -> DataFrame:
     derived = {}
-    if {"stock_price", "total_trade_amount"}.intersection(columns):
-        lookups.append(Lookup(trade_prices(inputs.prices, prices), _PRICE_KEYS))
-    if "total_trade_amount" in columns:
+    if "stock_price" in columns or "total_trade_amount" in columns:
+        lookups = [*lookups, Lookup(trade_prices(inputs.prices, prices), _PRICE_KEYS)]
         derived["total_trade_amount"] = F.col("raw_price") * F.col("quantity")
     if "average_trade_size" in columns:
         derived["average_trade_size"] = winsorized(inputs.trades, "average_trade_size")
-    joined = attach(slice_by(inputs.trades, customer_id=customer_id), *lookups)
-    return joined.withColumns(derived).select(*columns)
+    return attach(trades, *lookups).withColumns(derived).select(*columns)
 
 
 def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.names)) -> DataFrame:
@@ -71,24 +79,22 @@ def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.n
 def observed_labels(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """Give few rows that show every label of these fact columns, with its first transaction_id.
 
-    A codebook fitted on these equals one fitted on the fact, but no trade is joined for it.
+    A codebook fitted on these equals one fitted on the fact. But trades are first reduced by
+    date, ticker and side, and by customer, and only those keys are looked up.
     """
-    first_id = F.min("transaction_id").alias("transaction_id")
+
+    def firsts(*keys: str) -> DataFrame:
+        return inputs.trades.groupBy(*keys).agg(F.min("transaction_id").alias("transaction_id"))
+
+    is_dated = any(name in ("trade_date", *schemas.DIM_DATE.names) for name in columns)
+    market = firsts("stock_ticker", "transaction_type", *(["trade_date"] if is_dated else []))
+    if is_dated:
+        market = market.withColumn("calendar_date", F.col("trade_date"))
     lookups = dimension_lookups(inputs, columns)
-    market = [each for each in lookups if not each.grows]
-    keys = {*columns, *(key for each in market for key in each.keys)}
-    if "calendar_date" in keys:
-        keys.add("trade_date")
-    traded = inputs.trades.groupBy(*(name for name in schemas.TRADES.names if name in keys))
-    parts = [attach(traded.agg(first_id), *market)]
-    if "calendar_date" in keys:
-        parts[0] = parts[0].withColumn("calendar_date", F.col("trade_date"))
-    parts += [
-        inputs.trades.groupBy(*each.keys).agg(first_id).join(each.table, list(each.keys))
-        for each in lookups
-        if each.grows
-    ]
-    return union_by_name(*parts)
+    return union_by_name(
+        attach(market, *(each for each in lookups if not each.grows)),
+        *(firsts(*each.keys).join(each.table, list(each.keys)) for each in lookups if each.grows),
+    )
 
 
 def dimension_lookups(inputs: Inputs, columns: Collection[str]) -> list[Lookup]:

@@ -26,19 +26,21 @@ def _is_data() -> Column:
     return ((F.col("line_number") > 1) & (F.col("line_text") != "")).eqNullSafe(True)
 
 
-def _header_names(header: Column) -> Column:
+def _headers(lines: DataFrame) -> DataFrame:
+    """Give each file that has a header its column `names`."""
+    header = F.min("line_text")
     fields = F.coalesce(csv_fields(header), F.split(header, ","))
-    return F.when(header != "", F.transform(fields, unquote))
+    first_lines = lines.where(_is_header() & (F.col("line_text") != ""))
+    return first_lines.groupBy("file_name").agg(F.transform(fields, unquote).alias("names"))
 
 
 def file_schemas(lines: DataFrame) -> DataFrame:
     """Report each file's missing and unexpected columns, and its number of data lines."""
     files = lines.groupBy("file_name").agg(F.count_if(_is_data()).alias("data_lines"))
-    headers = lines.where(_is_header()).dropDuplicates(["file_name"])
-    names = F.coalesce(_header_names(F.col("line_text")), F.array().cast("array<string>"))
+    names = F.coalesce("names", F.array().cast("array<string>"))
     missing = F.array_except(F.lit(TRADES.names), names)
     extra = F.filter(names, lambda name: ~name.isin(TRADES.names))
-    return files.join(headers, "file_name", "left").select(
+    return files.join(_headers(lines), "file_name", "left").select(
         "file_name",
         F.array_join(missing, ",").alias("missing_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
@@ -52,15 +54,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     `reason` is null for a line that fits. Otherwise it says what is wrong, and `line_text` is kept.
     """
-    names = _header_names(F.col("line_text")).alias("names")
     places = F.array(*(F.nullif(F.array_position("names", c), F.lit(0)) for c in TRADES.names))
-    layouts = (
-        lines.where(_is_header() & (F.col("line_text") != ""))
-        .dropDuplicates(["file_name"])
-        .select("file_name", names)
-        .select(
-            "file_name", F.size("names").alias("width"), places.cast("array<int>").alias("places")
-        )
+    layouts = _headers(lines).select(
+        "file_name", F.size("names").alias("width"), places.cast("array<int>").alias("places")
     )
     by_file = Lookup(materialize(layouts), ["file_name"], grows=True)
     placed = attach(lines.where(_is_data()), by_file)

@@ -5,14 +5,15 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.errors import MissingTableError, VerificationError
-from tradeloom.operators.joins import except_keys
+from tradeloom.operators.joins import Lookup, attach, except_keys
 from tradeloom.operators.reshape import require_columns
 from tradeloom.session import run_together
 from tradeloom.sources.files import write_csv, write_json
-from tradeloom.sources.storage import exists, join_path, list_folder, scratch_folder
+from tradeloom.sources.storage import exists, join_path, list_folder, materialize, scratch_folder
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
@@ -75,9 +76,15 @@ class Warehouse:
         return self.read_as(name, df.schema)
 
     def append_new(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add only rows whose keys the table lacks, so a repeated or resumed load doubles none."""
+        """Add only rows whose keys the table lacks, so a repeated or resumed load doubles none.
+
+        The first key names the load, such as a file or a run. Only stored rows of the same loads
+        are compared, so a small load does not shuffle a large table.
+        """
         if exists(self.spark, self.path(name)):
-            df = except_keys(df, self.read_as(name, df.schema), keys)
+            loads = materialize(df.select(keys[0], F.lit(True).alias("_is_reloaded")).distinct())
+            stored = attach(self.read_as(name, df.schema), Lookup(loads, keys[:1], grows=True))
+            df = except_keys(df, stored.where(F.col("_is_reloaded") | F.isnull(keys[0])), keys)
         return self.append(name, df)
 
     def export_csv(self, name: str, df: DataFrame) -> str:

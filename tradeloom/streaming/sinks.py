@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.reshape import literal_table
-from tradeloom.session import session_setting
+from tradeloom.operators.sizing import shuffle_partitions
+from tradeloom.session import session_settings
 from tradeloom.sources.warehouse import Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -53,12 +54,11 @@ def keep_report_current(
     def replace(current: DataFrame, _increment: int) -> None:
         warehouse.replace(table, finish(current))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
-    if state_on_disk and spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        with session_setting(spark, _STATE_STORE_SETTING, _ROCKSDB):
-            drain(writer, warehouse, table)
-    else:
-        drain(writer, warehouse, table)
+    settings = {"spark.sql.shuffle.partitions": str(shuffle_partitions(totals))}
+    if state_on_disk:
+        settings[_STATE_STORE_SETTING] = spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
+    with session_settings(spark, settings):
+        drain(totals.writeStream.outputMode("complete").foreachBatch(replace), warehouse, table)
     if not warehouse.has(table):
         return warehouse.replace(table, empty)
     return warehouse.read_as(table, empty.schema)
