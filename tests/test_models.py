@@ -12,9 +12,11 @@ from tests.support import assert_matches_sql, rows, run_sql, write_inputs
 from tradeloom.jobs import models, models_sql
 from tradeloom.operators import clipping
 from tradeloom.operators.clustering import k_means
+from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tradeloom.plans import forecast, portfolios
 from tradeloom.plans.questions import approx_unique_customers
 from tradeloom.plans.segments import customer_segments
+from tradeloom.session import isolated_session
 from tradeloom.sources.inputs import Inputs
 
 MONDAY = date(2026, 1, 5)
@@ -170,7 +172,9 @@ def test_every_trade_gets_a_finite_score(spark, request, inputs):
     assert scored.is_anomaly.sum() <= 0.05 * len(scored)
 
 
-def test_risk_equals_revaluing_each_portfolio_day_by_day(spark, sample):
+@pytest.mark.parametrize("broadcast_limit", ["33554432", "-1"], ids=["by matrix", "by join"])
+def test_risk_equals_revaluing_each_portfolio_day_by_day(spark, sample, broadcast_limit):
+    spark = isolated_session(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit})
     inputs = Inputs(spark, sample)
     history = portfolios.daily_returns(inputs.prices).toPandas()
     prices = history.pivot(index="price_date", columns="stock_ticker", values="stock_price")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows, tuples
 from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach
 from tradeloom.operators.ranking import sort_with_repeats
+from tradeloom.operators.salting import with_position
 from tradeloom.session import isolated_session, session_settings
 
 ROWS = 48_000
@@ -57,3 +58,10 @@ def test_sort_cuts_ranges_between_copies(spark):
     ordered = sort_with_repeats(skewed(spark, 2500), "key")
     assert tuples(ordered) == rows(skewed(spark, 2500))
     assert largest_share(ordered) < 0.22
+
+
+def test_positions_spread_copies_that_share_a_partition(cluster):
+    facts = with_position(skewed(cluster, 7).coalesce(1))
+    names = cluster.range(4000).selectExpr("id AS key", "id AS name")
+    assert largest_share(attach(facts, Lookup(names, ["key"]))) < 0.16
+    assert largest_share(sort_with_repeats(facts, "key")) < 0.1

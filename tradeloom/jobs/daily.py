@@ -21,6 +21,7 @@ from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades
 from tradeloom.operators.quality import key_fingerprint
 from tradeloom.operators.ranking import sort_with_repeats
 from tradeloom.operators.reshape import literal_table
+from tradeloom.operators.salting import with_position
 from tradeloom.plans import codes
 from tradeloom.plans.facts import cleaned_fact
 from tradeloom.plans.summaries import stored_summaries
@@ -105,8 +106,9 @@ def _stream_and_merge(run: Run, trades: DataFrame, fact: Callable[[], DataFrame]
         consume_trades(FolderTopic(spark, work.path("topic")), _codebook(run), work)
 
     def merge() -> None:
-        batch = codes.encode_trades(side(encoding.BATCH_SIDE), _codebook(run))
-        merged = sort_with_repeats(merge_sides(batch, work.read(STREAMED_TRADES)), "transaction_id")
+        batch = codes.encode_trades(with_position(side(encoding.BATCH_SIDE)), _codebook(run))
+        streamed = with_position(work.read(STREAMED_TRADES))
+        merged = sort_with_repeats(merge_sides(batch, streamed), "transaction_id")
         stored = encoding.store_with_codebook(store, FINAL_STOCKS, merged, _codebook(run))
         found, expected = run_together(
             spark, [partial(key_fingerprint, each, "transaction_id") for each in (stored, trades)]

@@ -19,6 +19,7 @@ from tradeloom.jobs.runs import Run
 from tradeloom.operators.encoding import fit_sorted
 from tradeloom.operators.ranking import sort_with_repeats
 from tradeloom.operators.reshape import align_schema
+from tradeloom.operators.salting import with_position
 from tradeloom.plans import codes
 from tradeloom.plans.facts import observed_labels
 from tradeloom.session import run_together
@@ -101,9 +102,10 @@ def consume_and_merge_stream(
     batch, codebook = store.read(ENCODED_TRADES), store.read(codebook_of(ENCODED_TRADES))
     streamed = consume_trades(_trade_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
+    in_id_order = sort_with_repeats(with_position(merged), "transaction_id")
     writes = [
         partial(encoding.store_with_codebook, store, FINAL_STOCKS, merged, codebook),
-        partial(store.export_csv, FINAL_STOCKS, sort_with_repeats(merged, "transaction_id")),
+        partial(store.export_csv, FINAL_STOCKS, in_id_order),
     ]
     return run_together(spark, writes)[0]
 
@@ -142,9 +144,11 @@ def stream_sector_trends(
     spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
 ) -> DataFrame:
     """Keep `sector_trends`, each sector's daily price and volume, up to date from the topic."""
-    trends = monitors.sector_trends(_trade_records(Inputs(spark, input_dir), topic))
-    store = Warehouse(spark, warehouse)
-    return keep_report_current(trends, store, "sector_trends", state_on_disk=True)
+    inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
+    trades = monitors.sector_trades(_trade_records(inputs, topic))
+    return keep_report_current(
+        trades, store, "sector_trends", monitors.sector_totals, monitors.sector_trends
+    )
 
 
 def stream_unseen_labels(
@@ -154,7 +158,7 @@ def stream_unseen_labels(
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     unseen = partial(monitors.unseen_labels, codebook=_frozen_codebook(inputs, store))
     sightings = monitors.label_sightings(_trade_records(inputs, topic))
-    return keep_report_current(sightings, store, "unseen_labels", unseen)
+    return keep_report_current(sightings, store, "unseen_labels", monitors.sighting_totals, unseen)
 
 
 def stream_anomaly_flags(

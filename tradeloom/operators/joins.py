@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column, quoted
+from tradeloom.operators.salting import salt_of
 from tradeloom.operators.sizing import estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tradeloom.broadcastLimitBytes"
@@ -22,6 +23,11 @@ HOT_KEY_PROBE = 0.05
 STREAM_SPREAD = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Give the size in bytes up to which this package asks for a broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with at most one row per value of `keys`.
@@ -38,7 +44,7 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         """Check the table's size against its limit."""
         spark = self.table.sparkSession
-        limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        limit = broadcast_limit(spark)
         if self.grows:
             threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
             limit = min(limit, threshold)
@@ -72,11 +78,7 @@ def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int] | None) -> DataFrame:
-    """Spread a hot key's rows over many tasks, and send a copy of its lookup row to each.
-
-    The salt is the partition a row comes from. Unlike a hash of the row it separates exact
-    copies, and unlike a random number it is the same when a lost task runs again.
-    """
+    """Spread a hot key's rows over many tasks, and send a copy of its lookup row to each."""
     spread = shuffle_partitions(rows)
     if hot_hashes is None:
         is_hot, spread = F.lit(True), min(spread, STREAM_SPREAD)
@@ -88,7 +90,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int] | None)
     same_types = {key: column(key).cast(rows.schema[key].dataType) for key in lookup.keys}
     table = lookup.table.withColumns(same_types)
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", (salt_of(rows) % salts).cast("int"))
     return salted.join(table, [*lookup.keys, "_salt"], "left").drop("_salt")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column
 from tradeloom.functions.numeric import percent
+from tradeloom.operators.salting import POSITION, salt_of
 from tradeloom.operators.sizing import is_tiny, shuffle_partitions
 from tradeloom.sources.storage import materialize
 
@@ -29,14 +30,13 @@ def sort_rows(df: DataFrame, *keys: str) -> DataFrame:
 def sort_with_repeats(df: DataFrame, *keys: str) -> DataFrame:
     """Sort by keys of which one value may fill much of the table.
 
-    Equal keys are ordered by the partition they come from, so ranges can be cut between them.
-    The number of ranges is fixed, because copies compress so well that adaptive execution would
-    take their ranges for small and merge them again.
+    Equal keys are ordered by a salt, so ranges can be cut between them. The number of ranges is
+    fixed, because copies compress so well that adaptive execution would merge theirs again.
     """
     order = [_ordering(key) for key in keys]
-    tagged = df.withColumn("_source", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(shuffle_partitions(df), *order, "_source")
-    return ranges.drop("_source").sortWithinPartitions(*order)
+    salted = df.withColumn(POSITION, salt_of(df))
+    ranges = salted.repartitionByRange(shuffle_partitions(df), *order, POSITION)
+    return ranges.drop(POSITION).sortWithinPartitions(*order)
 
 
 def sort_by_category(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

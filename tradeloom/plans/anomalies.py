@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import Lookup, attach
+from tradeloom.operators.salting import POSITION
 from tradeloom.plans.facts import cleaned_fact
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
@@ -71,8 +72,9 @@ def score_trades(inputs: Inputs, rarity: float = 1000.0) -> DataFrame:
 def _features(inputs: Inputs) -> DataFrame:
     """Give trades their size, stock and timing. All unlisted tickers count as one stock."""
     timing = F.when(F.col("is_holiday"), "Holiday").otherwise(F.col("day_name"))
-    return cleaned_fact(inputs, [*_SHOWN, "stock_key", "day_name", "is_holiday"]).select(
+    return cleaned_fact(inputs, [*_SHOWN, POSITION, "stock_key", "day_name", "is_holiday"]).select(
         *_SHOWN,
+        POSITION,
         F.log1p(F.abs(F.col("quantity").cast("double"))).alias("size"),
         F.when(F.col("stock_key").isNotNull(), F.col("stock_ticker")).otherwise("").alias("stock"),
         F.coalesce(timing, F.lit(_UNKNOWN)).alias("timing"),

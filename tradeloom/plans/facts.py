@@ -13,6 +13,7 @@ from tradeloom import schemas
 from tradeloom.operators.joins import Lookup, attach
 from tradeloom.operators.outliers import winsorized
 from tradeloom.operators.reshape import union_by_name
+from tradeloom.operators.salting import with_position
 from tradeloom.plans.prices import imputed_prices, trade_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
@@ -62,7 +63,7 @@ def _clean(
         derived["total_trade_amount"] = F.col("raw_price") * F.col("quantity")
     if "average_trade_size" in columns:
         derived["average_trade_size"] = winsorized(inputs.trades, "average_trade_size")
-    return attach(trades, *lookups).withColumns(derived).select(*columns)
+    return attach(with_position(trades), *lookups).withColumns(derived).select(*columns)
 
 
 def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.names)) -> DataFrame:
@@ -72,7 +73,7 @@ def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.n
         prices = imputed_prices(inputs.prices, inputs.trades).drop("price_source")
         prices = materialize(prices.withColumnRenamed("price_date", "trade_date"))
         lookups.append(Lookup(prices, _PRICE_KEYS))
-    joined = attach(inputs.trades, *lookups)
+    joined = attach(with_position(inputs.trades), *lookups)
     return joined.withColumn("calendar_date", F.col("trade_date")).select(*columns)
 
 

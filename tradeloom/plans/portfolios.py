@@ -1,17 +1,11 @@
 """What customers hold, and what they could lose on it in a day."""
 
-from collections.abc import Callable, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import Lookup, attach
-from tradeloom.operators.reshape import literal_table
-from tradeloom.plans.prices import carry_forward, last_prices, long_prices, tickers
-from tradeloom.schemas import DOUBLE, INT, STRING, layout
+from tradeloom.operators.losses import LOSS_FIGURES, with_loss_figures
+from tradeloom.plans.prices import carry_forward, last_prices, long_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
 
@@ -21,11 +15,6 @@ BAD_TICK_RATIO = 10
 # Value at risk, as a share of gross exposure, from which a portfolio has each risk level.
 RISK_LEVELS = {"high": 0.03, "medium": 0.015, "low": 0.0}
 
-# The matrix of returns goes to every executor: price columns times lookback days, 8 bytes each.
-MAX_RETURN_CELLS = 25_000_000
-
-_RISK = layout(daily_volatility=DOUBLE, value_at_risk=DOUBLE, expected_shortfall=DOUBLE)
-
 
 def net_quantities(trades: DataFrame) -> DataFrame:
     """Net each customer's buys and sells per ticker. Zero and short positions stay."""
@@ -67,31 +56,28 @@ def daily_returns(wide_prices: DataFrame) -> DataFrame:
 
 
 def portfolio_risk(inputs: Inputs, confidence: float = 0.95, lookback_days: int = 756) -> DataFrame:
-    """Assess every customer with an open position by historical simulation.
+    """Assess every customer with an open position by the historical method.
 
     Today's holdings are revalued under the price changes of each past day, which keeps the way
     stocks move together without a covariance matrix. The one-day loss is reported as its
     deviation, its quantile at `confidence`, and the mean of the losses from that quantile on.
     Positions without any price are counted, but cannot enter the figures.
     """
-    if len(tickers(inputs.prices)) * lookback_days > MAX_RETURN_CELLS:
-        raise ValueError("lookback_days is too long for this many tickers")
     history = materialize(_ticker_history(inputs.prices, lookback_days))
-    places, returns = _return_matrix(history)
-    stocks = history.drop("returns").join(places, "stock_ticker")
-    stocks = stocks.join(inputs.stocks.select("stock_ticker", "sector"), "stock_ticker", "left")
-
-    held = net_quantities(inputs.trades).where(F.col("net_quantity") != 0)
-    held = attach(held, Lookup(materialize(stocks), ["stock_ticker"]))
+    held = attach(
+        net_quantities(inputs.trades).where(F.col("net_quantity") != 0),
+        Lookup(history.drop("returns"), ["stock_ticker"]),
+        Lookup(inputs.stocks.select("stock_ticker", "sector"), ["stock_ticker"]),
+    )
     books = _books(held.withColumn("value", F.col("net_quantity") * F.col("last_price")))
     accounts = inputs.customers.select("customer_id", "account_type")
     books = books.join(accounts, "customer_id", "left")
+    returns = history.selectExpr("stock_ticker AS asset", "returns")
 
-    simulate = _simulation(inputs.spark.sparkContext.broadcast(returns), confidence)
     gross = F.col("gross_exposure")
-    at_risk = F.try_divide("risk.value_at_risk", gross)
+    at_risk = F.try_divide("value_at_risk", gross)
     level = F.coalesce(*(F.when(at_risk >= share, name) for name, share in RISK_LEVELS.items()))
-    return books.withColumn("risk", simulate("holdings")).select(
+    return with_loss_figures(books, "customer_id", returns, confidence).select(
         "customer_id",
         "account_type",
         "position_count",
@@ -101,8 +87,8 @@ def portfolio_risk(inputs: Inputs, confidence: float = 0.95, lookback_days: int
         F.try_divide("largest_position", gross).alias("largest_position_share"),
         F.col("top.sector").alias("top_sector"),
         F.try_divide("top.gross", gross).alias("top_sector_share"),
-        "risk.*",
-        F.try_divide("separate_volatility", "risk.daily_volatility").alias("diversification_ratio"),
+        *LOSS_FIGURES.names,
+        F.try_divide("separate_volatility", "daily_volatility").alias("diversification_ratio"),
         level.alias("risk_level"),
     )
 
@@ -125,21 +111,11 @@ def _ticker_history(wide_prices: DataFrame, lookback_days: int) -> DataFrame:
     )
 
 
-def _return_matrix(history: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Give each ticker's `place` in the matrix of returns, and that matrix: tickers by days."""
-    series = history.select("stock_ticker", "returns").toArrow().sort_by("stock_ticker")
-    names: Sequence[str] = series["stock_ticker"].to_pylist()
-    flat = series["returns"].combine_chunks().flatten().to_numpy()
-    places = literal_table(
-        history.sparkSession, [*enumerate(names)], layout(place=INT, stock_ticker=STRING)
-    )
-    return places, flat.reshape(len(names), len(flat) // max(len(names), 1))
-
-
 def _books(held: DataFrame) -> DataFrame:
     """Fold positions into one row per customer, with at most one holding per price column."""
     size = F.abs("value")
-    holding = F.when(F.col("value").isNotNull(), F.struct("place", "value"))
+    asset = F.col("stock_ticker").alias("asset")
+    holding = F.when(F.col("value").isNotNull(), F.struct(asset, "value"))
     sectors = held.repartition("customer_id").groupBy("customer_id", "sector").agg(
         F.count("*").alias("positions"),
         F.count_if(F.col("value").isNull()).alias("unpriced"),
@@ -159,27 +135,3 @@ def _books(held: DataFrame) -> DataFrame:
         F.sum("separate_volatility").alias("separate_volatility"),
         F.flatten(F.collect_list("holdings")).alias("holdings"),
     )
-
-
-def _simulation(returns: Broadcast, confidence: float) -> Callable[[str], Column]:
-    books_per_block = 1024
-    figures = _RISK.names
-
-    @F.arrow_udf(_RISK)
-    def simulate(holdings: pa.Array) -> pa.Array:
-        ticker_count, day_count = returns.value.shape
-        worst_days = max(1, int(np.ceil(round((1 - confidence) * day_count, 9))))
-        risk = np.zeros((len(figures), len(holdings)))
-        for start in range(0, len(holdings) if day_count > 1 else 0, books_per_block):
-            block = holdings.slice(start, books_per_block)
-            place, value = (field.to_numpy() for field in block.flatten().flatten())
-            exposure = np.zeros((len(block), ticker_count))
-            exposure[np.repeat(np.arange(len(block)), block.value_lengths()), place] = value
-            gains = exposure @ returns.value
-            worst = np.partition(gains, worst_days - 1, axis=1)[:, :worst_days]
-            found = gains.std(axis=1, ddof=1), -worst.max(axis=1), -worst.mean(axis=1)
-            risk[:, start : start + len(block)] = np.maximum(found, 0)
-        unknown = (holdings.value_lengths().to_numpy() == 0) | (day_count < 2)
-        return pa.StructArray.from_arrays([pa.array(row, mask=unknown) for row in risk], figures)
-
-    return simulate

@@ -22,7 +22,16 @@ def log_entries(logs: DataFrame) -> DataFrame:
 
 
 def latest_entries(logs: DataFrame, k: int = 20) -> DataFrame:
-    """List the k most recently logged distinct entries, without their response text."""
+    """List the k most recently logged distinct entries, without their response text.
+
+    If k logs end at different times, nothing before the earliest of those can be among the k
+    entries. So only the few logs that reach that far are flattened and deduplicated.
+    """
+    log_end = F.array_max("queries.logged_at")
+    last_ends = top_k(logs.select(log_end.alias("end")).distinct(), k, "-end")
+    (horizon,) = last_ends.agg(F.when(F.count("end") == k, F.unix_micros(F.min("end")))).first()
+    if horizon is not None:
+        logs = logs.where(F.unix_micros(log_end) >= horizon)
     entries = log_entries(logs).drop("agent_response").where(F.col("logged_at").isNotNull())
     tie_breakers = [name for name in entries.columns if name != "logged_at"]
     return top_k(entries.distinct(), k, "-logged_at", *tie_breakers)

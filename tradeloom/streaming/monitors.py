@@ -1,5 +1,7 @@
 """Queries that watch the stream of trade records. They work on a table of records as well."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,41 @@ from tradeloom.plans.codes import LABELS
 from tradeloom.plans.summaries import mean_price, or_zero, summarize
 
 
-def sector_trends(records: DataFrame) -> DataFrame:
-    """Give each sector's daily trades, mean log price and volume, counting redeliveries once.
+def first_deliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Give these fields of each distinct payload once, in the increment that first shows it.
 
-    A record may come, or come again, at any later time, so there is no watermark. The state holds
-    a 32-byte digest per distinct payload, spread evenly over the cluster.
+    Run it in update mode. It is an aggregation because `dropDuplicates` on a stream would send
+    every copy of a payload to one task. A record may come again at any later time, so there is no
+    watermark, and the state keeps a digest of every payload.
     """
-    first_deliveries = (
-        records.dropna(subset=["trade_date", "stock_sector"])
-        .select(
-            F.unhex(F.sha2("payload", 256)).alias("digest"),
-            "trade_date",
-            F.col("stock_sector").alias("sector"),
-            "stock_price",
-            "quantity",
-        )
-        .dropDuplicates(["digest"])
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    # In a stream this is the time of the increment, which a replay takes from the checkpoint.
+    increment = F.current_timestamp().alias("increment")
+    return (
+        records.select(digest, increment, *fields)
+        .groupBy("digest", *fields)
+        .agg((F.min("increment") == F.max("increment")).alias("is_new"))
+        .where("is_new")
+        .select(*fields)
     )
-    return summarize(first_deliveries, "trade_date", "sector").select(
+
+
+def sector_trades(records: DataFrame) -> DataFrame:
+    """Keep the dated records with a sector, counting redeliveries once."""
+    placed = records.dropna(subset=["trade_date", "stock_sector"])
+    return first_deliveries(placed, ["trade_date", "stock_sector", "stock_price", "quantity"])
+
+
+def sector_totals(trades: DataFrame) -> DataFrame:
+    """Total trades, or earlier totals, by day and sector."""
+    return summarize(trades, "trade_date", "stock_sector")
+
+
+def sector_trends(totals: DataFrame) -> DataFrame:
+    """Give each sector's daily trades, mean log price and volume."""
+    return totals.select(
         "trade_date",
-        "sector",
+        F.col("stock_sector").alias("sector"),
         "transaction_count",
         mean_price().alias("avg_stock_price"),
         or_zero("volume").alias("total_volume"),
@@ -38,15 +55,22 @@ def sector_trends(records: DataFrame) -> DataFrame:
 
 
 def label_sightings(records: DataFrame) -> DataFrame:
-    """Count the records that show each label, with the first and last time one was sent."""
-    return (
-        label_cells(records, LABELS, keep=["sent_at"])
-        .groupBy("column_name", F.col("original_value").alias("label"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
+    """Give one sighting for each non-null label of each record."""
+    return label_cells(records, LABELS, keep=["sent_at"]).selectExpr(
+        "column_name",
+        "original_value AS label",
+        "1L AS record_count",
+        "sent_at AS first_sent_at",
+        "sent_at AS last_sent_at",
+    )
+
+
+def sighting_totals(sightings: DataFrame) -> DataFrame:
+    """Merge the sightings of each label."""
+    return sightings.groupBy("column_name", "label").agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max("last_sent_at").alias("last_sent_at"),
     )
 
 

@@ -19,10 +19,24 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def drain(writer: DataStreamWriter, warehouse: Warehouse, table: str) -> None:
-    """Run a query under the checkpoint of `table` until nothing is left to read."""
-    writer = writer.option("checkpointLocation", warehouse.path(table, "checkpoints"))
-    query = writer.trigger(availableNow=True).start()
+def drain(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    sink: Callable[[DataStreamWriter], DataStreamWriter],
+) -> None:
+    """Run a stream into a sink, under the checkpoint of `table`, until nothing is left to read.
+
+    Any state lives in RocksDB, off the executors' heap, unless the session names a store itself.
+    """
+    spark = stream.sparkSession
+    settings = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(stream)),
+        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
+    }
+    writer = sink(stream.writeStream).trigger(availableNow=True)
+    with session_settings(spark, settings):
+        query = writer.start(checkpointLocation=warehouse.path(table, "checkpoints"))
     try:
         query.awaitTermination()
     finally:
@@ -31,34 +45,34 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, table: str) -> None:
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Append a stream's rows to a table, and return all that the table holds."""
-    writer = stream.writeStream.format("parquet").option("path", warehouse.path(table))
-    drain(writer, warehouse, table)
+    path = warehouse.path(table)
+    drain(stream, warehouse, table, lambda writer: writer.format("parquet").option("path", path))
     return warehouse.read_as(table, stream.schema)
 
 
 def keep_report_current(
-    totals: DataFrame,
+    stream: DataFrame,
     warehouse: Warehouse,
     table: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda report: report,
-    state_on_disk: bool = False,
+    total: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Replace a table by `finish` of a streaming aggregate after each increment, and return it.
+    """Add each increment to running totals, replace a table by their `report`, and return it.
 
-    Ask for `state_on_disk` if the state grows with the messages. It then lives in RocksDB, not
-    on the executors' heap, unless the session names a state store itself.
+    `total` groups rows, and must accept its own output as well. The running totals alternate
+    between two tables, so an increment that is replayed finds its predecessor's intact.
     """
-    spark = warehouse.spark
-    empty = finish(literal_table(spark, [], totals.schema))
+    ledger = Warehouse(warehouse.spark, warehouse.path(f"{table}_totals", "checkpoints"))
+    nothing = total(literal_table(warehouse.spark, [], stream.schema))
 
-    def replace(current: DataFrame, _increment: int) -> None:
-        warehouse.replace(table, finish(current))
+    def add(rows: DataFrame, increment: int) -> None:
+        earlier, later = ("even", "odd") if increment % 2 else ("odd", "even")
+        totals = total(rows)
+        if increment:
+            totals = total(totals.unionByName(ledger.read_as(earlier, totals.schema)))
+        warehouse.replace(table, report(ledger.replace(later, totals)))
 
-    settings = {"spark.sql.shuffle.partitions": str(shuffle_partitions(totals))}
-    if state_on_disk:
-        settings[_STATE_STORE_SETTING] = spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
-    with session_settings(spark, settings):
-        drain(totals.writeStream.outputMode("complete").foreachBatch(replace), warehouse, table)
+    drain(stream, warehouse, table, lambda writer: writer.outputMode("update").foreachBatch(add))
     if not warehouse.has(table):
-        return warehouse.replace(table, empty)
-    return warehouse.read_as(table, empty.schema)
+        return warehouse.replace(table, report(nothing))
+    return warehouse.read_as(table, report(nothing).schema)

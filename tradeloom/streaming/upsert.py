@@ -44,8 +44,11 @@ class CurrentTable:
 
     def consume(self, stream: DataFrame) -> None:
         """Upsert all that a stream holds."""
-        writer = stream.writeStream.foreachBatch(lambda rows, _increment: self.upsert(rows))
-        drain(writer, self.warehouse, self.name)
+
+        def apply(rows: DataFrame, _increment: int) -> None:
+            self.upsert(rows)
+
+        drain(stream, self.warehouse, self.name, lambda writer: writer.foreachBatch(apply))
 
     def read(self) -> DataFrame:
         """Give one row per key. Rows still from the first load have a null version."""
