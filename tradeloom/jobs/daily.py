@@ -53,6 +53,7 @@ def build_final_stocks(
 ) -> DataFrame:
     """Clean the trades, stream 5% of them, encode both sides alike and load `final_stocks`."""
     inputs, run = Inputs(spark, input_dir), Run(Warehouse(spark, warehouse), run_id)
+    inputs.require(*schemas.RAW_TABLES)
     _stream_and_merge(run, inputs.trades, partial(cleaned_fact, inputs))
     return run.warehouse.read(FINAL_STOCKS)
 
@@ -65,6 +66,7 @@ def daily_warehouse_run(
     inputs.require(*schemas.RAW_TABLES, "analyst_queries")
     run = Run(store, run_id)
     fact = cache(partial(open_cleaned_trades, store))
+    # Both reporting stages share the summaries, which a resumed run may not need at all.
     summaries = cache(lambda: stored_summaries(fact()))
 
     def encode_and_stream() -> None:
@@ -89,6 +91,7 @@ def _codebook(run: Run) -> DataFrame:
 
 
 def _stream_and_merge(run: Run, trades: DataFrame, fact: Callable[[], DataFrame]) -> None:
+    """Run the stages from the cleaned fact, built only if a stage needs it, to `final_stocks`."""
     store, work, spark = run.warehouse, run.work, run.warehouse.spark
     side = partial(store.read_as, schema=schemas.CLEANED_FACT)
 

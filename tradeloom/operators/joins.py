@@ -1,26 +1,28 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil, log2
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.columns import column, quoted
+from tradeloom.functions.columns import column
 from tradeloom.operators.salting import salt_of
 from tradeloom.operators.sizing import estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tradeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
-# A key with at least this share of the rows is spread over several tasks.
-HOT_KEY_SHARE = 0.001
-
 # Hot keys are sought in this share of the rows. They decide only where rows go, never which.
-HOT_KEY_PROBE = 0.05
+HOT_KEY_PROBE = 0.02
+
+# A hot key is cut into pieces this many times smaller than an average task, which then even out.
+PIECES_PER_TASK = 8
 
-# A stream cannot be searched for hot keys in advance, so all its keys are spread this widely.
-STREAM_SPREAD = 32
+# A stream cannot be searched for hot keys in advance, so every key is cut into this many pieces.
+STREAM_PIECES = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -60,37 +62,41 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     small, large = [], []
     for lookup in lookups:
         (small if lookup.fits_broadcast() else large).append(lookup)
-    for lookup, hot_hashes in zip(large, _hot_key_hashes(rows, large)):
-        rows = _salted_join(rows, lookup, hot_hashes)
+    joined = rows
+    for lookup in large:
+        joined = _salted_join(joined, lookup, _pieces(rows, lookup.keys))
     for lookup in small:
-        rows = rows.join(F.broadcast(lookup.table), list(lookup.keys), "left")
-    return rows
-
-
-def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int] | None]:
-    """Find each lookup's frequent keys in one pass: at most 1 / HOT_KEY_SHARE, null included."""
-    if rows.isStreaming or not lookups:
-        return [None] * len(lookups)
-    hashes = rows.sample(HOT_KEY_PROBE, seed=0).select(
-        [F.xxhash64(*map(column, each.keys)).alias(f"key{i}") for i, each in enumerate(lookups)]
-    )
-    return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int] | None) -> DataFrame:
-    """Spread a hot key's rows over many tasks, and send a copy of its lookup row to each."""
-    spread = shuffle_partitions(rows)
-    if hot_hashes is None:
-        is_hot, spread = F.lit(True), min(spread, STREAM_SPREAD)
-    else:
-        listed = ", ".join(f"{each}L" for each in hot_hashes) or "NULL"
-        is_hot = F.expr(f"xxhash64({', '.join(map(quoted, lookup.keys))}) IN ({listed})")
-    salts = F.when(is_hot, spread).otherwise(1)
+        joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
+    return joined
+
 
+def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Give the number of pieces to cut a key's rows into: 1, unless it would fill half a task.
+
+    Null is a key like any other. There can be at most two such hot keys per task.
+    """
+    if rows.isStreaming:
+        return F.lit(STREAM_PIECES)
+    tasks, hashed = shuffle_partitions(rows), F.xxhash64(*map(column, keys))
+    probe = rows.select(hashed.alias("hash")).sample(HOT_KEY_PROBE, seed=0)
+    counts = dict(probe.rollup("hash").count().orderBy(F.desc("count")).take(2 * tasks + 1))
+    grand_total = counts.pop(None, 0)
+
+    hot_hashes = defaultdict(list)
+    for key_hash, count in counts.items():
+        tasks_filled = tasks * count / grand_total
+        if tasks_filled >= 0.5:
+            hot_hashes[2 ** ceil(log2(tasks_filled * PIECES_PER_TASK))].append(key_hash)
+    cases = [F.when(hashed.isin(hashes), pieces) for pieces, hashes in hot_hashes.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, pieces: Column) -> DataFrame:
+    """Spread a key's rows over its pieces, and send a copy of its lookup row to each."""
     same_types = {key: column(key).cast(rows.schema[key].dataType) for key in lookup.keys}
     table = lookup.table.withColumns(same_types)
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("_salt", (salt_of(rows) % salts).cast("int"))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted = rows.withColumn("_salt", (salt_of(rows) % pieces).cast("int"))
     return salted.join(table, [*lookup.keys, "_salt"], "left").drop("_salt")
 
 

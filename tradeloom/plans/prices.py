@@ -10,6 +10,8 @@ from tradeloom.operators.quality import count_with_sample_dates
 from tradeloom.operators.reshape import to_long
 from tradeloom.operators.sizing import unshuffled_if_tiny
 
+TRADE_VALUE = "cumulative_portfolio_value"
+
 
 def tickers(wide: DataFrame) -> list[str]:
     """Name the tickers of the wide price table: its price columns, in upper case."""
@@ -47,7 +49,7 @@ def trade_prices(wide: DataFrame, filled: DataFrame | None = None) -> DataFrame:
     )
 
 
-def estimate_prices(trades: DataFrame, value: str = "cumulative_portfolio_value") -> DataFrame:
+def estimate_prices(trades: DataFrame, value: str = TRADE_VALUE) -> DataFrame:
     """Estimate each day's and ticker's price as its trades' summed value per share.
 
     The default value is a running total, so the ratio need not resemble a market price.
@@ -61,7 +63,7 @@ def estimate_prices(trades: DataFrame, value: str = "cumulative_portfolio_value"
     )
 
 
-def imputed_prices(wide: DataFrame, trades: DataFrame) -> DataFrame:
+def imputed_prices(wide: DataFrame, trades: DataFrame, value: str = TRADE_VALUE) -> DataFrame:
     """Fill gaps from the same day's trades, then by carrying forward; drop those that remain.
 
     `price_source` says whether a price was 'observed', 'estimated' or 'carried'.
@@ -73,7 +75,7 @@ def imputed_prices(wide: DataFrame, trades: DataFrame) -> DataFrame:
         return prices.withColumn("price_source", earliest_source)
 
     keys = ["price_date", "stock_ticker"]
-    estimates = estimate_prices(trades).withColumnRenamed("trade_date", "price_date")
+    estimates = estimate_prices(trades, value).withColumnRenamed("trade_date", "price_date")
     prices = long_prices(wide).withColumn("price_source", F.when(is_known, "observed"))
     prices = fill_from(prices, "stock_price", estimates, "estimated_price", keys)
     prices = credit(prices, "estimated")

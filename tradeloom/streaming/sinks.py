@@ -5,7 +5,7 @@ Each call works off what the topic holds, increment by increment, and returns. P
 every message takes effect exactly once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,23 +20,16 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def drain(
-    stream: DataFrame,
+    writer: DataStreamWriter,
     warehouse: Warehouse,
     table: str,
-    sink: Callable[[DataStreamWriter], DataStreamWriter],
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run a stream into a sink, under the checkpoint of `table`, until nothing is left to read.
-
-    Any state lives in RocksDB, off the executors' heap, unless the session names a store itself.
-    """
-    spark = stream.sparkSession
-    settings = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(stream)),
-        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
-    }
-    writer = sink(stream.writeStream).trigger(availableNow=True)
-    with session_settings(spark, settings):
-        query = writer.start(checkpointLocation=warehouse.path(table, "checkpoints"))
+    """Run a query under the checkpoint of `table` until nothing is left to read."""
+    checkpoint = warehouse.path(table, "checkpoints")
+    # A query copies the session's settings when it starts.
+    with session_settings(warehouse.spark, settings or {}):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -45,8 +38,8 @@ def drain(
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Append a stream's rows to a table, and return all that the table holds."""
-    path = warehouse.path(table)
-    drain(stream, warehouse, table, lambda writer: writer.format("parquet").option("path", path))
+    writer = stream.writeStream.format("parquet").option("path", warehouse.path(table))
+    drain(writer, warehouse, table)
     return warehouse.read_as(table, stream.schema)
 
 
@@ -60,7 +53,8 @@ def keep_report_current(
     """Add each increment to running totals, replace a table by their `report`, and return it.
 
     `total` groups rows, and must accept its own output as well. The running totals alternate
-    between two tables, so an increment that is replayed finds its predecessor's intact.
+    between two tables, so an increment that is replayed finds its predecessor's intact. Any state
+    of the stream lives in RocksDB, off the heap, unless the session names a state store itself.
     """
     ledger = Warehouse(warehouse.spark, warehouse.path(f"{table}_totals", "checkpoints"))
     nothing = total(literal_table(warehouse.spark, [], stream.schema))
@@ -72,7 +66,12 @@ def keep_report_current(
             totals = total(totals.unionByName(ledger.read_as(earlier, totals.schema)))
         warehouse.replace(table, report(ledger.replace(later, totals)))
 
-    drain(stream, warehouse, table, lambda writer: writer.outputMode("update").foreachBatch(add))
+    state_settings = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(stream)),
+        _STATE_STORE_SETTING: warehouse.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
+    }
+    writer = stream.writeStream.outputMode("update").foreachBatch(add)
+    drain(writer, warehouse, table, state_settings)
     if not warehouse.has(table):
         return warehouse.replace(table, report(nothing))
     return warehouse.read_as(table, report(nothing).schema)
