@@ -147,7 +147,7 @@ def test_cleaning_reports_gaps_and_exports_the_fact(spark, awkward, warehouse, c
     fact = clean_and_integrate_trades(spark, awkward, warehouse.root)
     assert rows(read_csv(spark, warehouse.csv_path("cleaned_trades"), CLEANED_FACT)) == rows(fact)
     filled = run_sql(cleaning_sql.CLEAN_MISSING_PRICES, awkward)
-    before = filled.num_rows - run_sql(cleaning_sql.UNPIVOT_PRICES, awkward).num_rows
+    before = sum(run_sql(cleaning_sql.IMPUTATION_AUDIT, awkward)["null_count"].to_pylist())
     assert f"{before} before filling, {filled['stock_price'].null_count} after" in caplog.text
 
 

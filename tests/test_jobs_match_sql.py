@@ -1,11 +1,13 @@
 """Every job that has a DuckDB statement returns what that statement does."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tradeloom.cli import find_jobs
+from tradeloom.errors import EmptyStreamError
 from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tradeloom.session import isolated_session
 
@@ -17,16 +19,23 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("inputs", ["sample", "awkward"])
-def test_job_matches_sql(spark, request, inputs, name):
-    input_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(JOBS[name](spark, input_dir), STATEMENTS[name], input_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def finished(request, spark):
+    """Run the selected jobs on one set of inputs, side by side to keep the cores busy."""
+    input_dir = request.getfixturevalue(request.param)
+    cases = [item for item in request.session.items if "finished" in item.fixturenames]
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    with ThreadPoolExecutor(5) as pool:
+        return input_dir, {name: pool.submit(JOBS[name], spark, input_dir) for name in names}
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name != "materialize_wide_stream"])
-def test_job_matches_sql_without_any_rows(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), STATEMENTS[name], empty)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_sql(finished, empty, name):
+    input_dir, results = finished
+    if (name, input_dir) == ("materialize_wide_stream", empty):
+        assert isinstance(results[name].exception(), EmptyStreamError)
+    else:
+        assert_matches_sql(results[name].result(), STATEMENTS[name], input_dir)
 
 
 @pytest.mark.parametrize(

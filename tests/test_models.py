@@ -13,7 +13,8 @@ from tradeloom.jobs import models, models_sql
 from tradeloom.operators import clipping
 from tradeloom.operators.clustering import k_means
 from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
-from tradeloom.plans import forecast, portfolios
+from tradeloom.plans import forecast
+from tradeloom.plans.prices import daily_returns
 from tradeloom.plans.questions import approx_unique_customers
 from tradeloom.plans.segments import customer_segments
 from tradeloom.session import isolated_session
@@ -176,7 +177,7 @@ def test_every_trade_gets_a_finite_score(spark, request, inputs):
 def test_risk_equals_revaluing_each_portfolio_day_by_day(spark, sample, broadcast_limit):
     spark = isolated_session(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit})
     inputs = Inputs(spark, sample)
-    history = portfolios.daily_returns(inputs.prices).toPandas()
+    history = daily_returns(inputs.prices).toPandas()
     prices = history.pivot(index="price_date", columns="stock_ticker", values="stock_price")
     prices = prices.dropna(axis=1, how="all")
     returns = (prices / prices.shift() - 1)[1:].fillna(0)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -100,6 +101,7 @@ def test_late_arrival_a_crash_and_new_inputs_change_nothing(
     job(spark, awkward, warehouse.root, str(topic))
     forget_last_commit(warehouse.root)
     pq.write_table(messages.slice(0, 60), topic / "older.parquet")
+    os.utime(topic / "older.parquet", (1e9, 1e9))
     resumed = job(spark, empty, warehouse.root, str(topic))
     assert_matches_sql(resumed, getattr(streams_sql, name.upper()), awkward)
 

@@ -16,11 +16,6 @@ log = logging.getLogger(__name__)
 CLEANED_TRADES = "cleaned_trades"
 
 
-def unpivot_prices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the quotes as one row per date and ticker, unfilled and without the missing ones."""
-    return prices.long_prices(Inputs(spark, input_dir).prices).dropna(subset=["stock_price"])
-
-
 def clean_missing_prices(
     spark: SparkSession, input_dir: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -2,10 +2,6 @@
 
 from tradeloom.jobs.shared_sql import ESTIMATES, PRICES, TRADE_ROWS, over_facts
 
-UNPIVOT_PRICES = f"""
-WITH {PRICES}
-SELECT price_date, stock_ticker, price AS stock_price FROM quotes WHERE price IS NOT NULL"""
-
 CLEAN_MISSING_PRICES = f"""
 WITH {PRICES} SELECT price_date, stock_ticker, price AS stock_price FROM filled"""
 

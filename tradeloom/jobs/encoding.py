@@ -29,6 +29,7 @@ ENCODED_TRADES = "encoded_trades"
 FIRST_SEEN_CODEBOOK = "first_seen_codebook"
 FIRST_SEEN_LOOKUP = "first_seen_lookup"
 
+# The share of the trades that travels through the stream, and the seed of that draw.
 STREAM_FRACTION = 0.05
 SEED = 42
 

@@ -40,6 +40,12 @@ def customer_positions(spark: SparkSession, input_dir: str) -> DataFrame:
     return portfolios.positions(inputs.trades, inputs.prices)
 
 
+def portfolio_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each customer's purchases, sales, value of holdings, profit and return."""
+    inputs = Inputs(spark, input_dir)
+    return portfolios.performance(inputs.trades, inputs.prices)
+
+
 def customer_segments(
     spark: SparkSession, input_dir: str, count: int = 5, seed: int = 42
 ) -> DataFrame:

@@ -68,7 +68,7 @@ def encode_stream(
 ) -> DataFrame:
     """Encode the topic's records with the frozen codebook, and append them to `streamed_trades`."""
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
-    return consume_trades(_trade_topic(inputs, topic), _frozen_codebook(inputs, store), store)
+    return consume_trades(_topic(inputs, topic), _frozen_codebook(inputs, store), store)
 
 
 def decode_streamed_trades(
@@ -100,7 +100,7 @@ def consume_and_merge_stream(
     if warehouse is None:
         encoding.store_encoded_trades(inputs, store)
     batch, codebook = store.read(ENCODED_TRADES), store.read(codebook_of(ENCODED_TRADES))
-    streamed = consume_trades(_trade_topic(inputs, topic), codebook, Run(store, run_id).work)
+    streamed = consume_trades(_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
     in_id_order = sort_with_repeats(with_position(merged), "transaction_id")
     writes = [
@@ -122,8 +122,7 @@ def materialize_wide_stream(
         encoding.store_first_seen_codebook(inputs, store)
     stored_lookups = partial(store.read, encoding.FIRST_SEEN_CODEBOOK)
     codebook = _frozen(store, codebook_of(STREAMED_WIDE_TRADES), stored_lookups)
-    source = open_topic(spark, topic or inputs.path("wide_trade_messages"))
-    stored = consume_wide_trades(source, codebook, store)
+    stored = consume_wide_trades(_topic(inputs, topic, "wide_trade_messages"), codebook, store)
     if stored.isEmpty():
         raise EmptyStreamError("the topic of wide trades held no record")
     return stored
@@ -202,12 +201,14 @@ def merge_sides(batch: DataFrame, streamed: DataFrame) -> DataFrame:
     )
 
 
-def _trade_topic(inputs: Inputs, address: str | None) -> Topic:
-    return open_topic(inputs.spark, address or inputs.path("trade_messages"))
+def _topic(inputs: Inputs, address: str | None, table: str = "trade_messages") -> Topic:
+    if address is None:
+        inputs.require(table)
+    return open_topic(inputs.spark, address or inputs.path(table))
 
 
 def _trade_records(inputs: Inputs, address: str | None) -> DataFrame:
-    return parse_records(_trade_topic(inputs, address).stream(), schemas.CLEANED_FACT)
+    return parse_records(_topic(inputs, address).stream(), schemas.CLEANED_FACT)
 
 
 def _frozen(warehouse: Warehouse, table: str, fit: Callable[[], DataFrame]) -> DataFrame:

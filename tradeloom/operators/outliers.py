@@ -26,6 +26,8 @@ NONE = "none"
 LOG = "log"
 WINSORIZED = "winsorized"
 
+# The share of outliers that calls for treatment, the share of values that capping changes at each
+# end, and the number of deviations beyond which a value is an outlier.
 THRESHOLD_PERCENT = 10.0
 CAPPED_SHARE = 0.15
 Z_LIMIT = 3.0
@@ -123,7 +125,7 @@ def treatment_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_fences(_one_row_each(df, series), ["column_name", "treatment"]).drop("row_count")
 
 
-def approximate_fences(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def approximate_fences(df: DataFrame, columns: Sequence[str], accuracy: int = 2000) -> DataFrame:
     """Find fences and capping bounds from one pass of sketches, with rank error 1 / `accuracy`.
 
     Outliers are then counted exactly against the fences found.

@@ -1,32 +1,35 @@
-"""What customers hold, and what they could lose on it in a day."""
+"""What customers hold, what they have earned, and what they could lose on it in a day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.numeric import percent
 from tradeloom.operators.joins import Lookup, attach
 from tradeloom.operators.losses import LOSS_FIGURES, with_loss_figures
-from tradeloom.plans.prices import carry_forward, last_prices, long_prices
+from tradeloom.plans.prices import daily_returns, last_prices, plausible_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
 
-# A quote this many times above or below the median of its neighbours is taken for an error.
-BAD_TICK_RATIO = 10
-
 # Value at risk, as a share of gross exposure, from which a portfolio has each risk level.
 RISK_LEVELS = {"high": 0.03, "medium": 0.015, "low": 0.0}
 
 
-def net_quantities(trades: DataFrame) -> DataFrame:
-    """Net each customer's buys and sells per ticker. Zero and short positions stay."""
+def _orders(trades: DataFrame) -> DataFrame:
+    """Keep the complete buys and sells, with the `shares` that each adds to a holding."""
     side, quantity = F.col("transaction_type"), F.col("quantity")
     return (
         trades.dropna(subset=["customer_id", "stock_ticker", "quantity"])
         .where(side.isin("BUY", "SELL"))
-        .groupBy("customer_id", "stock_ticker")
-        .agg(F.sum(F.when(side == "BUY", quantity).otherwise(-quantity)).alias("net_quantity"))
+        .withColumn("shares", F.when(side == "BUY", quantity).otherwise(-quantity))
     )
 
 
+def net_quantities(trades: DataFrame) -> DataFrame:
+    """Net each customer's buys and sells per ticker. Zero and short positions stay."""
+    holdings = _orders(trades).groupBy("customer_id", "stock_ticker")
+    return holdings.agg(F.sum("shares").alias("net_quantity"))
+
+
 def positions(trades: DataFrame, wide_prices: DataFrame) -> DataFrame:
     """Value each net position at its ticker's last known price."""
     priced = attach(net_quantities(trades), Lookup(last_prices(wide_prices), ["stock_ticker"]))
@@ -39,20 +42,29 @@ def positions(trades: DataFrame, wide_prices: DataFrame) -> DataFrame:
     )
 
 
-def daily_returns(wide_prices: DataFrame) -> DataFrame:
-    """Give each ticker's plausible `stock_price` and its `daily_return` on every quoted day.
+def performance(trades: DataFrame, wide_prices: DataFrame) -> DataFrame:
+    """Give each customer's profit: what they hold now, plus sales, less purchases.
 
-    Bad ticks are treated as gaps, and a gap is a day without change.
+    Orders are valued at their day's plausible price and holdings at the last one. An order without
+    a price is counted, but enters neither side. The return is in percent of the money turned over.
     """
-    price = F.col("stock_price")
-    by_date = Window.partitionBy("stock_ticker").orderBy("price_date")
-    quotes = long_prices(wide_prices).withColumn("stock_price", F.when(price > 0, price))
-    neighbours = Window.partitionBy("stock_ticker", price.isNull()).orderBy("price_date")
-    ratio = price / F.percentile_approx(price, 0.5).over(neighbours.rowsBetween(-3, 3))
-    plausible = F.when(ratio.between(1 / BAD_TICK_RATIO, BAD_TICK_RATIO), price)
-    filled = carry_forward(quotes.withColumn("stock_price", plausible))
-    change = F.coalesce(price / F.lag(price).over(by_date) - 1, F.lit(0.0))
-    return filled.withColumn("daily_return", F.when(F.row_number().over(by_date) > 1, change))
+    latest = F.max_by("stock_price", "price_date").over(Window.partitionBy("stock_ticker"))
+    prices = plausible_prices(wide_prices).withColumn("last_price", latest)
+    prices = prices.withColumnRenamed("price_date", "trade_date")
+    orders = attach(_orders(trades), Lookup(prices, ["trade_date", "stock_ticker"]))
+
+    paid = F.col("shares") * F.col("stock_price")
+    worth = F.when(paid.isNotNull(), F.col("shares") * F.col("last_price")).otherwise(0.0)
+    totals = orders.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        F.count_if(paid.isNull()).alias("unpriced_orders"),
+        F.sum(F.greatest(paid, F.lit(0.0))).alias("spent"),
+        F.sum(F.greatest(-paid, F.lit(0.0))).alias("received"),
+        F.sum(worth).alias("market_value"),
+    )
+    profit = F.col("market_value") + F.col("received") - F.col("spent")
+    turnover = F.col("spent") + F.col("received")
+    return totals.withColumns({"profit": profit, "return_percent": percent(profit, turnover)})
 
 
 def portfolio_risk(inputs: Inputs, confidence: float = 0.95, lookback_days: int = 756) -> DataFrame:

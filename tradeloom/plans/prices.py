@@ -1,6 +1,6 @@
 """Daily prices in long form: `price_date`, `stock_ticker` and `stock_price`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import nan_to_null
@@ -12,6 +12,9 @@ from tradeloom.operators.sizing import unshuffled_if_tiny
 
 TRADE_VALUE = "cumulative_portfolio_value"
 
+# A quote this many times above or below the median of its neighbours is taken for an error.
+BAD_TICK_RATIO = 10
+
 
 def tickers(wide: DataFrame) -> list[str]:
     """Name the tickers of the wide price table: its price columns, in upper case."""
@@ -92,6 +95,24 @@ def last_prices(wide: DataFrame) -> DataFrame:
     )
 
 
+def plausible_prices(wide: DataFrame) -> DataFrame:
+    """Give the filled prices, with bad ticks and prices that are not positive taken for gaps."""
+    price = F.col("stock_price")
+    quotes = long_prices(wide).withColumn("stock_price", F.when(price > 0, price))
+    neighbours = Window.partitionBy("stock_ticker", price.isNull()).orderBy("price_date")
+    ratio = price / F.percentile(price, 0.5).over(neighbours.rowsBetween(-3, 3))
+    is_plausible = ratio.between(1 / BAD_TICK_RATIO, BAD_TICK_RATIO)
+    return carry_forward(quotes.withColumn("stock_price", F.when(is_plausible, price)))
+
+
+def daily_returns(wide: DataFrame) -> DataFrame:
+    """Add to the plausible prices each day's `daily_return`. A gap is a day without change."""
+    price, by_date = F.col("stock_price"), Window.partitionBy("stock_ticker").orderBy("price_date")
+    change = F.coalesce(price / F.lag(price).over(by_date) - 1, F.lit(0.0))
+    has_yesterday = F.row_number().over(by_date) > 1
+    return plausible_prices(wide).withColumn("daily_return", F.when(has_yesterday, change))
+
+
 def imputation_audit(wide: DataFrame) -> DataFrame:
     """List the tickers with missing prices, how many each had, and the first such dates."""
     gaps = long_prices(wide).where(F.col("stock_price").isNull())

@@ -59,8 +59,9 @@ class FolderTopic:
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         pattern = re.sub(r"[^/]+$", r"{\g<0>}", self.path)
         source = pattern if is_file(self.spark, self.path) else self.path
-        reader = self.spark.readStream.schema(MESSAGES)
-        return reader.option("maxFilesPerTrigger", self.files_per_increment).parquet(source)
+        # By default Spark would silently skip a late file that is a week older than the newest.
+        options = {"maxFilesPerTrigger": self.files_per_increment, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(MESSAGES).options(**options).parquet(source)
 
     def messages(self) -> DataFrame:
         """Read all messages so far as a table."""
