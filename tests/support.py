@@ -39,10 +39,10 @@ def run_sql(statement: str, input_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def plan_of(df: DataFrame) -> str:
-    """Give the formatted physical plan."""
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """Give the physical plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from tradeloom.functions.text import csv_fields, parse_strictly, unquote
+from tradeloom.functions.text import csv_fields, parse_strictly
 from tradeloom.schemas import BIGINT, DATE, DOUBLE
 
 RECORDS = st.lists(st.lists(st.text('a ,"\\é', max_size=6), min_size=1, max_size=5), max_size=40)
@@ -26,7 +26,7 @@ def as_line(fields, quoting):
 @given(RECORDS, st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_lines_from_a_csv_writer_split_into_their_fields(table, records, quoting):
     lines = table("line string", [as_line(fields, quoting) for fields in records])
-    assert tuples(lines.select(F.transform(csv_fields(F.col("line")), unquote))) == [*zip(records)]
+    assert tuples(lines.select(csv_fields(F.col("line")))) == [*zip(records)]
 
 
 def test_open_quotes_give_no_fields(table):

@@ -6,8 +6,15 @@ import pytest
 
 from tests.support import plan_of
 from tradeloom.jobs import analytics, dashboard, panels, questions
-from tradeloom.plans.facts import cleaned_fact
+from tradeloom.plans import codes
+from tradeloom.plans.facts import cleaned_fact, wide_fact
+from tradeloom.plans.trade_files import parse_lines
+from tradeloom.session import isolated_session
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.storage import materialize
+
+# The JVM interprets methods with more bytes of code than this, which halves a stage's speed.
+JIT_LIMIT = 8000
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +54,12 @@ def test_top_k_does_not_sort_everything(spark, sample):
     plan = plan_of(panels.most_active_customers(spark, sample))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_the_widest_stages_are_small_enough_to_be_compiled(spark, sample):
+    inputs = Inputs(isolated_session(spark, {"spark.sql.adaptive.enabled": "false"}), sample)
+    wide = wide_fact(inputs)
+    encoded = codes.encode_wide(wide, materialize(codes.fit_wide_codebook(wide)))
+    for stages in (encoded, parse_lines(inputs.table("trade_file_lines"))):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(stages, "codegen"))
+        assert max(map(int, sizes)) < JIT_LIMIT

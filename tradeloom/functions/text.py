@@ -22,10 +22,11 @@ _SPELLINGS = {
 
 
 def csv_fields(line: Column) -> Column:
-    """Split a line into its fields, still enclosed in their quotes; null if a quote stays open."""
+    """Split a line into its fields, without their quotes; null if a quote stays open."""
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(is_well_quoted, F.transform(fields, unquote))
 
 
 def unquote(field: Column) -> Column:

@@ -30,9 +30,9 @@ def _is_data() -> Column:
 def _headers(lines: DataFrame) -> DataFrame:
     """Give each file that has a header its column `names`."""
     header = F.min("line_text")
-    fields = F.coalesce(csv_fields(header), F.split(header, ","))
+    fields = F.coalesce(csv_fields(header), F.transform(F.split(header, ","), unquote))
     first_lines = lines.where(_is_header() & (F.col("line_text") != ""))
-    return first_lines.groupBy("file_name").agg(F.transform(fields, unquote).alias("names"))
+    return first_lines.groupBy("file_name").agg(fields.alias("names"))
 
 
 def file_schemas(lines: DataFrame) -> DataFrame:
@@ -63,18 +63,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     placed = attach(with_position(lines.where(_is_data())), by_file)
     split = placed.withColumn("fields", csv_fields(F.col("line_text")))
 
-    picked = split.withColumns(
-        {
-            f"{name}_text": F.try_element_at("fields", F.col("places")[index])
-            for index, name in enumerate(TRADES.names)
-        }
-    )
-    texts = picked.withColumns(
-        {f"{c}_text": F.nullif(unquote(F.col(f"{c}_text")), F.lit("")) for c in TRADES.names}
-    )
-    typed = texts.withColumns(
-        {each.name: parse_strictly(F.col(f"{each.name}_text"), each.dataType) for each in TRADES}
-    )
+    texts = {
+        _text(name): F.nullif(F.try_element_at("fields", F.col("places")[index]), F.lit(""))
+        for index, name in enumerate(TRADES.names)
+    }
+    values = {each.name: parse_strictly(F.col(_text(each.name)), each.dataType) for each in TRADES}
+    typed = split.withColumns(texts).withColumns(values)
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
     return typed.withColumn("reason", _reason()).select(
         *LINE_KEY, *TRADES.names, "reason", rejected_text
@@ -101,6 +95,10 @@ def line_tally(lines: DataFrame, accepted: DataFrame, rejected: DataFrame) -> Da
     )
 
 
+def _text(name: str) -> str:
+    return f"{name}_text"
+
+
 def _reason() -> Column:
     reason = (
         F.when(F.col("width").isNull(), "file has no header")
@@ -108,6 +106,6 @@ def _reason() -> Column:
         .when(F.size("fields") != F.col("width"), "field count differs from the header's")
     )
     for field in TRADES:
-        is_unreadable = F.col(f"{field.name}_text").isNotNull() & F.col(field.name).isNull()
+        is_unreadable = F.col(_text(field.name)).isNotNull() & F.col(field.name).isNull()
         reason = reason.when(is_unreadable, f"{field.name} is no {field.dataType.simpleString()}")
     return reason.when(F.col("transaction_id").isNull(), "transaction_id is missing")

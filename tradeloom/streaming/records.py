@@ -53,5 +53,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
 
 def _is_one_document(payload: Column) -> Column:
     """Test that nothing follows the JSON value, which `from_json` would overlook."""
-    closes_at_end = F.instr(payload, "}") == F.length(payload)
-    return closes_at_end | (F.json_array_length(F.concat(F.lit("[0,"), payload, F.lit(",0]"))) == 3)
+    has_one_closing_brace = payload.endswith("}") & (F.size(F.split(payload, r"\}")) == 2)
+    is_one_element = F.json_array_length(F.concat(F.lit("[0,"), payload, F.lit(",0]"))) == 3
+    # The first test is cheap and settles nearly every record, so the second seldom runs.
+    return has_one_closing_brace | is_one_element
