@@ -14,6 +14,7 @@ from tradeloom.jobs.analytics_sql import ANALYTICS_TABLES
 from tradeloom.jobs.cleaning import clean_and_integrate_trades
 from tradeloom.jobs.dashboard import prepare_dashboard_reports
 from tradeloom.jobs.dashboard_sql import REPORT_TABLES
+from tradeloom.jobs.encoding import read_with_codebook
 from tradeloom.jobs.encoding_sql import ENCODE_TRADES
 from tradeloom.jobs.runs import Run
 from tradeloom.schemas import CLEANED_FACT
@@ -95,6 +96,8 @@ def test_trades_come_through_the_stream_unchanged(spark, request, warehouse, inp
     assert len(dict(origins)) == len(origins)
     assert Counter(origin for _, origin in origins)["stream"] == streamed
 
+    assert read_with_codebook(warehouse, "final_stocks")[1].count() >= 4
+
     parts = sorted(Path(warehouse.path("final_stocks")).glob("part-*"))
     ids = [key for part in parts for key in pq.read_table(part)["transaction_id"].to_pylist()]
     assert ids == sorted(ids)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import rows
+from tradeloom.errors import VerificationError
 from tradeloom.jobs import encoding as jobs
 from tradeloom.operators import encoding
 from tradeloom.plans import codes
@@ -69,7 +70,7 @@ def test_too_many_indicators_fail_instead_of_being_dropped(sides, monkeypatch):
 
 def test_stored_trades_decode_to_the_cleaned_fact(spark, awkward, warehouse):
     jobs.encode_trades(spark, awkward, warehouse.root)
-    stored = warehouse.read("encoded_trades"), warehouse.read("encoded_trades_codebook")
+    stored = jobs.read_with_codebook(warehouse, "encoded_trades")
     columns = ["transaction_id", *codes.LABELS, "stock_liquidity_tier", "total_trade_amount"]
     expected = cleaned_fact(Inputs(spark, awkward), columns)
     assert rows(codes.decode_trades(*stored).select(columns)) == rows(expected)
@@ -77,6 +78,14 @@ def test_stored_trades_decode_to_the_cleaned_fact(spark, awkward, warehouse):
     assert rows(master) == rows(stored[1])
 
 
+def test_a_table_whose_codebook_alone_was_replaced_is_refused(spark, awkward, warehouse):
+    encoded, codebook = jobs.store_encoded_trades(Inputs(spark, awkward), warehouse)
+    jobs.store_with_codebook(warehouse, "later", encoded, codebook)
+    warehouse.replace("encoded_trades_codebook", warehouse.read("later_codebook"))
+    with pytest.raises(VerificationError, match="not made with the stored codebook"):
+        jobs.read_with_codebook(warehouse, "encoded_trades")
+
+
 def test_each_column_gets_a_lookup_file_and_table(spark, awkward, warehouse):
     master = rows(jobs.build_codebook(spark, awkward, warehouse.root))
     for name in codes.CODED_COLUMNS:

@@ -13,7 +13,7 @@ from tests.awkward import BROKEN_PAYLOADS
 from tests.support import assert_matches_sql, plan_of, rows, write_inputs
 from tradeloom.errors import EmptyStreamError, MissingTableError
 from tradeloom.jobs import streams, streams_sql
-from tradeloom.jobs.encoding import encode_trades, first_seen_codebook
+from tradeloom.jobs.encoding import encode_trades, first_seen_codebook, read_with_codebook
 from tradeloom.schemas import CLEANED_FACT, TRADES
 from tradeloom.sources.inputs import Inputs
 from tradeloom.streaming.records import parse_records, to_payloads
@@ -115,6 +115,8 @@ def test_merge_needs_the_stored_batch_and_exports_in_id_order(spark, awkward, wa
     forget_last_commit(warehouse.root)
     merged = streams.consume_and_merge_stream(spark, awkward, warehouse.root, run_id="monday")
     assert_matches_sql(merged, streams_sql.CONSUME_AND_MERGE_STREAM, awkward)
+    _, codebook = read_with_codebook(warehouse, "final_stocks")
+    assert rows(codebook) == rows(warehouse.read("encoded_trades_codebook"))
 
     parts = sorted(Path(warehouse.csv_path("final_stocks")).glob("part-*"))
     ids = [int(line.split(",")[0]) for part in parts for line in part.read_text().splitlines()[1:]]

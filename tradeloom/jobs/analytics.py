@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.jobs.cleaning import CLEANED_TRADES, open_cleaned_trades, store_cleaned_trades
-from tradeloom.jobs.publishing import Report, publish_all
+from tradeloom.jobs.publishing import Report, grains_of, publish_all
 from tradeloom.operators.reshape import union_by_name
 from tradeloom.plans import analytics
 from tradeloom.plans.facts import cleaned_fact
-from tradeloom.plans.summaries import account_summary, stored_summaries
+from tradeloom.plans.summaries import Grain, account_summary, stored_summaries
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ ACTIVE_CUSTOMERS = Report(
     "spark_analytics_4",
     "Customers with more than ten trades",
     analytics.active_customers,
-    per_customer=True,
+    grain=Grain.CUSTOMERS,
 )
 AMOUNT_BY_WEEKDAY = Report(
     "spark_analytics_5",
@@ -41,7 +41,7 @@ AMOUNT_BY_ACCOUNT_TYPE = Report(
     "spark_sql_2",
     "Mean amount per account type",
     analytics.avg_amount_by_account_type,
-    per_customer=True,
+    grain=Grain.CUSTOMERS,
 )
 HOLIDAY_TRADES = Report(
     "spark_sql_3", "Trades on holidays and on other days", analytics.holiday_trade_counts
@@ -83,7 +83,8 @@ def run_trade_analytics(
     store = Warehouse(spark, warehouse)
     if not store.has(CLEANED_TRADES):
         store_cleaned_trades(Inputs(spark, input_dir), store)
-    stored = publish_all(ANALYTICS, stored_summaries(open_cleaned_trades(store)), store)
+    summaries = stored_summaries(open_cleaned_trades(store), grains_of(ANALYTICS))
+    stored = publish_all(ANALYTICS, summaries, store)
     return union_by_name(*map(_as_figures, ANALYTICS, stored))
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.jobs.encoding import ENCODED_TRADES, codebook_of, store_encoded_trades
+from tradeloom.jobs.encoding import ENCODED_TRADES, read_with_codebook, store_encoded_trades
 from tradeloom.jobs.publishing import Report, manifest_row, publish_all, publish_manifest
 from tradeloom.operators.ranking import sort_by_category
 from tradeloom.plans import codes, reports
 from tradeloom.plans.facts import cleaned_fact
-from tradeloom.plans.summaries import Summaries, account_summary, stored_summaries
+from tradeloom.plans.summaries import Grain, Summaries, account_summary, stored_summaries
 from tradeloom.schemas import WEEK_DAYS
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
@@ -26,6 +26,7 @@ SECTOR_TRENDS = Report(
     "Daily mean log price and volume per sector",
     reports.price_trends_by_sector,
     order=("sector", "trade_date"),
+    grain=Grain.DAYS,
 )
 BUY_VS_SELL = Report(
     "viz_buy_vs_sell_transactions",
@@ -39,14 +40,14 @@ CUSTOMERS = Report(
     "viz_customer_transaction_distribution",
     "Trades, shares and traded value per customer",
     reports.customer_distribution,
-    per_customer=True,
+    grain=Grain.CUSTOMERS,
 )
 TOP_CUSTOMERS = Report(
     "viz_top_10_customers_by_trade_amount",
     "The ten customers with the largest traded amount",
     reports.top_customers_by_amount,
     order=("-total_trade_amount", "customer_id"),
-    per_customer=True,
+    grain=Grain.CUSTOMERS,
 )
 SECTORS = Report(
     "viz_sector_comparison_dashboard",
@@ -83,9 +84,9 @@ def prepare_dashboard_reports(
     store = Warehouse(spark, warehouse)
     if not store.has(ENCODED_TRADES):
         store_encoded_trades(Inputs(spark, input_dir), store)
-    codebook = store.read(codebook_of(ENCODED_TRADES))
-    coded = stored_summaries(codes.decode_calendar(store.read(ENCODED_TRADES)))
-    labelled = Summaries(*(codes.decode_labels(summary, codebook) for summary in coded))
+    encoded, codebook = read_with_codebook(store, ENCODED_TRADES)
+    coded = stored_summaries(codes.decode_calendar(encoded))
+    labelled = {grain: codes.decode_labels(summary, codebook) for grain, summary in coded.items()}
     return publish_reports(labelled, store)
 
 

@@ -4,6 +4,7 @@ An encoded table is always stored beside the codebook that it was made with, as
 `<table>_codebook`, so that refitting elsewhere can never change what its codes mean.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,8 +138,24 @@ def fit_on_trades(inputs: Inputs) -> DataFrame:
 def store_with_codebook(
     warehouse: Warehouse, table: str, encoded: DataFrame, codebook: DataFrame
 ) -> DataFrame:
-    """Replace an encoded table and its codebook, and return the table as stored."""
-    return warehouse.replace_all({table: encoded, codebook_of(table): codebook})[0]
+    """Replace an encoded table and its codebook, and return the table as stored.
+
+    The two writes cannot be atomic together, so both carry a stamp in their schema's metadata.
+    """
+    stamp = {"encoding": uuid.uuid4().hex}
+    pair = {
+        table: encoded.withMetadata("transaction_id", stamp),
+        codebook_of(table): codebook.withMetadata("column_name", stamp),
+    }
+    return warehouse.replace_all(pair)[0].withMetadata("transaction_id", {})
+
+
+def read_with_codebook(warehouse: Warehouse, table: str) -> tuple[DataFrame, DataFrame]:
+    """Read an encoded table and its codebook, failing unless they were stored together."""
+    encoded, codebook = warehouse.read(table), warehouse.read(codebook_of(table))
+    if encoded.schema["transaction_id"].metadata != codebook.schema["column_name"].metadata:
+        raise VerificationError(f"{table} was not made with the stored codebook; encode it again")
+    return encoded, codebook
 
 
 def store_encoded_trades(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

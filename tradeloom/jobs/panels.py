@@ -4,6 +4,7 @@ To serve a panel from stored reports instead, pass those tables to `tradeloom.pl
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.jobs.dashboard import MEASURES
 from tradeloom.operators.filters import ALL
@@ -17,8 +18,13 @@ from tradeloom.sources.storage import materialize
 def filter_domains(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the tickers, sectors, account types and date range that the filters offer."""
     inputs = Inputs(spark, input_dir)
-    traded = cleaned_fact(inputs, ["stock_ticker", "sector", "trade_date"])
-    traded = materialize(traded.distinct())
+    # A ticker's first and last day say all that the filters need to know about dates.
+    spans = (
+        cleaned_fact(inputs, ["stock_ticker", "sector", "trade_date"])
+        .groupBy("stock_ticker", "sector")
+        .agg(F.array(F.min("trade_date"), F.max("trade_date")).alias("ends"))
+    )
+    traded = materialize(spans.withColumn("trade_date", F.explode("ends")))
     top_customers = reports.top_customers_by_amount(account_summary(inputs))
     return panels.filter_domains(traded, traded.dropna(), top_customers)
 

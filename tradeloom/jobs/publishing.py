@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from tradeloom.operators.ranking import sort_rows
 from tradeloom.operators.reshape import union_by_name
 from tradeloom.operators.sizing import unshuffled_if_tiny
-from tradeloom.plans.summaries import Summaries
+from tradeloom.plans.summaries import Grain, Summaries
 from tradeloom.session import run_together
 from tradeloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Report:
-    """A table that `build` derives from a fact. Stored rows have no order; readers get `order`."""
+    """A table that `build` derives from a fact, or from its summary at `grain`.
+
+    Stored rows have no order, so `order` is applied when they are returned.
+    """
 
     table: str
     description: str
     build: Callable[[DataFrame], DataFrame]
     order: Sequence[str] = ()
-    per_customer: bool = False
+    grain: Grain = Grain.STOCKS
 
     def store(self, fact: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the table and return it as stored."""
@@ -35,12 +38,16 @@ class Report:
         return sort_rows(unshuffled_if_tiny(stored), *self.order) if self.order else stored
 
 
+def grains_of(reports: Sequence[Report]) -> set[Grain]:
+    """Name the summaries that these reports need."""
+    return {report.grain for report in reports}
+
+
 def publish_all(
     reports: Sequence[Report], summaries: Summaries, warehouse: Warehouse
 ) -> list[DataFrame]:
     """Replace the tables of all these reports, and return them as stored."""
-    sources = [summaries.customers if each.per_customer else summaries.market for each in reports]
-    actions = [partial(each.store, source, warehouse) for each, source in zip(reports, sources)]
+    actions = [partial(each.store, summaries[each.grain], warehouse) for each in reports]
     return run_together(warehouse.spark, actions)
 
 

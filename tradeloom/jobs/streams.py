@@ -2,7 +2,7 @@
 
 `topic` is a folder of messages or `kafka://servers/name`; by default it is the input table of
 messages. A consumer returns when the topic is drained. Called again on the same warehouse, it
-takes only what is new, with the codebook or baselines that its first call froze.
+takes only what is new, and keeps the codebook that its first call froze.
 """
 
 from collections.abc import Callable
@@ -99,7 +99,7 @@ def consume_and_merge_stream(
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     if warehouse is None:
         encoding.store_encoded_trades(inputs, store)
-    batch, codebook = store.read(ENCODED_TRADES), store.read(codebook_of(ENCODED_TRADES))
+    batch, codebook = encoding.read_with_codebook(store, ENCODED_TRADES)
     streamed = consume_trades(_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
     in_id_order = sort_with_repeats(with_position(merged), "transaction_id")
@@ -163,7 +163,10 @@ def stream_unseen_labels(
 def stream_anomaly_flags(
     spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
 ) -> DataFrame:
-    """Append to `flagged_trades` the records over three deviations from the batch's baselines."""
+    """Append to `flagged_trades` the records over three deviations from the batch's baselines.
+
+    It uses the stored baselines, and fits them first if there are none.
+    """
     store = Warehouse(spark, warehouse)
 
     def baselines(table: str, fit: Callable[..., DataFrame]) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
 from tradeloom.jobs import analytics, encoding
-from tradeloom.jobs.publishing import Report, manifest_row, publish_all, publish_manifest
+from tradeloom.jobs.publishing import Report, grains_of, manifest_row, publish_all, publish_manifest
 from tradeloom.jobs.runs import Run
 from tradeloom.jobs.streams import FINAL_STOCKS, consume_wide_trades
 from tradeloom.plans import codes, wide_reports
 from tradeloom.plans.facts import cleaned_fact, wide_fact
-from tradeloom.plans.summaries import account_summary, stored_summaries
+from tradeloom.plans.summaries import Grain, account_summary, stored_summaries
 from tradeloom.session import run_together
 from tradeloom.sources.codebooks import read_json_codebook
 from tradeloom.sources.inputs import Inputs
@@ -24,23 +24,29 @@ DRILL_DOWN = "visualization_main_data"
 MANIFEST = "visualization_metadata"
 
 SECTOR_TIME = Report(
-    "viz_sector_time", "Daily mean price and volume per sector", wide_reports.sector_time
+    "viz_sector_time",
+    "Daily mean price and volume per sector",
+    wide_reports.sector_time,
+    grain=Grain.DAYS,
 )
 LIQUIDITY_TIME = Report(
-    "viz_liquidity_time", "Daily volume per liquidity tier", wide_reports.liquidity_time
+    "viz_liquidity_time",
+    "Daily volume per liquidity tier",
+    wide_reports.liquidity_time,
+    grain=Grain.DAYS,
 )
 CUSTOMER_PEAKS = Report(
     "viz_top_customers",
     "Customers by the highest portfolio value they reached",
     wide_reports.customer_peaks,
     order=("-portfolio_value", "customer_id"),
-    per_customer=True,
+    grain=Grain.CUSTOMERS,
 )
 CUSTOMER_TRADES = Report(
     "viz_customer_distribution",
     "Trades per customer",
     wide_reports.customer_distribution,
-    per_customer=True,
+    grain=Grain.CUSTOMERS,
 )
 SIDES = Report(
     "viz_transaction_summary", "Trades and shares per side", wide_reports.transaction_summary
@@ -89,7 +95,8 @@ def wide_warehouse_run(
     def republish() -> None:
         columns = [c for c in schemas.CLEANED_FACT.names if c not in _UNUSED_BY_ANALYTICS]
         reports = [_renamed(report, table) for table, report in REPUBLISHED.items()]
-        publish_all(reports, stored_summaries(cleaned_fact(inputs, columns)), store)
+        summaries = stored_summaries(cleaned_fact(inputs, columns), grains_of(reports))
+        publish_all(reports, summaries, store)
 
     def encode() -> None:
         encoded = codes.encode_wide(wide_fact(inputs), codebook())

@@ -5,6 +5,7 @@ columns you need: inputs behind the others are then neither read nor joined.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,20 +82,22 @@ def observed_labels(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """Give few rows that show every label of these fact columns, with its first transaction_id.
 
     A codebook fitted on these equals one fitted on the fact. But trades are first reduced by
-    date, ticker and side, and by customer, and only those keys are looked up.
+    ticker and side, by date and by customer, and only those keys are looked up.
     """
 
-    def firsts(*keys: str) -> DataFrame:
-        return inputs.trades.groupBy(*keys).agg(F.min("transaction_id").alias("transaction_id"))
+    def firsts(*groups: Sequence[str]) -> DataFrame:
+        grouped = inputs.trades.groupingSets(groups, *chain(*groups))
+        return grouped.agg(F.min("transaction_id").alias("transaction_id"))
 
-    is_dated = any(name in ("trade_date", *schemas.DIM_DATE.names) for name in columns)
-    market = firsts("stock_ticker", "transaction_type", *(["trade_date"] if is_dated else []))
-    if is_dated:
+    if any(name in ("trade_date", *schemas.DIM_DATE.names) for name in columns):
+        market = firsts(["stock_ticker", "transaction_type"], ["trade_date"])
         market = market.withColumn("calendar_date", F.col("trade_date"))
+    else:
+        market = firsts(["stock_ticker", "transaction_type"])
     lookups = dimension_lookups(inputs, columns)
     return union_by_name(
         attach(market, *(each for each in lookups if not each.grows)),
-        *(firsts(*each.keys).join(each.table, list(each.keys)) for each in lookups if each.grows),
+        *(firsts(each.keys).join(each.table, list(each.keys)) for each in lookups if each.grows),
     )
 
 

@@ -1,16 +1,18 @@
 """Additive totals of a fact, from which every report is derived.
 
 Totals can be summed again to any coarser grain. A report therefore accepts a fact or any summary
-that still has its keys, and a job that builds many reports reads the fact only twice.
+that still has its keys, and a job that builds many reports scans the fact only once per grain.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
+from enum import Enum
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.operators.sizing import unshuffled_if_tiny
 from tradeloom.plans.facts import cleaned_fact
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
@@ -34,27 +36,24 @@ _TOTALS = {
     "portfolio_max": _Total("cumulative_portfolio_value", "max({})", "max({})"),
 }
 
-# Date, ticker and side fix all the others, so this grain does not grow with the trades.
-_MARKET_KEYS = (
-    "trade_date",
-    "stock_ticker",
-    "transaction_type",
-    "day_name",
-    "is_weekend",
-    "is_holiday",
-    "stock_sector",
-    "stock_liquidity_tier",
-    "sector",
-    "liquidity_tier",
-)
-_CUSTOMER_KEYS = ("customer_id", "customer_account_type", "account_type")
+_STOCK_ATTRIBUTES = ("stock_sector", "stock_liquidity_tier", "sector", "liquidity_tier")
 
 
-class Summaries(NamedTuple):
-    """A fact's totals by date, ticker and side, and by customer."""
+class Grain(Enum):
+    """The keys of a shared summary, under their names in the cleaned and in the wide fact.
 
-    market: DataFrame
-    customers: DataFrame
+    Dates and tickers never meet in one grain: their product would leave tasks little to combine.
+    """
+
+    STOCKS = (
+        *("stock_ticker", "transaction_type", "day_name", "is_weekend", "is_holiday"),
+        *_STOCK_ATTRIBUTES,
+    )
+    DAYS = ("trade_date", *_STOCK_ATTRIBUTES)
+    CUSTOMERS = ("customer_id", "customer_account_type", "account_type")
+
+
+Summaries = Mapping[Grain, DataFrame]
 
 
 def summarize(fact: DataFrame, *keys: str | Column) -> DataFrame:
@@ -79,14 +78,14 @@ def summarize_known(fact: DataFrame, *keys: str) -> DataFrame:
     return summarize(fact, *keys)
 
 
-def stored_summaries(fact: DataFrame) -> Summaries:
-    """Store both summaries of a cleaned, encoded or wide fact."""
-    actions = [partial(_stored_summary, fact, keys) for keys in (_MARKET_KEYS, _CUSTOMER_KEYS)]
-    return Summaries(*run_together(fact.sparkSession, actions))
+def stored_summaries(fact: DataFrame, grains: Collection[Grain] = Grain) -> Summaries:
+    """Store a cleaned, encoded or wide fact's summary at each of these grains."""
 
+    def store(grain: Grain) -> DataFrame:
+        return materialize(summarize(fact, *(key for key in grain.value if key in fact.columns)))
 
-def _stored_summary(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(summarize(fact, *(key for key in keys if key in fact.columns)))
+    stored = run_together(fact.sparkSession, [partial(store, grain) for grain in grains])
+    return dict(zip(grains, map(unshuffled_if_tiny, stored)))
 
 
 def account_summary(inputs: Inputs, fact: DataFrame | None = None) -> DataFrame:
