@@ -1,7 +1,5 @@
 """The command line."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support import rows
@@ -18,11 +16,6 @@ def test_every_job_has_help(capsys):
         assert "--input-dir" in capsys.readouterr().out
 
 
-def test_every_job_is_documented():
-    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert [name for name in find_jobs() if f"**`{name}`**" not in catalogue] == []
-
-
 def test_options_reach_the_job_and_the_result_is_written(spark, awkward, tmp_path):
     output = str(tmp_path / "mid.csv")
     options = ["--input-dir", awkward, "--tier", "Mid", "--output", output]

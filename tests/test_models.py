@@ -17,6 +17,7 @@ from tradeloom.plans import forecast
 from tradeloom.plans.prices import daily_returns
 from tradeloom.plans.questions import approx_unique_customers
 from tradeloom.plans.segments import customer_segments
+from tradeloom.schemas import RAW_TABLES
 from tradeloom.session import isolated_session
 from tradeloom.sources.inputs import Inputs
 
@@ -126,6 +127,12 @@ def test_forecast_learns_trend_and_week_from_earlier_days_alone(table):
     assert predict(table, volumes[:-28] + [-(10**9)] * 28) == predicted
 
 
+def test_one_enormous_day_does_not_tilt_the_forecast(table):
+    volumes = [1000 + 50 * (offset % 5) for offset in range(280)]
+    with_spike = [*volumes[:240], 10**6, *volumes[241:]]
+    assert predict(table, with_spike) == pytest.approx(predict(table, volumes), rel=0.02)
+
+
 def test_forecast_is_zero_without_history_and_never_negative(table):
     assert predict(table, []) == []
     assert predict(table, [5, 6]) == [0, 0]
@@ -163,6 +170,17 @@ def test_planted_trades_are_flagged_for_the_right_reason(spark, tmp_path):
     assert sum(reason is not None for reason in reasons[len(planted) :]) <= len(usual) / 1000
 
 
+def test_one_heavily_copied_trade_does_not_make_the_others_look_odd(spark, sample, tmp_path):
+    tables = {name: run_sql(f"FROM {name}", sample).to_pylist() for name in RAW_TABLES}
+    tables["trades"] += [tables["trades"][0] | {"transaction_id": 0, "customer_id": 4747}] * 4000
+    flagged_others = "is_anomaly AND customer_id <> 4747"
+    before, after = (
+        models.trade_anomaly_model(spark, folder).where(flagged_others).count()
+        for folder in (sample, write_inputs(tmp_path, **tables))
+    )
+    assert after == pytest.approx(before, rel=0.25)
+
+
 @pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
 def test_every_trade_gets_a_finite_score(spark, request, inputs):
     input_dir = request.getfixturevalue(inputs)

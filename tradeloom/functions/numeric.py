@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FENCE_WIDTH = 1.5
-
 
 def log_scale(value: Column, minimum: Column) -> Column:
     """Take ln(x), or ln(1+x) if the series' `minimum` is not positive; null where undefined."""
     return F.when(minimum <= 0, F.log1p(value)).otherwise(F.log(value))
 
 
-def clamp(value: Column, low: float | None, high: float | None) -> Column:
+def clamp(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
     """Pull a value into [low, high]. A missing bound leaves that side open."""
     lowest, highest = F.lit(low), F.lit(high)
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
@@ -27,9 +25,9 @@ def z_score(value: Column, mean: Column, deviation: Column) -> Column:
     return F.try_divide(value - mean, deviation)
 
 
-def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
-    """Give Tukey's lower and upper fence, 1.5 interquartile ranges beyond the quartiles."""
-    margin = FENCE_WIDTH * (q3 - q1)
+def fences(q1: Column, q3: Column, width: float = 1.5) -> tuple[Column, Column]:
+    """Give Tukey's lower and upper fence, `width` interquartile ranges beyond the quartiles."""
+    margin = width * (q3 - q1)
     return q1 - margin, q3 + margin
 
 

@@ -24,6 +24,9 @@ from tradeloom.sources.storage import materialize
 SIZE_PRIOR_TRADES = 4
 CHOICE_PRIOR_TRADES = 20
 
+# In turn, no customer weighs more than this many trades in the account type's habits.
+MAX_PEER_TRADES = 100
+
 # A variance of log sizes under this would make any deviation from a fixed order size extreme.
 MIN_SIZE_VARIANCE = 0.05
 
@@ -100,10 +103,13 @@ def _customer_habits(trades: DataFrame, customers: DataFrame) -> DataFrame:
 def _peer_habits(habits: DataFrame) -> DataFrame:
     """Give each account type's choices, and how its sizes vary within and between customers."""
     explained = F.col("size_sum") * F.try_divide("own_size_sum", "own_sized")
+    contributions = {name: F.col(name) for name in _SUMS} | {
+        "scatter": F.col("size_squares") - explained,
+        "freedom": F.col("sized") - F.try_divide("sized", "own_sized"),
+    }
+    weight = F.least(MAX_PEER_TRADES / F.col("own_trades"), F.lit(1.0))
     cells = habits.groupBy("peer_group", *_CHOICES).agg(
-        *(F.sum(name).alias(name) for name in _SUMS),
-        F.sum(F.col("size_squares") - explained).alias("scatter"),
-        F.sum(F.col("sized") - F.try_divide("sized", "own_sized")).alias("freedom"),
+        *(F.sum(weight * value).alias(name) for name, value in contributions.items())
     )
     group = Window.partitionBy("peer_group")
     mean = F.try_divide("peer_size_sum", "peer_sized")

@@ -1,14 +1,18 @@
 """A forecast of each sector's daily volume: a linear trend, scaled by a factor per weekday."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tradeloom.functions.numeric import clamp, fences
 from tradeloom.plans.summaries import summarize_known
 from tradeloom.sources.storage import materialize
 
 # A trend is not extrapolated from fewer days than this.
 MIN_TREND_DAYS = 56
 
+# A day this many interquartile ranges beyond its weekday's quartiles is a spike.
+SPIKE_FENCE_WIDTH = 3.0
+
 
 def daily_sector_volume(fact: DataFrame) -> DataFrame:
     """Give each sector's volume on every day from the first to the `last_date` of any sector."""
@@ -26,44 +30,67 @@ def daily_sector_volume(fact: DataFrame) -> DataFrame:
 
 
 def backtest(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Predict the last days of each series from the earlier ones alone, beside what happened.
+    """Predict the last days of each series from the earlier ones alone, beside what happened."""
+    time = F.datediff("trade_date", "last_date")
+    days = daily.withColumns(
+        {
+            "weekday": F.weekday("trade_date"),
+            "time": time,
+            "known": F.when(time <= -horizon_days, F.col("volume").cast("double")),
+        }
+    )
+    fitted = _with_trend(_with_weekday_factors(_without_spikes(days)))
+    predicted = F.greatest(F.col("factor") * (F.col("level") + F.col("trend")), F.lit(0.0))
+    return fitted.where(F.col("known").isNull()).select(
+        "sector",
+        "trade_date",
+        F.col("volume").alias("actual_volume"),
+        predicted.alias("predicted_volume"),
+    )
+
+
+def _without_spikes(days: DataFrame) -> DataFrame:
+    """Pull far-off days back to their weekday's fences, so that one event cannot tilt the fit."""
+    known = F.col("known")
+    quartiles = F.percentile(known, [0.25, 0.75]).over(_whole_series("sector", "weekday"))
+    q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
+    tamed = clamp(known, *fences(q1, q3, SPIKE_FENCE_WIDTH))
+    return days.withColumn("quartiles", quartiles).withColumn("known", tamed)
+
+
+def _with_weekday_factors(days: DataFrame) -> DataFrame:
+    """Add each sector's mean volume as `level`, and each weekday's multiple of it as `factor`."""
+    level = F.avg("known").over(_whole_series("sector"))
+    relative = F.try_divide(F.avg("known").over(_whole_series("sector", "weekday")), level)
+    factor = F.greatest(F.coalesce(relative, F.lit(1.0)), F.lit(0.0))
+    return days.withColumns({"level": level, "factor": factor})
 
-    The trend is fitted by least squares with each day weighted by its weekday factor, so thin
-    weekends add little noise. It is shrunk towards zero as far as it is uncertain.
+
+def _with_trend(days: DataFrame) -> DataFrame:
+    """Add the `trend`: how far a straight line through the history lies above the level.
+
+    It is fitted by least squares with each day weighted by its weekday factor, so thin weekends
+    add little noise, and is shrunk towards zero as far as its slope is uncertain.
     """
-    sector = _whole_series("sector")
-    same_weekday = _whole_series("sector", "weekday")
-    known, time, weight = F.col("known"), F.col("time"), F.col("weight")
-    level, factor, slope = F.col("level"), F.col("factor"), F.col("slope")
 
-    days = daily.withColumns(
-        {"weekday": F.weekday("trade_date"), "time": F.datediff("trade_date", "last_date")}
-    )
-    days = days.withColumn("known", F.when(time <= -horizon_days, F.col("volume").cast("double")))
-    days = days.withColumn("level", F.avg(known).over(sector))
-    relative = F.try_divide(F.avg(known).over(same_weekday), level)
-    days = days.withColumn("factor", F.greatest(F.coalesce(relative, F.lit(1.0)), F.lit(0.0)))
-    days = days.withColumn("weight", F.when(known.isNotNull(), factor))
-
-    middle = F.try_divide(F.sum(weight * time).over(sector), F.sum(weight).over(sector))
-    days = days.withColumn("time", time - middle)
-    spread = F.sum(weight * time * time).over(sector)
-    covariation = F.sum(time * (known - weight * level)).over(sector)
-    days = days.withColumn("slope", F.try_divide(covariation, spread))
+    def total(value: Column) -> Column:
+        return F.sum(value).over(_whole_series("sector"))
+
+    known, time, level, factor, slope = map(F.col, ("known", "time", "level", "factor", "slope"))
+    weight = F.when(known.isNotNull(), factor)
+    days = days.withColumn("time", time - F.try_divide(total(weight * time), total(weight)))
+    spread = total(weight * time * time)
+    days = days.withColumn("slope", F.try_divide(total(time * (known - factor * level)), spread))
 
     residual = known - factor * (level + slope * time)
-    slope_variance = F.try_divide(F.sum(F.pow(time * residual, 2)).over(sector), spread * spread)
+    slope_variance = F.try_divide(total(F.pow(time * residual, 2)), spread * spread)
     trust = F.greatest(1 - F.try_divide(slope_variance, slope * slope), F.lit(0.0))
-    trend = F.when(F.count(known).over(sector) >= MIN_TREND_DAYS, trust * slope * time)
-    predicted = F.greatest(factor * (level + F.coalesce(trend, F.lit(0.0))), F.lit(0.0))
-    return (
-        days.withColumn("predicted_volume", predicted)
-        .where(known.isNull())
-        .selectExpr("sector", "trade_date", "volume AS actual_volume", "predicted_volume")
-    )
+    is_long_enough = total(known.isNotNull().cast("int")) >= MIN_TREND_DAYS
+    trend = F.when(is_long_enough, trust * slope * time)
+    return days.withColumn("trend", F.coalesce(trend, F.lit(0.0)))
 
 
-def _whole_series(*keys: str):
+def _whole_series(*keys: str) -> WindowSpec:
     """Frame a whole daily series, in date order so that sums come out the same on every run."""
     ordered = Window.partitionBy(*keys).orderBy("trade_date")
     return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
