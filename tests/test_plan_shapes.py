@@ -63,3 +63,12 @@ def test_the_widest_stages_are_small_enough_to_be_compiled(spark, sample):
     for stages in (encoded, parse_lines(inputs.table("trade_file_lines"))):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(stages, "codegen"))
         assert max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_filters_and_pruning_reach_the_scan_through_a_salted_join(spark, sample):
+    session = isolated_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    salted = cleaned_fact(Inputs(session, sample), ["customer_account_type", "quantity"])
+    plan = plan_of(salted.where("quantity > 500"))
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*GreaterThan\(quantity,500\)", plan)
+    assert not re.search("ReadSchema: .*trade_date", plan)

@@ -8,6 +8,7 @@ from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach
 from tradeloom.operators.ranking import sort_with_repeats
 from tradeloom.operators.salting import with_position
 from tradeloom.session import isolated_session, session_settings
+from tradeloom.sources.storage import materialize
 
 ROWS = 48_000
 
@@ -65,3 +66,11 @@ def test_positions_spread_copies_that_share_a_partition(cluster):
     names = cluster.range(4000).selectExpr("id AS key", "id AS name")
     assert largest_share(attach(facts, Lookup(names, ["key"]))) < 0.16
     assert largest_share(sort_with_repeats(facts, "key")) < 0.1
+
+
+def test_copies_in_a_single_parquet_file_are_spread_by_their_row_index(cluster):
+    facts = materialize(skewed(cluster, 7).coalesce(1))
+    names = cluster.range(4000).selectExpr("id AS key", "id AS name")
+    joined = attach(facts, Lookup(names, ["key"]), is_scan=True)
+    assert joined.columns == ["key", "name"]
+    assert largest_share(joined) < 0.16

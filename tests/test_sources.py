@@ -50,6 +50,12 @@ def test_csv_exports_with_source_headers_are_inputs_too(spark, tmp_path):
     assert rows(amount_by_weekday(spark, str(tmp_path))) == [("Tuesday", 7.5)]
 
 
+def test_sql_in_a_csv_input_may_span_lines(spark, tmp_path):
+    text = 'query_number,user_query,sql_text\n1,One?,"SELECT\n1"\n'
+    (tmp_path / "analyst_queries.csv").write_text(text)
+    assert rows(Inputs(spark, str(tmp_path)).table("analyst_queries")) == [(1, "One?", "SELECT\n1")]
+
+
 def test_a_missing_input_or_column_is_an_error(spark, table, tmp_path):
     table("transaction_id bigint", [1]).write.parquet(str(tmp_path / "trades.parquet"))
     with pytest.raises(MissingTableError, match="dim_stock"):

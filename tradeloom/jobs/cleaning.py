@@ -46,7 +46,10 @@ def clean_and_integrate_trades(
     spark: SparkSession, input_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Price and label every trade, and load the result as `cleaned_trades`, also as CSV."""
-    return load_cleaned_trades(Inputs(spark, input_dir), Warehouse(spark, warehouse))
+    store = Warehouse(spark, warehouse)
+    stored = store_cleaned_trades(Inputs(spark, input_dir), store)
+    store.export_csv(CLEANED_TRADES, stored)
+    return stored
 
 
 def integrate_wide(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -75,13 +78,6 @@ def store_cleaned_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(CLEANED_TRADES, fact, expected_rows=inputs.trades.count())
 
 
-def load_cleaned_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Store the cleaned fact, and export it as CSV."""
-    stored = store_cleaned_trades(inputs, warehouse)
-    warehouse.export_csv(CLEANED_TRADES, stored)
-    return stored
-
-
 def open_cleaned_trades(warehouse: Warehouse) -> DataFrame:
     """Read the stored fact, check its columns, and make it available to SQL under its name."""
     fact = warehouse.read(CLEANED_TRADES, required=CLEANED_FACT.names)

@@ -14,7 +14,7 @@ from tradeloom import schemas
 from tradeloom.errors import VerificationError
 from tradeloom.jobs import analyst, dashboard, encoding
 from tradeloom.jobs.analytics import ANALYTICS, HOLIDAY_TRADES
-from tradeloom.jobs.cleaning import CLEANED_TRADES, load_cleaned_trades, open_cleaned_trades
+from tradeloom.jobs.cleaning import CLEANED_TRADES, open_cleaned_trades, store_cleaned_trades
 from tradeloom.jobs.publishing import publish_all
 from tradeloom.jobs.runs import Run
 from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades, merge_sides
@@ -76,10 +76,15 @@ def daily_warehouse_run(
     def report() -> None:
         run.stage("analytics", lambda: publish_all(ANALYTICS, summaries(), store))
         run.stage("reports", lambda: dashboard.publish_reports(summaries(), store))
+
+    def clean() -> None:
+        store.export_csv(CLEANED_TRADES, store_cleaned_trades(inputs, store))
+
+    def answer() -> None:
         run.stage("queries", lambda: analyst.run_query_batch(spark, input_dir, store.root, run.id))
 
-    run.stage("clean", partial(load_cleaned_trades, inputs, store))
-    run_together(spark, [encode_and_stream, report])
+    run.stage("clean", clean)
+    run_together(spark, [encode_and_stream, report, answer])
 
     totals = run_together(spark, [partial(_control_totals, store, name) for name in DAILY_TABLES])
     _verify_totals(totals, inputs.trades.count())

@@ -102,7 +102,8 @@ def consume_and_merge_stream(
     batch, codebook = encoding.read_with_codebook(store, ENCODED_TRADES)
     streamed = consume_trades(_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
-    in_id_order = sort_with_repeats(with_position(merged), "transaction_id")
+    positioned = merge_sides(with_position(batch), with_position(streamed))
+    in_id_order = sort_with_repeats(positioned, "transaction_id")
     writes = [
         partial(encoding.store_with_codebook, store, FINAL_STOCKS, merged, codebook),
         partial(store.export_csv, FINAL_STOCKS, in_id_order),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column
-from tradeloom.operators.salting import salt_of
+from tradeloom.operators.salting import POSITION, salt_of, with_position
 from tradeloom.operators.sizing import estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tradeloom.broadcastLimitBytes"
@@ -53,21 +53,22 @@ class Lookup:
         return estimated_bytes(self.table) <= limit
 
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def attach(rows: DataFrame, *lookups: Lookup, is_scan: bool = False) -> DataFrame:
     """Left-join lookups to a table or stream, never adding or dropping a row.
 
     Lookups that pass their size check are broadcast. The others are joined by a shuffle with hot
-    keys salted, and go first, while the rows are still narrow.
+    keys salted, and go first, while the rows are still narrow. Rows that come straight from one
+    table, as `is_scan` says, can be salted more finely.
     """
     small, large = [], []
     for lookup in lookups:
         (small if lookup.fits_broadcast() else large).append(lookup)
-    joined = rows
+    joined = with_position(rows) if large and is_scan else rows
     for lookup in large:
         joined = _salted_join(joined, lookup, _pieces(rows, lookup.keys))
     for lookup in small:
         joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
-    return joined
+    return joined if POSITION in rows.columns else joined.drop(POSITION)
 
 
 def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column:

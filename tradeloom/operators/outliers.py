@@ -121,7 +121,7 @@ def treatment_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             ranks = ranked[loggable[name] if treatment == LOG else name]
             q1, q3 = ranks.quantile(_Q1, scale), ranks.quantile(_Q3, scale)
             treated = scale(column(name))
-            series.append(_count(treated, q1, q3, column_name=name, treatment=treatment))
+            series.append(_tally(treated, q1, q3, column_name=name, treatment=treatment))
     return _with_fences(_one_row_each(df, series), ["column_name", "treatment"]).drop("row_count")
 
 
@@ -136,11 +136,11 @@ def approximate_fences(df: DataFrame, columns: Sequence[str], accuracy: int = 20
     for name, found in zip(columns, sketched):
         p15, q1, q3, p85 = (F.lit(each).cast("double") for each in found or [None] * len(shares))
         extras = {"column_name": name, "value_count": F.count(column(name)), "p15": p15, "p85": p85}
-        series.append(_count(column(name), q1, q3, **extras))
+        series.append(_tally(column(name), q1, q3, **extras))
     report = _with_fences(_one_row_each(df, series), ["column_name", "value_count", "p15", "p85"])
+    quantiles = ["p15", "q1", "q3", "p85"]
     return report.select(
-        *("column_name", "value_count", "p15", "q1", "q3", "p85"),
-        *("lower_fence", "upper_fence", "outlier_count"),
+        "column_name", "value_count", *quantiles, "lower_fence", "upper_fence", "outlier_count"
     )
 
 
@@ -198,14 +198,15 @@ def treat_zscore_outliers(df: DataFrame, name: str, gate: Gate = Gate()) -> Trea
 
 def _gated_report(df: DataFrame, ranked: Mapping[str, OrderStatistics], gate: Gate) -> DataFrame:
     series = [
-        _count(column(name), ranks.quantile(_Q1), ranks.quantile(_Q3), column_name=name)
+        _tally(column(name), ranks.quantile(_Q1), ranks.quantile(_Q3), column_name=name)
         for name, ranks in ranked.items()
     ]
     report = _with_fences(_one_row_each(df, series), ["column_name"])
     return report.withColumn("needs_treatment", gate.opens(F.col("outlier_percent")))
 
 
-def _count(value: Column, q1: Column, q3: Column, **labels: object) -> Column:
+def _tally(value: Column, q1: Column, q3: Column, **labels: object) -> Column:
+    """Aggregate one series to a struct of its labels, quartiles and number of outliers."""
     return F.struct(
         *(F.lit(label).alias(name) for name, label in labels.items()),
         q1.alias("q1"),
@@ -215,6 +216,7 @@ def _count(value: Column, q1: Column, q3: Column, **labels: object) -> Column:
 
 
 def _one_row_each(df: DataFrame, series: Sequence[Column]) -> DataFrame:
+    """Compute all tallies in a single pass, and give each a row."""
     totals = df.agg(F.count("*").alias("row_count"), F.array(*series).alias("series"))
     return totals.select("row_count", F.inline("series"))
 

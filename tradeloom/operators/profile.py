@@ -164,6 +164,7 @@ def histograms(
 
 
 def _extremes(value: Column) -> Column:
+    """Aggregate to the lowest and highest value on each scale, taking only two logarithms."""
     low, high = F.min(value), F.max(value)
     lowest_loggable = F.min(F.when(value > -1, value))
     on_log_scale = F.array(log_scale(lowest_loggable, low), log_scale(high, low))

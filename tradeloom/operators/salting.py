@@ -4,6 +4,9 @@ A hash of the row would not tell copies apart. A random number would come out di
 task is repeated, and rows would then be lost or doubled in the shuffle.
 """
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,15 @@ POSITION = "_position"
 
 
 def with_position(scan: DataFrame) -> DataFrame:
-    """Number rows as they come from their files, which is the same order on every attempt."""
+    """Number rows as they come from their source, which is the same order on every attempt.
+
+    `scan` reads one table, at most filtered and projected. Parquet's own row index is preferred,
+    because unlike a generated number it lets later filters still be pushed into the scan.
+    """
+    with suppress(AnalysisException):
+        metadata = scan.metadataColumn("_metadata")
+        if "row_index" in scan.select(metadata).schema[0].dataType.names:
+            return scan.withColumn(POSITION, metadata["row_index"])
     return scan.withColumn(POSITION, F.monotonically_increasing_id())
 
 

@@ -14,7 +14,7 @@ from tradeloom import schemas
 from tradeloom.operators.joins import Lookup, attach
 from tradeloom.operators.outliers import winsorized
 from tradeloom.operators.reshape import union_by_name
-from tradeloom.operators.salting import with_position
+from tradeloom.operators.salting import POSITION, with_position
 from tradeloom.plans.prices import imputed_prices, trade_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
@@ -37,6 +37,7 @@ def cleaned_fact(
 ) -> DataFrame:
     """Build the fact with log prices, amounts in currency units and capped trade sizes.
 
+    `columns` may also name any dimension attribute, and `POSITION` as a salt for later joins.
     `prices` supplies the filled long prices if they are already stored.
     """
     return _clean(inputs, inputs.trades, dimension_lookups(inputs, columns), columns, prices)
@@ -64,7 +65,9 @@ def _clean(
         derived["total_trade_amount"] = F.col("raw_price") * F.col("quantity")
     if "average_trade_size" in columns:
         derived["average_trade_size"] = winsorized(inputs.trades, "average_trade_size")
-    return attach(with_position(trades), *lookups).withColumns(derived).select(*columns)
+    if POSITION in columns:
+        trades = with_position(trades)
+    return attach(trades, *lookups, is_scan=True).withColumns(derived).select(*columns)
 
 
 def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.names)) -> DataFrame:
@@ -74,7 +77,7 @@ def wide_fact(inputs: Inputs, columns: Sequence[str] = tuple(schemas.WIDE_FACT.n
         prices = imputed_prices(inputs.prices, inputs.trades).drop("price_source")
         prices = materialize(prices.withColumnRenamed("price_date", "trade_date"))
         lookups.append(Lookup(prices, _PRICE_KEYS))
-    joined = attach(with_position(inputs.trades), *lookups)
+    joined = attach(inputs.trades, *lookups, is_scan=True)
     return joined.withColumn("calendar_date", F.col("trade_date")).select(*columns)
 
 

@@ -20,6 +20,8 @@ from tradeloom.sources.storage import materialize
 
 
 class _Total(NamedTuple):
+    """A fact column, and the SQL that totals it from trades and from finer totals."""
+
     source: str
     from_trades: str
     from_totals: str = "sum({})"
@@ -37,6 +39,7 @@ _TOTALS = {
 }
 
 _STOCK_ATTRIBUTES = ("stock_sector", "stock_liquidity_tier", "sector", "liquidity_tier")
+_DAY_ATTRIBUTES = ("day_name", "is_weekend", "is_holiday")
 
 
 class Grain(Enum):
@@ -45,10 +48,7 @@ class Grain(Enum):
     Dates and tickers never meet in one grain: their product would leave tasks little to combine.
     """
 
-    STOCKS = (
-        *("stock_ticker", "transaction_type", "day_name", "is_weekend", "is_holiday"),
-        *_STOCK_ATTRIBUTES,
-    )
+    STOCKS = ("stock_ticker", "transaction_type", *_STOCK_ATTRIBUTES, *_DAY_ATTRIBUTES)
     DAYS = ("trade_date", *_STOCK_ATTRIBUTES)
     CUSTOMERS = ("customer_id", "customer_account_type", "account_type")
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tradeloom.functions.text import csv_fields, parse_strictly, unquote
 from tradeloom.operators.joins import Lookup, attach
 from tradeloom.operators.reshape import union_by_name
-from tradeloom.operators.salting import with_position
 from tradeloom.schemas import TRADES
 from tradeloom.sources.storage import materialize
 
@@ -60,7 +59,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name", F.size("names").alias("width"), places.cast("array<int>").alias("places")
     )
     by_file = Lookup(materialize(layouts), ["file_name"], grows=True)
-    placed = attach(with_position(lines.where(_is_data())), by_file)
+    placed = attach(lines.where(_is_data()), by_file, is_scan=True)
     split = placed.withColumn("fields", csv_fields(F.col("line_text")))
 
     texts = {

@@ -16,6 +16,9 @@ from tradeloom.sources.storage import exists, join_path
 
 _FORMATS = ("parquet", "csv")
 
+# Only these small tables may have line breaks inside CSV fields, which makes a file unsplittable.
+_FREE_TEXT_TABLES = ("analyst_queries", "dim_stock")
+
 
 class Inputs:
     """Reads `<folder>/<table>.parquet`, or else `<table>.csv`; either may be a file or a folder.
@@ -50,7 +53,10 @@ class Inputs:
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
         is_csv = path.endswith(".csv")
-        table = read_csv(self.spark, path) if is_csv else self.spark.read.parquet(path)
+        if is_csv:
+            table = read_csv(self.spark, path, multiline=name in _FREE_TEXT_TABLES)
+        else:
+            table = self.spark.read.parquet(path)
         for header, declared in schemas.SOURCE_HEADERS.get(name, {}).items():
             if declared not in table.columns:
                 table = table.withColumnRenamed(header, declared)

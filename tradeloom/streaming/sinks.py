@@ -5,6 +5,7 @@ Each call works off what the topic holds, increment by increment, and returns. P
 every message takes effect exactly once.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from tradeloom.operators.sizing import shuffle_partitions
 from tradeloom.session import session_settings
 from tradeloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,6 +37,8 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    for progress in query.recentProgress:
+        log.info("%s: %d messages in increment %d", table, progress.numInputRows, progress.batchId)
 
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
