@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows, run_sql
+from tradeloom.errors import VerificationError
 from tradeloom.jobs.encoding import BATCH_SIDE, STREAM_SIDE, split_batch_stream
 from tradeloom.jobs.profiling import sample_trades
 from tradeloom.operators import sampling
@@ -70,6 +71,20 @@ def test_sample_job_exports_the_rows_it_returns(spark, awkward, warehouse):
     assert rows(read_csv(spark, warehouse.csv_path("trade_sample"), TRADES)) == sample
 
 
+@pytest.mark.parametrize(
+    ("sides", "complaint"),
+    [
+        (lambda fact, drawn, _: [fact.where(drawn), fact], "20 trades are on both sides"),
+        (lambda fact, drawn, _: [fact.limit(0), fact.where(~drawn)], "rows instead of 609"),
+    ],
+    ids=["overlap", "loss"],
+)
+def test_a_faulty_split_is_caught(spark, awkward, monkeypatch, sides, complaint):
+    monkeypatch.setattr("tradeloom.jobs.encoding.store_sides", sides)
+    with pytest.raises(VerificationError, match=complaint):
+        split_batch_stream(spark, awkward)
+
+
 @pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
 def test_split_job_stores_both_sides_and_statistics(spark, request, inputs, warehouse):
     input_dir = request.getfixturevalue(inputs)

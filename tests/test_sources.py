@@ -84,6 +84,12 @@ def test_append_new_completes_a_load_that_never_committed(table, warehouse):
     assert rows(stored) == [(1,), (2,), (None,)]
 
 
+def test_finished_tasks_of_a_killed_load_are_not_committed_by_the_next(table, warehouse):
+    left_behind = Path(warehouse.path("numbers"), "_temporary/0/task_20260101_0001_m_000000")
+    table("n int", [1]).write.parquet(str(left_behind))
+    assert rows(warehouse.append_new("numbers", table("n int", [1, 2]), ["n"])) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("name", ["", "..", "../outside", "a/b", "*"])
 def test_a_table_name_cannot_leave_the_warehouse(table, warehouse, name):
     with pytest.raises(ValueError, match="not a valid name"):
@@ -105,6 +111,17 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(session({}))
 
 
+def test_a_local_session_without_a_shared_folder_makes_one_once(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert storage.shared_folder(session) == storage.shared_folder(session)
+    assert [str(made) for made in tmp_path.iterdir()] == folders[1:]
+
+
 def test_database_round_trip(spark, table, warehouse):
     # Derby ships with Spark and runs inside its JVM, so this starts no server.
     database = Database(spark, "jdbc:derby:memory:round_trip;create=true", connections=3)

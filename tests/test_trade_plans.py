@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_matches_sql, rows
+from tradeloom.errors import VerificationError
 from tradeloom.jobs import landing, panels, panels_sql, questions, questions_sql
 from tradeloom.jobs.dashboard_sql import VIZ_TOP_10_CUSTOMERS_BY_TRADE_AMOUNT
 from tradeloom.plans import prices, reports
@@ -122,3 +123,10 @@ def test_new_files_are_added_to_earlier_ones(spark, awkward, sample, warehouse):
     counts = [landing.ingest_trade_files(spark, folder).count() for folder in (awkward, sample)]
     landing.ingest_trade_files(spark, awkward, warehouse.root)
     assert landing.ingest_trade_files(spark, sample, warehouse.root).count() == sum(counts)
+
+
+def test_lines_stored_twice_fail_the_next_load(spark, awkward, warehouse):
+    stored = landing.ingest_trade_files(spark, awkward, warehouse.root)
+    warehouse.append("ingested_trades", stored.limit(1))
+    with pytest.raises(VerificationError, match="do not add up"):
+        landing.ingest_trade_files(spark, awkward, warehouse.root)

@@ -1,4 +1,6 @@
-"""CSV and JSON files that give back exactly what was written to them."""
+"""Files that give back exactly what was written to them."""
+
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,3 +59,13 @@ def read_json(
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of files with one JSON document per line and explicit nulls."""
     df.write.json(path, mode=mode, ignoreNullFields=False, timestampFormat=_JSON_TIMESTAMP)
+
+
+def append_parquet(df: DataFrame, path: str) -> None:
+    """Add files to a Parquet folder, and none that an earlier, killed write left unfinished.
+
+    Hadoop commits all finished tasks that it finds under the same attempt number, and Spark always
+    uses attempt 0. So each write takes a number of its own.
+    """
+    attempt = 1 + secrets.randbelow(2**30)
+    df.write.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")

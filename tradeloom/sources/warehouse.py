@@ -12,7 +12,7 @@ from tradeloom.errors import MissingTableError, VerificationError
 from tradeloom.operators.joins import Lookup, attach, except_keys
 from tradeloom.operators.reshape import require_columns
 from tradeloom.session import run_together
-from tradeloom.sources.files import write_csv, write_json
+from tradeloom.sources.files import append_parquet, write_csv, write_json
 from tradeloom.sources.storage import exists, join_path, list_folder, materialize, scratch_folder
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -72,7 +72,7 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return all that it holds."""
-        df.write.parquet(self.path(name), mode="append")
+        append_parquet(df, self.path(name))
         return self.read_as(name, df.schema)
 
     def append_new(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.errors import MissingTableError
 from tradeloom.schemas import MESSAGES
+from tradeloom.sources.files import append_parquet
 from tradeloom.sources.storage import exists, is_file
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming.records import END_MARKER, to_payloads
@@ -77,7 +78,7 @@ class FolderTopic:
         last_id = None
         if exists(self.spark, self.path):
             last_id = self.messages().agg(F.max("message_id")).first()[0]
-        _as_messages(payloads, first_id=(last_id or 0) + 1).write.parquet(self.path, mode="append")
+        append_parquet(_as_messages(payloads, first_id=(last_id or 0) + 1), self.path)
 
 
 def publish_afresh(warehouse: Warehouse, name: str, rows: DataFrame) -> FolderTopic:
