@@ -134,6 +134,18 @@ def test_a_model_that_is_down_fails_only_the_question(spark, awkward):
     assert "quota used up" in answers[1].answer
 
 
+def test_questions_can_come_from_a_text_file(spark, empty, tmp_path):
+    path = tmp_path / "questions.txt"
+    path.write_bytes(b"How many trades? \r\n\n  And stocks?\n")
+    answers = analyst.answer_free_text_questions(
+        spark, empty, model=lambda _prompt: "SELECT 1", questions=str(path)
+    )
+    assert rows(answers.select("query_number", "user_query", "status")) == [
+        (1, "How many trades?", "success"),
+        (2, "And stocks?", "success"),
+    ]
+
+
 def test_without_a_model_recorded_replies_are_replayed(spark, awkward):
     answers = analyst.answer_free_text_questions(spark, awkward)
     assert rows(answers.select("row_count", "status")) == [(0, "failed"), (609, "success")]

@@ -116,6 +116,13 @@ def test_a_lookup_saved_by_a_spreadsheet_is_read(spark, tmp_path):
     ]
 
 
+def test_a_lookup_of_one_unnamed_column_is_read(spark, tmp_path):
+    path = tmp_path / "side.csv"
+    path.write_text("encoded_value,original_value\n0,SELL\n")
+    lookup = codebooks.read_csv_codebook(spark, str(path), column="side")
+    assert rows(lookup) == [("side", "SELL", 0, None)]
+
+
 def test_a_nested_json_codebook_is_read(spark, tmp_path):
     path = tmp_path / "lookup.json"
     path.write_text('{\n"side": {"0": "true", "1": null},\n"flag": {"0": false, "1": true}\n}')

@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from tests.support import assert_matches_sql, rows
+from tradeloom.cli import find_jobs
 from tradeloom.errors import VerificationError
 from tradeloom.jobs import landing, panels, panels_sql, questions, questions_sql
+from tradeloom.jobs.dashboard import prepare_dashboard_reports
 from tradeloom.jobs.dashboard_sql import VIZ_TOP_10_CUSTOMERS_BY_TRADE_AMOUNT
 from tradeloom.plans import prices, reports
 from tradeloom.plans.panels import sector_price_summary
@@ -64,6 +66,15 @@ def test_sector_summary_filters_days_and_sectors(table):
     assert rows(sector_price_summary(report, DAY_2, DAY_3, "A")) == [("A", 2, 1, 3)]
 
 
+def test_panels_are_served_from_stored_reports_without_any_input(spark, awkward, warehouse):
+    prepare_dashboard_reports(spark, awkward, warehouse.root)
+    served = {name: job for name, job in find_jobs().items() if job.__module__ == panels.__name__}
+    assert len(served) == 8
+    for name, job in served.items():
+        panel = job(spark, "no such folder", warehouse=warehouse.root)
+        assert_matches_sql(panel, getattr(panels_sql, name.upper()), awkward)
+
+
 def test_ticker_filter_leaves_the_overall_figures_alone(spark, awkward):
     everything = rows(panels.ticker_kpis(spark, awkward))
     chosen = rows(panels.ticker_kpis(spark, awkward, ticker="CCC"))

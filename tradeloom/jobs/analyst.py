@@ -65,7 +65,8 @@ def run_query_batch(
     """
     inputs = Inputs(adhoc.query_session(spark), input_dir)
     _open_tables(inputs)
-    entries = _for_each_question(inputs, lambda row: _execute(inputs.spark, row, row.sql_text))
+    asked = inputs.table("analyst_queries")
+    entries = _for_each_question(asked, lambda row: _execute(inputs.spark, row, row.sql_text))
     logged = _log_run(entries, Run(Warehouse(spark, warehouse), run_id))
     return logged.select("query_number", "user_query", "sql_generated", "row_count", "status")
 
@@ -77,12 +78,14 @@ def answer_free_text_questions(
     run_id: str | None = None,
     model: Callable[[str], str] | None = None,
     attempts: int = 2,
+    questions: str | None = None,
 ) -> DataFrame:
     """Have a language model write SQL for each plain-language question, run it and log it.
 
     `model` is any function from a prompt to a reply. It is shown the raw and warehouse tables,
     and is asked again with the error if its query fails. No model is bundled: without one, the
-    reply recorded beside each question is replayed.
+    reply recorded beside each question is replayed. `questions` names a text file with one question
+    per line, to be asked in place of `analyst_queries`.
     """
     store = Warehouse(spark, warehouse)
     inputs = Inputs(adhoc.query_session(spark), input_dir)
@@ -93,7 +96,8 @@ def answer_free_text_questions(
             return _ask(inputs.spark, row, tables, lambda _prompt: row.sql_text, attempts=1)
         return _ask(inputs.spark, row, tables, model, attempts)
 
-    logged = _log_run(_for_each_question(inputs, answer), Run(store, run_id))
+    asked = _question_file(spark, questions) if questions else inputs.table("analyst_queries")
+    logged = _log_run(_for_each_question(asked, answer), Run(store, run_id))
     return logged.drop("dag_run_id", "logged_at").withColumnRenamed("agent_response", "answer")
 
 
@@ -160,10 +164,16 @@ def _open_tables(inputs: Inputs, warehouse: str | None = None) -> dict[str, Data
     return tables
 
 
-def _for_each_question(inputs: Inputs, answer: Callable[[Row], _Entry]) -> list[_Entry]:
+def _question_file(spark: SparkSession, path: str) -> DataFrame:
+    lines = F.regexp_extract_all("value", F.lit(r"\S(?:.*\S)?"), F.lit(0))
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines))
+    return numbered.selectExpr("pos + 1L AS query_number", "col AS user_query", "'' AS sql_text")
+
+
+def _for_each_question(questions: DataFrame, answer: Callable[[Row], _Entry]) -> list[_Entry]:
     """Fetch the questions, since each becomes a Spark query of its own, and run them together."""
-    questions = inputs.table("analyst_queries").toLocalIterator()
-    entries = run_together(inputs.spark, (partial(answer, row) for row in questions))
+    actions = (partial(answer, row) for row in questions.toLocalIterator())
+    entries = run_together(questions.sparkSession, actions)
     return sorted(entries, key=lambda entry: entry.query_number)
 
 

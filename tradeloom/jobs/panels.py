@@ -1,53 +1,72 @@
-"""The dashboard's panels, computed from the raw inputs. 'All' turns a filter off.
+"""The dashboard's panels. 'All' turns a filter off.
 
-To serve a panel from stored reports instead, pass those tables to `tradeloom.plans.panels`.
+Given a warehouse, a panel reads the report tables stored there and never touches the trades.
+Without one, it derives what it needs of those reports from the raw inputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.jobs.dashboard import MEASURES
+from tradeloom.jobs.dashboard import (
+    CUSTOMERS,
+    HOLIDAYS,
+    MEASURES,
+    SECTOR_TRENDS,
+    TICKER_VOLUME,
+    TOP_CUSTOMERS,
+)
+from tradeloom.jobs.publishing import Report
 from tradeloom.operators.filters import ALL
-from tradeloom.plans import panels, reports
+from tradeloom.plans import panels
 from tradeloom.plans.facts import cleaned_fact
 from tradeloom.plans.summaries import account_summary, summarize_known
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
+from tradeloom.sources.warehouse import Warehouse
 
+# The least of the raw inputs from which each report can be built.
+_SOURCES = {
+    TICKER_VOLUME: lambda inputs: inputs.trades,
+    SECTOR_TRENDS: lambda inputs: cleaned_fact(inputs, ["trade_date", "stock_sector", *MEASURES]),
+    CUSTOMERS: lambda inputs: cleaned_fact(inputs, ["customer_id", *MEASURES]),
+    TOP_CUSTOMERS: account_summary,
+    HOLIDAYS: lambda inputs: cleaned_fact(inputs, ["is_holiday", *MEASURES]),
+}
 
-def filter_domains(spark: SparkSession, input_dir: str) -> DataFrame:
+
+def filter_domains(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """List the tickers, sectors, account types and date range that the filters offer."""
     inputs = Inputs(spark, input_dir)
-    # A ticker's first and last day say all that the filters need to know about dates.
-    spans = (
-        cleaned_fact(inputs, ["stock_ticker", "sector", "trade_date"])
-        .groupBy("stock_ticker", "sector")
-        .agg(F.array(F.min("trade_date"), F.max("trade_date")).alias("ends"))
-    )
-    traded = materialize(spans.withColumn("trade_date", F.explode("ends")))
-    top_customers = reports.top_customers_by_amount(account_summary(inputs))
-    return panels.filter_domains(traded, traded.dropna(), top_customers)
+    if warehouse:
+        tickers = _report(TICKER_VOLUME, inputs, warehouse)
+        sector_days = _report(SECTOR_TRENDS, inputs, warehouse)
+    else:
+        tickers = _first_and_last_days(inputs)
+        sector_days = tickers.dropna()
+    return panels.filter_domains(tickers, sector_days, _report(TOP_CUSTOMERS, inputs, warehouse))
 
 
-def ticker_kpis(spark: SparkSession, input_dir: str, ticker: str = ALL) -> DataFrame:
+def ticker_kpis(
+    spark: SparkSession, input_dir: str, ticker: str = ALL, warehouse: str | None = None
+) -> DataFrame:
     """Show the 20 tickers with the most volume, beside totals over all tickers."""
-    tickers = reports.trading_volume_by_ticker(Inputs(spark, input_dir).trades)
-    return panels.ticker_kpis(materialize(tickers), ticker)
+    tickers = _report(TICKER_VOLUME, Inputs(spark, input_dir), warehouse)
+    return panels.ticker_kpis(tickers if warehouse else materialize(tickers), ticker)
 
 
-def dashboard_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Give the headline figures of the customer and holiday panels."""
     inputs = Inputs(spark, input_dir)
-    periods = reports.holiday_patterns(cleaned_fact(inputs, ["is_holiday", *MEASURES]))
-    return panels.dashboard_kpis(_customers(inputs), periods)
+    customers, periods = (_report(each, inputs, warehouse) for each in (CUSTOMERS, HOLIDAYS))
+    return panels.dashboard_kpis(customers, periods)
 
 
-def holiday_trade_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+def holiday_trade_shares(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give the percentage of trades on holidays and on other days, to one decimal."""
-    periods = summarize_known(
-        cleaned_fact(Inputs(spark, input_dir), ["is_holiday"]).fillna(False), "is_holiday"
-    )
-    return panels.trade_shares(materialize(periods), "is_holiday")
+    periods = _report(HOLIDAYS, Inputs(spark, input_dir), warehouse)
+    return panels.trade_shares(periods if warehouse else materialize(periods), "is_holiday")
 
 
 def sector_price_summary(
@@ -56,30 +75,50 @@ def sector_price_summary(
     start: str | None = None,
     end: str | None = None,
     sector: str = ALL,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Give the mean and extremes of each sector's daily mean log prices, within a date range."""
-    fact = cleaned_fact(Inputs(spark, input_dir), ["trade_date", "stock_sector", *MEASURES])
-    return panels.sector_price_summary(reports.price_trends_by_sector(fact), start, end, sector)
+    sector_days = _report(SECTOR_TRENDS, Inputs(spark, input_dir), warehouse)
+    return panels.sector_price_summary(sector_days, start, end, sector)
 
 
-def most_active_customers(spark: SparkSession, input_dir: str, count: int = 20) -> DataFrame:
+def most_active_customers(
+    spark: SparkSession, input_dir: str, count: int = 20, warehouse: str | None = None
+) -> DataFrame:
     """Show the customers with the most trades, with their shares and traded value."""
-    return panels.most_active_customers(_customers(Inputs(spark, input_dir)), count)
+    customers = _report(CUSTOMERS, Inputs(spark, input_dir), warehouse)
+    return panels.most_active_customers(customers, count)
 
 
 def top_customers_by_type(
-    spark: SparkSession, input_dir: str, account_type: str = "Retail"
+    spark: SparkSession, input_dir: str, account_type: str = "Retail", warehouse: str | None = None
 ) -> DataFrame:
     """Show which of the overall top ten customers hold accounts of one type."""
-    top_customers = reports.top_customers_by_amount(account_summary(Inputs(spark, input_dir)))
+    top_customers = _report(TOP_CUSTOMERS, Inputs(spark, input_dir), warehouse)
     return panels.top_customers_by_type(top_customers, account_type)
 
 
-def customer_activity_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
+def customer_activity_histogram(
+    spark: SparkSession, input_dir: str, bins: int = 50, warehouse: str | None = None
+) -> DataFrame:
     """Count the customers in equal bins of their number of trades."""
-    customers = summarize_known(Inputs(spark, input_dir).trades, "customer_id")
-    return panels.activity_histogram(customers, bins)
+    inputs = Inputs(spark, input_dir)
+    if warehouse:
+        return panels.activity_histogram(_report(CUSTOMERS, inputs, warehouse), bins)
+    return panels.activity_histogram(summarize_known(inputs.trades, "customer_id"), bins)
+
 
+def _report(report: Report, inputs: Inputs, warehouse: str | None) -> DataFrame:
+    if warehouse:
+        return Warehouse(inputs.spark, warehouse).read(report.table)
+    return report.build(_SOURCES[report](inputs))
 
-def _customers(inputs: Inputs) -> DataFrame:
-    return reports.customer_distribution(cleaned_fact(inputs, ["customer_id", *MEASURES]))
+
+def _first_and_last_days(inputs: Inputs) -> DataFrame:
+    """Give each traded ticker's sector with its first and its last `trade_date`."""
+    spans = (
+        cleaned_fact(inputs, ["stock_ticker", "sector", "trade_date"])
+        .groupBy("stock_ticker", "sector")
+        .agg(F.array(F.min("trade_date"), F.max("trade_date")).alias("ends"))
+    )
+    return materialize(spans.withColumn("trade_date", F.explode("ends")))

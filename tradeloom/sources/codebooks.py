@@ -34,9 +34,14 @@ def replace_column_lookups(
     warehouse.replace_all({f"{prefix}_{name}": _of_column(codebook, name) for name in columns})
 
 
-def read_csv_codebook(spark: SparkSession, path: str) -> DataFrame:
-    """Read a master lookup. Headers such as 'Column Name' and codes such as '3.0' are accepted."""
+def read_csv_codebook(spark: SparkSession, path: str, column: str | None = None) -> DataFrame:
+    """Read a master lookup, or the lookup of one `column` that does not name that column itself.
+
+    Headers such as 'Column Name' and codes such as '3.0' are accepted.
+    """
     lookup = conform_columns(read_csv(spark, path, multiline=True))
+    if column is not None:
+        lookup = lookup.withColumn("column_name", F.lit(column))
     lookup = lookup.withColumn("encoded_value", F.col("encoded_value").cast("double"))
     return align_schema(lookup, schemas.CODEBOOK)
 
