@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, empty folder on shared storage that goes away when the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into shared storage, and continue from there.
 
