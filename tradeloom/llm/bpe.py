@@ -137,8 +137,8 @@ def decode_ids(
     carried = Carried(docs, without=[text_column])
     rows = docs.select(*carried.hidden(), column(ids_column).alias("ids"), table.alias("pieces"))
     spelled = F.array_join(F.transform("ids", lambda each: F.get("pieces", each)), "")
-    text = F.make_valid_utf8(F.encode(spelled, "ISO-8859-1").cast("string"))
-    return rows.select(*carried.restored(), text.alias(text_column))
+    rows = rows.withColumn("text", F.make_valid_utf8(F.encode(spelled, "ISO-8859-1").cast("string")))
+    return rows.select(*carried.restored(), F.col("text").alias(text_column))
 
 
 def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
