@@ -14,7 +14,7 @@ from tradeloom.operators import clipping
 from tradeloom.operators.clustering import k_means
 from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tradeloom.plans import forecast
-from tradeloom.plans.prices import daily_returns
+from tradeloom.plans.prices import plausible_quotes
 from tradeloom.plans.questions import approx_unique_customers
 from tradeloom.plans.segments import customer_segments
 from tradeloom.schemas import RAW_TABLES
@@ -96,6 +96,14 @@ def test_few_distinct_points_each_get_a_cluster(table, values):
     assert [cluster for cluster, _ in pairs] == [*range(len(set(values)))]
 
 
+def test_sparse_far_clusters_are_found_beside_thousands_of_heavier_cells(spark):
+    crowd = spark.range(10_000).selectExpr("id % 100 / 5 + 0.1 AS x", "id DIV 200 / 5 + 0.1 AS y")
+    strays = spark.range(40).selectExpr("(id % 2 * 2 - 1) * 900 + id / 5 AS x", "0D AS y")
+    points = crowd.union(strays)
+    sizes = points.groupBy(k_means(points, ["x", "y"], k=3, seed=1)).count()
+    assert rows(sizes) == [(0, 20), (1, 10_000), (2, 20)]
+
+
 @pytest.mark.parametrize(("scale", "ratio"), [("sf0.001", 1.15), ("sf0.01", 0.9), ("sf0.1", 0.5)])
 def test_forecast_beats_the_mean_on_held_out_days(spark, data_dir, scale, ratio):
     volumes = """
@@ -127,6 +135,11 @@ def test_forecast_learns_trend_and_week_from_earlier_days_alone(table):
     assert predict(table, volumes[:-28] + [-(10**9)] * 28) == predicted
 
 
+def test_a_clear_trend_is_followed_after_six_weeks(table):
+    volumes = [1000 + 10 * offset for offset in range(42 + 28)]
+    assert predict(table, volumes) == pytest.approx(volumes[-28:], rel=0.05)
+
+
 def test_one_enormous_day_does_not_tilt_the_forecast(table):
     volumes = [1000 + 50 * (offset % 5) for offset in range(280)]
     with_spike = [*volumes[:240], 10**6, *volumes[241:]]
@@ -195,26 +208,81 @@ def test_every_trade_gets_a_finite_score(spark, request, inputs):
 def test_risk_equals_revaluing_each_portfolio_day_by_day(spark, sample, broadcast_limit):
     spark = isolated_session(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit})
     inputs = Inputs(spark, sample)
-    history = daily_returns(inputs.prices).toPandas()
-    prices = history.pivot(index="price_date", columns="stock_ticker", values="stock_price")
-    prices = prices.dropna(axis=1, how="all")
-    returns = (prices / prices.shift() - 1)[1:].fillna(0)
+    quotes = plausible_quotes(inputs.prices).toPandas()
+    quotes = quotes.pivot(index="price_date", columns="stock_ticker", values="stock_price")
+    prices = quotes.dropna(axis=1, how="all").ffill(limit_area="inside")
+    returns, last_prices = prices / prices.shift() - 1, prices.ffill().iloc[-1]
     held = run_sql(models_sql.CUSTOMER_POSITIONS, sample).to_pandas().query("net_quantity != 0")
     shares = held.pivot(index="customer_id", columns="stock_ticker", values="net_quantity")
-    values = (shares.reindex(columns=prices.columns) * prices.iloc[-1]).dropna(how="all").fillna(0)
-    worst = np.sort(values @ returns.T, axis=1)[:, : math.ceil(0.05 * len(returns))]
 
     found = models.portfolio_risk_assessment(spark, sample).toPandas().set_index("customer_id")
     assert found.position_count.to_dict() == shares.count(axis=1).to_dict()
-    assert found.drop(values.index).value_at_risk.isna().all()
-    expected = {
-        "gross_exposure": values.abs().sum(axis=1),
-        "daily_volatility": np.sqrt(((values @ returns.cov()) * values).sum(axis=1)),
-        "value_at_risk": np.maximum(-worst[:, -1], 0),
-        "expected_shortfall": np.maximum(-worst.mean(axis=1), 0),
-    }
-    for name, figures in expected.items():
-        np.testing.assert_allclose(found.loc[values.index, name], figures, rtol=1e-9, atol=1e-9)
+    assert found.value_at_risk.notna().mean() > 0.95
+    for customer, risk in found.iterrows():
+        values = (shares.loc[customer] * last_prices).dropna()
+        gains = returns[values.index].dropna() @ values if len(values) else []
+        assert risk.history_days == len(gains)
+        if len(gains) < 2:
+            assert math.isnan(risk.value_at_risk)
+            continue
+        worst = gains.nsmallest(math.ceil(len(gains) / 20))
+        expected = values.abs().sum(), gains.std(), max(-worst.max(), 0), max(-worst.mean(), 0)
+        figures = risk[
+            ["gross_exposure", "daily_volatility", "value_at_risk", "expected_shortfall"]
+        ]
+        assert [*figures] == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
+
+def holdings_inputs(folder, quotes, *orders):
+    """Write prices from Monday on, and orders of customer, ticker, shares bought and day."""
+    dated = [{"price_date": day, **quote} for day, quote in zip(days(len(quotes)), quotes) if quote]
+    trades = [
+        {
+            "customer_id": customer,
+            "stock_ticker": ticker,
+            "transaction_type": "BUY" if shares > 0 else "SELL",
+            "quantity": abs(shares),
+            "trade_date": None if day is None else MONDAY + timedelta(day),
+        }
+        for customer, ticker, shares, day in orders
+    ]
+    return write_inputs(folder, ("a", "b"), trades=trades, daily_trade_prices=dated)
+
+
+def test_a_crash_900_dates_back_still_counts(spark, tmp_path):
+    input_dir = holdings_inputs(
+        tmp_path, [{"a": 200.0}] * 100 + [{"a": 100.0}] * 901, (1, "A", 10, 0)
+    )
+    risk = models.portfolio_risk_assessment(spark, input_dir).first()
+    assert (risk.history_days, risk.value_at_risk, risk.expected_shortfall) == (1000, 0, 500 / 50)
+
+
+def test_a_newly_listed_stock_is_as_risky_as_an_old_one_that_swings_alike(spark, tmp_path):
+    swings = [120.0 if day % 2 else 100.0 for day in range(500)]
+    quotes = [{"a": price, "b": price if day >= 460 else None} for day, price in enumerate(swings)]
+    input_dir = holdings_inputs(tmp_path, quotes, (1, "A", 10, 0), (2, "B", 10, 0))
+    risk = models.portfolio_risk_assessment(spark, input_dir)
+    assert rows(risk.select("history_days", F.round("value_at_risk", 6), "risk_level")) == [
+        (39, 200, "high"),
+        (499, 200, "high"),
+    ]
+
+
+def test_orders_on_days_without_prices_count_at_the_latest_quote(spark, tmp_path):
+    quotes = [{}] * 4 + [{"a": 10.0}, {}, {}, {"a": 20.0}]
+    sunday_seller = [(1, "A", 100, 4), (1, "A", -100, 6)]
+    undated_early_and_late = [(2, "A", 1, None), (2, "A", 2, 0), (2, "A", 4, 5), (2, "A", -1, 30)]
+    input_dir = holdings_inputs(tmp_path, quotes, *sunday_seller, *undated_early_and_late)
+    assert rows(models.portfolio_performance(spark, input_dir)) == [
+        (1, 2, 0, 0, 1000, 1000, 0, 0, 0),
+        (2, 4, 2, 6, 40, 20, 120, 40, pytest.approx(100 * 40 / 60)),
+    ]
+
+
+def test_performance_and_positions_agree_on_the_holdings(spark, sample):
+    positions = models.customer_positions(spark, sample).groupBy("customer_id").sum("net_quantity")
+    performance = models.portfolio_performance(spark, sample)
+    assert rows(performance.select("customer_id", "shares_held")) == rows(positions)
 
 
 def test_a_hedge_has_no_risk_and_a_bad_tick_adds_none(spark, tmp_path):

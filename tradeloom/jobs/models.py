@@ -67,7 +67,7 @@ def trade_anomaly_model(spark: SparkSession, input_dir: str, rarity: float = 100
 
 
 def portfolio_risk_assessment(
-    spark: SparkSession, input_dir: str, confidence: float = 0.95, lookback_days: int = 756
+    spark: SparkSession, input_dir: str, confidence: float = 0.95
 ) -> DataFrame:
     """Give each customer's exposure, concentration and one-day value at risk."""
-    return portfolios.portfolio_risk(Inputs(spark, input_dir), confidence, lookback_days)
+    return portfolios.portfolio_risk(Inputs(spark, input_dir), confidence)

@@ -56,16 +56,16 @@ latest AS (
 orders AS (
     SELECT customer_id, last_price,
         CASE transaction_type WHEN 'BUY' THEN quantity ELSE -quantity END AS shares,
-        CASE WHEN trade_date IN (SELECT price_date FROM quotes) THEN shares * price END AS paid
+        shares * price AS paid
     FROM trades t
     ASOF LEFT JOIN plausible p ON p.stock_ticker = t.stock_ticker AND trade_date >= price_date
     LEFT JOIN latest l ON l.stock_ticker = t.stock_ticker
     WHERE customer_id IS NOT NULL AND t.stock_ticker IS NOT NULL AND quantity IS NOT NULL
         AND transaction_type IN ('BUY', 'SELL'))
 SELECT customer_id, count(*) AS order_count, count(*) - count(paid) AS unpriced_orders,
-    coalesce(sum(paid) FILTER (paid > 0), 0) AS spent,
+    sum(shares)::BIGINT AS shares_held, coalesce(sum(paid) FILTER (paid > 0), 0) AS spent,
     coalesce(-sum(paid) FILTER (paid < 0), 0) AS received,
-    coalesce(sum(shares * last_price) FILTER (paid IS NOT NULL), 0) AS market_value,
-    market_value + received - spent AS profit,
+    coalesce(sum(shares * last_price), 0) AS market_value,
+    coalesce(sum(shares * last_price) FILTER (paid IS NOT NULL), 0) + received - spent AS profit,
     100 * profit / nullif(spent + received, 0) AS return_percent
 FROM orders GROUP BY customer_id"""

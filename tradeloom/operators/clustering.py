@@ -1,23 +1,28 @@
 """Repeatable k-means over a few standardized numeric columns.
 
 Lloyd's steps run on all rows as plain aggregations. They start from the best of several k-means++
-seedings on a bounded grid summary, which saves most passes over the data, avoids poor local
+seedings on a grid summary of all rows, which saves most passes over the data, avoids poor local
 optima, and, unlike seeding from sampled rows, does not depend on how the rows are partitioned.
+The seedings advance together, one aggregation per step, and only their centers are collected.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeloom.functions.columns import column, quoted
 from tradeloom.functions.numeric import sample_deviation
+from tradeloom.operators.reshape import literal_table
+from tradeloom.operators.sizing import unshuffled_if_tiny
+from tradeloom.sources.storage import materialize
 
 GRID_STEP = 0.2
-SEED_CELLS = 4096
 SEEDINGS = 12
-MAX_STEPS = 100
+
+# Seedings are compared once a step lowers the least of their errors by no more than this share.
+SEEDING_GAIN = 0.005
 
 # Centers are final once moving them to their members' mean would reassign at most this share.
 SETTLED_SHARE = 0.005
@@ -25,6 +30,9 @@ SETTLED_SHARE = 0.005
 # Sums differ in their last bits from run to run. Rounding keeps that out of the assignment.
 _DIGITS = 9
 
+# Points closer than this count as one, since rounded centers could not keep them apart.
+_RESOLUTION = 1e-7
+
 Point = tuple[float, ...]
 
 
@@ -47,7 +55,9 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, seed: int) -> Column
     All k clusters have members if there are k distinct points. `df` is read several times.
     """
     centers, previous = _seed_centers(df, features, k, seed), None
-    for _ in range(MAX_STEPS if centers else 0):
+    if not centers:
+        return F.lit(0)
+    while True:
         clusters = _measure_clusters(df, features, centers, previous or centers)
         divisible = [cluster for cluster in clusters if cluster.is_divisible]
         moved, total = sum(c.moved for c in clusters), sum(c.size for c in clusters)
@@ -59,7 +69,6 @@ def k_means(df: DataFrame, features: Sequence[str], k: int, seed: int) -> Column
         else:
             previous = [centers[c.cluster] for c in clusters]
             centers = [tuple(round(x, _DIGITS) for x in c.mean) for c in clusters]
-    return _nearest(features, centers) if centers else F.lit(0)
 
 
 def _steady(number: float) -> float:
@@ -89,54 +98,73 @@ def _measure_clusters(
         _nearest(features, previous).alias("previous"),
         F.array_min(_distances(features, centers)).alias("distance"),
     )
+    extent = F.array_max(F.array(*(F.max(each) - F.min(each) for each in values)))
     clusters = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
         F.array(*map(F.avg, values)).alias("mean"),
-        (F.array(*map(F.min, values)) != F.array(*map(F.max, values))).alias("is_divisible"),
+        (extent > _RESOLUTION).alias("is_divisible"),
         F.array(F.max("distance"), *(F.max_by(v, "distance") for v in values)).alias("farthest"),
     )
     return sorted(clusters.collect())
 
 
 def _seed_centers(df: DataFrame, features: Sequence[str], k: int, seed: int) -> list[Point]:
-    cell = {f"cell{i}": F.floor(column(name) / GRID_STEP) for i, name in enumerate(features)}
+    """Run weighted k-means++ on all grid cells, several times over, and give the best centers."""
+    cell = F.array(*(F.floor(column(name) / GRID_STEP) for name in features)).alias("cell")
     middle = F.array(*(F.round(F.avg(column(name)), _DIGITS) for name in features))
-    cells = (
-        df.withColumns(cell)
-        .groupBy(*cell)
-        .agg(F.count("*").alias("weight"), middle.alias("middle"))
-        .orderBy(F.desc("weight"), *cell)
-        .take(SEED_CELLS)
+    cells = materialize(df.groupBy(cell).agg(F.count("*").alias("weight"), middle.alias("middle")))
+    each_seeding = F.explode(F.sequence(F.lit(0), F.lit(SEEDINGS - 1)))
+    cells = unshuffled_if_tiny(cells).withColumn("seeding", each_seeding)
+
+    seedings = [[] for _ in range(SEEDINGS)]
+    for step in range(k):
+        for number, center in _draw_centers(_measure_cells(cells, seedings), seed, step):
+            seedings[number].append(tuple(center))
+    if not seedings[0]:
+        return []
+    error = float("inf")
+    while True:
+        scored = _move_centers(_measure_cells(cells, seedings), len(features))
+        earlier, (error, best) = error, min(scored)
+        if error >= (1 - SEEDING_GAIN) * earlier:
+            return best
+        seedings = [centers for _, centers in scored]
+
+
+def _measure_cells(cells: DataFrame, seedings: Sequence[Sequence[Point]]) -> DataFrame:
+    """Add each cell's nearest `cluster` in its seeding, and its `pull`: weight times distance."""
+
+    def squared_distance(center: Column) -> Column:
+        offsets = F.zip_with("middle", center, lambda own, other: own - other)
+        return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+
+    schema = StructType.fromDDL("seeding int, centers array<array<double>>")
+    centers = literal_table(cells.sparkSession, list(enumerate(seedings)), schema)
+    measured = cells.join(F.broadcast(centers), "seeding")
+    measured = measured.withColumn("distances", F.transform("centers", squared_distance))
+    least = F.array_min("distances")
+    pull = F.col("weight") * F.coalesce(least, F.lit(1.0))
+    return measured.withColumns({"cluster": F.array_position("distances", least), "pull": pull})
+
+
+def _draw_centers(cells: DataFrame, seed: int, step: int) -> list[Row]:
+    """Draw a cell for each seeding in proportion to its pull, by a race of exponential times."""
+    lot = F.xxhash64(F.lit(f"{seed}/{step}"), "seeding", "cell")
+    time = -F.log((F.shiftrightunsigned(lot, 11) + 1) / 2**53) / F.col("pull")
+    return cells.where("pull > 0").groupBy("seeding").agg(F.min_by("middle", time)).collect()
+
+
+def _move_centers(cells: DataFrame, width: int) -> list[tuple[float, list[Point]]]:
+    """Give each seeding's squared error, and its centers moved to the means of their cells."""
+    weight = F.col("weight")
+    means = [F.sum(weight * F.col("middle")[axis]) / F.sum(weight) for axis in range(width)]
+    clusters = cells.groupBy("seeding", "cluster").agg(
+        F.sum("pull").alias("error"), F.array(*(F.round(x, _DIGITS) for x in means)).alias("mean")
     )
-    if len(cells) <= k:
-        return sorted(tuple(each.middle) for each in cells)
-    points = np.array([each.middle for each in cells])
-    weights = np.array([each.weight for each in cells], dtype=float)
-    generator = np.random.default_rng(seed)
-    return min(_fit_cells(points, weights, k, generator) for _ in range(SEEDINGS))[1]
-
-
-def _fit_cells(
-    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> tuple[float, list[Point]]:
-    """Run weighted k-means++ on grid cells; give the squared error and the sorted centers."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-
-    chosen, pull = [], weights
-    while len(chosen) < k and pull.any():
-        chosen.append(generator.choice(len(points), p=pull / pull.sum()))
-        pull = weights * distances(points[chosen]).min(axis=1)
-
-    centers, members = points[chosen], None
-    for _ in range(MAX_STEPS):
-        nearest = distances(centers).argmin(axis=1)
-        if np.array_equal(nearest, members):
-            break
-        members = nearest
-        for cluster in np.unique(members):
-            own = members == cluster
-            centers[cluster] = np.average(points[own], axis=0, weights=weights[own])
-    return float(weights @ distances(centers).min(axis=1)), sorted(map(tuple, centers.tolist()))
+    found = clusters.collect()
+    seedings = ([row for row in found if row.seeding == number] for number in range(SEEDINGS))
+    return [
+        (_steady(sum(row.error for row in own)), sorted(tuple(row.mean) for row in own))
+        for own in seedings
+    ]

@@ -1,11 +1,10 @@
 """Historical value at risk: what each portfolio would have lost on each past day.
 
 Portfolios are rows with `holdings`, an array of `asset` and `value`. Returns are rows of `asset`
-and `returns`, an array with one number per day, of the same days for all assets.
+and `returns`, an array of the same days for all assets, with null where an asset has no return.
+A portfolio is judged on the days on which all its assets have one.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import Lookup, attach, broadcast_limit
-from tradeloom.schemas import DOUBLE, layout
+from tradeloom.schemas import BIGINT, DOUBLE, layout
 from tradeloom.sources.storage import materialize
 
-LOSS_FIGURES = layout(daily_volatility=DOUBLE, value_at_risk=DOUBLE, expected_shortfall=DOUBLE)
+LOSS_FIGURES = layout(
+    history_days=BIGINT, daily_volatility=DOUBLE, value_at_risk=DOUBLE, expected_shortfall=DOUBLE
+)
 
 _PORTFOLIOS_PER_BLOCK = 1024
 
@@ -26,21 +27,18 @@ def with_loss_figures(
 ) -> DataFrame:
     """Add the daily gain's deviation, the loss at `confidence`, and the mean loss from there on.
 
-    The figures are null without holdings or with under two days, and losses are never negative.
-    Returns that fit a broadcast are applied as a matrix product, and larger ones by a join.
+    The figures are null with under two `history_days`, and losses are never negative. Returns that
+    fit a broadcast are applied as a matrix product, and larger ones by a join.
     """
     if not 0 < confidence < 1:
         raise ValueError("confidence must lie between 0 and 1")
-    assets, days = returns.agg(F.count("*"), F.max(F.size("returns"))).fillna(0).first()
-    if days < 2:
-        return portfolios.withColumns(dict.fromkeys(LOSS_FIGURES.names, F.lit(None).cast(DOUBLE)))
-    worst_days = max(1, math.ceil(round((1 - confidence) * days, 9)))
-    if assets * days * 8 <= broadcast_limit(returns.sparkSession):
-        return _by_matrix(portfolios, returns, worst_days)
-    return _by_join(materialize(portfolios), key, returns, worst_days)
+    cells = returns.agg(F.sum(F.size("returns"))).first()[0]
+    if cells and cells * 8 <= broadcast_limit(returns.sparkSession):
+        return _by_matrix(portfolios, returns, 1 - confidence)
+    return _by_join(materialize(portfolios), key, returns, 1 - confidence)
 
 
-def _by_matrix(portfolios: DataFrame, returns: DataFrame, worst_days: int) -> DataFrame:
+def _by_matrix(portfolios: DataFrame, returns: DataFrame, tail: float) -> DataFrame:
     series = returns.toArrow()
     matrix = pc.list_flatten(series["returns"]).to_numpy().reshape(len(series), -1)
     shared = returns.sparkSession.sparkContext.broadcast((series["asset"].to_pylist(), matrix))
@@ -49,6 +47,7 @@ def _by_matrix(portfolios: DataFrame, returns: DataFrame, worst_days: int) -> Da
     @F.arrow_udf(LOSS_FIGURES)
     def figures(holdings: pa.Array) -> pa.Array:
         assets, daily_returns = shared.value
+        changes, is_unknown = np.nan_to_num(daily_returns), np.isnan(daily_returns).astype(float)
         found = np.empty((len(names), len(holdings)))
         for start in range(0, len(holdings), _PORTFOLIOS_PER_BLOCK):
             block = holdings.slice(start, _PORTFOLIOS_PER_BLOCK)
@@ -56,30 +55,40 @@ def _by_matrix(portfolios: DataFrame, returns: DataFrame, worst_days: int) -> Da
             owner = np.repeat(np.arange(len(block)), block.value_lengths())
             exposure = np.zeros((len(block), len(assets)))
             exposure[owner, pc.index_in(asset, pa.array(assets, asset.type))] = value
-            gains = exposure @ daily_returns
-            worst = np.partition(gains, worst_days - 1, axis=1)[:, :worst_days]
+            is_joint = (np.abs(exposure) @ is_unknown == 0) & exposure.any(axis=1, keepdims=True)
+            gains = np.ma.masked_where(~is_joint, exposure @ changes)
+            days = gains.count(axis=1)
+            worst_days = np.maximum(np.ceil(np.round(tail * days, 9)), 1)
+            is_milder = np.arange(gains.shape[1]) >= worst_days[:, None]
+            worst = np.ma.masked_where(is_milder, np.ma.sort(gains, axis=1))
             losses = gains.std(axis=1, ddof=1), -worst.max(axis=1), -worst.mean(axis=1)
-            found[:, start : start + len(block)] = np.maximum(losses, 0)
-        is_empty = holdings.value_lengths().to_numpy() == 0
-        return pa.StructArray.from_arrays([pa.array(row, mask=is_empty) for row in found], names)
+            found[:, start : start + len(block)] = [days, *(each.filled(0) for each in losses)]
+        losses = [pa.array(np.maximum(row, 0), mask=found[0] < 2) for row in found[1:]]
+        return pa.StructArray.from_arrays([found[0].astype(np.int64), *losses], names)
 
     assessed = portfolios.withColumn("figures", figures("holdings"))
     return assessed.select(*portfolios.columns, "figures.*")
 
 
-def _by_join(portfolios: DataFrame, key: str, returns: DataFrame, worst_days: int) -> DataFrame:
+def _by_join(portfolios: DataFrame, key: str, returns: DataFrame, tail: float) -> DataFrame:
     gains = (
         attach(portfolios.select(key, F.inline("holdings")), Lookup(returns, ["asset"]))
         .repartition(key)
         .select(key, "value", F.posexplode("returns").alias("day", "change"))
         .groupBy(key, "day")
-        .agg(F.sum(F.col("value") * F.col("change")).alias("gain"))
+        .agg(
+            F.sum(F.col("value") * F.col("change")).alias("gain"),
+            F.every(F.isnotnull("change")).alias("is_joint"),
+        )
+        .where("is_joint")
     )
+    days = F.count("*")
+    worst_days = F.greatest(F.ceil(F.round(tail * days, 9)), F.lit(1)).cast("int")
     worst = F.slice(F.sort_array(F.collect_list("gain")), 1, worst_days)
     worst_total = F.aggregate(worst, F.lit(0.0), lambda total, gain: total + gain)
+    losses = F.stddev_samp("gain"), -F.array_max(worst), -worst_total / worst_days
     figures = gains.groupBy(key).agg(
-        F.stddev_samp("gain").alias("daily_volatility"),
-        F.greatest(-F.array_max(worst), F.lit(0.0)).alias("value_at_risk"),
-        F.greatest(-worst_total / worst_days, F.lit(0.0)).alias("expected_shortfall"),
+        days, *(F.when(days >= 2, F.greatest(each, F.lit(0.0))) for each in losses)
     )
-    return portfolios.join(figures, key, "left")
+    assessed = portfolios.join(figures.toDF(key, *LOSS_FIGURES.names), key, "left")
+    return assessed.fillna({"history_days": 0})

@@ -11,7 +11,7 @@ one. The parts add up, so several mild oddities together can weigh as much as on
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import Lookup, attach
@@ -24,8 +24,9 @@ from tradeloom.sources.storage import materialize
 SIZE_PRIOR_TRADES = 4
 CHOICE_PRIOR_TRADES = 20
 
-# In turn, no customer weighs more than this many trades in the account type's habits.
-MAX_PEER_TRADES = 100
+# In turn, one customer's trades resemble each other by this correlation, so that n of them count as
+# n / (1 + (n - 1) * correlation) independent ones in the account type's habits.
+HABIT_CORRELATION = 0.01
 
 # A variance of log sizes under this would make any deviation from a fixed order size extreme.
 MIN_SIZE_VARIANCE = 0.05
@@ -46,12 +47,11 @@ _UNKNOWN = "unknown"
 def score_trades(inputs: Inputs, rarity: float = 1000.0) -> DataFrame:
     """Score every trade, and flag those at least `rarity` times less likely than a typical one."""
     trades = _features(inputs)
-    habits = materialize(_customer_habits(trades, inputs.customers))
-    peers = materialize(_peer_habits(habits))
+    profiles = materialize(_customer_profiles(trades, inputs.customers))
+    peers = materialize(_peer_profiles(profiles))
 
-    judged = attach(trades, Lookup(habits.drop(*_SUMS), ["customer_id", *_CHOICES], grows=True))
-    judged = judged.fillna(_UNKNOWN, ["peer_group"])
-    judged = attach(judged, Lookup(peers, ["peer_group", *_CHOICES]))
+    judged = attach(trades, Lookup(profiles, ["customer_id"], grows=True))
+    judged = attach(judged.fillna(_UNKNOWN, ["peer_group"]), Lookup(peers, ["peer_group"]))
 
     scored = judged.withColumn("size_z", _size_z()).select(
         *_SHOWN,
@@ -84,60 +84,60 @@ def _features(inputs: Inputs) -> DataFrame:
     )
 
 
-def _customer_habits(trades: DataFrame, customers: DataFrame) -> DataFrame:
-    """Total each customer's trades per stock and timing, beside the customer's `own_` figures.
+def _customer_profiles(trades: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give one row per customer, with their `own_` size totals and trades per stock and timing.
 
-    However active, a customer has at most one row per listed stock and timing.
+    However active, a customer has at most one map entry per listed stock and per timing.
     """
-    cells = trades.groupBy("customer_id", *_CHOICES).agg(
+    per_choice = [["customer_id", choice] for choice in _CHOICES]
+    cells = trades.groupingSets(per_choice, "customer_id", *_CHOICES).agg(
         F.count("*").alias("trades"),
         F.count("size").alias("sized"),
         F.sum("size").alias("size_sum"),
         F.sum(F.col("size") * F.col("size")).alias("size_squares"),
     )
+    profiles = cells.groupBy("customer_id").agg(
+        *(F.sum(F.when(F.isnotnull("stock"), F.col(name))).alias(f"own_{name}") for name in _SUMS),
+        *(figure for choice in _CHOICES for figure in _choice_figures(choice, "own")),
+    )
     groups = customers.selectExpr("customer_id", "account_type AS peer_group")
-    cells = cells.join(groups, "customer_id", "left").fillna(_UNKNOWN, ["peer_group"])
-    return _with_group_figures(cells, "customer_id", "own")
+    return profiles.join(groups, "customer_id", "left").fillna(_UNKNOWN, ["peer_group"])
 
 
-def _peer_habits(habits: DataFrame) -> DataFrame:
+def _peer_profiles(profiles: DataFrame) -> DataFrame:
     """Give each account type's choices, and how its sizes vary within and between customers."""
-    explained = F.col("size_sum") * F.try_divide("own_size_sum", "own_sized")
-    contributions = {name: F.col(name) for name in _SUMS} | {
-        "scatter": F.col("size_squares") - explained,
-        "freedom": F.col("sized") - F.try_divide("sized", "own_sized"),
-    }
-    weight = F.least(MAX_PEER_TRADES / F.col("own_trades"), F.lit(1.0))
-    cells = habits.groupBy("peer_group", *_CHOICES).agg(
-        *(F.sum(weight * value).alias(name) for name, value in contributions.items())
-    )
-    group = Window.partitionBy("peer_group")
-    mean = F.try_divide("peer_size_sum", "peer_sized")
-    variance = F.try_divide("peer_size_squares", "peer_sized") - mean * mean
-    pooled = F.try_divide(F.sum("scatter").over(group), F.sum("freedom").over(group))
+    weight = 1 / (1 + (F.col("own_trades") - 1) * HABIT_CORRELATION)
+
+    def total(value: Column) -> Column:
+        return F.sum(weight * value)
+
+    sized, size_sum, squares = (F.col(f"own_{name}") for name in _SUMS[1:])
+    mean = F.try_divide(total(size_sum), total(sized))
+    variance = F.try_divide(total(squares), total(sized)) - mean * mean
+    scatter = total(squares - F.try_divide(size_sum * size_sum, sized))
+    pooled = F.try_divide(scatter, total(F.greatest(sized - 1, F.lit(0))))
     within = F.greatest(F.coalesce(pooled, variance), F.lit(MIN_SIZE_VARIANCE))
-    return _with_group_figures(cells, "peer_group", "peer").select(
-        "peer_group",
-        *_CHOICES,
-        *((F.col(f"peer_{c}") / F.col("peer_trades")).alias(f"peer_{c}_share") for c in _CHOICES),
-        *(f"peer_{choice}_entropy" for choice in _CHOICES),
+    peers = profiles.groupBy("peer_group").agg(
+        total(F.col("own_trades")).alias("peer_trades"),
         mean.alias("peer_mean"),
         within.alias("within_variance"),
         F.greatest(variance - within, F.lit(MIN_SIZE_VARIANCE)).alias("between_variance"),
     )
+    for choice in _CHOICES:
+        entries = F.explode(f"own_{choice}").alias(choice, "chosen")
+        cells = profiles.select("peer_group", "own_trades", entries).groupBy("peer_group", choice)
+        cells = cells.agg(total(F.col("chosen")).alias("trades")).groupBy("peer_group")
+        peers = peers.join(cells.agg(*_choice_figures(choice, "peer")), "peer_group")
+    return peers
 
 
-def _with_group_figures(cells: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Add each group's totals, its trades with the cell's stock and timing, and their entropies."""
-    group = Window.partitionBy(key)
-    totals = {f"{prefix}_{name}": F.sum(name).over(group) for name in _SUMS}
-    entropies = {}
-    for choice in _CHOICES:
-        totals[f"{prefix}_{choice}"] = F.sum("trades").over(Window.partitionBy(key, choice))
-        share = F.col(f"{prefix}_{choice}") / F.col(f"{prefix}_trades")
-        weight = F.col("trades") / F.col(f"{prefix}_trades")
-        entropies[f"{prefix}_{choice}_entropy"] = F.sum(-weight * F.log(share)).over(group)
-    return cells.withColumns(totals).withColumns(entropies)
+def _choice_figures(choice: str, prefix: str) -> list[Column]:
+    """Aggregate a group's `trades` per value of a choice into a map, and into their entropy."""
+    trades = F.when(F.isnotnull(choice), F.col("trades"))
+    entries = F.collect_list(F.when(F.isnotnull(choice), F.struct(choice, "trades")))
+    entropy = F.log(F.sum(trades)) - F.sum(trades * F.log(trades)) / F.sum(trades)
+    name = f"{prefix}_{choice}"
+    return [F.map_from_entries(entries).alias(name), entropy.alias(f"{name}_entropy")]
 
 
 def _without_this_trade(total: str, contribution: Column | int) -> Column:
@@ -163,9 +163,11 @@ def _choice_surprise(choice: str) -> Column:
     """Compare a choice's smoothed frequency with that of the customer's typical choice."""
     others = _without_this_trade("trades", 1)
 
-    def blend(own_total: Column, peers: str) -> Column:
-        return (own_total + CHOICE_PRIOR_TRADES * F.col(peers)) / (others + CHOICE_PRIOR_TRADES)
+    def blend(own_total: Column, peers: Column) -> Column:
+        own = F.coalesce(own_total, F.lit(0))
+        return (own + CHOICE_PRIOR_TRADES * peers) / (others + CHOICE_PRIOR_TRADES)
 
-    likelihood = blend(_without_this_trade(choice, 1), f"peer_{choice}_share")
-    own_entropy = F.coalesce(f"own_{choice}_entropy", F.lit(0.0))
-    return -F.log(likelihood) - blend(others * own_entropy, f"peer_{choice}_entropy")
+    own, peer = (F.col(f"{prefix}_{choice}")[F.col(choice)] for prefix in ("own", "peer"))
+    likelihood = blend(own - 1, peer / F.col("peer_trades"))
+    typical = blend(others * F.col(f"own_{choice}_entropy"), F.col(f"peer_{choice}_entropy"))
+    return -F.log(likelihood) - typical

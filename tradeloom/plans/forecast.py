@@ -7,8 +7,8 @@ from tradeloom.functions.numeric import clamp, fences
 from tradeloom.plans.summaries import summarize_known
 from tradeloom.sources.storage import materialize
 
-# A trend is not extrapolated from fewer days than this.
-MIN_TREND_DAYS = 56
+# The fit spends one degree of freedom on each weekday, and one on the slope.
+FITTED_PARAMETERS = 8
 
 # A day this many interquartile ranges beyond its weekday's quartiles is a spike.
 SPIKE_FENCE_WIDTH = 3.0
@@ -70,7 +70,8 @@ def _with_trend(days: DataFrame) -> DataFrame:
     """Add the `trend`: how far a straight line through the history lies above the level.
 
     It is fitted by least squares with each day weighted by its weekday factor, so thin weekends
-    add little noise, and is shrunk towards zero as far as its slope is uncertain.
+    add little noise, and is shrunk towards zero as far as its slope is uncertain, which it is the
+    more the fewer days there are.
     """
 
     def total(value: Column) -> Column:
@@ -84,10 +85,11 @@ def _with_trend(days: DataFrame) -> DataFrame:
 
     residual = known - factor * (level + slope * time)
     slope_variance = F.try_divide(total(F.pow(time * residual, 2)), spread * spread)
-    trust = F.greatest(1 - F.try_divide(slope_variance, slope * slope), F.lit(0.0))
-    is_long_enough = total(known.isNotNull().cast("int")) >= MIN_TREND_DAYS
-    trend = F.when(is_long_enough, trust * slope * time)
-    return days.withColumn("trend", F.coalesce(trend, F.lit(0.0)))
+    count = total(known.isNotNull().cast("int"))
+    freedom = F.greatest(count - FITTED_PARAMETERS, F.lit(0))
+    doubt = F.try_divide(slope_variance * count, slope * slope * freedom)
+    trust = F.greatest(1 - doubt, F.lit(0.0))
+    return days.withColumn("trend", F.coalesce(trust * slope * time, F.lit(0.0)))
 
 
 def _whole_series(*keys: str) -> WindowSpec:

@@ -1,12 +1,12 @@
 """What customers hold, what they have earned, and what they could lose on it in a day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import percent
 from tradeloom.operators.joins import Lookup, attach
 from tradeloom.operators.losses import LOSS_FIGURES, with_loss_figures
-from tradeloom.plans.prices import daily_returns, last_prices, plausible_prices
+from tradeloom.plans.prices import daily_returns, last_prices, plausible_quotes, prices_in_force
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
 
@@ -43,39 +43,50 @@ def positions(trades: DataFrame, wide_prices: DataFrame) -> DataFrame:
 
 
 def performance(trades: DataFrame, wide_prices: DataFrame) -> DataFrame:
-    """Give each customer's profit: what they hold now, plus sales, less purchases.
+    """Give each customer's holdings, the money that they spent and received, and their profit.
 
-    Orders are valued at their day's plausible price and holdings at the last one. An order without
-    a price is counted, but enters neither side. The return is in percent of the money turned over.
+    An order is priced at the latest plausible quote on or before its date, and holdings at the
+    last one. All orders count towards the holdings. One without a date, or from before its stock's
+    first quote, has no known cost, and so adds nothing to the money or the profit. The return is
+    in percent of the money turned over.
     """
-    latest = F.max_by("stock_price", "price_date").over(Window.partitionBy("stock_ticker"))
-    prices = plausible_prices(wide_prices).withColumn("last_price", latest)
-    prices = prices.withColumnRenamed("price_date", "trade_date")
-    orders = attach(_orders(trades), Lookup(prices, ["trade_date", "stock_ticker"]))
-
-    paid = F.col("shares") * F.col("stock_price")
-    worth = F.when(paid.isNotNull(), F.col("shares") * F.col("last_price")).otherwise(0.0)
+    quotes = materialize(prices_in_force(plausible_quotes(wide_prices)))
+    latest = quotes.groupBy("stock_ticker").agg(
+        F.max("price_date").alias("last_date"),
+        F.max_by("stock_price", "price_date").alias("last_price"),
+    )
+    daily = quotes.withColumnRenamed("price_date", "trade_date")
+    orders = attach(
+        _orders(trades),
+        Lookup(daily, ["trade_date", "stock_ticker"]),
+        Lookup(latest, ["stock_ticker"]),
+    )
+    is_later = F.col("trade_date") > F.col("last_date")
+    paid = F.col("shares") * F.when(is_later, F.col("last_price")).otherwise(F.col("stock_price"))
+    worth, nothing = F.col("shares") * F.col("last_price"), F.lit(0.0)
     totals = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
         F.count_if(paid.isNull()).alias("unpriced_orders"),
-        F.sum(F.greatest(paid, F.lit(0.0))).alias("spent"),
-        F.sum(F.greatest(-paid, F.lit(0.0))).alias("received"),
-        F.sum(worth).alias("market_value"),
+        F.sum("shares").alias("shares_held"),
+        F.sum(F.greatest(paid, nothing)).alias("spent"),
+        F.sum(F.greatest(-paid, nothing)).alias("received"),
+        F.sum(F.coalesce(worth, nothing)).alias("market_value"),
+        F.sum(F.coalesce(worth - paid, nothing)).alias("profit"),
     )
-    profit = F.col("market_value") + F.col("received") - F.col("spent")
     turnover = F.col("spent") + F.col("received")
-    return totals.withColumns({"profit": profit, "return_percent": percent(profit, turnover)})
+    return totals.withColumn("return_percent", percent(F.col("profit"), turnover))
 
 
-def portfolio_risk(inputs: Inputs, confidence: float = 0.95, lookback_days: int = 756) -> DataFrame:
+def portfolio_risk(inputs: Inputs, confidence: float = 0.95) -> DataFrame:
     """Assess every customer with an open position by the historical method.
 
-    Today's holdings are revalued under the price changes of each past day, which keeps the way
-    stocks move together without a covariance matrix. The one-day loss is reported as its
-    deviation, its quantile at `confidence`, and the mean of the losses from that quantile on.
+    Today's holdings are revalued under the price changes of every past day on which all of them
+    have a return, which keeps the way stocks move together without a covariance matrix. The
+    one-day loss is reported as its deviation, its quantile at `confidence`, and the mean of the
+    losses from that quantile on, beside the number of `history_days` behind these figures.
     Positions without any price are counted, but cannot enter the figures.
     """
-    history = materialize(_ticker_history(inputs.prices, lookback_days))
+    history = materialize(_ticker_history(inputs.prices))
     held = attach(
         net_quantities(inputs.trades).where(F.col("net_quantity") != 0),
         Lookup(history.drop("returns"), ["stock_ticker"]),
@@ -105,19 +116,16 @@ def portfolio_risk(inputs: Inputs, confidence: float = 0.95, lookback_days: int
     )
 
 
-def _ticker_history(wide_prices: DataFrame, lookback_days: int) -> DataFrame:
-    """Give each quoted ticker's last price, volatility and `returns`, newest first."""
-    age = F.row_number().over(Window.partitionBy("stock_ticker").orderBy(F.desc("price_date")))
-    dated = F.when(F.col("daily_return").isNotNull(), F.struct("age", "daily_return"))
+def _ticker_history(wide_prices: DataFrame) -> DataFrame:
+    """Give each quoted ticker's last price, volatility, and `returns` on all price dates."""
+    dated = F.collect_list(F.struct("price_date", "daily_return"))
     return (
         daily_returns(wide_prices)
-        .withColumn("age", age)
-        .where(F.col("age") <= lookback_days)
         .groupBy("stock_ticker")
         .agg(
-            F.min_by("stock_price", "age").alias("last_price"),
+            F.max_by("stock_price", "price_date").alias("last_price"),
             F.stddev_samp("daily_return").alias("volatility"),
-            F.sort_array(F.collect_list(dated))["daily_return"].alias("returns"),
+            F.sort_array(dated)["daily_return"].alias("returns"),
         )
         .where(F.col("last_price").isNotNull())
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import nan_to_null
 from tradeloom.operators.fill import fill_from, forward_fill
+from tradeloom.operators.filters import drop_missing
 from tradeloom.operators.outliers import iqr_outliers_by_group, log_transformed
 from tradeloom.operators.quality import count_with_sample_dates
 from tradeloom.operators.reshape import to_long
@@ -82,7 +83,7 @@ def imputed_prices(wide: DataFrame, trades: DataFrame, value: str = TRADE_VALUE)
     prices = long_prices(wide).withColumn("price_source", F.when(is_known, "observed"))
     prices = fill_from(prices, "stock_price", estimates, "estimated_price", keys)
     prices = credit(prices, "estimated")
-    return credit(carry_forward(prices), "carried").where(is_known)
+    return drop_missing(credit(carry_forward(prices), "carried"), ["stock_price"])
 
 
 def last_prices(wide: DataFrame) -> DataFrame:
@@ -95,22 +96,36 @@ def last_prices(wide: DataFrame) -> DataFrame:
     )
 
 
-def plausible_prices(wide: DataFrame) -> DataFrame:
-    """Give the filled prices, with bad ticks and prices that are not positive taken for gaps."""
+def plausible_quotes(wide: DataFrame) -> DataFrame:
+    """Give the long prices, with bad ticks and prices that are not positive taken for gaps."""
     price = F.col("stock_price")
     quotes = long_prices(wide).withColumn("stock_price", F.when(price > 0, price))
     neighbours = Window.partitionBy("stock_ticker", price.isNull()).orderBy("price_date")
     ratio = price / F.percentile(price, 0.5).over(neighbours.rowsBetween(-3, 3))
     is_plausible = ratio.between(1 / BAD_TICK_RATIO, BAD_TICK_RATIO)
-    return carry_forward(quotes.withColumn("stock_price", F.when(is_plausible, price)))
+    return quotes.withColumn("stock_price", F.when(is_plausible, price))
+
+
+def prices_in_force(quotes: DataFrame) -> DataFrame:
+    """Give every calendar day from a ticker's first quote to its last the latest quote by then."""
+    day, by_date = F.col("price_date"), Window.partitionBy("stock_ticker").orderBy("price_date")
+    until = F.coalesce(F.date_sub(F.lead(day).over(by_date), 1), day)
+    spans = drop_missing(quotes, ["stock_price"]).withColumn("until", until)
+    return spans.withColumn("price_date", F.explode(F.sequence(day, "until"))).drop("until")
 
 
 def daily_returns(wide: DataFrame) -> DataFrame:
-    """Add to the plausible prices each day's `daily_return`. A gap is a day without change."""
-    price, by_date = F.col("stock_price"), Window.partitionBy("stock_ticker").orderBy("price_date")
-    change = F.coalesce(price / F.lag(price).over(by_date) - 1, F.lit(0.0))
-    has_yesterday = F.row_number().over(by_date) > 1
-    return plausible_prices(wide).withColumn("daily_return", F.when(has_yesterday, change))
+    """Add to the plausible prices, carried forward, each day's `daily_return`.
+
+    A gap between two quotes is a day without change, since the next quote makes up for it. Up to
+    a ticker's first quote and after its last nothing is known, and the return is null.
+    """
+    price, day = F.col("stock_price"), F.col("price_date")
+    series = Window.partitionBy("stock_ticker")
+    last_quoted = F.max(F.when(price.isNotNull(), day)).over(series)
+    prices = carry_forward(plausible_quotes(wide).withColumn("last_quoted", last_quoted))
+    change = price / F.lag(price).over(series.orderBy(day)) - 1
+    return prices.withColumn("daily_return", F.when(day <= F.col("last_quoted"), change))
 
 
 def imputation_audit(wide: DataFrame) -> DataFrame:
