@@ -4,15 +4,18 @@ from datetime import date
 
 import pytest
 
-from tests.support import rows
+from tests.support import plan_of, rows
 from tradeloom.errors import VerificationError
 from tradeloom.jobs import encoding as jobs
 from tradeloom.operators import encoding
+from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tradeloom.plans import codes
 from tradeloom.plans.facts import cleaned_fact
+from tradeloom.session import isolated_session
 from tradeloom.sources import codebooks
 from tradeloom.sources.files import read_csv
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.storage import materialize
 
 
 @pytest.fixture(scope="module")
@@ -62,10 +65,21 @@ def test_indicators_of_known_unseen_and_null_values(table, sides):
     assert rows(decoded) == [(1, "SELL"), (2, None), (3, None)]
 
 
-def test_too_many_indicators_fail_instead_of_being_dropped(sides, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 1)
-    with pytest.raises(ValueError, match="encode it as labels"):
-        encoding.fit_indicators(sides, "side", "is_")
+def test_every_value_gets_an_indicator_however_many_there_are(spark):
+    assert len(encoding.fit_indicators(spark.range(10_001), "id", "is_")) == 10_001
+
+
+def test_one_huge_vocabulary_leaves_the_other_lookups_broadcast(spark):
+    limits = {BROADCAST_LIMIT_SETTING: str(1 << 20), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    small = [f"string(id % 3) AS small_{number}" for number in range(12)]
+    labels = isolated_session(spark, limits).range(50_000).selectExpr(
+        "md5(string(id)) AS huge", *small
+    )
+    codebook = materialize(encoding.fit_sorted(labels, labels.columns))
+    coded = encoding.encode_labels(labels, codebook, labels.columns)
+    plan = plan_of(coded, "simple")
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (12, 1)
+    assert rows(coded.selectExpr("count(DISTINCT huge)", "max(small_0)")) == [(50_000, 2)]
 
 
 def test_stored_trades_decode_to_the_cleaned_fact(spark, awkward, warehouse):

@@ -103,10 +103,6 @@ def test_except_keys_takes_null_for_equal_to_null(table):
     assert rows(kept) == [(1, "x"), (2, None)]
 
 
-def test_shared_keys_count_once(table):
-    assert joins.shared_key_count(table("k int", [1, 1, 2]), table("k int", [1, 1, 3]), "k") == 1
-
-
 def test_repeated_and_unmatched_keys(table):
     fact = table("k int", [1, 1, 1, 2, None])
     assert rows(quality.duplicate_keys(fact, "k")) == [(1, 3)]

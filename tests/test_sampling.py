@@ -10,12 +10,17 @@ from tradeloom.errors import VerificationError
 from tradeloom.jobs.encoding import BATCH_SIDE, STREAM_SIDE, split_batch_stream
 from tradeloom.jobs.profiling import sample_trades
 from tradeloom.operators import sampling
-from tradeloom.operators.sampling import sample_rows, split_by_key
+from tradeloom.operators.sampling import drawn_fraction, sample_rows
 from tradeloom.schemas import CLEANED_FACT, TRADES
 from tradeloom.sources.files import read_csv
 from tradeloom.sources.inputs import Inputs
 
 
+def split_by_key(df, key, fraction, seed):
+    is_drawn = drawn_fraction(df, key, fraction, seed)
+    return df.where(is_drawn), df.where(~is_drawn)
+
+
 @pytest.mark.parametrize(("keys", "drawn"), [(0, 0), (19, 0), (20, 1), (70, 3), (10_019, 500)])
 def test_split_is_exact_and_keeps_copies_together(spark, keys, drawn):
     df = spark.range(keys).union(spark.range(keys // 2))

@@ -1,14 +1,15 @@
 """Turning categories into integers and back, alike for tables and streams.
 
 A codebook is a table of `column_name`, `original_value` and `encoded_value`. It is applied by
-joins, so a vocabulary may be of any size. Pass a stored codebook: it is read once per column.
+joins, so a vocabulary may be of any size, and only the columns with a large one shuffle the table.
+Pass a stored codebook: it is read once per column.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tradeloom.functions.columns import as_text, column, is_true
 from tradeloom.operators.joins import Lookup, attach
@@ -17,8 +18,8 @@ from tradeloom.operators.reshape import to_long
 
 UNSEEN = -1
 
-# Indicator columns become part of the schema, which Spark cannot widen without end.
-MAX_INDICATORS = 10_000
+# What a broadcast entry costs besides the text of its label.
+_ENTRY_BYTES = 48
 
 
 def distinct_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +61,7 @@ def encode_labels(df: DataFrame, codebook: DataFrame, columns: Sequence[str]) ->
         name: F.when(column(name).isNotNull(), F.coalesce(_found(name), F.lit(UNSEEN)))
         for name in columns
     }
-    return _translate(df, [_codes(df, codebook, name) for name in columns], codes)
+    return _translate(df, _code_lookups(df, codebook, columns), codes)
 
 
 def encode_known_labels(df: DataFrame, codebook: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,17 +72,19 @@ def encode_known_labels(df: DataFrame, codebook: DataFrame, columns: Sequence[st
         )
         for name in columns
     }
-    return _translate(df, [_codes(df, codebook, name) for name in columns], texts)
+    return _translate(df, _code_lookups(df, codebook, columns), texts)
 
 
 def decode_labels(
     df: DataFrame, codebook: DataFrame, columns: Sequence[str], schema: StructType | None = None
 ) -> DataFrame:
     """Replace codes by their labels, as text or in the types of `schema`. Unknown gives null."""
-    lookups = [
-        _labels(codebook, name, schema[name].dataType if schema else StringType())
-        for name in columns
-    ]
+
+    def entry(name: str) -> list[Column]:
+        label = F.col("original_value").try_cast(schema[name].dataType if schema else StringType())
+        return [F.col("encoded_value"), label]
+
+    lookups = _lookups(codebook, columns, entry)
     return _translate(df, lookups, {name: _found(name) for name in columns})
 
 
@@ -93,16 +96,31 @@ def _found(name: str) -> Column:
     return column(_found_name(name))
 
 
-def _codes(df: DataFrame, codebook: DataFrame, name: str) -> Lookup:
-    label = F.col("original_value").try_cast(df.schema[name].dataType).alias(name)
-    entries = codebook.where(F.col("column_name") == name)
-    return Lookup(entries.select(label, F.col("encoded_value").alias(_found_name(name))), [name])
+def _code_lookups(df: DataFrame, codebook: DataFrame, columns: Sequence[str]) -> list[Lookup]:
+    def entry(name: str) -> list[Column]:
+        return [F.col("original_value").try_cast(df.schema[name].dataType), F.col("encoded_value")]
+
+    return _lookups(codebook, columns, entry)
 
 
-def _labels(codebook: DataFrame, name: str, data_type: DataType) -> Lookup:
-    label = F.col("original_value").try_cast(data_type).alias(_found_name(name))
-    entries = codebook.where(F.col("column_name") == name)
-    return Lookup(entries.select(F.col("encoded_value").alias(name), label), [name])
+def _lookups(
+    codebook: DataFrame, columns: Sequence[str], entry: Callable[[str], list[Column]]
+) -> list[Lookup]:
+    """Give each column a lookup of the key and the value that `entry` names.
+
+    Unless the whole codebook fits a broadcast, each column's part of it is measured.
+    """
+    sizes = dict.fromkeys(columns)
+    if not Lookup(codebook, ["column_name", "original_value"]).fits_broadcast():
+        size = F.sum(F.coalesce(F.octet_length("original_value"), F.lit(0)) + _ENTRY_BYTES)
+        wanted = codebook.where(F.col("column_name").isin(*columns)).groupBy("column_name")
+        sizes = dict.fromkeys(columns, 0) | dict(wanted.agg(size).collect())
+
+    def table(name: str) -> DataFrame:
+        entries = codebook.where(F.col("column_name") == name)
+        return entries.select(entry(name)).toDF(name, _found_name(name))
+
+    return [Lookup(table(name), [name], measured_bytes=sizes[name]) for name in columns]
 
 
 def _translate(df: DataFrame, lookups: Sequence[Lookup], new: Mapping[str, Column]) -> DataFrame:
@@ -116,12 +134,12 @@ def flags_to_int(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_indicators(df: DataFrame, name: str, prefix: str) -> dict[str, str]:
-    """Map `<prefix><value>` to each distinct non-null value of a column, in code point order."""
-    labels = distinct_labels(df, [name]).orderBy("original_value")
-    values = [row.original_value for row in labels.take(MAX_INDICATORS + 1)]
-    if len(values) > MAX_INDICATORS:
-        raise ValueError(f"{name} has over {MAX_INDICATORS} values; encode it as labels instead")
-    return {prefix + value: value for value in values}
+    """Map `<prefix><value>` to each distinct non-null value of a column, in code point order.
+
+    The values become a schema, so this is for attributes of a dimension, not for open vocabularies.
+    """
+    labels = distinct_labels(df, [name]).select("original_value").collect()
+    return {prefix + value: value for (value,) in sorted(labels)}
 
 
 def one_hot(df: DataFrame, name: str, indicators: Mapping[str, str]) -> DataFrame:

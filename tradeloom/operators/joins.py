@@ -15,6 +15,9 @@ from tradeloom.operators.sizing import estimated_bytes, shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.tradeloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+# Spark's size estimates start from compressed files. Rows take about this many times more memory.
+FILE_EXPANSION = 4
+
 # Hot keys are sought in this share of the rows. They decide only where rows go, never which.
 HOT_KEY_PROBE = 0.02
 
@@ -36,17 +39,21 @@ class Lookup:
 
     A table that `grows` with the fact, such as customers, is broadcast only within the session's
     own threshold. Others, such as a calendar, have few keys to shuffle on and are broadcast up to
-    `spark.tradeloom.broadcastLimitBytes`.
+    `spark.tradeloom.broadcastLimitBytes`. `measured_bytes` takes the place of Spark's estimate,
+    which cannot tell how much of a table a filter leaves.
     """
 
     table: DataFrame
     keys: Sequence[str]
     grows: bool = False
+    measured_bytes: int | None = None
 
     def fits_broadcast(self) -> bool:
         """Check the table's size against its limit."""
         spark = self.table.sparkSession
-        limit = broadcast_limit(spark)
+        if self.measured_bytes is not None:
+            return self.measured_bytes <= broadcast_limit(spark)
+        limit = broadcast_limit(spark) // FILE_EXPANSION
         if self.grows:
             threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
             limit = min(limit, threshold)
@@ -109,9 +116,3 @@ def except_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     known = other.select([column(key).alias(f"_known{i}") for i, key in enumerate(keys)])
     matches = [column(key).eqNullSafe(F.col(f"_known{i}")) for i, key in enumerate(keys)]
     return df.join(known, matches, "left_anti")
-
-
-def shared_key_count(left: DataFrame, right: DataFrame, key: str) -> int:
-    """Count the distinct non-null keys that two tables have in common."""
-    left_keys, right_keys = (side.select(column(key)).distinct() for side in (left, right))
-    return left_keys.join(right_keys, key).count()

@@ -51,14 +51,6 @@ def drawn_fraction(df: DataFrame, key: str, fraction: float, seed: int) -> Colum
     return _draw(column(key), seed) <= _draw(F.lit(last_drawn[0]), seed)
 
 
-def split_by_key(
-    df: DataFrame, key: str, fraction: float, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split a table into the rows of an exact random fraction of its keys, and all others."""
-    is_drawn = drawn_fraction(df, key, fraction, seed)
-    return df.where(is_drawn), df.where(~is_drawn)
-
-
 def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw exactly `size` rows, or all if there are fewer, without replacement.
 
