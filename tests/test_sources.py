@@ -14,10 +14,11 @@ from tradeloom.errors import (
     WarehouseError,
 )
 from tradeloom.jobs.analytics import amount_by_weekday
-from tradeloom.jobs.export import export_tables
+from tradeloom.jobs.export import export_tables, import_table
 from tradeloom.sources import files, storage
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.jdbc import Database
+from tradeloom.sources.warehouse import Warehouse
 
 TEXTS = [" padded ", "", None, 'a,"b"', "two\nlines", "back\\slash", "#hash", "ＴＫＲ é"]
 
@@ -72,9 +73,31 @@ def test_replace_forgets_earlier_rows_even_for_an_empty_table(table, warehouse):
     assert warehouse.table_names() == ["numbers"]
 
 
-def test_a_wrong_row_count_fails_the_load(table, warehouse):
+def test_a_failed_write_or_count_leaves_the_old_rows(table, warehouse):
+    warehouse.replace("numbers", table("n int", [7]))
     with pytest.raises(VerificationError, match="2 rows instead of 3"):
         warehouse.replace("numbers", table("n int", [1, 2]), expected_rows=3)
+    with pytest.raises(Exception, match="disk on fire"):
+        failing = warehouse.read("numbers").where("raise_error('disk on fire') IS NULL")
+        warehouse.replace("numbers", failing)
+    assert rows(warehouse.read("numbers")) == [(7,)]
+    assert [*Path(warehouse.root, "staging").iterdir()] == []
+
+
+def test_only_an_earlier_jobs_table_is_kept_when_replaced(spark, table, warehouse):
+    warehouse.replace("numbers", table("n int", [1]))
+    later = Warehouse(spark, warehouse.root)
+    for _ in range(3):
+        later.replace("numbers", later.read("numbers").selectExpr("n * 2 AS n"))
+    assert rows(warehouse.read("numbers")) == [(8,)]
+    (kept,) = Path(warehouse.path("numbers", "replaced")).iterdir()
+    assert rows(spark.read.parquet(str(kept))) == [(1,)]
+
+
+def test_an_empty_partitioned_table_keeps_its_columns(spark, table, warehouse):
+    warehouse.replace("numbers", table("n int, part date", []), partition_by="part")
+    assert Warehouse(spark, warehouse.root).read("numbers").columns == ["n", "part"]
+    assert warehouse.partitions("numbers") == []
 
 
 def test_append_new_completes_a_load_that_never_committed(table, warehouse):
@@ -125,12 +148,15 @@ def test_a_local_session_without_a_shared_folder_makes_one_once(tmp_path, monkey
 def test_database_round_trip(spark, table, warehouse):
     # Derby ships with Spark and runs inside its JVM, so this starts no server.
     database = Database(spark, "jdbc:derby:memory:round_trip;create=true", connections=3)
-    stored = warehouse.replace("numbers", spark.range(30).selectExpr("id AS N", "id / 2 AS HALF"))
+    stored = spark.range(30).selectExpr("id AS N", "id / 2 AS HALF")
+    warehouse.replace("numbers", stored)
     for _ in range(2):
         assert rows(export_tables(warehouse, database, ["numbers"])) == [("numbers", 30)]
-    database.append("numbers", table("N bigint, HALF double", [(None, None)]))
+    warehouse.replace("numbers", table("N bigint, HALF double", [(None, None)]))
+    assert rows(export_tables(warehouse, database, ["numbers"], "append")) == [("numbers", 1)]
 
     in_ranges = database.read("numbers", split_by="N")
     assert in_ranges.rdd.getNumPartitions() == 3
     assert rows(in_ranges) == [*rows(stored), (None, None)]
     assert rows(database.query("SELECT MAX(N) AS LARGEST FROM numbers")) == [(29,)]
+    assert rows(import_table(warehouse, database, "numbers", "N")) == rows(in_ranges)

@@ -7,13 +7,14 @@ import logging
 import os
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import jobs
 from tradeloom.errors import WarehouseError
-from tradeloom.jobs.export import export_tables
+from tradeloom.jobs.export import export_tables, import_table
 from tradeloom.session import build_session
 from tradeloom.sources.files import write_csv, write_json
 from tradeloom.sources.jdbc import Database
@@ -22,24 +23,33 @@ from tradeloom.sources.warehouse import Warehouse
 # The database login is taken from the environment, to keep it out of process listings.
 _LOGIN_VARIABLES = {"user": "TRADELOOM_DB_USER", "password": "TRADELOOM_DB_PASSWORD"}
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Find the public functions in `tradeloom.jobs` that take a session and an input folder."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """Find a module's public functions that take a session and an input folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+        and not name.startswith("_")
+    }
+
+
+def find_jobs() -> Jobs:
+    """Find the jobs of all modules in `tradeloom.jobs`."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        module = importlib.import_module(listed.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(function).parameters)
-            if parameters[:2] == ["spark", "input_dir"] and not name.startswith("_"):
-                found[name] = function
+        found |= jobs_in(importlib.import_module(listed.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """Describe every job's options, from its signature and docstring."""
-    parser = argparse.ArgumentParser("tradeloom", description="Run a job of the trade warehouse.")
+    parser = argparse.ArgumentParser("tradeloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**find_jobs(), "export_to_database": export_to_database}.items():
+    copies = {job.__name__: job for job in (export_to_database, import_from_database)}
+    for name, job in (offered or {**find_jobs(), **copies}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -51,16 +61,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def export_to_database(spark: SparkSession, warehouse: str, url: str, tables: str) -> DataFrame:
+def export_to_database(
+    spark: SparkSession, warehouse: str, url: str, tables: str, mode: str = "replace"
+) -> DataFrame:
     """Copy warehouse tables, named with commas between them, to the database at a JDBC URL."""
-    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    database = Database(spark, url, login)
-    return export_tables(Warehouse(spark, warehouse), database, tables.split(","))
+    store = Warehouse(spark, warehouse)
+    return export_tables(store, _database(spark, url), tables.split(","), mode)
+
 
+def import_from_database(
+    spark: SparkSession, warehouse: str, url: str, table: str, split_by: str | None = None
+) -> DataFrame:
+    """Copy a table of the database at a JDBC URL into the warehouse."""
+    return import_table(Warehouse(spark, warehouse), _database(spark, url), table, split_by)
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
+    """Run one of the `offered` jobs, by default the warehouse's, and return the exit status."""
+    options = vars(build_parser(offered).parse_args(arguments))
     job, shown, output = options.pop("job"), options.pop("show"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
@@ -80,12 +98,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    return Database(spark, url, login)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(flag, required=True)
     elif parameter.name == "model":
         command.add_argument(flag, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
+    elif parameter.default is False:
+        command.add_argument(flag, action="store_true")
     elif parameter.default is None:
         command.add_argument(flag)
     else:

@@ -1,4 +1,4 @@
-"""Copying warehouse tables to the database that a dashboard reads."""
+"""Copying tables between the warehouse and a database, such as the one that a dashboard reads."""
 
 from collections.abc import Sequence
 
@@ -10,8 +10,20 @@ from tradeloom.sources.jdbc import Database
 from tradeloom.sources.warehouse import Warehouse
 
 
-def export_tables(warehouse: Warehouse, database: Database, tables: Sequence[str]) -> DataFrame:
-    """Replace these tables in the database, and list each with its verified row count."""
+def export_tables(
+    warehouse: Warehouse, database: Database, tables: Sequence[str], mode: str = "replace"
+) -> DataFrame:
+    """Replace these tables in the database, or 'append' to them, and list the rows sent to each."""
+    if mode not in ("replace", "append"):
+        raise ValueError("mode must be 'replace' or 'append'")
+    send = database.replace if mode == "replace" else database.append
     stored = {name: warehouse.read(name) for name in tables}
-    loaded = [(name, database.replace(name, table)) for name, table in stored.items()]
+    loaded = [(name, send(name, table)) for name, table in stored.items()]
     return literal_table(warehouse.spark, loaded, layout(table_name=STRING, row_count=BIGINT))
+
+
+def import_table(
+    warehouse: Warehouse, database: Database, table: str, split_by: str | None = None
+) -> DataFrame:
+    """Replace a warehouse table by the database's, read in parallel ranges of `split_by`."""
+    return warehouse.replace(table, database.read(table, split_by))

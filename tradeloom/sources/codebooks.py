@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.errors import MissingTableError
+from tradeloom.operators.filters import drop_missing
 from tradeloom.operators.reshape import align_schema, conform_columns
 from tradeloom.session import run_together
 from tradeloom.sources.files import read_csv, read_json
+from tradeloom.sources.storage import exists, is_file
 from tradeloom.sources.warehouse import Warehouse
 
 
@@ -34,6 +37,17 @@ def replace_column_lookups(
     warehouse.replace_all({f"{prefix}_{name}": _of_column(codebook, name) for name in columns})
 
 
+def read_exported_codebook(spark: SparkSession, path: str) -> DataFrame:
+    """Read the codes of a lookup: CSV, a folder of JSON lines, or one nested JSON file."""
+    if not exists(spark, path):
+        raise MissingTableError(f"lookup {path} does not exist")
+    if not path.rstrip("/").endswith(".json"):
+        reader = read_csv_codebook
+    else:
+        reader = read_nested_json_codebook if is_file(spark, path) else read_json_codebook
+    return drop_missing(reader(spark, path), ["original_value", "encoded_value"])
+
+
 def read_csv_codebook(spark: SparkSession, path: str, column: str | None = None) -> DataFrame:
     """Read a master lookup, or the lookup of one `column` that does not name that column itself.
 

@@ -51,6 +51,7 @@ class Database:
             raise VerificationError(f"{table} holds {found} rows instead of {expected}")
         return expected
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+    def append(self, table: str, df: DataFrame) -> int:
+        """Add rows to a table, creating it if need be, and return their number."""
         df.write.save(format="jdbc", mode="append", **self._options(dbtable=table))
+        return df.count()

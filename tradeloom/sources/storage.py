@@ -46,6 +46,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (file_system, origin), (_, goal) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(goal.getParent())
+    if file_system.exists(goal) or not file_system.rename(origin, goal):
+        raise WarehouseError(f"{source} could not be moved to {target}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -61,9 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
     """Make a new, empty folder on shared storage that goes away when the application ends."""
-    path = join_path(shared_folder(spark), f"tradeloom-{uuid.uuid4().hex}")
+    path = join_path(parent or shared_folder(spark), f"tradeloom-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -71,9 +79,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """Make a new, empty folder on shared storage that goes away when the block ends."""
-    path = scratch_folder(spark)
+    path = scratch_folder(spark, parent)
     try:
         yield path
     finally:

@@ -1,7 +1,10 @@
 """The folder of Parquet tables and exported files that jobs write to."""
 
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +13,43 @@ from pyspark.sql.types import StructType
 
 from tradeloom.errors import MissingTableError, VerificationError
 from tradeloom.operators.joins import Lookup, attach, except_keys
-from tradeloom.operators.reshape import require_columns
+from tradeloom.operators.reshape import literal_table, require_columns
 from tradeloom.session import run_together
 from tradeloom.sources.files import append_parquet, write_csv, write_json
-from tradeloom.sources.storage import exists, join_path, list_folder, materialize, scratch_folder
+from tradeloom.sources.storage import (
+    exists,
+    join_path,
+    list_folder,
+    materialize,
+    move,
+    scratch_folder,
+    temporary_folder,
+    touch,
+)
 
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 # What Spark leaves in a table's folder after a batch write, and under a streaming one.
 _COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
 
+# Every load of a table leaves an empty file whose name starts with this in the table's folder.
+_LOAD_MARKER = "_load_"
+
+# How Spark names the folder of a partition whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """Tables under `<root>/tables`, and CSV and JSON exports under `<root>/files`.
 
-    Without a root it is a scratch warehouse, which lasts as long as the application.
+    Without a root it is a scratch warehouse, which lasts as long as the application. What a job
+    replaces of an earlier job's tables is moved to `<root>/replaced`, and never deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root) if root else scratch_folder(spark)
+        self._own_loads: dict[str, StructType | None] = {}
 
     def path(self, name: str, area: str = "tables") -> str:
         """Give the folder of a named object. Plain names cannot point outside the warehouse."""
@@ -50,7 +70,9 @@ class Warehouse:
         """Read a table, failing if it or one of the `required` columns is missing."""
         if not self.has(name):
             raise MissingTableError(f"table {name} is missing from {self.root}")
-        table = self.spark.read.parquet(self.path(name))
+        # Knowing the schema of its own loads spares the job that would read it from the files.
+        schema = self._own_loads.get("".join(self.loads(name)[-1:]))
+        table = self.read_as(name, schema) if schema else self.spark.read.parquet(self.path(name))
         require_columns(table, required, name)
         return table
 
@@ -58,13 +80,83 @@ class Warehouse:
         """Read a table of known schema, even if it holds no file yet."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame, expected_rows: int | None = None) -> DataFrame:
-        """Replace a table and return it as stored, after checking its size if one is expected."""
-        df.write.parquet(self.path(name), mode="overwrite")
-        stored = self.read_as(name, df.schema)
-        if expected_rows is not None and (found := stored.count()) != expected_rows:
-            raise VerificationError(f"{name} holds {found} rows instead of {expected_rows}")
-        return stored
+    def partitions(self, name: str) -> list[str]:
+        """List the non-null values, sorted as text, for which a partitioned table has a folder."""
+        values = (each.partition("=")[2] for each in list_folder(self.spark, self.path(name)))
+        return [value for value in values if value and value != _NULL_PARTITION]
+
+    def loads(self, name: str) -> list[str]:
+        """Name the load that last replaced a table and those that changed it since, in order."""
+        listed = list_folder(self.spark, self.path(name))
+        return [each.removeprefix(_LOAD_MARKER) for each in listed if each.startswith(_LOAD_MARKER)]
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        expected_rows: int | None = None,
+        partition_by: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace a table and return it as stored.
+
+        The new rows are written beside the table, counted if a number is expected, and shown to
+        `verify`. Only then do they take its place, so a failed write or check loses no old row.
+        """
+        target = self.path(name)
+        with self._staging() as staging:
+            new = join_path(staging, "new")
+            df.write.parquet(new, partitionBy=partition_by)
+            if partition_by and not _data_in(self.spark, new):
+                # Spark writes no file for an empty partitioned table, which would lose its schema.
+                nothing = literal_table(self.spark, [], df.drop(partition_by).schema)
+                nothing.write.parquet(join_path(new, f"{partition_by}={_NULL_PARTITION}"))
+            written = partial(self.spark.read.schema(df.schema).parquet, new)
+            if expected_rows is not None and (found := written().count()) != expected_rows:
+                raise VerificationError(f"{name} holds {found} rows instead of {expected_rows}")
+            if verify:
+                verify(written())
+            self._mark_load(new, 0, df.schema)
+            self._switch(new, target, self._retirement(name, staging))
+        return self.read_as(name, df.schema)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+        """Replace only the partitions that `df` has rows for. It may read the table itself.
+
+        All are written before the first is switched, and `settle` finishes an interrupted switch.
+        """
+        with self._staging() as staging:
+            new = join_path(staging, "new")
+            df.write.parquet(new, partitionBy=partition_by)
+            self.settle(name)
+            for partition in _data_in(self.spark, new):
+                waiting = join_path(self.path(name, "pending"), partition)
+                move(self.spark, join_path(new, partition), waiting)
+        self.settle(name)
+
+    def settle(self, name: str) -> None:
+        """Switch a table to the rewritten partitions that are waiting for it."""
+        pending = self.path(name, "pending")
+        if partitions := _data_in(self.spark, pending):
+            with self._staging() as staging:
+                folders = (pending, self.path(name), self._retirement(name, staging))
+                for partition in partitions:
+                    self._switch(*(join_path(folder, partition) for folder in folders))
+            self._mark_load(self.path(name), len(self.loads(name)))
+
+    def absorb(self, name: str, source: "Warehouse") -> None:
+        """Move the files of another warehouse's table into this one's, which has the same layout.
+
+        Each file is in one of the two at any time, so repeating this after a stop doubles no row.
+        """
+
+        def move_files(origin: str, goal: str) -> None:
+            for each in _data_in(self.spark, origin):
+                step = move_files if "=" in each else partial(move, self.spark)
+                step(join_path(origin, each), join_path(goal, each))
+
+        move_files(source.path(name), self.path(name))
+        self._mark_load(self.path(name), len(self.loads(name)))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side, and return them as stored."""
@@ -73,19 +165,24 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return all that it holds."""
         append_parquet(df, self.path(name))
+        self._mark_load(self.path(name), len(self.loads(name)))
         return self.read_as(name, df.schema)
 
     def append_new(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add only rows whose keys the table lacks, so a repeated or resumed load doubles none.
+        """Add only rows whose keys the table lacks, so a repeated or resumed load doubles none."""
+        return self.append(name, self.new_rows(name, df, keys))
+
+    def new_rows(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep the rows whose keys a table lacks.
 
         The first key names the load, such as a file or a run. Only stored rows of the same loads
         are compared, so a small load does not shuffle a large table.
         """
-        if exists(self.spark, self.path(name)):
-            loads = materialize(df.select(keys[0], F.lit(True).alias("_is_reloaded")).distinct())
-            stored = attach(self.read_as(name, df.schema), Lookup(loads, keys[:1], grows=True))
-            df = except_keys(df, stored.where(F.col("_is_reloaded") | F.isnull(keys[0])), keys)
-        return self.append(name, df)
+        if not exists(self.spark, self.path(name)):
+            return df
+        loads = materialize(df.select(keys[0], F.lit(True).alias("_is_reloaded")).distinct())
+        stored = attach(self.read_as(name, df.schema), Lookup(loads, keys[:1], grows=True))
+        return except_keys(df, stored.where(F.col("_is_reloaded") | F.isnull(keys[0])), keys)
 
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Replace a CSV export and return its folder."""
@@ -106,3 +203,28 @@ class Warehouse:
     def json_path(self, name: str) -> str:
         """Give the folder of a JSON export."""
         return self.path(name, "files") + ".json"
+
+    def _staging(self) -> AbstractContextManager[str]:
+        return temporary_folder(self.spark, join_path(self.root, "staging"))
+
+    def _mark_load(self, folder: str, number: int, schema: StructType | None = None) -> None:
+        load = f"{number:06}_{uuid.uuid4().hex}"
+        touch(self.spark, join_path(folder, _LOAD_MARKER + load))
+        self._own_loads[load] = schema
+
+    def _retirement(self, name: str, staging: str) -> str:
+        """Give the place for a table's old files: kept, unless this very object wrote them all."""
+        loads = self.loads(name)
+        if loads and all(load in self._own_loads for load in loads):
+            return join_path(staging, "old")
+        return join_path(self.path(name, "replaced"), f"{datetime.now(UTC):%Y%m%dT%H%M%S_%f}")
+
+    def _switch(self, new: str, target: str, retirement: str) -> None:
+        if exists(self.spark, target):
+            move(self.spark, target, retirement)
+        move(self.spark, new, target)
+
+
+def _data_in(spark: SparkSession, folder: str) -> list[str]:
+    """List a table's files or partitions, without the markers that Spark's readers skip too."""
+    return [name for name in list_folder(spark, folder) if not name.startswith(("_", "."))]
