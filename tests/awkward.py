@@ -43,8 +43,13 @@ BROKEN_PAYLOADS = [
     "{'transaction_id': 14}",
     ' {"transaction_id": 15, "note": {"text": "a } and \\"EOS\\""}}\n',
     '{"transaction_id": 16, "quantity": "n/a", "trade_date": "2026-02-30", "is_weekend": "yes"}',
-    '{"quantity": 1.5, "trade_date": "2026-1-2", "stock_price": NaN, "transaction_id": 17}',
+    '{"quantity": 1.5, "trade_date": "2026-1-2", "stock_price": "NaN", "transaction_id": 17}',
     '{"transaction_id": 18, "quantity": 99999999999999999999, "stock_ticker": ""}',
+    '{"transaction_id": 19, "stock_price": NaN}',
+    '{"transaction_id": 20, "stock_price": Infinity, "quantity": 1}',
+    '{"transaction_id": 21, "note": -Infinity}',
+    '{"transaction_id": 22, "stock_sector": {"a": 1}, "day_name": [], "stock_price": "Infinity"}',
+    '{"transaction_id": 23, "stock_ticker": "{\\"a\\":1}"}',
 ]
 
 FILES = {

@@ -1,10 +1,12 @@
 """Helpers shared by the tests: building small inputs and comparing results with DuckDB's."""
 
 import io
+import json
 import math
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,19 @@ def write_inputs(
     return str(folder)
 
 
+def deliver(topic: Path, *records: Mapping, sent_at: int = 0) -> str:
+    """Add a file of JSON messages, all sent at this second, to a topic's folder."""
+    topic.mkdir(exist_ok=True)
+    first_id, time = 1000 * len([*topic.iterdir()]), datetime.fromtimestamp(sent_at, UTC)
+    messages = [
+        {"message_id": number, "sent_at": time, "payload": json.dumps(record)}
+        for number, record in enumerate(records, start=first_id)
+    ]
+    table = pa.Table.from_pylist(messages, to_arrow_schema(schemas.MESSAGES))
+    pq.write_table(table, topic / f"{first_id}.parquet")
+    return str(topic)
+
+
 def run_sql(statement: str, input_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables as views."""
     with duckdb.connect() as connection:

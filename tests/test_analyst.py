@@ -120,6 +120,7 @@ def test_the_model_sees_the_tables_and_may_correct_itself(spark, table, tmp_path
     (answer,) = answers.collect()
     assert (answer.status, json.loads(answer.answer)) == ("success", [{"shares": 12}])
     assert all(part in prompts[0] for part in ("goals(shares int)", "trades(", "Question 0?"))
+    assert "Put text in single quotes" in prompts[0]
     assert "`stake` cannot be resolved" in prompts[1]
 
 

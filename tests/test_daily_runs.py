@@ -1,11 +1,13 @@
 """The staged jobs: what they store, and that they can be stopped and started again."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import HEADER
 from tests.support import assert_matches_sql, assert_same_table, rows, run_sql, write_inputs
 from tradeloom.errors import MissingColumnError, MissingTableError, VerificationError
 from tradeloom.jobs import cleaning_sql, daily, daily_sql, wide, wide_sql
@@ -16,6 +18,8 @@ from tradeloom.jobs.dashboard import prepare_dashboard_reports
 from tradeloom.jobs.dashboard_sql import REPORT_TABLES
 from tradeloom.jobs.encoding import read_with_codebook
 from tradeloom.jobs.encoding_sql import ENCODE_TRADES
+from tradeloom.jobs.incremental import incremental_warehouse_run
+from tradeloom.jobs.incremental_sql import INCREMENTAL_WAREHOUSE_RUN
 from tradeloom.jobs.runs import Run
 from tradeloom.schemas import CLEANED_FACT
 from tradeloom.sources import storage
@@ -28,7 +32,8 @@ class Stopped(BaseException):
 
 def assert_tables_match(warehouse, statements, input_dir):
     for name, statement in statements.items():
-        assert_same_table(warehouse.read(name).toArrow(), run_sql(statement, input_dir))
+        stored = warehouse.read(name).drop("trade_month")
+        assert_same_table(stored.toArrow(), run_sql(statement, input_dir))
 
 
 def run_with_a_stop_in_every_stage(job, monkeypatch):
@@ -110,11 +115,69 @@ def test_a_label_that_only_the_stream_has_is_unseen(spark, tmp_path):
     assert [code for _, _, code in coded] == [*range(38), -1, -1]
 
 
-def test_a_lost_trade_fails_the_run(spark, awkward, monkeypatch):
-    merge_sides = daily.merge_sides
-    monkeypatch.setattr(daily, "merge_sides", lambda a, b: merge_sides(a, b.limit(3)))
+def test_a_lost_trade_fails_the_run_before_anything_is_published(
+    spark, awkward, warehouse, monkeypatch
+):
+    merge = daily.encode_and_merge
+    monkeypatch.setattr(daily, "encode_and_merge", lambda a, b, codes: merge(a, b.limit(3), codes))
     with pytest.raises(VerificationError, match="lost or doubled"):
-        daily.build_final_stocks(spark, awkward)
+        daily.daily_warehouse_run(spark, awkward, warehouse.root)
+    published = ("final_", "spark_", "viz_", "lookup_", "agent_")
+    assert [name for name in warehouse.table_names() if name.startswith(published)] == []
+
+
+def test_a_refresh_shows_the_trades_of_the_latest_load(spark, tmp_path, warehouse):
+    old, new = (
+        write_inputs(tmp_path / name, trades=[{"transaction_id": 1, "stock_ticker": name}] * copies)
+        for name, copies in (("OLD", 1), ("NEW", 3))
+    )
+    prepare_dashboard_reports(spark, old, warehouse.root)
+    clean_and_integrate_trades(spark, new, warehouse.root)
+    prepare_dashboard_reports(spark, old, warehouse.root)
+    assert rows(warehouse.read("viz_trading_volume_by_ticker")) == [("NEW", 0, 3)]
+
+
+def test_additions_survive_a_stop_in_every_stage(spark, awkward, warehouse, monkeypatch):
+    final, attempts = run_with_a_stop_in_every_stage(
+        lambda: incremental_warehouse_run(spark, awkward, warehouse.root, increments=1), monkeypatch
+    )
+    assert (len(attempts), set(attempts.values())) == (8, {2})
+    assert_matches_sql(final, INCREMENTAL_WAREHOUSE_RUN, awkward)
+    assert warehouse.read("quarantined_lines").count() == 16
+
+
+def test_additions_keep_the_batchs_caps_and_codes_and_reach_the_reports(spark, tmp_path, warehouse):
+    day, lines = date(2026, 1, 2), []
+    booked = {"trade_date": day, "stock_ticker": "AAA", "quantity": 1}
+    trades = [booked | {"transaction_id": n, "average_trade_size": 10.0 * n} for n in (1, 2)]
+
+    def land(name, *texts):
+        numbered = enumerate([HEADER, *texts], start=1)
+        lines.extend({"file_name": name, "line_number": n, "line_text": t} for n, t in numbered)
+        quotes = [{"price_date": day, "aaa": 3.0}]
+        tables = {"trades": trades, "daily_trade_prices": quotes, "trade_file_lines": lines}
+        final = incremental_warehouse_run(
+            spark, write_inputs(tmp_path / name, **tables), warehouse.root
+        )
+        shown = ("trade_date", "stock_ticker", "average_trade_size", "total_trade_amount", "origin")
+        return rows(final.select("transaction_id", *shown))
+
+    land("monday", "3,2026-01-02,,AAA,,5,99,", "not a trade")
+    trades.clear()
+    assert land("tuesday", "1,2026-02-03,,AA,,7,0,") == [
+        (1, day, 0, 10, 3, "batch"),
+        (1, date(2026, 2, 3), -1, 10, None, "stream"),
+        (2, day, 0, 20, 3, "batch"),
+        (3, day, 0, 20, 15, "stream"),
+    ]
+    assert rows(warehouse.read("viz_trading_volume_by_ticker")) == [("AA", 7, 1), ("AAA", 7, 3)]
+    assert warehouse.partitions("cleaned_trades") == ["2026-01-01", "2026-02-01"]
+    assert [row[2] for row in rows(warehouse.read("quarantined_lines"))] == ["not a trade"]
+
+    Path(warehouse.csv_path("master_encoding_lookup")).rename(tmp_path / "mislaid")
+    with pytest.raises(MissingTableError, match="master_encoding_lookup"):
+        land("wednesday", "4,,,,,,,")
+    assert warehouse.read("cleaned_trades").count() == 4
 
 
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path, warehouse):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import BROKEN_PAYLOADS
-from tests.support import assert_matches_sql, plan_of, rows, write_inputs
+from tests.support import assert_matches_sql, deliver, plan_of, rows, write_inputs
 from tradeloom.errors import EmptyStreamError, MissingTableError
 from tradeloom.jobs import streams, streams_sql
 from tradeloom.jobs.encoding import encode_trades, first_seen_codebook, read_with_codebook
@@ -34,6 +34,8 @@ def test_only_whole_objects_with_an_integer_id_are_records(table):
     assert rows(records) == [
         *((number, *[None] * 15) for number in (6, 15, 16, 17)),
         (18, None, None, "", *[None] * 12),
+        (22, *[None] * 15),
+        (23, None, None, '{"a":1}', *[None] * 12),
     ]
 
 
@@ -82,6 +84,7 @@ def test_a_topic_is_read_in_increments_and_past_old_end_markers(spark, table, tm
         "encode_stream",
         "materialize_wide_stream",
         "stream_upsert_trades",
+        "stream_market_indicators",
         "stream_sector_trends",
         "stream_unseen_labels",
         "stream_anomaly_flags",
@@ -106,6 +109,40 @@ def test_late_arrival_a_crash_and_new_inputs_change_nothing(
     assert_matches_sql(resumed, getattr(streams_sql, name.upper()), awkward)
 
 
+def test_a_consumer_stops_after_one_increment_and_starts_from_a_lookup(spark, tmp_path, warehouse):
+    topic, lookup = tmp_path / "topic", tmp_path / "lookup.json"
+    for number, ticker in enumerate(["AAA", "NEW"]):
+        deliver(
+            topic, {"transaction_id": number, "timestamp": "2026-01-02", "stock_ticker": ticker}
+        )
+    options = {"lookup": str(lookup), "date_field": "timestamp", "files_per_increment": 1}
+
+    def consume(**more):
+        stored = streams.encode_stream(
+            spark, "no inputs", warehouse.root, str(topic), **options, **more
+        )
+        return rows(stored.select("trade_date", "stock_ticker"))
+
+    with pytest.raises(MissingTableError, match="lookup.json"):
+        consume()
+    lookup.write_text('{"stock_ticker": {"7": "AAA"}}')
+    assert len(consume(one_increment=True)) == 1
+    assert consume() == consume(one_increment=True) == [
+        (date(2026, 1, 2), -1), (date(2026, 1, 2), 7)
+    ]
+
+
+def test_trends_remember_only_a_digest_of_each_payload(spark, tmp_path, warehouse):
+    trade = {"transaction_id": 1, "trade_date": "2026-01-02", "stock_sector": "A", "quantity": 5}
+    for records in ([trade] * 3, [trade, trade | {"quantity": 2, "stock_price": 4.0}]):
+        topic = deliver(tmp_path / "topic", *records)
+        trends = streams.stream_sector_trends(spark, "no inputs", warehouse.root, topic)
+    assert rows(trends) == [(date(2026, 1, 2), "A", 2, 4.0, 7)]
+    state = spark.read.format("statestore").load(warehouse.path("sector_trends", "checkpoints"))
+    assert [len(row.key.digest) for row in state.collect()] == [16, 16]
+    assert "quantity" not in state.schema.simpleString()
+
+
 def test_merge_needs_the_stored_batch_and_exports_in_id_order(spark, awkward, warehouse):
     with pytest.raises(MissingTableError, match="encoded_trades"):
         streams.consume_and_merge_stream(spark, awkward, warehouse.root)
@@ -134,7 +171,10 @@ def test_a_wide_topic_of_markers_alone_is_an_error(spark, tmp_path):
         streams.materialize_wide_stream(spark, write_inputs(tmp_path, wide_trade_messages=[marker]))
 
 
-@pytest.mark.parametrize("name", ["encode_stream", "stream_sector_trends", "stream_upsert_trades"])
+@pytest.mark.parametrize(
+    "name",
+    ["encode_stream", "stream_sector_trends", "stream_upsert_trades", "stream_market_indicators"],
+)
 def test_a_topic_without_files_gives_an_empty_table(spark, empty, tmp_path, name):
     assert getattr(streams, name)(spark, empty, topic=str(tmp_path)).count() == 0
 

@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.errors import RefusedStatementError
+from tradeloom.jobs.analytics import ANALYTICS
+from tradeloom.jobs.cleaning import store_cleaned_trades
+from tradeloom.jobs.dashboard import publish_reports
+from tradeloom.jobs.publishing import publish_all
 from tradeloom.jobs.runs import Run
-from tradeloom.operators.reshape import literal_table
+from tradeloom.operators.reshape import align_schema, literal_table, union_by_name
 from tradeloom.plans import adhoc, query_logs
 from tradeloom.plans.query_logs import FAILED, SUCCESS
+from tradeloom.plans.standing_questions import STANDING_QUESTIONS
+from tradeloom.plans.summaries import stored_summaries
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.run_logs import read_run_logs
@@ -35,6 +41,7 @@ You write Spark SQL for a stock-trade warehouse with these tables:
 {tables}
 
 Raw tables may repeat rows, and a customer's current entry has the highest customer_key.
+Put text in single quotes, as in 'BUY'. Double quotes enclose the name of a column or table.
 Reply with one read-only query, and nothing else, that answers: {question}
 """
 
@@ -45,6 +52,8 @@ It failed with: {error}
 Reply with a corrected query.
 """
 
+_ANSWERS = schemas.layout(question_number=schemas.INT, label=schemas.STRING, figure=schemas.DOUBLE)
+
 
 class _Entry(NamedTuple):
     query_number: int
@@ -101,6 +110,37 @@ def answer_free_text_questions(
     return logged.drop("dag_run_id", "logged_at").withColumnRenamed("agent_response", "answer")
 
 
+def answer_standing_questions(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Answer the fifteen standing questions from the warehouse's tables alone, and log the run.
+
+    A question that fails, as when its table is missing, is logged and has no rows. Without a
+    warehouse, a scratch one is loaded with the fact, the analytics and the reports first.
+    """
+    store = Warehouse(spark, warehouse)
+    if warehouse is None:
+        summaries = stored_summaries(store_cleaned_trades(Inputs(spark, input_dir), store))
+        publish_all(ANALYTICS, summaries, store)
+        publish_reports(summaries, store)
+    run, session = Run(store, run_id), adhoc.query_session(spark)
+    _register(_stored_tables(session, store.root))
+
+    def keep_answer(number: int, result: DataFrame) -> DataFrame:
+        numbered = align_schema(result.withColumn("question_number", F.lit(number)), _ANSWERS)
+        return run.work.replace(f"answer_{number}", numbered).drop("question_number")
+
+    def answer(number: int, question: str) -> _Entry:
+        asked = Row(query_number=number, user_query=question)
+        return _execute(session, asked, STANDING_QUESTIONS[question], partial(keep_answer, number))
+
+    actions = [partial(answer, *each) for each in enumerate(STANDING_QUESTIONS, start=1)]
+    entries = run_together(session, actions)
+    _log_run(entries, run)
+    answered = [f"answer_{entry.query_number}" for entry in entries if entry.status == SUCCESS]
+    return union_by_name(literal_table(spark, [], _ANSWERS), *map(run.work.read, answered))
+
+
 def describe_catalog(
     spark: SparkSession, input_dir: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -148,17 +188,23 @@ def _run_logs(spark: SparkSession, input_dir: str, json_logs: str | None) -> Dat
     return Inputs(spark, input_dir).delivered("query_run_logs")
 
 
+def _stored_tables(session: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    store = Warehouse(session, warehouse)
+    names = store.table_names()
+    return dict(zip(names, run_together(session, [partial(store.read, name) for name in names])))
+
+
 def _tables(inputs: Inputs, warehouse: str | None) -> dict[str, DataFrame]:
-    readers = {}
-    if warehouse:
-        store = Warehouse(inputs.spark, warehouse)
-        readers = {name: partial(store.read, name) for name in store.table_names()}
-    readers |= {name: partial(inputs.delivered, name) for name in schemas.RAW_TABLES}
-    return dict(zip(readers, run_together(inputs.spark, readers.values())))
+    inputs.require(*schemas.RAW_TABLES)
+    stored = _stored_tables(inputs.spark, warehouse) if warehouse else {}
+    return stored | {name: inputs.delivered(name) for name in schemas.RAW_TABLES}
 
 
 def _open_tables(inputs: Inputs, warehouse: str | None = None) -> dict[str, DataFrame]:
-    tables = _tables(inputs, warehouse)
+    return _register(_tables(inputs, warehouse))
+
+
+def _register(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     adhoc.register_views(tables)
     log.info("tables open to queries:\n%s", adhoc.table_definitions(tables))
     return tables
@@ -196,10 +242,15 @@ def _ask(
     return entry
 
 
-def _execute(session: SparkSession, question: Row, reply: str | None) -> _Entry:
+def _execute(
+    session: SparkSession,
+    question: Row,
+    reply: str | None,
+    keep: Callable[[DataFrame], DataFrame] = lambda result: result,
+) -> _Entry:
     sql = adhoc.clean_sql(reply)
     try:
-        row_count, preview = adhoc.measure(adhoc.select(session, sql))
+        row_count, preview = adhoc.measure(keep(adhoc.select(session, sql)))
     except (RefusedStatementError, PySparkException, Py4JJavaError) as error:
         return _failure(question, str(error))
     number, text = question.query_number, question.user_query

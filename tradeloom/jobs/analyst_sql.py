@@ -1,5 +1,7 @@
 """What the jobs on the query logs return, in DuckDB SQL."""
 
+from tradeloom.jobs import analytics_sql, dashboard_sql, questions_sql
+
 _ENTRIES = "(SELECT dag_run_id, unnest(queries) AS entry FROM query_run_logs)"
 
 APPEND_QUERY_LOG = f"""
@@ -18,3 +20,31 @@ GROUP BY dag_run_id, execution_date"""
 LATEST_QUERY_LOG_ENTRIES = f"""
 SELECT DISTINCT * EXCLUDE (agent_response) FROM ({APPEND_QUERY_LOG}) WHERE logged_at IS NOT NULL
 ORDER BY logged_at DESC, 1, 2, 3, 4, 5, 6 LIMIT 20"""
+
+# For each standing question, the statement that answers it from the raw inputs, and which of its
+# columns are the label and the figure.
+_STANDING = (
+    (questions_sql.SECTOR_VOLUME_LAST_MONTH, "NULL", "total_volume"),
+    (dashboard_sql.VIZ_TOP_10_CUSTOMERS_BY_TRADE_AMOUNT, "customer_id", "total_trade_amount"),
+    (questions_sql.RETAIL_AVG_TRADE_SIZE, "NULL", "avg_trade_size"),
+    (questions_sql.HEADLINE_ANSWERS, "NULL", "weekend_trade_count"),
+    (questions_sql.MOST_LIQUID_SECTOR, "stock_sector", "NULL"),
+    (questions_sql.CUSTOMER_TRADES, "transaction_id", "total_trade_amount"),
+    (questions_sql.AMOUNT_BY_SIDE, "transaction_type", "total_trade_amount"),
+    (questions_sql.HEADLINE_ANSWERS, "busiest_day", "NULL"),
+    (questions_sql.TICKERS_IN_TIER, "stock_ticker", "NULL"),
+    (questions_sql.TRADES_BY_ACCOUNT_TYPE, "customer_account_type", "transaction_count"),
+    (questions_sql.HEADLINE_ANSWERS, "top_ticker", "NULL"),
+    (questions_sql.HEADLINE_ANSWERS, "NULL", "holiday_percent"),
+    (analytics_sql.AVG_PRICE_BY_SECTOR, "stock_sector", "avg_stock_price"),
+    (questions_sql.HEADLINE_ANSWERS, "NULL", "unique_customers"),
+    (questions_sql.AMOUNT_BY_SIDE, "transaction_type", "total_trade_amount"),
+)
+
+ANSWER_STANDING_QUESTIONS = "\nUNION ALL".join(
+    f"""
+SELECT {number} AS question_number, label, sum(figure) AS figure
+FROM (SELECT {label}::VARCHAR AS label, {figure}::DOUBLE AS figure FROM ({statement}))
+GROUP BY label"""
+    for number, (statement, label, figure) in enumerate(_STANDING, start=1)
+)

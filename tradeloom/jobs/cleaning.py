@@ -1,19 +1,29 @@
 """Jobs that fill price gaps and build the two fact tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.operators.outliers import Caps, fit_caps
+from tradeloom.operators.reshape import literal_table
 from tradeloom.plans import prices
-from tradeloom.plans.facts import cleaned_fact, wide_fact
-from tradeloom.schemas import CLEANED_FACT, RAW_TABLES
+from tradeloom.plans.facts import CAPPED, cleaned_fact, wide_fact
+from tradeloom.schemas import CLEANED_FACT, DOUBLE, RAW_TABLES, layout
+from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CLEANED_TRADES = "cleaned_trades"
+TRADE_SIZE_CAPS = "trade_size_caps"
+
+# `cleaned_trades` is partitioned by this further column, the first day of each trade's month.
+TRADE_MONTH = "trade_month"
+
+_CAPS = layout(low_cap=DOUBLE, high_cap=DOUBLE)
 
 
 def clean_missing_prices(
@@ -71,15 +81,39 @@ def store_filled_prices(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def store_cleaned_trades(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Replace the filled prices and `cleaned_trades`, verifying that it has every trade."""
+def store_cleaned_trades(
+    inputs: Inputs, warehouse: Warehouse, trade_count: int | None = None
+) -> DataFrame:
+    """Replace the filled prices, `cleaned_trades` and its caps, verifying that no trade is lost."""
     inputs.require(*RAW_TABLES)
-    fact = cleaned_fact(inputs, prices=store_filled_prices(inputs, warehouse))
-    return warehouse.replace(CLEANED_TRADES, fact, expected_rows=inputs.trades.count())
+    filled, caps, expected = run_together(
+        inputs.spark,
+        [
+            partial(store_filled_prices, inputs, warehouse),
+            partial(fit_caps, inputs.trades, CAPPED),
+            lambda: inputs.trades.count() if trade_count is None else trade_count,
+        ],
+    )
+    stored = store_by_month(cleaned_fact(inputs, prices=filled, caps=caps), warehouse, expected)
+    warehouse.replace(TRADE_SIZE_CAPS, literal_table(inputs.spark, [caps], _CAPS))
+    return stored
+
+
+def store_by_month(
+    fact: DataFrame, warehouse: Warehouse, expected_rows: int | None = None
+) -> DataFrame:
+    """Replace `cleaned_trades`, with a folder for each month, and return the fact as stored."""
+    monthly = fact.withColumn(TRADE_MONTH, F.trunc("trade_date", "month"))
+    return warehouse.replace(CLEANED_TRADES, monthly, expected_rows, TRADE_MONTH).drop(TRADE_MONTH)
+
+
+def stored_caps(warehouse: Warehouse) -> Caps:
+    """Read the bounds to which the trade sizes of `cleaned_trades` were capped."""
+    return tuple(warehouse.read(TRADE_SIZE_CAPS, _CAPS.names).first())
 
 
 def open_cleaned_trades(warehouse: Warehouse) -> DataFrame:
     """Read the stored fact, check its columns, and make it available to SQL under its name."""
     fact = warehouse.read(CLEANED_TRADES, required=CLEANED_FACT.names)
     fact.createOrReplaceTempView(CLEANED_TRADES)
-    return fact
+    return fact.drop(TRADE_MONTH)

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.errors import VerificationError
@@ -17,11 +16,9 @@ from tradeloom.jobs.analytics import ANALYTICS, HOLIDAY_TRADES
 from tradeloom.jobs.cleaning import CLEANED_TRADES, open_cleaned_trades, store_cleaned_trades
 from tradeloom.jobs.publishing import publish_all
 from tradeloom.jobs.runs import Run
-from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades, merge_sides
-from tradeloom.operators.quality import key_fingerprint
-from tradeloom.operators.ranking import sort_with_repeats
-from tradeloom.operators.reshape import literal_table
-from tradeloom.operators.salting import with_position
+from tradeloom.jobs.streams import FINAL_STOCKS, STREAMED_TRADES, consume_trades, encode_and_merge
+from tradeloom.operators.quality import KeyFingerprint, key_fingerprint
+from tradeloom.operators.reshape import literal_table, union_by_name
 from tradeloom.plans import codes
 from tradeloom.plans.facts import cleaned_fact
 from tradeloom.plans.summaries import stored_summaries
@@ -54,40 +51,47 @@ def build_final_stocks(
     """Clean the trades, stream 5% of them, encode both sides alike and load `final_stocks`."""
     inputs, run = Inputs(spark, input_dir), Run(Warehouse(spark, warehouse), run_id)
     inputs.require(*schemas.RAW_TABLES)
-    _stream_and_merge(run, inputs.trades, partial(cleaned_fact, inputs))
+    ids = partial(key_fingerprint, inputs.trades, "transaction_id")
+    _stream_and_merge(run, inputs.trades, partial(cleaned_fact, inputs), ids)
     return run.warehouse.read(FINAL_STOCKS)
 
 
 def daily_warehouse_run(
     spark: SparkSession, input_dir: str, warehouse: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Build facts, lookups, analytics, reports and the query log; return their control totals."""
+    """Build facts, lookups, analytics, reports and the query log; return their control totals.
+
+    Nothing is published before `final_stocks` is stored and verified.
+    """
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     inputs.require(*schemas.RAW_TABLES, "analyst_queries")
     run = Run(store, run_id)
+    # Several stages share these, and a resumed run may not need them at all.
+    ids = cache(partial(key_fingerprint, inputs.trades, "transaction_id"))
     fact = cache(partial(open_cleaned_trades, store))
-    # Both reporting stages share the summaries, which a resumed run may not need at all.
     summaries = cache(lambda: stored_summaries(fact()))
 
-    def encode_and_stream() -> None:
-        _stream_and_merge(run, inputs.trades, fact)
-        run.stage("lookups", lambda: encoding.replace_lookup_tables(_codebook(run), store))
+    def clean() -> None:
+        store.export_csv(CLEANED_TRADES, store_cleaned_trades(inputs, store, ids().rows))
 
-    def report() -> None:
-        run.stage("analytics", lambda: publish_all(ANALYTICS, summaries(), store))
-        run.stage("reports", lambda: dashboard.publish_reports(summaries(), store))
+    def lookups() -> None:
+        encoding.replace_lookup_tables(_codebook(run), store)
 
-    def clean() -> None:
-        store.export_csv(CLEANED_TRADES, store_cleaned_trades(inputs, store))
+    def analytics() -> None:
+        publish_all(ANALYTICS, summaries(), store)
 
-    def answer() -> None:
-        run.stage("queries", lambda: analyst.run_query_batch(spark, input_dir, store.root, run.id))
+    def reports() -> None:
+        dashboard.publish_reports(summaries(), store)
 
-    run.stage("clean", clean)
-    run_together(spark, [encode_and_stream, report, answer])
+    def queries() -> None:
+        analyst.run_query_batch(spark, input_dir, store.root, run.id)
 
-    totals = run_together(spark, [partial(_control_totals, store, name) for name in DAILY_TABLES])
-    _verify_totals(totals, inputs.trades.count())
+    run.stages([clean])
+    _stream_and_merge(run, inputs.trades, fact, ids)
+    run.stages([lookups, analytics], [reports, queries])
+
+    totals = _control_totals(store)
+    _verify_totals(totals, ids().rows)
     return literal_table(spark, totals, _CONTROL_TOTALS)
 
 
@@ -95,8 +99,10 @@ def _codebook(run: Run) -> DataFrame:
     return run.work.read_as("codebook", schemas.CODEBOOK)
 
 
-def _stream_and_merge(run: Run, trades: DataFrame, fact: Callable[[], DataFrame]) -> None:
-    """Run the stages from the cleaned fact, built only if a stage needs it, to `final_stocks`."""
+def _stream_and_merge(
+    run: Run, trades: DataFrame, fact: Callable[[], DataFrame], ids: Callable[[], KeyFingerprint]
+) -> None:
+    """Run the stages from the cleaned fact to a `final_stocks` with exactly the trades' `ids`."""
     store, work, spark = run.warehouse, run.work, run.warehouse.spark
     side = partial(store.read_as, schema=schemas.CLEANED_FACT)
 
@@ -113,27 +119,34 @@ def _stream_and_merge(run: Run, trades: DataFrame, fact: Callable[[], DataFrame]
     def consume() -> None:
         consume_trades(FolderTopic(spark, work.path("topic")), _codebook(run), work)
 
-    def merge() -> None:
-        batch = codes.encode_trades(with_position(side(encoding.BATCH_SIDE)), _codebook(run))
-        streamed = with_position(work.read(STREAMED_TRADES))
-        merged = sort_with_repeats(merge_sides(batch, streamed), "transaction_id")
-        stored = encoding.store_with_codebook(store, FINAL_STOCKS, merged, _codebook(run))
-        found, expected = run_together(
-            spark, [partial(key_fingerprint, each, "transaction_id") for each in (stored, trades)]
-        )
-        if found != expected:
+    def verify(stored: DataFrame) -> None:
+        if key_fingerprint(stored, "transaction_id") != ids():
             raise VerificationError(f"{FINAL_STOCKS} has lost or doubled trades")
 
+    def merge() -> None:
+        batch, streamed = side(encoding.BATCH_SIDE), work.read(STREAMED_TRADES)
+        merged = encode_and_merge(batch, streamed, _codebook(run))
+        encoding.store_with_codebook(store, FINAL_STOCKS, merged, _codebook(run), verify)
+
     run.stages([split], [fit, publish], [consume], [merge])
 
 
-def _control_totals(warehouse: Warehouse, name: str) -> Row:
-    table = warehouse.read(name)
-    sums = [
-        next((F.sum(column) for column in candidates if column in table.columns), F.lit(None))
-        for candidates in (_SHARE_COLUMNS, ["transaction_count"])
-    ]
-    return table.agg(F.lit(name), F.count("*"), *sums).toDF(*_CONTROL_TOTALS.names).first()
+def _control_totals(warehouse: Warehouse) -> list[Row]:
+    """Measure all tables as stored, in one query that reads each of them once."""
+
+    def figures(name: str) -> DataFrame:
+        table = warehouse.read(name)
+        shares, trades = (
+            next((column for column in candidates if column in table.columns), "NULL")
+            for candidates in (_SHARE_COLUMNS, ["transaction_count"])
+        )
+        values = (f"'{name}'", "1L", f"bigint({shares})", f"bigint({trades})")
+        return table.selectExpr(*map("{} AS {}".format, values, _CONTROL_TOTALS.names))
+
+    key, *sums = _CONTROL_TOTALS.names
+    stacked = union_by_name(*map(figures, DAILY_TABLES))
+    found = {row[0]: row[1:] for row in stacked.groupBy(key).sum(*sums).collect()}
+    return [Row(key, *sums)(name, *found.get(name, (0, None, None))) for name in DAILY_TABLES]
 
 
 def _verify_totals(totals: list[Row], trade_count: int) -> None:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.jobs.encoding import ENCODED_TRADES, read_with_codebook, store_encoded_trades
+from tradeloom.jobs.cleaning import CLEANED_TRADES
+from tradeloom.jobs.encoding import ENCODED_TRADES, current_encoded_trades, store_encoded_trades
 from tradeloom.jobs.publishing import Report, manifest_row, publish_all, publish_manifest
 from tradeloom.operators.ranking import sort_by_category
 from tradeloom.plans import codes, reports
@@ -74,30 +75,33 @@ REPORTS = (
 
 
 def prepare_dashboard_reports(
-    spark: SparkSession, input_dir: str, warehouse: str | None = None
+    spark: SparkSession, input_dir: str, warehouse: str | None = None, created_at: str | None = None
 ) -> DataFrame:
     """Replace the eight reports from `encoded_trades` and its codebook; return their manifest.
 
-    The encoded fact is built first if the warehouse lacks it. It is summarized under its codes,
-    and only the summaries are decoded.
+    The encoded fact is renewed first if `cleaned_trades` was loaded after it, and built from the
+    inputs if there is neither. It is summarized under its codes, and only the summaries are
+    decoded. The manifest is dated `created_at`, by default now.
     """
     store = Warehouse(spark, warehouse)
-    if not store.has(ENCODED_TRADES):
+    if not store.has(ENCODED_TRADES) and not store.loads(CLEANED_TRADES):
         store_encoded_trades(Inputs(spark, input_dir), store)
-    encoded, codebook = read_with_codebook(store, ENCODED_TRADES)
+    encoded, codebook = current_encoded_trades(store)
     coded = stored_summaries(codes.decode_calendar(encoded))
     labelled = {grain: codes.decode_labels(summary, codebook) for grain, summary in coded.items()}
-    return publish_reports(labelled, store)
+    return publish_reports(labelled, store, created_at)
 
 
-def publish_reports(summaries: Summaries, warehouse: Warehouse) -> DataFrame:
+def publish_reports(
+    summaries: Summaries, warehouse: Warehouse, created_at: str | None = None
+) -> DataFrame:
     """Replace the eight reports and their manifest."""
     stored = publish_all(REPORTS, summaries, warehouse)
     rows = [
         manifest_row(report.table, report.description, table, query_number=number)
         for number, (report, table) in enumerate(zip(REPORTS, stored), start=1)
     ]
-    return publish_manifest(warehouse, MANIFEST, rows)
+    return publish_manifest(warehouse, MANIFEST, rows, created_at)
 
 
 def viz_trading_volume_by_ticker(

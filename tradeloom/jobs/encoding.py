@@ -5,12 +5,14 @@ An encoded table is always stored beside the codebook that it was made with, as
 """
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.errors import VerificationError
+from tradeloom.jobs.cleaning import CLEANED_TRADES, open_cleaned_trades
 from tradeloom.operators import encoding
 from tradeloom.operators.profile import describe_numeric, indicator_counts
 from tradeloom.operators.reshape import union_by_name
@@ -27,6 +29,7 @@ from tradeloom.sources.warehouse import Warehouse
 BATCH_SIDE = "integrated_trades_data"
 STREAM_SIDE = "stream_trades"
 ENCODED_TRADES = "encoded_trades"
+MASTER_LOOKUP = "master_encoding_lookup"
 FIRST_SEEN_CODEBOOK = "first_seen_codebook"
 FIRST_SEEN_LOOKUP = "first_seen_lookup"
 
@@ -136,28 +139,52 @@ def fit_on_trades(inputs: Inputs) -> DataFrame:
 
 
 def store_with_codebook(
-    warehouse: Warehouse, table: str, encoded: DataFrame, codebook: DataFrame
+    warehouse: Warehouse,
+    table: str,
+    encoded: DataFrame,
+    codebook: DataFrame,
+    verify: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace an encoded table and its codebook, and return the table as stored.
+    """Replace an encoded table and, if that succeeds, its codebook; return the table as stored.
 
-    The two writes cannot be atomic together, so both carry a stamp in their schema's metadata.
+    The two writes cannot be atomic together, so both carry a stamp in their schema's metadata. It
+    also names the latest load of `cleaned_trades`, by which a stale table is recognised later.
     """
-    stamp = {"encoding": uuid.uuid4().hex}
-    pair = {
-        table: encoded.withMetadata("transaction_id", stamp),
-        codebook_of(table): codebook.withMetadata("column_name", stamp),
-    }
-    return warehouse.replace_all(pair)[0].withMetadata("transaction_id", {})
+    stamp = {"encoding": uuid.uuid4().hex, "load": _latest_load(warehouse)}
+    stored = warehouse.replace(table, encoded.withMetadata("transaction_id", stamp), verify=verify)
+    warehouse.replace(codebook_of(table), codebook.withMetadata("column_name", stamp))
+    return stored.withMetadata("transaction_id", {})
 
 
 def read_with_codebook(warehouse: Warehouse, table: str) -> tuple[DataFrame, DataFrame]:
     """Read an encoded table and its codebook, failing unless they were stored together."""
     encoded, codebook = warehouse.read(table), warehouse.read(codebook_of(table))
-    if encoded.schema["transaction_id"].metadata != codebook.schema["column_name"].metadata:
+    if stamp_of(encoded) != codebook.schema["column_name"].metadata:
         raise VerificationError(f"{table} was not made with the stored codebook; encode it again")
     return encoded, codebook
 
 
+def stamp_of(encoded: DataFrame) -> dict[str, str]:
+    """Give the stamp of a stored encoded table."""
+    return encoded.schema["transaction_id"].metadata
+
+
+def current_encoded_trades(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Read `encoded_trades` and its codebook, renewed first if `cleaned_trades` has moved on."""
+    load = _latest_load(warehouse)
+    stamp = stamp_of(warehouse.read(ENCODED_TRADES)) if warehouse.has(ENCODED_TRADES) else {}
+    if load and load != stamp.get("load"):
+        fact = open_cleaned_trades(warehouse)
+        codebook = materialize(codes.fit_codebook(fact))
+        encoded = codes.encode_trades(fact, codebook)
+        store_with_codebook(warehouse, ENCODED_TRADES, encoded, codebook)
+    return read_with_codebook(warehouse, ENCODED_TRADES)
+
+
+def _latest_load(warehouse: Warehouse) -> str:
+    return "".join(warehouse.loads(CLEANED_TRADES)[-1:])
+
+
 def store_encoded_trades(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Replace `encoded_trades` and its codebook, and return both."""
     inputs.require(*RAW_TABLES)
@@ -171,7 +198,7 @@ def store_encoded_trades(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFram
 def export_lookups(codebook: DataFrame, warehouse: Warehouse) -> str:
     """Export a CSV lookup per encoded column and the master lookup; return the latter's folder."""
     codebooks.export_column_lookups(warehouse, codebook, codes.CODED_COLUMNS, "encoding_lookup")
-    return warehouse.export_csv("master_encoding_lookup", codebook)
+    return warehouse.export_csv(MASTER_LOOKUP, codebook)
 
 
 def replace_lookup_tables(codebook: DataFrame, warehouse: Warehouse) -> None:

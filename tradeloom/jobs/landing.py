@@ -4,12 +4,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.errors import VerificationError
 from tradeloom.plans import trade_files
 from tradeloom.plans.trade_files import LINE_KEY
-from tradeloom.schemas import TRADES
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
@@ -17,6 +15,8 @@ from tradeloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+QUARANTINE = "quarantined_lines"
+
 
 def check_file_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report, before loading, which columns each landed file lacks and which are unexpected."""
@@ -33,10 +33,9 @@ def ingest_trade_files(
     store = Warehouse(spark, warehouse)
     lines = Inputs(spark, input_dir).table("trade_file_lines")
     parsed = materialize(trade_files.parse_lines(lines))
-    fits = F.col("reason").isNull()
     outcomes = {
-        "ingested_trades": parsed.where(fits).select(*LINE_KEY, *TRADES.names),
-        "quarantined_lines": parsed.where(~fits).select(*LINE_KEY, "line_text", "reason"),
+        "ingested_trades": trade_files.accepted_lines(parsed),
+        QUARANTINE: trade_files.rejected_lines(parsed),
     }
     accepted, rejected = run_together(
         spark, [partial(store.append_new, name, rows, LINE_KEY) for name, rows in outcomes.items()]

@@ -52,17 +52,19 @@ def publish_all(
 
 
 def manifest_row(table: str, description: str, stored: DataFrame, **labels: object) -> DataFrame:
-    """Describe a stored table in one row, with its size and the time."""
+    """Describe a stored table in one row, with its size."""
     return unshuffled_if_tiny(stored).agg(
         F.lit(table).alias("table_name"),
         *(F.lit(label).alias(name) for name, label in labels.items()),
         F.count("*").alias("row_count"),
         F.lit(description).alias("description"),
-        F.current_timestamp().alias("created_at"),
     )
 
 
-def publish_manifest(warehouse: Warehouse, name: str, rows: Sequence[DataFrame]) -> DataFrame:
-    """Replace a manifest table, and return its names and sizes."""
-    manifest = warehouse.replace(name, union_by_name(*rows))
+def publish_manifest(
+    warehouse: Warehouse, name: str, rows: Sequence[DataFrame], created_at: str | None = None
+) -> DataFrame:
+    """Replace a manifest, dated now unless a time is given, and return its names and sizes."""
+    time = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
+    manifest = warehouse.replace(name, union_by_name(*rows).withColumn("created_at", time))
     return manifest.drop("description", "created_at")

@@ -1,81 +1,131 @@
-"""Jobs that answer analysts' standing questions from the raw inputs."""
+"""Jobs that answer analysts' standing questions, one at a time and with parameters.
+
+Given a warehouse, a job reads its `cleaned_trades` and opens no raw input. Without one, it derives
+the columns that it needs from the raw inputs.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tradeloom.jobs.cleaning import CLEANED_TRADES, TRADE_MONTH
 from tradeloom.plans import questions
 from tradeloom.plans.facts import cleaned_fact, customer_fact
 from tradeloom.plans.summaries import account_summary
+from tradeloom.schemas import CLEANED_FACT
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.warehouse import Warehouse
 
 
 def sector_volume_last_month(
-    spark: SparkSession, input_dir: str, sector: str = "Technology"
+    spark: SparkSession, input_dir: str, sector: str = "Technology", warehouse: str | None = None
 ) -> DataFrame:
     """Total a sector's shares of last month, counted back from the latest date in the data."""
-    fact = cleaned_fact(Inputs(spark, input_dir), ["trade_date", "stock_sector", "quantity"])
+    if warehouse:
+        fact = _latest_months(Warehouse(spark, warehouse))
+    else:
+        fact = cleaned_fact(Inputs(spark, input_dir), ["trade_date", "stock_sector", "quantity"])
     return questions.sector_volume_last_month(fact, sector)
 
 
-def top_customers(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
+def top_customers(
+    spark: SparkSession, input_dir: str, count: int = 10, warehouse: str | None = None
+) -> DataFrame:
     """Find the customers with the largest traded amount, even those the dimension lacks."""
-    fact = cleaned_fact(Inputs(spark, input_dir), ["customer_id", "total_trade_amount"])
+    fact = _fact(Inputs(spark, input_dir), warehouse, ["customer_id", "total_trade_amount"])
     return questions.top_customers(fact, count)
 
 
 def retail_avg_trade_size(
-    spark: SparkSession, input_dir: str, account_type: str = "Retail"
+    spark: SparkSession, input_dir: str, account_type: str = "Retail", warehouse: str | None = None
 ) -> DataFrame:
     """Average the capped trade size of retail accounts, or of another account type."""
-    fact = cleaned_fact(Inputs(spark, input_dir), ["customer_account_type", "average_trade_size"])
+    columns = ["customer_account_type", "average_trade_size"]
+    fact = _fact(Inputs(spark, input_dir), warehouse, columns)
     return questions.avg_trade_size(fact, account_type)
 
 
-def most_liquid_sector(spark: SparkSession, input_dir: str) -> DataFrame:
+def most_liquid_sector(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Find the sector with the largest traded amount among highly liquid stocks."""
     columns = ["stock_liquidity_tier", "stock_sector", "total_trade_amount"]
-    return questions.most_liquid_sector(cleaned_fact(Inputs(spark, input_dir), columns))
+    return questions.most_liquid_sector(_fact(Inputs(spark, input_dir), warehouse, columns))
 
 
-def customer_trades(spark: SparkSession, input_dir: str, customer_id: int = 4747) -> DataFrame:
+def customer_trades(
+    spark: SparkSession, input_dir: str, customer_id: int = 4747, warehouse: str | None = None
+) -> DataFrame:
     """Show all cleaned trades of one customer."""
-    return customer_fact(Inputs(spark, input_dir), customer_id)
+    inputs = Inputs(spark, input_dir)
+    if not warehouse:
+        return customer_fact(inputs, customer_id)
+    return _fact(inputs, warehouse, CLEANED_FACT.names).where(F.col("customer_id") == customer_id)
 
 
-def amount_by_side(spark: SparkSession, input_dir: str) -> DataFrame:
+def amount_by_side(spark: SparkSession, input_dir: str, warehouse: str | None = None) -> DataFrame:
     """Compare buying and selling by total amount and by share of the trades."""
-    fact = cleaned_fact(Inputs(spark, input_dir), ["transaction_type", "total_trade_amount"])
+    fact = _fact(Inputs(spark, input_dir), warehouse, ["transaction_type", "total_trade_amount"])
     return questions.amount_by_side(fact)
 
 
 def busiest_weekday(
-    spark: SparkSession, input_dir: str, by: str = "transaction_count"
+    spark: SparkSession, input_dir: str, by: str = "transaction_count", warehouse: str | None = None
 ) -> DataFrame:
     """Name the day of the week with the most trades, or with the most 'volume' or 'amount'."""
     measure = "total_trade_amount" if by == "amount" else "quantity"
-    fact = cleaned_fact(Inputs(spark, input_dir), ["day_name", measure])
+    fact = _fact(Inputs(spark, input_dir), warehouse, ["day_name", measure])
     return questions.busiest_weekday(fact, by)
 
 
-def tickers_in_tier(spark: SparkSession, input_dir: str, tier: str = "High") -> DataFrame:
+def tickers_in_tier(
+    spark: SparkSession, input_dir: str, tier: str = "High", warehouse: str | None = None
+) -> DataFrame:
     """List the traded stocks of a liquidity tier."""
-    fact = cleaned_fact(Inputs(spark, input_dir), ["stock_ticker", "stock_liquidity_tier"])
+    fact = _fact(Inputs(spark, input_dir), warehouse, ["stock_ticker", "stock_liquidity_tier"])
     return questions.tickers_in_tier(fact, tier)
 
 
-def trades_by_account_type(spark: SparkSession, input_dir: str) -> DataFrame:
+def trades_by_account_type(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Count trades for each account type."""
     inputs = Inputs(spark, input_dir)
+    if warehouse:
+        return questions.trades_by_account_type(_fact(inputs, warehouse, ["customer_account_type"]))
     return questions.trades_by_account_type(account_summary(inputs, inputs.trades))
 
 
-def headline_answers(spark: SparkSession, input_dir: str) -> DataFrame:
+def headline_answers(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Give distinct customers, weekend trades, holiday share, top ticker and busiest weekday."""
     inputs = Inputs(spark, input_dir)
     keys = ["stock_ticker", "day_name", "is_weekend", "is_holiday"]
-    fact = cleaned_fact(inputs, [*keys, "quantity", "total_trade_amount"])
-    return questions.headline_answers(inputs.trades, fact)
+    fact = _fact(inputs, warehouse, [*keys, "quantity", "total_trade_amount"])
+    return questions.headline_answers(_fact(inputs, warehouse, ["customer_id"]), fact)
 
 
-def approx_unique_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_unique_customers(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Estimate how many distinct customers traded, per month and over all time."""
-    return questions.approx_unique_customers(Inputs(spark, input_dir).trades)
+    trades = _fact(Inputs(spark, input_dir), warehouse, ["trade_date", "customer_id"])
+    return questions.approx_unique_customers(trades)
+
+
+def _fact(inputs: Inputs, warehouse: str | None, columns: Sequence[str]) -> DataFrame:
+    if warehouse:
+        return Warehouse(inputs.spark, warehouse).read(CLEANED_TRADES, columns).select(*columns)
+    return cleaned_fact(inputs, columns)
+
+
+def _latest_months(warehouse: Warehouse) -> DataFrame:
+    """Read only the latest month in which a sector traded, and the one before it."""
+    fact, month = warehouse.read(CLEANED_TRADES), F.col(TRADE_MONTH)
+    for text in reversed(warehouse.partitions(CLEANED_TRADES)):
+        latest = F.lit(text).cast("date")
+        if not fact.where((month == latest) & F.isnotnull("stock_sector")).isEmpty():
+            return fact.where(month.between(F.add_months(latest, -1), latest))
+    return fact

@@ -35,10 +35,13 @@ class Run:
         for step in steps:
             run_together(self.work.spark, [partial(self.stage, f.__name__, f) for f in step])
 
+    def is_done(self, name: str) -> bool:
+        """Test whether a stage has finished."""
+        return exists(self.work.spark, self.work.path(name, "done"))
+
     def stage(self, name: str, action: Callable[[], object]) -> None:
         """Run a stage unless it is done, and retry it once. Repeating it must be harmless."""
-        marker = self.work.path(name, "done")
-        if exists(self.work.spark, marker):
+        if self.is_done(name):
             log.info("run %s: stage %s is already done", self.id, name)
             return
         started = time.monotonic()
@@ -49,5 +52,5 @@ class Run:
         except Exception:
             log.exception("run %s: stage %s failed and is tried once more", self.id, name)
             action()
-        touch(self.work.spark, marker)
+        touch(self.work.spark, self.work.path(name, "done"))
         log.info("run %s: stage %s took %.1f s", self.id, name, time.monotonic() - started)

@@ -65,19 +65,21 @@ imputed AS (
     FROM quotes q
     LEFT JOIN estimates e ON e.trade_date = q.price_date AND e.stock_ticker = q.stock_ticker)"""
 
-FACTS = f"""{MEASURES}, {PRICES}, {ESTIMATES}, {IMPUTED},
-customers AS (
-    SELECT * REPLACE ({known("avg_trade_size_baseline")} AS avg_trade_size_baseline)
-    FROM dim_customer
-    QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_id)),
-attributed AS (
+
+def attributed(trades: str) -> str:
+    """Select a table of trades with all attributes of their customers, stocks and days."""
+    return f"""
     SELECT t.*, t.trade_date AS calendar_date, c.* EXCLUDE (customer_id),
         s.* EXCLUDE (stock_ticker), d.* EXCLUDE (calendar_date)
-    FROM trade_rows t
+    FROM {trades} t
     LEFT JOIN customers c ON c.customer_id = t.customer_id
     LEFT JOIN (SELECT DISTINCT * FROM dim_stock) s ON s.stock_ticker = t.stock_ticker
-    LEFT JOIN (SELECT DISTINCT * FROM dim_date) d ON d.calendar_date = t.trade_date),
-fact AS (
+    LEFT JOIN (SELECT DISTINCT * FROM dim_date) d ON d.calendar_date = t.trade_date"""
+
+
+def cleaned(trades: str) -> str:
+    """Select attributed trades as the cleaned fact, capped by the bounds of the table `trades`."""
+    return f"""
     SELECT transaction_id, trade_date, customer_id, t.stock_ticker, transaction_type, quantity,
         CASE WHEN average_trade_size < low_cap THEN low_cap
              WHEN average_trade_size > high_cap THEN high_cap
@@ -85,9 +87,18 @@ fact AS (
         log_price AS stock_price, price * quantity AS total_trade_amount,
         account_type AS customer_account_type, day_name, is_weekend, is_holiday,
         liquidity_tier AS stock_liquidity_tier, sector AS stock_sector, industry AS stock_industry
-    FROM attributed t
+    FROM {trades} t
     LEFT JOIN logged p ON p.price_date = t.trade_date AND p.stock_ticker = t.stock_ticker
-    LEFT JOIN measure_bounds b ON b.column_name = 'average_trade_size'),
+    LEFT JOIN measure_bounds b ON b.column_name = 'average_trade_size'"""
+
+
+FACTS = f"""{MEASURES}, {PRICES}, {ESTIMATES}, {IMPUTED},
+customers AS (
+    SELECT * REPLACE ({known("avg_trade_size_baseline")} AS avg_trade_size_baseline)
+    FROM dim_customer
+    QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_id)),
+attributed AS ({attributed("trade_rows")}),
+fact AS ({cleaned("attributed")}),
 wide AS (
     SELECT t.*, p.stock_price
     FROM attributed t

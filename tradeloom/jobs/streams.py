@@ -14,26 +14,29 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.errors import EmptyStreamError
 from tradeloom.jobs import encoding, models
-from tradeloom.jobs.encoding import ENCODED_TRADES, codebook_of
+from tradeloom.jobs.encoding import codebook_of
 from tradeloom.jobs.runs import Run
 from tradeloom.operators.encoding import fit_sorted
+from tradeloom.operators.joins import Lookup
 from tradeloom.operators.ranking import sort_with_repeats
-from tradeloom.operators.reshape import align_schema
+from tradeloom.operators.reshape import align_schema, literal_table, union_by_name
 from tradeloom.operators.salting import with_position
 from tradeloom.plans import codes
 from tradeloom.plans.facts import observed_labels
 from tradeloom.session import run_together
+from tradeloom.sources.codebooks import read_exported_codebook
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming import monitors
 from tradeloom.streaming.records import describe_messages, parse_records
 from tradeloom.streaming.sinks import append_stream, keep_report_current
-from tradeloom.streaming.topics import Topic, open_topic, publish_afresh
-from tradeloom.streaming.upsert import CurrentTable
+from tradeloom.streaming.topics import FILES_PER_INCREMENT, Topic, open_topic, publish_afresh
+from tradeloom.streaming.upsert import KEY_RANGE, CurrentTable
 
 FINAL_STOCKS = "final_stocks"
 STREAMED_TRADES = "streamed_trades"
 STREAMED_WIDE_TRADES = "streamed_wide_trades"
+MARKET_INDICATORS = "market_indicators"
 
 _CURRENT_TRADES = schemas.layout(
     transaction_id=schemas.BIGINT,
@@ -46,6 +49,19 @@ _CURRENT_TRADES = schemas.layout(
     sent_at=schemas.TIMESTAMP,
 )
 
+_PRICED_TRADES = schemas.layout(
+    transaction_id=schemas.BIGINT,
+    trade_date=schemas.DATE,
+    stock_ticker=schemas.STRING,
+    stock_price=schemas.DOUBLE,
+    quantity=schemas.BIGINT,
+    message_id=schemas.BIGINT,
+    sent_at=schemas.TIMESTAMP,
+)
+
+# Of a trade's records, the one that is highest in these columns stands.
+_RECENCY = ("sent_at", "message_id")
+
 
 def publish_trade_records(
     spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
@@ -64,11 +80,25 @@ def publish_trade_records(
 
 
 def encode_stream(
-    spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    warehouse: str | None = None,
+    topic: str | None = None,
+    lookup: str | None = None,
+    date_field: str = "trade_date",
+    files_per_increment: int = FILES_PER_INCREMENT,
+    one_increment: bool = False,
 ) -> DataFrame:
-    """Encode the topic's records with the frozen codebook, and append them to `streamed_trades`."""
+    """Encode the topic's records with the frozen codebook, and append them to `streamed_trades`.
+
+    The first call freezes the codes of the exported file `lookup`, or else fits them on the trades.
+    `date_field` is the name under which messages carry the trade's date. With `one_increment` the
+    job stops after one, and leaves the other messages waiting for its next call.
+    """
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
-    return consume_trades(_topic(inputs, topic), _frozen_codebook(inputs, store), store)
+    source = _topic(inputs, topic, files_per_increment=files_per_increment)
+    codebook = _frozen_codebook(inputs, store, lookup)
+    return consume_trades(source, codebook, store, date_field, one_increment)
 
 
 def decode_streamed_trades(
@@ -93,13 +123,14 @@ def consume_and_merge_stream(
 ) -> DataFrame:
     """Encode the whole topic with the batch's codebook, and load both as `final_stocks`.
 
-    A given warehouse must already hold `encoded_trades` and its codebook. Each run id reads the
-    topic from its start, because the batch may have been fitted again since the last.
+    A given warehouse must already hold `encoded_trades` and its codebook, or a newer
+    `cleaned_trades` to make them from. Each run id reads the topic from its start, because the
+    batch may have been fitted again since the last.
     """
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
     if warehouse is None:
         encoding.store_encoded_trades(inputs, store)
-    batch, codebook = encoding.read_with_codebook(store, ENCODED_TRADES)
+    batch, codebook = encoding.current_encoded_trades(store)
     streamed = consume_trades(_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
     positioned = merge_sides(with_position(batch), with_position(streamed))
@@ -132,12 +163,49 @@ def materialize_wide_stream(
 def stream_upsert_trades(
     spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
 ) -> DataFrame:
-    """Keep one current row per trade: the booked one, or the latest record sent under its id."""
+    """Keep in `current_trades` each booked trade, or the latest record sent under its id."""
     inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
-    table = CurrentTable(store, "current_trades", "transaction_id", ("sent_at", "message_id"))
+    table = CurrentTable(store, "current_trades", "transaction_id", _RECENCY)
     table.load_once(align_schema(inputs.trades, _CURRENT_TRADES))
     table.consume(align_schema(_trade_records(inputs, topic), _CURRENT_TRADES))
-    return table.read().drop("sent_at")
+    return store.read(table.name).drop("sent_at", KEY_RANGE)
+
+
+def stream_market_indicators(
+    spark: SparkSession, input_dir: str, warehouse: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Keep `market_indicators`: each stock's daily open, high, low, close, volume and mean price.
+
+    Only a trade's latest record stands, so an amendment may move it to another stock or day, or
+    withdraw it. The standing records and their totals are stored by ranges of ids, and an increment
+    recomputes only the ranges that it touches.
+    """
+    inputs, store = Inputs(spark, input_dir), Warehouse(spark, warehouse)
+    ledger = Warehouse(spark, store.path(f"{MARKET_INDICATORS}_ledger", "checkpoints"))
+    records = align_schema(_trade_records(inputs, topic), _PRICED_TRADES)
+    standing = CurrentTable(ledger, "trades", "transaction_id", _RECENCY)
+    nothing = literal_table(spark, [], _PRICED_TRADES)
+    no_totals = monitors.market_totals(
+        nothing.withColumn(KEY_RANGE, F.col("transaction_id")), KEY_RANGE
+    )
+
+    def publish() -> DataFrame:
+        totals = ledger.read_as("totals", no_totals.schema)
+        return store.replace(MARKET_INDICATORS, monitors.market_indicators(totals))
+
+    def refresh(touched: DataFrame) -> None:
+        # A range whose trades were all withdrawn keeps a blank row, so that it too is replaced.
+        totals = union_by_name(
+            monitors.market_totals(touched, KEY_RANGE), touched.select(KEY_RANGE).distinct()
+        )
+        ledger.replace_partitions("totals", totals.repartition(KEY_RANGE), KEY_RANGE)
+        publish()
+
+    if not ledger.has("totals"):
+        ledger.replace("totals", no_totals, partition_by=KEY_RANGE)
+    standing.load_once(nothing)
+    standing.consume(records, refresh)
+    return store.read(MARKET_INDICATORS) if store.has(MARKET_INDICATORS) else publish()
 
 
 def stream_sector_trends(
@@ -185,10 +253,17 @@ def stream_anomaly_flags(
     return append_stream(flagged, store, "flagged_trades")
 
 
-def consume_trades(topic: Topic, codebook: DataFrame, warehouse: Warehouse) -> DataFrame:
+def consume_trades(
+    topic: Topic,
+    codebook: DataFrame,
+    warehouse: Warehouse,
+    date_field: str = "trade_date",
+    one_increment: bool = False,
+) -> DataFrame:
     """Drain a topic of cleaned trades into `streamed_trades`, encoded."""
-    records = parse_records(topic.stream(), schemas.CLEANED_FACT).drop("sent_at", "payload")
-    return append_stream(codes.encode_trades(records, codebook), warehouse, STREAMED_TRADES)
+    records = parse_records(topic.stream(), schemas.CLEANED_FACT, {"trade_date": date_field})
+    encoded = codes.encode_trades(records.drop("sent_at", "payload"), codebook)
+    return append_stream(encoded, warehouse, STREAMED_TRADES, one_increment)
 
 
 def consume_wide_trades(topic: Topic, codebook: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -199,16 +274,40 @@ def consume_wide_trades(topic: Topic, codebook: DataFrame, warehouse: Warehouse)
 
 
 def merge_sides(batch: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Put encoded batch and stream rows into one table, marked by `origin`. Repeats stay."""
-    return batch.withColumn("origin", F.lit("batch")).unionByName(
-        streamed.drop("message_id").withColumn("origin", F.lit("stream"))
+    """Put batch and stream rows into one table, marked by `origin`. Repeats stay."""
+    return union_by_name(
+        batch.withColumn("origin", F.lit("batch")),
+        streamed.drop("message_id").withColumn("origin", F.lit("stream")),
     )
 
 
-def _topic(inputs: Inputs, address: str | None, table: str = "trade_messages") -> Topic:
+def encode_and_merge(batch: DataFrame, streamed: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Encode a stored batch and merge it with stored, encoded stream rows, in the order of ids.
+
+    A sort reads its input twice. So where the codebook is broadcast, which keeps the ranges, the
+    batch is encoded only after the shuffle, and stream rows pass through under other column names.
+    """
+    batch, streamed = with_position(batch), with_position(streamed)
+    if not Lookup(codebook, ["column_name", "original_value"]).fits_broadcast():
+        merged = merge_sides(codes.encode_trades(batch, codebook), streamed)
+        return sort_with_repeats(merged, "transaction_id")
+    aside = {name: f"{name}_code" for name in (*codes.LABELS, *codes.FLAGS, *codes.DAY_INDICATORS)}
+    merged = merge_sides(batch, streamed.withColumnsRenamed(aside))
+    encoded = codes.encode_trades(sort_with_repeats(merged, "transaction_id"), codebook)
+    encoded = encoded.withColumns({name: F.coalesce(code, name) for name, code in aside.items()})
+    columns = [*encoded.drop("origin", *aside.values()).columns, "origin"]
+    return encoded.select(columns).sortWithinPartitions("transaction_id")
+
+
+def _topic(
+    inputs: Inputs,
+    address: str | None,
+    table: str = "trade_messages",
+    files_per_increment: int = FILES_PER_INCREMENT,
+) -> Topic:
     if address is None:
         inputs.require(table)
-    return open_topic(inputs.spark, address or inputs.path(table))
+    return open_topic(inputs.spark, address or inputs.path(table), files_per_increment)
 
 
 def _trade_records(inputs: Inputs, address: str | None) -> DataFrame:
@@ -219,9 +318,10 @@ def _frozen(warehouse: Warehouse, table: str, fit: Callable[[], DataFrame]) -> D
     return warehouse.read(table) if warehouse.has(table) else warehouse.replace(table, fit())
 
 
-def _frozen_codebook(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    return _frozen(
-        warehouse,
-        codebook_of(STREAMED_TRADES),
-        lambda: fit_sorted(observed_labels(inputs, codes.LABELS), codes.LABELS),
-    )
+def _frozen_codebook(inputs: Inputs, warehouse: Warehouse, lookup: str | None = None) -> DataFrame:
+    def fit() -> DataFrame:
+        if lookup is not None:
+            return read_exported_codebook(inputs.spark, lookup)
+        return fit_sorted(observed_labels(inputs, codes.LABELS), codes.LABELS)
+
+    return _frozen(warehouse, codebook_of(STREAMED_TRADES), fit)

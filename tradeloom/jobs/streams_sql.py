@@ -6,17 +6,20 @@ from tradeloom.jobs.models_sql import ACCOUNT_BASELINES, TICKER_PRICE_STATS
 from tradeloom.jobs.shared_sql import CODES, FLAGS, LABELS, WIDE_LABELS_AS_TEXT, WIDE_TEXTS, encoded
 from tradeloom.schemas import CLEANED_FACT, WEEK_DAYS, WIDE_FACT
 
-# When a JSON field is readable as each type. Any JSON value can be read as text.
+# When a JSON field is readable as each type. Numbers and flags can be read as text too.
 _READABLE = {
     "bigint": "json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT')",
     "int": "json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT')",
-    "double": """json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        AND NOT isnan(try_cast(doc ->> '{0}' AS DOUBLE))""",
+    "double": "json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')",
     "boolean": "json_type(doc, '{0}') = 'BOOLEAN'",
     "date": r"regexp_full_match(doc ->> '{0}', '\d\d\d\d-\d\d-\d\d')",
-    "string": "true",
+    "string": "json_type(doc, '{0}') NOT IN ('OBJECT', 'ARRAY')",
 }
 
+# DuckDB accepts the words NaN and Infinity outside strings, but JSON does not.
+_IS_STRICT = r"""NOT regexp_matches(
+    regexp_replace(payload, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')"""
+
 
 def _records(topic: str, schema: StructType) -> str:
     """Define `records`: the topic's trade records, with the fields of `schema`."""
@@ -29,7 +32,7 @@ def _records(topic: str, schema: StructType) -> str:
     return f"""
 records AS (
     SELECT message_id, sent_at, payload, {", ".join(fields)}
-    FROM (SELECT *, try_cast(payload AS JSON) AS doc FROM {topic})
+    FROM (SELECT *, try_cast(payload AS JSON) AS doc FROM {topic} WHERE {_IS_STRICT})
     WHERE transaction_id IS NOT NULL AND (doc -> 'EOS')::VARCHAR IS DISTINCT FROM 'true')"""
 
 
@@ -73,6 +76,20 @@ FROM (SELECT * FROM trades UNION ALL BY NAME SELECT * FROM records)
 QUALIFY 1 = row_number() OVER (
     PARTITION BY transaction_id ORDER BY sent_at DESC NULLS LAST, message_id DESC)"""
 
+STREAM_MARKET_INDICATORS = f"""
+WITH {_RECORDS},
+standing AS (
+    SELECT *, exp(stock_price) AS price FROM records
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_id ORDER BY sent_at DESC, message_id DESC))
+SELECT stock_ticker, trade_date, arg_min(price, transaction_id) AS open_price,
+    max(price) AS high_price, min(price) AS low_price,
+    arg_max(price, transaction_id) AS close_price, count(*) AS transaction_count,
+    sum(quantity)::BIGINT AS total_volume, sum(price * quantity) / sum(quantity) AS weighted_price
+FROM standing
+WHERE stock_ticker IS NOT NULL AND trade_date IS NOT NULL AND isfinite(price) AND quantity > 0
+GROUP BY ALL"""
+
 STREAM_SECTOR_TRENDS = f"""
 WITH {_RECORDS}
 SELECT trade_date, stock_sector AS sector, count(*) AS transaction_count,

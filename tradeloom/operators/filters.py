@@ -23,10 +23,10 @@ def slice_by(df: DataFrame, **choices: object) -> DataFrame:
 def date_range(
     df: DataFrame, name: str, start: date | str | None = None, end: date | str | None = None
 ) -> DataFrame:
-    """Keep rows dated from `start` to `end`, both included. Either may be left open."""
-    if start is not None:
+    """Keep rows dated from `start` to `end`, both included. None or 'All' leaves an end open."""
+    if start not in (None, ALL):
         df = df.where(column(name) >= F.lit(start).cast("date"))
-    if end is not None:
+    if end not in (None, ALL):
         df = df.where(column(name) <= F.lit(end).cast("date"))
     return df
 

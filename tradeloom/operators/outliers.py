@@ -34,6 +34,8 @@ Z_LIMIT = 3.0
 
 _Q1, _Q3 = 0.25, 0.75
 
+Caps = tuple[float | None, float | None]
+
 
 class Gate(NamedTuple):
     """The share of outliers above which a column is treated; `inclusive` treats at it, too."""
@@ -71,10 +73,14 @@ def log_transformed(df: DataFrame, name: str) -> Column:
     return log_scale(column(name), df.agg(F.min(column(name))).scalar())
 
 
+def fit_caps(df: DataFrame, name: str, share: float = CAPPED_SHARE) -> Caps:
+    """Find a column's extremes once its lowest and highest `share` are set aside; None if empty."""
+    return order_statistics(df, [name], trims=[share])[name].trimmed_range(share)
+
+
 def winsorized(df: DataFrame, name: str, share: float = CAPPED_SHARE) -> Column:
     """Give a column of `df` with its lowest and highest `share` set to the nearest value kept."""
-    statistics = order_statistics(df, [name], trims=[share])[name]
-    return clamp(column(name).cast("double"), *statistics.trimmed_range(share))
+    return clamp(column(name).cast("double"), *fit_caps(df, name, share))
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], gate: Gate = Gate()) -> DataFrame:

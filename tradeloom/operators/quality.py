@@ -1,6 +1,7 @@
 """Checks that count and list defects. They repair nothing and remove nothing."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,14 @@ from tradeloom.functions.columns import column
 from tradeloom.operators.reshape import to_long
 
 
+class KeyFingerprint(NamedTuple):
+    """The number of a table's rows, and two digests of their keys that ignore the order."""
+
+    rows: int
+    hash_xor: int | None
+    hash_sum: int | None
+
+
 def _key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(column(key).alias("key_value")).agg(F.count("*").alias("row_count"))
 
@@ -29,10 +38,11 @@ def orphan_keys(fact: DataFrame, key: str, dimension: DataFrame, dimension_key:
     return matched.where(F.col("known").isNull()).drop("known")
 
 
-def key_fingerprint(df: DataFrame, key: str) -> tuple[int, ...]:
+def key_fingerprint(df: DataFrame, key: str) -> KeyFingerprint:
     """Condense the multiset of a table's keys, so that two tables compare without a shuffle."""
     hashed = F.xxhash64(column(key))
-    return tuple(df.agg(F.count("*"), F.bit_xor(hashed), F.sum(F.pmod(hashed, 1 << 16))).first())
+    figures = df.agg(F.count("*"), F.bit_xor(hashed), F.sum(F.pmod(hashed, 1 << 16)))
+    return KeyFingerprint(*figures.first())
 
 
 def negative_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

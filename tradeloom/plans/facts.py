@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
+from tradeloom.functions.numeric import clamp
 from tradeloom.operators.joins import Lookup, attach
-from tradeloom.operators.outliers import winsorized
+from tradeloom.operators.outliers import Caps, winsorized
 from tradeloom.operators.reshape import union_by_name
 from tradeloom.operators.salting import POSITION, with_position
 from tradeloom.plans.prices import imputed_prices, trade_prices
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.storage import materialize
 
+CAPPED = "average_trade_size"
+
 # Dimension attributes that go by another name in the cleaned fact.
 _ATTRIBUTE_OF = {
     "customer_account_type": "account_type",
@@ -34,13 +37,17 @@ def cleaned_fact(
     inputs: Inputs,
     columns: Sequence[str] = tuple(schemas.CLEANED_FACT.names),
     prices: DataFrame | None = None,
+    caps: Caps | None = None,
+    trades: DataFrame | None = None,
 ) -> DataFrame:
     """Build the fact with log prices, amounts in currency units and capped trade sizes.
 
     `columns` may also name any dimension attribute, and `POSITION` as a salt for later joins.
-    `prices` supplies the filled long prices if they are already stored.
+    `prices` supplies the filled long prices, and `caps` the bounds of the trade size, if they are
+    already stored. `trades` are cleaned in place of the input's own.
     """
-    return _clean(inputs, inputs.trades, dimension_lookups(inputs, columns), columns, prices)
+    trades = inputs.trades if trades is None else trades
+    return _clean(inputs, trades, dimension_lookups(inputs, columns), columns, prices, caps)
 
 
 def customer_fact(inputs: Inputs, customer_id: int) -> DataFrame:
@@ -58,13 +65,14 @@ def _clean(
     lookups: Sequence[Lookup],
     columns: Sequence[str],
     prices: DataFrame | None = None,
+    caps: Caps | None = None,
 ) -> DataFrame:
     derived = {}
     if "stock_price" in columns or "total_trade_amount" in columns:
         lookups = [*lookups, Lookup(trade_prices(inputs.prices, prices), _PRICE_KEYS)]
         derived["total_trade_amount"] = F.col("raw_price") * F.col("quantity")
-    if "average_trade_size" in columns:
-        derived["average_trade_size"] = winsorized(inputs.trades, "average_trade_size")
+    if CAPPED in columns:
+        derived[CAPPED] = clamp(F.col(CAPPED), *caps) if caps else winsorized(inputs.trades, CAPPED)
     if POSITION in columns:
         trades = with_position(trades)
     return attach(trades, *lookups, is_scan=True).withColumns(derived).select(*columns)

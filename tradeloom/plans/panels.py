@@ -5,13 +5,35 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.columns import as_text
 from tradeloom.operators.encoding import distinct_labels
 from tradeloom.operators.filters import ALL, date_range, slice_by
 from tradeloom.operators.profile import histograms
 from tradeloom.operators.ranking import percent_of_total, sort_rows, top_k
-from tradeloom.operators.reshape import side_by_side, union_by_name
+from tradeloom.operators.reshape import side_by_side, to_long, union_by_name
+from tradeloom.schemas import DOUBLE, INT, STRING, layout
 from tradeloom.sources.storage import materialize
 
+REPORT_FIGURES = layout(
+    query_number=INT, first_key=STRING, second_key=STRING, measure=STRING, figure=DOUBLE
+)
+
+
+def report_figures(report: DataFrame, number: int) -> DataFrame:
+    """Give a row for each measure of each row of a report.
+
+    Its first column is its first key, and a text column after that its second.
+    """
+    first, *others = report.schema
+    second = F.col(others.pop(0).name) if others[0].dataType == STRING else F.lit(None)
+    keyed = report.select(
+        F.lit(number).alias("query_number"),
+        as_text(F.col(first.name), first.dataType).alias("first_key"),
+        second.cast(STRING).alias("second_key"),
+        *(F.col(each.name).cast(DOUBLE) for each in others),
+    )
+    return to_long(keyed, [each.name for each in others], "measure", "figure", keyed.columns[:3])
+
 
 def filter_domains(tickers: DataFrame, sector_days: DataFrame, customers: DataFrame) -> DataFrame:
     """List the choices that the ticker, sector trend and top customer reports offer."""

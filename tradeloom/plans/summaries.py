@@ -78,13 +78,15 @@ def summarize_known(fact: DataFrame, *keys: str) -> DataFrame:
     return summarize(fact, *keys)
 
 
-def stored_summaries(fact: DataFrame, grains: Collection[Grain] = Grain) -> Summaries:
-    """Store a cleaned, encoded or wide fact's summary at each of these grains."""
+def summary_at(fact: DataFrame, grain: Grain) -> DataFrame:
+    """Summarize a cleaned, encoded or wide fact by those keys of a grain that it has."""
+    return summarize(fact, *(key for key in grain.value if key in fact.columns))
 
-    def store(grain: Grain) -> DataFrame:
-        return materialize(summarize(fact, *(key for key in grain.value if key in fact.columns)))
 
-    stored = run_together(fact.sparkSession, [partial(store, grain) for grain in grains])
+def stored_summaries(fact: DataFrame, grains: Collection[Grain] = Grain) -> Summaries:
+    """Store a fact's summary at each of these grains."""
+    writes = [partial(materialize, summary_at(fact, grain)) for grain in grains]
+    stored = run_together(fact.sparkSession, writes)
     return dict(zip(grains, map(unshuffled_if_tiny, stored)))
 
 

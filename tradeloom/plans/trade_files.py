@@ -74,6 +74,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """Give the parsed lines that fit, as trades with their file and line number."""
+    return parsed.where(F.isnull("reason")).select(*LINE_KEY, *TRADES.names)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Give the parsed lines that don't fit, with their text and the reason."""
+    return parsed.where(F.isnotnull("reason")).select(*LINE_KEY, "line_text", "reason")
+
+
 def line_tally(lines: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Total the landed files' lines by outcome, and count files whose outcomes don't add up."""
     outcomes = ("header", "ignored", "accepted", "rejected")

@@ -1,7 +1,10 @@
 """Queries that watch the stream of trade records. They work on a table of records as well."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +15,28 @@ from tradeloom.operators.outliers import Z_LIMIT
 from tradeloom.plans.codes import LABELS
 from tradeloom.plans.summaries import mean_price, or_zero, summarize
 
+_MARKET_DAY = ["stock_ticker", "trade_date"]
+
+# A finite price divided by this can be multiplied by any volume without overflow.
+_TURNOVER_SCALE = 2.0**64
+
 
 def first_deliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Give these fields of each distinct payload once, in the increment that first shows it.
 
-    Run it in update mode. It is an aggregation because `dropDuplicates` on a stream would send
-    every copy of a payload to one task. A record may come again at any later time, so there is no
-    watermark, and the state keeps a digest of every payload.
+    A record may come again at any later time, so there is no watermark. The state holds only a
+    16-byte digest of each payload. A stream cannot aggregate before it deduplicates, so copies are
+    first thinned out batch by batch, lest a payload that fills the topic flood one task.
     """
-    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    # In a stream this is the time of the increment, which a replay takes from the checkpoint.
-    increment = F.current_timestamp().alias("increment")
-    return (
-        records.select(digest, increment, *fields)
-        .groupBy("digest", *fields)
-        .agg((F.min("increment") == F.max("increment")).alias("is_new"))
-        .where("is_new")
-        .select(*fields)
-    )
+
+    def one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    digest = F.unhex(F.left(F.sha2("payload", 256), F.lit(32))).alias("digest")
+    digested = records.select(digest, *fields)
+    thinned = digested.mapInArrow(one_copy_per_batch, digested.schema)
+    return thinned.dropDuplicates(["digest"]).select(*fields)
 
 
 def sector_trades(records: DataFrame) -> DataFrame:
@@ -54,6 +61,40 @@ def sector_trends(totals: DataFrame) -> DataFrame:
     )
 
 
+def market_totals(trades: DataFrame, *keys: str) -> DataFrame:
+    """Total the priced trades of each ticker and day, in a form that `market_indicators` merges."""
+    price, quantity = F.col("price"), F.col("quantity")
+    counted = trades.dropna(subset=_MARKET_DAY).withColumn("price", F.exp("stock_price"))
+    counted = counted.where((price < math.inf) & (quantity > 0))
+    return counted.groupBy(*keys, *_MARKET_DAY).agg(
+        F.min(F.struct("transaction_id", price)).alias("first"),
+        F.max(F.struct("transaction_id", price)).alias("last"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.count("*").alias("trades"),
+        F.sum(quantity).alias("volume"),
+        F.sum(price * quantity).alias("turnover"),
+        F.sum(price / _TURNOVER_SCALE * quantity).alias("scaled_turnover"),
+    )
+
+
+def market_indicators(totals: DataFrame) -> DataFrame:
+    """Give each ticker's daily open, high, low, close, volume and volume-weighted price."""
+    turnover, volume = F.sum("turnover"), F.sum("volume")
+    without_overflow = F.sum("scaled_turnover") / volume * _TURNOVER_SCALE
+    weighted = F.when(turnover < math.inf, turnover / volume).otherwise(without_overflow)
+    days = totals.dropna(subset=_MARKET_DAY).groupBy(*_MARKET_DAY)
+    return days.agg(
+        F.min("first")["price"].alias("open_price"),
+        F.max("high").alias("high_price"),
+        F.min("low").alias("low_price"),
+        F.max("last")["price"].alias("close_price"),
+        F.sum("trades").alias("transaction_count"),
+        volume.alias("total_volume"),
+        weighted.alias("weighted_price"),
+    )
+
+
 def label_sightings(records: DataFrame) -> DataFrame:
     """Give one sighting for each non-null label of each record."""
     return label_cells(records, LABELS, keep=["sent_at"]).selectExpr(

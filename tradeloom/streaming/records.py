@@ -1,43 +1,70 @@
 """The wire format: one flat JSON object per trade, and a marker after each published batch."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tradeloom.functions.text import parse_strictly
-from tradeloom.operators.reshape import nans_to_nulls
+from tradeloom.operators.reshape import column_names, nans_to_nulls
 from tradeloom.schemas import BOOLEAN, DATE, STRING
 
 END_MARKER = '{"EOS": true}'
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+# The field in which the parser repeats a payload that it could not read in full.
+_FLAWED = "_flawed"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAWED,
+}
 
 
 def to_payloads(df: DataFrame) -> DataFrame:
-    """Turn each row into one JSON `payload`, with null and NaN written as explicit nulls."""
-    payload = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return nans_to_nulls(df).select(payload.alias("payload"))
+    """Turn each row into one JSON `payload`, with null and NaN written as explicit nulls.
+
+    JSON has no word for infinity, so that is written as a number too large for a double.
+    """
+    encoded = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    payloads, payload = nans_to_nulls(df).select(encoded.alias("payload")), F.col("payload")
+    numbers = "|".join(map(re.escape, column_names(df, (DoubleType,))))
+    as_number = F.regexp_replace(payload, f'("(?:{numbers})":)"(-?)Infinity"', r"$1$2\1e999")
+    mended = F.when(payload.contains('Infinity"'), as_number).otherwise(payload)
+    return payloads.select(mended.alias("payload"))
 
 
-def parse_records(messages: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(
+    messages: DataFrame, schema: StructType, wire_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Keep the messages that are trade records, and add the fields of `schema` to them.
 
-    A record is a JSON object with an integer `transaction_id` and no true `EOS`. Anything else,
-    end markers included, is skipped: order across partitions means nothing, so a marker cannot
-    tell that all is read. Absent and unreadable fields are null, and extra ones are dropped.
+    A record is a valid JSON object with an integer `transaction_id` and no true `EOS`. Anything
+    else, end markers included, is skipped: order across partitions means nothing, so a marker
+    cannot tell that all is read. Absent and unreadable fields are null, and so is an object or
+    array in place of a text. Extra fields are dropped. `wire_names` gives the names under which
+    columns travel, where these differ.
     """
-    dates = [field.name for field in schema if field.dataType == DATE]
-    fields = [StructField(f.name, STRING) if f.name in dates else f for f in schema]
-    expected = StructType([*fields, StructField("EOS", BOOLEAN)])
-    parsed = F.from_json("payload", expected, _STRICT_JSON)
-    # Filters are not pushed through a generator, so each payload is parsed only once.
+    sent_as = {name: (wire_names or {}).get(name, name) for name in schema.names}
+    fields = [
+        StructField(sent_as[each.name], STRING if each.dataType == DATE else each.dataType)
+        for each in schema
+    ]
+    expected = StructType([*fields, StructField("EOS", BOOLEAN), StructField(_FLAWED, STRING)])
+    parsed = F.inline(F.array(F.from_json("payload", expected, _STRICT_JSON)))
+    is_valid = F.isnull(_FLAWED) | F.isnotnull(F.try_parse_json("payload"))
+    # Filters are not pushed through a generator, so a flawless payload is parsed only once.
     records = (
         messages.where(_is_one_document(F.col("payload")))
-        .select("*", F.inline(F.array(parsed)))
-        .where(F.col("transaction_id").isNotNull() & ~F.col("EOS").eqNullSafe(True))
-        .drop("EOS")
+        .select("*", parsed.alias(*schema.names, "EOS", _FLAWED))
+        .where(F.col("transaction_id").isNotNull() & ~F.col("EOS").eqNullSafe(True) & is_valid)
+        .drop("EOS", _FLAWED)
     )
-    return nans_to_nulls(records.withColumns({d: parse_strictly(F.col(d), DATE) for d in dates}))
+    dates = {f.name: parse_strictly(F.col(f.name), DATE) for f in schema if f.dataType == DATE}
+    texts = {f.name: _flat_text(f.name, sent_as[f.name]) for f in schema if f.dataType == STRING}
+    return nans_to_nulls(records.withColumns(dates | texts))
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:
@@ -51,6 +78,15 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _flat_text(name: str, wire_name: str) -> Column:
+    """Give a text field, or null if the parser only spelled out an object or an array there."""
+    text = F.col(name)
+    sent = F.try_variant_get(F.try_parse_json("payload"), f"$.{wire_name}", "variant")
+    may_be_nested = text.startswith("{") | text.startswith("[")
+    if_really_text = F.when(F.schema_of_variant(sent) == "STRING", text)
+    return F.when(may_be_nested, if_really_text).otherwise(text)
+
+
 def _is_one_document(payload: Column) -> Column:
     """Test that nothing follows the JSON value, which `from_json` would overlook."""
     has_one_closing_brace = payload.endswith("}") & (F.size(F.split(payload, r"\}")) == 2)

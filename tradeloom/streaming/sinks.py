@@ -21,30 +21,40 @@ log = logging.getLogger(__name__)
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# With this interval a query runs one increment at once, and then waits until it is stopped.
+_NEVER_AGAIN = "36500 days"
+_POLL_SECONDS = 0.1
+
 
 def drain(
     writer: DataStreamWriter,
     warehouse: Warehouse,
     table: str,
     settings: Mapping[str, str] | None = None,
+    one_increment: bool = False,
 ) -> None:
-    """Run a query under the checkpoint of `table` until nothing is left to read."""
+    """Run a query under the checkpoint of `table` until nothing is left, or for one increment."""
     checkpoint = warehouse.path(table, "checkpoints")
+    trigger = {"processingTime": _NEVER_AGAIN} if one_increment else {"availableNow": True}
     # A query copies the session's settings when it starts.
     with session_settings(warehouse.spark, settings or {}):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if one_increment and query.status["message"].startswith("Waiting"):
+                break
     finally:
         query.stop()
     for progress in query.recentProgress:
         log.info("%s: %d messages in increment %d", table, progress.numInputRows, progress.batchId)
 
 
-def append_stream(stream: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+def append_stream(
+    stream: DataFrame, warehouse: Warehouse, table: str, one_increment: bool = False
+) -> DataFrame:
     """Append a stream's rows to a table, and return all that the table holds."""
     writer = stream.writeStream.format("parquet").option("path", warehouse.path(table))
-    drain(writer, warehouse, table)
+    drain(writer, warehouse, table, one_increment=one_increment)
     return warehouse.read_as(table, stream.schema)
 
 

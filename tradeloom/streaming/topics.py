@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tradeloom.errors import MissingTableError
 from tradeloom.schemas import MESSAGES
 from tradeloom.sources.files import append_parquet
-from tradeloom.sources.storage import exists, is_file
+from tradeloom.sources.storage import exists, is_file, join_path, list_folder, touch
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming.records import END_MARKER, to_payloads
 
 # A Kafka offset takes the high bits of a message id, and the partition number these low ones.
 _PARTITION_BITS = 16
 
+FILES_PER_INCREMENT = 1000
+
 
 class Topic(Protocol):
     """What jobs need of a topic."""
@@ -33,12 +35,14 @@ class Topic(Protocol):
         """Send each row as a JSON record and then, once all are written, the end marker."""
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, files_per_increment: int = FILES_PER_INCREMENT
+) -> Topic:
     """Open `kafka://servers/topic?option=value`, or else the folder or file at this path."""
     parts = urlsplit(str(address))
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(spark, str(address))
+    return FolderTopic(spark, str(address), files_per_increment)
 
 
 def _end_marker(spark: SparkSession) -> DataFrame:
@@ -51,7 +55,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    files_per_increment: int = 1000
+    files_per_increment: int = FILES_PER_INCREMENT
 
     def stream(self) -> DataFrame:
         """Read the messages as a stream, from the start or from where a checkpoint left off."""
@@ -74,11 +78,17 @@ class FolderTopic:
         self.append(_end_marker(self.spark))
 
     def append(self, payloads: DataFrame) -> None:
-        """Add payloads under ids above all earlier ones. A topic has one writer at a time."""
-        last_id = None
+        """Add payloads under ids above all earlier ones. A topic has one writer at a time.
+
+        Each append notes its first id, so that the next can skip all older files by their footers.
+        """
+        notes = join_path(self.path, "_first_ids")
+        first_id = max(map(int, list_folder(self.spark, notes)), default=1)
         if exists(self.spark, self.path):
-            last_id = self.messages().agg(F.max("message_id")).first()[0]
-        append_parquet(_as_messages(payloads, first_id=(last_id or 0) + 1), self.path)
+            recent = self.messages().where(F.col("message_id") >= first_id)
+            first_id = recent.agg(F.max("message_id") + 1).first()[0] or first_id
+        touch(self.spark, join_path(notes, str(first_id)))
+        append_parquet(_as_messages(payloads, first_id), self.path)
 
 
 def publish_afresh(warehouse: Warehouse, name: str, rows: DataFrame) -> FolderTopic:

@@ -1,23 +1,29 @@
 """A table of each key's newest row, kept current by a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tradeloom.operators.ranking import latest_per_key
-from tradeloom.operators.reshape import union_by_name
+from tradeloom.sources.storage import join_path, temporary_folder
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming.sinks import drain
 
+KEY_RANGE = "key_range"
+
+# Ranges are made so wide that the first load fills each with about this many rows.
+ROWS_PER_RANGE = 16_000_000
+FILES_PER_RANGE = 8
+
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """Upserts on plain Parquet, merged on read.
+    """Upserts into a plain Parquet table that is partitioned by ranges of its integer key.
 
-    The first load, `<name>_base`, is never rewritten. Each increment appends its newest row per
-    key to `<name>_changes`, so it costs its own size and not the table's. A key's highest
-    `version` wins wherever it lies, which makes late arrivals and replayed increments harmless.
+    An increment rewrites only the ranges that it touches. New ids rise, so those are few. A key's
+    highest `version` wins, which makes late arrivals and replayed increments harmless.
     """
 
     warehouse: Warehouse
@@ -25,32 +31,49 @@ class CurrentTable:
     key: str
     version: Sequence[str]
 
-    @property
-    def _base(self) -> str:
-        return f"{self.name}_base"
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
-
     def load_once(self, rows: DataFrame) -> None:
-        """Store the starting rows unless that is done. Rows that share a key must be copies."""
-        if not self.warehouse.has(self._base):
-            self.warehouse.replace(self._base, rows.distinct())
+        """Store the starting rows unless that is done. Rows that share a key must be copies.
+
+        The width of the ranges is fixed now, and kept in the metadata of the key column.
+        """
+        if self.warehouse.has(self.name):
+            return
+        count, ends = rows.agg(F.count("*"), F.percentile_approx(self.key, [0.1, 0.9], 100)).first()
+        spacing = (ends[1] - ends[0]) // count + 1 if count else 1
+        bits = min((spacing * ROWS_PER_RANGE).bit_length(), 62)
+        ranged = self._newest(rows.distinct(), bits)
+        self.warehouse.replace(self.name, ranged, partition_by=KEY_RANGE)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys, and replace rows of the first load or of a lower version."""
-        self.warehouse.append(self._changes, latest_per_key(rows, self.key, self.version))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert new keys, replace rows of a lower or null version; give the touched ranges."""
+        spark = self.warehouse.spark
+        self.warehouse.settle(self.name)
+        stored = self.warehouse.read(self.name)
+        stored = stored.withColumn(KEY_RANGE, F.col(KEY_RANGE).cast("bigint"))
+        bits = stored.schema[self.key].metadata["range_bits"]
+        with temporary_folder(spark) as folder:
+            path = join_path(folder, "changes")
+            latest_per_key(rows, self.key, self.version).write.parquet(path)
+            changes = spark.read.schema(rows.schema).parquet(path)
+            touched = changes.select(F.shiftright(self.key, bits)).distinct().collect()
+            is_touched = F.col(KEY_RANGE).isin([each for (each,) in touched])
+            both = stored.where(is_touched).drop(KEY_RANGE).unionByName(changes)
+            self.warehouse.replace_partitions(self.name, self._newest(both, bits), KEY_RANGE)
+        return self.warehouse.read_as(self.name, stored.schema).where(is_touched)
 
-    def consume(self, stream: DataFrame) -> None:
-        """Upsert all that a stream holds."""
-        writer = stream.writeStream.foreachBatch(lambda rows, _increment: self.upsert(rows))
+    def consume(
+        self, stream: DataFrame, after: Callable[[DataFrame], None] = lambda _ranges: None
+    ) -> None:
+        """Upsert a whole stream, and show `after` the ranges that each increment touched."""
+        writer = stream.writeStream.foreachBatch(lambda rows, _increment: after(self.upsert(rows)))
         drain(writer, self.warehouse, self.name)
 
-    def read(self) -> DataFrame:
-        """Give one row per key. Rows still from the first load have a null version."""
-        base = self.warehouse.read(self._base)
-        if not self.warehouse.has(self._changes):
-            return base
-        changed = latest_per_key(self.warehouse.read(self._changes), self.key, self.version)
-        return union_by_name(base.join(changed, self.key, "left_anti"), changed)
+    def _newest(self, rows: DataFrame, bits: int) -> DataFrame:
+        """Keep the newest of each key's few rows, and gather each range in a few tasks."""
+        lane = F.pmod(F.xxhash64(self.key), F.lit(FILES_PER_RANGE))
+        ranged = rows.withColumns({KEY_RANGE: F.shiftright(self.key, bits), "_lane": lane})
+        versions = Window.partitionBy(KEY_RANGE, "_lane", self.key)
+        place = F.row_number().over(versions.orderBy(*map(F.desc, self.version)))
+        placed = ranged.repartition(KEY_RANGE, "_lane").withColumn("_place", place)
+        newest = placed.where("_place = 1").drop("_lane", "_place")
+        return newest.withMetadata(self.key, {"range_bits": bits})
