@@ -38,7 +38,9 @@ def prose(seed: int, words: int, language: str = "en") -> str:
     """Invent so many words."""
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def with_words_changed(text: str, places: Iterable[int], mark: str = "x") -> str:
@@ -57,7 +59,7 @@ def words_of(text: str | None) -> list[str]:
 LONG_TEXT = f"{prose(99, 60_000)}\nWrite to last.line@example.org\nReleased under the MIT License."
 
 ODD_ROWS = [
-    *((n, prose(n, 30 + n, ("en", "de")[n % 2]), ("en", "de")[n % 2], f"s{n % 3}") for n in range(24)),
+    *((n, prose(n, 30 + n, lang), lang, f"s{n % 3}") for n, lang in enumerate(["en", "de"] * 12)),
     *[(30, prose(30, 40), "en", "s0")] * 3,
     (30, prose(31, 40), "en", "s1"),
     (None, prose(32, 40), "en", "s1"),
@@ -67,7 +69,7 @@ ODD_ROWS = [
     (2**63 - 1, "", "de", "😀"),
     (41, " \t\n\x0b\x0c\r", "en", "ｚ"),
     (42, "123 456 !!!", "en", None),
-    (43, "a\x00b c 😀 É", None, ""),
+    (43, "a\x00b\xa0c 😀 É", None, ""),
     (44, LONG_TEXT, "en", "s2"),
 ]
 
@@ -94,7 +96,9 @@ def assert_only_adds(found: list[dict], docs: DataFrame, added: Sequence[str]) -
     names = [name for name in docs.columns if name.lower() not in added]
     assert all(sorted(row) == sorted([*names, *added]) for row in found)
     before, after = (
-        Counter(tuple(row[name] for name in names) for row in rows) for rows in (records(docs), found)
+        Counter(tuple(row[name] for name in names) for row in rows) for rows in (
+            records(docs), found
+        )
     )
     assert after == before
 
@@ -113,6 +117,8 @@ def assert_groups(found: list[dict], groups: Sequence[int]) -> None:
     """Check each row's `component_id`, and that one row with that id is kept of each group."""
     for group in set(groups):
         members = [row for row, own in zip(found, groups) if own == group]
-        smallest = min((row["doc_id"] for row in members if row["doc_id"] is not None), default=None)
+        smallest = min(
+            (row["doc_id"] for row in members if row["doc_id"] is not None), default=None
+        )
         assert {row["component_id"] for row in members} == {smallest}
         assert [row["doc_id"] for row in members if row["kept"]] == [smallest]

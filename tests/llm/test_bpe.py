@@ -17,10 +17,12 @@ from tradeloom.llm.bpe import ByteLevelBpe, decode_ids, encode_texts
 from tradeloom.llm.queries import read_table, token_digests
 from tradeloom.session import isolated_session
 
-# All kinds of white space, marks, digits, contractions, and letters new to Unicode or not yet in it.
+# All kinds of white space, marks, digits and contractions, and letters that are new to Unicode.
 FRAGMENTS = [
-    *"  \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ᠎ ​  　﻿\x00",
-    *"aZé́ß中あ😀½Ⅷ٣7.,!'’_\\�\U00031350\U0001e4f1ࡰ\U000e0080",
+    *"  \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\x00",
+    *map(chr, [0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x202F, 0x3000, 0xFEFF]),
+    *"aZéß中あ😀½Ⅷ7.,!'’_\\",
+    *map(chr, [0x301, 0x663, 0xFFFD, 0x870, 0x1E4F1, 0x31350, 0xE0080]),
     *["'s", "'S", "'ll", "n't", " the", "ing", "2026", "<|endoftext|>", "<|endoftext", "\n\n"],
 ]
 
@@ -52,7 +54,9 @@ def assert_encodes_like(library, bpe, docs):
     found = records(decode_ids(encoded, bpe))
     assert len(found) == docs.count()
     for row in found:
-        assert row["token_ids"] == library.encode(row["original"] or "", add_special_tokens=False).ids
+        assert row["token_ids"] == library.encode(
+            row["original"] or "", add_special_tokens=False
+        ).ids
         assert row["text"] == (row["original"] or "")
 
 

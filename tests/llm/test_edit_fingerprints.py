@@ -42,7 +42,9 @@ def with_edits(text, count, seed):
     """Corrupt a text on purpose, by inserting, deleting or replacing so many characters."""
     chance = random.Random(seed)
     for _ in range(count):
-        place, (added, removed) = chance.randrange(len(text)), chance.choice([(1, 0), (0, 1), (1, 1)])
+        place, (added, removed) = chance.randrange(len(text)), chance.choice(
+            [(1, 0), (0, 1), (1, 1)]
+        )
         text = text[:place] + "#" * added + text[place + removed :]
     return text
 
@@ -90,7 +92,9 @@ def test_the_end_of_a_long_text_counts():
 
 def test_likeness_and_verification_as_columns(table):
     text = prose(1, 300)
-    pairs = [(text, text), (text, text[:-1] + "!?"), (text, prose(2, 300)), (None, ""), (text, None)]
+    pairs = [
+        (text, text), (text, text[:-1] + "!?"), (text, prose(2, 300)), (None, ""), (text, None)
+    ]
     prints = table("a string, b string", pairs).select(
         "*", fingerprint_of("a").alias("first"), fingerprint_of("b").alias("second")
     )
@@ -109,7 +113,9 @@ def test_groups_equal_brute_force_on_odd_rows_and_lightly_edited_copies(odd_docs
     found = records(group_by_edit_distance(docs))
     assert_only_adds(found, docs, ["component_id", "kept"])
     texts = [row["text"] or None for row in found]
-    assert_groups(found, brute_force_groups(texts, lambda *two: EditLinks().distance(*two) is not None))
+    assert_groups(
+        found, brute_force_groups(texts, lambda *two: EditLinks().distance(*two) is not None)
+    )
     component = {row["doc_id"]: row["component_id"] for row in found}
     assert [component[key] for key in (106, 123, 130, 131)] == [100, 105, 130, 44]
 

@@ -46,14 +46,18 @@ def assert_equals_brute_force(found, width):
 
 def test_sample_groups_equal_brute_force(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in records(read_table(spark, sample))}
-    found = [r | {"text": texts[r["doc_id"]]} for r in records(near_duplicate_groups(spark, sample))]
+    found = [
+        r | {"text": texts[r["doc_id"]]} for r in records(near_duplicate_groups(spark, sample))
+    ]
     assert len(found) == len(texts) > sum(row["kept"] for row in found)
     assert_equals_brute_force(found, 2)
 
 
 def test_odd_rows_chains_and_the_threshold_itself(odd_docs, documents):
     chain = [with_words_changed(prose(7, 200), range(0, 20 * step, 4)) for step in range(6)]
-    texts = ["a b c d e", "A\tb\nC d e f", "a b c d", "one", "ONE ", "é", "É", "x" + LONG_TEXT, *chain]
+    texts = [
+        "a b c d e", "A\tb\nC d e f", "a b c d", "one", "ONE ", "é", "É", "x" + LONG_TEXT, *chain
+    ]
     more = documents([(200 - place, text) for place, text in enumerate(texts)])
     docs = odd_docs.drop("a.b").unionByName(more, allowMissingColumns=True)
     found = records(group_near_duplicates(docs, MinMaxHashing(2)))
@@ -68,7 +72,9 @@ def test_links_that_miss_the_hub_are_found_in_a_bucket_of_many_tiles(documents,
     monkeypatch.setattr(linking, "TILE_TEXTS", 4)
     chance, hashing = random.Random(2), MinMaxHashing(2)
     texts = [
-        with_words_changed(prose(n % 7 if n % 2 else 0, 60), chance.sample(range(60), n % 4), f"n{n}_")
+        with_words_changed(
+            prose(n % 7 if n % 2 else 0, 60), chance.sample(range(60), n % 4), f"n{n}_"
+        )
         for n in range(90)
     ]
     one_bucket = linking.Similarity(lambda: lambda text: (1, text.encode(), [0]), hashing.matcher)
@@ -94,7 +100,9 @@ def test_a_large_group_of_near_copies_takes_a_few_comparisons_each(spark, docume
 
 
 def test_signatures_estimate_the_similarity_without_bias():
-    shared, only_a, only_b = np.random.default_rng(0).integers(1 << 63, size=(3, 40), dtype=np.uint64)
+    shared, only_a, only_b = np.random.default_rng(0).integers(
+        1 << 63, size=(3, 40), dtype=np.uint64
+    )
     estimates = []
     for seed in range(200):
         drawn = MinMaxHashing(seed=seed).permutations()

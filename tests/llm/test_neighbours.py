@@ -50,7 +50,9 @@ def test_only_the_queries_own_cluster_is_verified():
             return np.asarray(self)[chosen]
 
     chance = np.random.default_rng(1)
-    vectors = np.repeat(chance.normal(size=(100, 32)), 20, axis=0) + chance.normal(0, 0.2, (2000, 32))
+    vectors = np.repeat(chance.normal(size=(100, 32)), 20, axis=0) + chance.normal(
+        0, 0.2, (2000, 32)
+    )
     index = BlockIndex(np.arange(2000), vectors, CollisionCounting())
     index._vectors = vectors.view(Watched)
     ids, _ = index.search(0, vectors[0], 5)
@@ -62,7 +64,9 @@ def test_odd_vectors_ties_and_short_lists(table):
     usable = [(0, [1, 0]), (9, [2, 2]), (3, [1, 1]), (3, [1, 1]), (3, [-1, 1]), (4, [-1e300, 0])]
     unusable = [(10, None), (11, []), (12, [0, 0]), (13, [1, None]), (14, [1, math.nan])]
     unusable += [(15, [math.inf, 1]), (None, [1, 0]), (16, [1, 0, 0])]
-    vectors = table(VECTORS, usable + unusable).selectExpr("*", "1 AS id", "2 AS score", "3 AS block")
+    vectors = table(VECTORS, usable + unusable).selectExpr(
+        "*", "1 AS id", "2 AS score", "3 AS block"
+    )
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
     assert found.dtypes == [
         ("query_id", "bigint"),
@@ -76,7 +80,9 @@ def test_odd_vectors_ties_and_short_lists(table):
 
 def test_many_equal_vectors_give_the_smallest_ids(table):
     vectors = table(VECTORS, [(n, [0.1, 0.7, -0.3]) for n in range(300)])
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), 3, CollisionCounting(block_rows=50))
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id = 1"), 3, CollisionCounting(block_rows=50)
+    )
     assert [row[2] for row in rows(found)] == [0, 2, 3]
 
 

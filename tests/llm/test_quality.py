@@ -39,7 +39,9 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(table):
         for url, (good, bad) in sites.items()
         for text in ["good"] * good + ["bad"] * bad + ["doubtful"]
     ]
-    found = records(score_quality(table("url string, text string", pages), SpelledOut(0.5), url_levels()))
+    found = records(
+        score_quality(table("url string, text string", pages), SpelledOut(0.5), url_levels())
+    )
     assert all(row["kept"] == (row["text"] == "good") for row in found if row["text"] != "doubtful")
     quality = {row["url"]: row["quality"] for row in found if row["text"] == "doubtful"}
     news, forum, _, fine_new, spam, spam_new, sparse, unseen = map(quality.get, sites)
@@ -60,13 +62,19 @@ def test_sites_that_differ_only_by_chance_share_the_corpus_prior(table):
 
 
 def test_odd_rows_and_odd_labels(table, odd_docs):
-    given = [(0, 1), (0, 1), (1, 0), (1, 1), (2, 1), (30, 1), (42, 0), (-5, 0), (None, 1), (3, None)]
+    given = [
+        (0, 1), (0, 1), (1, 0), (1, 1), (2, 1), (30, 1), (42, 0), (-5, 0), (None, 1), (3, None)
+    ]
     model = fit_quality_model(odd_docs, table("doc_id bigint, quality int", given))
     found = records(score_quality(odd_docs, model, [F.col("source"), F.col("lang")]))
     assert_only_adds(found, odd_docs, ["text_quality", "site_quality", "quality", "kept"])
     assert all(0 <= row["quality"] <= 1 for row in found)
-    assert {(row["quality"], row["kept"]) for row in found if not words_of(row["text"])} == {(0, False)}
-    assert len({row["quality"] for row in found if (row["doc_id"], row["source"]) == (30, "s0")}) == 1
+    assert {
+        (row["quality"], row["kept"]) for row in found if not words_of(row["text"])
+    } == {(0, False)}
+    assert len(
+        {row["quality"] for row in found if (row["doc_id"], row["source"]) == (30, "s0")}
+    ) == 1
 
 
 def test_without_labels_or_documents(table, odd_docs, no_docs):
@@ -75,7 +83,9 @@ def test_without_labels_or_documents(table, odd_docs, no_docs):
     assert records(score_quality(no_docs, model, [F.col("source")])) == []
 
 
-@pytest.mark.parametrize(("query", "name"), [(document_quality, "documents"), (page_quality, "pages")])
+@pytest.mark.parametrize(
+    ("query", "name"), [(document_quality, "documents"), (page_quality, "pages")]
+)
 def test_every_sample_row_is_scored(spark, sample, query, name):
     found = rows(query(spark, sample))
     assert [row[0] for row in found] == [row[0] for row in rows(read_table(spark, sample, name))]

@@ -33,7 +33,9 @@ def test_running_totals_cross_the_ranges_of_a_hot_group(spark):
     found = with_total_before(numbers, "before", F.col("id"), ["id"], Scratch(session), ["kind"])
     groups = {"rare": range(0, 900, 9), None: [n for n in range(900) if n % 9]}
     assert rows(found) == [
-        (kind, *pair) for kind, ids in groups.items() for pair in zip(ids, accumulate(ids, initial=0))
+        (kind, *pair) for kind, ids in groups.items() for pair in zip(
+            ids, accumulate(ids, initial=0)
+        )
     ]
 
 
@@ -58,7 +60,9 @@ def test_components_equal_brute_force(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     session = isolated_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     path = random.Random(1).sample(range(14), 14)
-    links = [*zip(path, path[1:]), *((40, leaf) for leaf in range(20, 40)), (50, 50), (52, 51), (51, 52)]
+    links = [
+        *zip(path, path[1:]), *((40, leaf) for leaf in range(20, 40)), (50, 50), (52, 51), (51, 52)
+    ]
     table = session.createDataFrame(links, components.LINK_SCHEMA)
     groups = brute_force_groups(range(53), lambda a, b: (a, b) in links or (b, a) in links)
     expected = [(node, root) for node, root in enumerate(groups) if node != root]

@@ -23,7 +23,9 @@ def by_shard(found):
 
 
 def test_sample_shards_are_within_one_document_of_their_share(spark, data_dir):
-    texts = {r["doc_id"]: r["text"].encode() for r in records(read_table(spark, data_dir("sf0.01")))}
+    texts = {
+        r["doc_id"]: r["text"].encode() for r in records(read_table(spark, data_dir("sf0.01")))
+    }
     found = records(document_shards(spark, data_dir("sf0.01")))
     assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == [
         (key, len(text) + 16, zlib.crc32(text)) for key, text in sorted(texts.items())
@@ -36,7 +38,10 @@ def test_sample_shards_are_within_one_document_of_their_share(spark, data_dir):
 
 def test_a_grid_is_cut_along_the_wider_side_into_squares_of_the_target_size(spark, tmp_path):
     grid = spark.range(256).selectExpr(
-        "id AS doc_id", "id % 16 AS x", "date_add('2026-01-01', int(id DIV 16)) AS y", "'four' AS text"
+        "id AS doc_id",
+        "id % 16 AS x",
+        "date_add('2026-01-01', int(id DIV 16)) AS y",
+        "'four' AS text",
     )
     sharded = shard_documents(grid, ["x", "y"], target_bytes=64 * 20)
     shards = by_shard(records(sharded))
@@ -56,7 +61,9 @@ def test_copies_of_one_row_are_spread_evenly_over_an_odd_number_of_shards(spark)
     counts = shard_documents(copies, ["x"], shards=3).groupBy("shard").agg(
         F.count_distinct("slot").alias("slots"), F.max("slot").alias("last")
     )
-    assert all(abs(r["slots"] - 10_000) < 5 and r["last"] == r["slots"] - 1 for r in records(counts))
+    assert all(
+        abs(r["slots"] - 10_000) < 5 and r["last"] == r["slots"] - 1 for r in records(counts)
+    )
 
 
 def test_odd_rows_get_the_same_places_in_any_order(odd_docs):
@@ -67,7 +74,9 @@ def test_odd_rows_get_the_same_places_in_any_order(odd_docs):
     assert_only_adds(first, odd_docs, ["size", "shard", "slot"])
     assert all(row["size"] == len((row["text"] or "").encode()) + 16 for row in first)
     assert sorted(by_shard(first)) == [0, 1]
-    assert {(r["shard"], r["slot"]): r for r in first} == {(r["shard"], r["slot"]): r for r in second}
+    assert {(r["shard"], r["slot"]): r for r in first} == {
+        (r["shard"], r["slot"]): r for r in second
+    }
 
 
 def test_an_empty_table_has_no_shards(no_docs):

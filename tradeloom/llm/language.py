@@ -27,7 +27,7 @@ _SYMBOLS = 1 << 16
 _SHIFTS = (32, 16, 0)
 
 # So many trigrams are bundled, and so many training texts pooled, at a time.
-_TRIGRAM_CHUNK = 256
+_TRIGRAM_CHUNK = 512
 _TEXT_CHUNK = 256
 
 _VERDICT = pa.struct({"language": pa.string(), "score": pa.float64()})
@@ -45,7 +45,7 @@ class TrigramSpace:
         self._placed = [np.roll(letters, place, axis=1) for place in range(len(_SHIFTS))]
 
     def trigrams(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Give a text's distinct trigrams, with all between two words as one gap, and their weights.
+        """Give a text's distinct trigrams, with one gap between words, and their weights.
 
         A weight grows with the logarithm of the count, so a repeated word cannot drown the rest.
         """
@@ -62,11 +62,12 @@ class TrigramSpace:
         for start in range(0, len(trigrams), _TRIGRAM_CHUNK):
             chunk = slice(start, start + _TRIGRAM_CHUNK)
             first, second, third = (
-                vectors[trigrams[chunk] >> shift & _SYMBOLS - 1]
+                vectors.take((trigrams[chunk] >> shift) % _SYMBOLS, axis=0)
                 for vectors, shift in zip(self._placed, _SHIFTS)
             )
             bits = np.unpackbits((first ^ second ^ third).view(np.uint8), axis=1)
-            negative += weights[chunk].astype(np.float32) @ bits.astype(np.float32)
+            narrow = weights[chunk].astype(np.min_scalar_type(int(weights[chunk].sum())))
+            negative += np.einsum("t,td->d", narrow, bits)
         return weights.sum() - 2 * negative
 
     def bundle_texts(self, texts: list[str]) -> np.ndarray:
@@ -128,7 +129,8 @@ def fit_language_profiles(
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
                 chunks = (texts.slice(at, _TEXT_CHUNK) for at in range(0, len(texts), _TEXT_CHUNK))
                 vector = sum(space.bundle_texts(chunk.to_pylist()) for chunk in chunks)
-                yield pa.record_batch({"label": [label.as_py()], "vector": [vector.astype(np.int64)]})
+                row = {"label": label.as_py(), "vector": vector.astype(np.int64)}
+                yield pa.RecordBatch.from_pylist([row])
 
     label = column(label_column).cast("string").alias("label")
     labelled = docs.select(label, whole_text(text_column).alias("text")).dropna()

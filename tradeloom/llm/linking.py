@@ -42,7 +42,7 @@ class Similarity:
 
     `sketcher()` gives a function from a text to its size, digest and band keys. Texts with the same
     digest are interchangeable, and one without a digest is similar to nothing. `matcher(texts)`
-    gives a function that tells, for the index of a text and those of others, which it is similar to.
+    gives a function that tells, from the indexes of a text and of others, which are similar to it.
     """
 
     sketcher: Callable[[], Callable[[str], Sketch]]

@@ -140,8 +140,9 @@ def _targets(
 ) -> tuple[DataFrame, float]:
     """Share the budget, raising the words per unit of weight until no excess is left."""
     weight = F.col("weight").cast("double")
-    weights = weights.where((weight > 0) & (weight < float("inf")))
-    weights = weights.groupBy(_pool(F.col("source")).alias("pool")).agg(F.max(weight).alias("weight"))
+    usable = weights.where((weight > 0) & (weight < float("inf")))
+    by_pool = usable.groupBy(_pool(F.col("source")).alias("pool"))
+    weights = by_pool.agg(F.max(weight).alias("weight"))
     pools = sizes.groupBy("pool").agg(F.sum("size").alias("source_size"))
     pools = scratch.store(pools.join(weights, "pool", "left").fillna({"weight": 0}))
 

@@ -57,8 +57,8 @@ class MinMaxHashing:
 
     def permutations(self) -> np.ndarray:
         """Draw the factor and the shift of one permutation for every two signature values."""
-        count = self.bands * self.band_rows // 2
-        drawn = np.random.RandomState(self.seed).randint(1 << 32, size=(2, count, 1), dtype=np.uint32)
+        shape = (2, self.bands * self.band_rows // 2, 1)
+        drawn = np.random.RandomState(self.seed).randint(1 << 32, size=shape, dtype=np.uint32)
         return drawn | np.uint32(1)
 
     def sketch(self, permutations: np.ndarray, text: str) -> Sketch:
@@ -124,7 +124,7 @@ def group_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add `n_shingles`, `component_id`, the smallest id that links reach, and whether a row is `kept`.
+    """Add `n_shingles`, the smallest id that links reach as `component_id`, and `kept`.
 
     Words are runs without ASCII white space, with A to Z lower-cased. A text with fewer words than
     a shingle is one shingle, and a long one counts in full. A null or blank text has none, links

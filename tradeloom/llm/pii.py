@@ -90,7 +90,9 @@ BASE_PARSERS = (
     ),
     Parser("ip", [f".{each}" for each in digits], r"[0-9]++(?:\.[0-9]++){3}", _is_ipv4, "[0-9]"),
     Parser("card", digits, r"[0-9](?:[ -]?[0-9])++", _is_card),
-    Parser("phone", [f"+{each}" for each in digits], r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15)),
+    Parser(
+        "phone", [f"+{each}" for each in digits], r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15)
+    ),
 )
 
 PARSERS = (

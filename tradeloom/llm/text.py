@@ -32,6 +32,7 @@ def per_row(prepare: Callable[[], Callable], result: pa.DataType) -> Callable[..
 
     def apply(*columns: pa.Array) -> pa.Array:
         function = prepare()
-        return pa.array([function(*(cell.as_py() for cell in row)) for row in zip(*columns)], result)
+        values = [function(*(cell.as_py() for cell in row)) for row in zip(*columns)]
+        return pa.array(values, result)
 
     return F.arrow_udf(apply, from_arrow_type(result))
