@@ -7,8 +7,10 @@ import random
 import re
 import struct
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_only_adds, prose, records
@@ -28,15 +30,20 @@ FRAGMENTS = [
 
 
 class Counting:
-    """A tokenizer that counts its calls in an accumulator."""
+    """Arrives in a task as a tokenizer that counts its calls in an accumulator."""
 
     def __init__(self, tokenizer, calls):
-        self.tokenizer, self.calls = tokenizer, pickle.dumps(calls)
-
-    def encode(self, word, **options):
         # A broadcast outlives its task, but an accumulator must be unpickled in each.
-        pickle.loads(self.calls).add(1)
-        return self.tokenizer.encode(word, **options)
+        pickled = pickle.dumps(calls)
+
+        def encode(word, **options):
+            pickle.loads(pickled).add(1)
+            return tokenizer.encode(word, **options)
+
+        self.shipped = cloudpickle.dumps(SimpleNamespace(encode=encode))
+
+    def __reduce__(self):
+        return pickle.loads, (self.shipped,)
 
 
 @pytest.fixture(scope="module")
