@@ -177,6 +177,10 @@ def test_additions_keep_the_batchs_caps_and_codes_and_reach_the_reports(spark, t
     Path(warehouse.csv_path("master_encoding_lookup")).rename(tmp_path / "mislaid")
     with pytest.raises(MissingTableError, match="master_encoding_lookup"):
         land("wednesday", "4,,,,,,,")
+    refitted = warehouse.read("final_stocks_codebook").replace("AAA", "AA")
+    warehouse.export_csv("master_encoding_lookup", refitted)
+    with pytest.raises(VerificationError, match="other codes"):
+        land("thursday")
     assert warehouse.read("cleaned_trades").count() == 4
 
 

@@ -117,8 +117,7 @@ def _add(run: Run, base: Run, inputs: Inputs) -> None:
         publish_afresh(work, "topic", fact().withColumnRenamed("trade_date", DATE_FIELD))
 
     def consume() -> None:
-        codebook = read_exported_codebook(store.spark, store.csv_path(encoding.MASTER_LOOKUP))
-        topic = FolderTopic(store.spark, work.path("topic"))
+        topic, codebook = FolderTopic(store.spark, work.path("topic")), _exported_codes(store)
         streamed = consume_trades(topic, codebook, work, DATE_FIELD).drop("message_id")
         stamp = encoding.stamp_of(store.read(FINAL_STOCKS))
         stamped = streamed.withMetadata("transaction_id", stamp)
@@ -133,5 +132,14 @@ def _add(run: Run, base: Run, inputs: Inputs) -> None:
     run.stages([quarantine, clean], [summarize, publish], [consume], [absorb])
 
 
+def _exported_codes(warehouse: Warehouse) -> DataFrame:
+    """Read the master lookup, and refuse one that another job has fitted anew since the batch."""
+    exported = read_exported_codebook(warehouse.spark, warehouse.csv_path(encoding.MASTER_LOOKUP))
+    _, used = encoding.read_with_codebook(warehouse, FINAL_STOCKS)
+    if not exported.subtract(used).isEmpty():
+        raise VerificationError(f"{encoding.MASTER_LOOKUP} has other codes than {FINAL_STOCKS}")
+    return exported
+
+
 def _store_summaries(fact: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace_all({name: summary_at(fact, grain) for grain, name in _SUMMARIES.items()})

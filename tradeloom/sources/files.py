@@ -44,9 +44,9 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files with headers, keeping padding, commas and quotes."""
-    df.write.csv(path, mode=mode, **_CSV_DIALECT)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files with headers, keeping padding, commas and quotes."""
+    df.write.csv(path, **_CSV_DIALECT)
 
 
 def read_json(
@@ -56,9 +56,9 @@ def read_json(
     return spark.read.json(path, schema=schema, multiLine=multiline, mode="FAILFAST")
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of files with one JSON document per line and explicit nulls."""
-    df.write.json(path, mode=mode, ignoreNullFields=False, timestampFormat=_JSON_TIMESTAMP)
+def write_json(df: DataFrame, path: str) -> None:
+    """Write a new folder of files with one JSON document per line and explicit nulls."""
+    df.write.json(path, ignoreNullFields=False, timestampFormat=_JSON_TIMESTAMP)
 
 
 def append_parquet(df: DataFrame, path: str) -> None:

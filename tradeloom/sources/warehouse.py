@@ -43,7 +43,7 @@ class Warehouse:
     """Tables under `<root>/tables`, and CSV and JSON exports under `<root>/files`.
 
     Without a root it is a scratch warehouse, which lasts as long as the application. What a job
-    replaces of an earlier job's tables is moved to `<root>/replaced`, and never deleted.
+    replaces of an earlier job's files is moved to `<root>/replaced`, and never deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -186,15 +186,11 @@ class Warehouse:
 
     def export_csv(self, name: str, df: DataFrame) -> str:
         """Replace a CSV export and return its folder."""
-        path = self.csv_path(name)
-        write_csv(df, path, mode="overwrite")
-        return path
+        return self._export(name, self.csv_path(name), partial(write_csv, df))
 
     def export_json(self, name: str, df: DataFrame) -> str:
         """Replace a JSON export and return its folder."""
-        path = self.json_path(name)
-        write_json(df, path, mode="overwrite")
-        return path
+        return self._export(name, self.json_path(name), partial(write_json, df))
 
     def csv_path(self, name: str) -> str:
         """Give the folder of a CSV export."""
@@ -204,6 +200,13 @@ class Warehouse:
         """Give the folder of a JSON export."""
         return self.path(name, "files") + ".json"
 
+    def _export(self, name: str, target: str, write: Callable[[str], None]) -> str:
+        with self._staging() as staging:
+            new = join_path(staging, "new")
+            write(new)
+            self._switch(new, target, self._archive(f"{name}_export"))
+        return target
+
     def _staging(self) -> AbstractContextManager[str]:
         return temporary_folder(self.spark, join_path(self.root, "staging"))
 
@@ -217,6 +220,9 @@ class Warehouse:
         loads = self.loads(name)
         if loads and all(load in self._own_loads for load in loads):
             return join_path(staging, "old")
+        return self._archive(name)
+
+    def _archive(self, name: str) -> str:
         return join_path(self.path(name, "replaced"), f"{datetime.now(UTC):%Y%m%dT%H%M%S_%f}")
 
     def _switch(self, new: str, target: str, retirement: str) -> None:
