@@ -30,7 +30,7 @@ _SHIFTS = (32, 16, 0)
 _TRIGRAM_CHUNK = 512
 _TEXT_CHUNK = 256
 
-_VERDICT = pa.struct({"language": pa.string(), "score": pa.float64()})
+_PREDICTION = pa.struct({"language": pa.string(), "score": pa.float64()})
 
 
 class TrigramSpace:
@@ -154,8 +154,8 @@ def identify_languages(
     A text that is null or has no letter gets `und` and 0, as does every text if no language was
     learned. Ties go to the language that sorts first. Every row is kept, and nothing is shuffled.
     """
-    verdict = _verdict(profiles, text_column)
-    return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
+    prediction = _prediction(profiles, text_column)
+    return docs.withColumns({"lang_pred": prediction["language"], "score": prediction["score"]})
 
 
 def keep_known_languages(
@@ -172,10 +172,10 @@ def keep_known_languages(
     """
     if not profiles.languages:
         return docs.where(whole_text(text_column).rlike(r"\p{L}"))
-    verdict = _verdict(profiles, text_column)
+    prediction = _prediction(profiles, text_column)
     floor = profiles.noise_floor if min_score is None else min_score
-    return docs.where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= floor))
+    return docs.where((prediction["language"] != UNDETERMINED) & (prediction["score"] >= floor))
 
 
-def _verdict(profiles: LanguageProfiles, text_column: str) -> Column:
-    return per_row(profiles.classifier, _VERDICT)(whole_text(text_column))
+def _prediction(profiles: LanguageProfiles, text_column: str) -> Column:
+    return per_row(profiles.classifier, _PREDICTION)(whole_text(text_column))
