@@ -22,6 +22,11 @@ PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?:]\s")
 # Spellings that count as the same, and what they become.
 SPELLINGS = {"licenc": "licens"}
 
+# English words so common that they make poor cues.
+COMMON_WORDS = frozenset(
+    "a an and are as at by for from in is it of on or that the this to with".split()
+)
+
 _FINDINGS = ("license_matches", "licenses", "license", "license_dice", "license_terms")
 
 
@@ -57,8 +62,8 @@ def scan_licenses(
 
     carried, text = Carried(docs, without=_FINDINGS), F.col("text")
     passages = F.concat(F.array(text), *(F.split(text, each) for each in PASSAGE_BREAKS))
-    passages = F.when(has_cue(text), F.filter(passages, has_cue)).otherwise(F.array())
-    passages = F.array_distinct(F.transform(passages, lambda each: F.btrim(each, F.lit(" .\r\n"))))
+    cued = F.when(has_cue(text), F.filter(F.array_distinct(passages), has_cue)).otherwise(F.array())
+    passages = F.array_distinct(F.transform(cued, lambda each: F.btrim(each, F.lit(" .\r\n"))))
     passages = F.zip_with(
         passages,
         F.transform(F.transform(passages, _words), _bigrams),
@@ -68,7 +73,8 @@ def scan_licenses(
     matches = F.sort_array(F.filter(best, lambda match: match["dice"] >= threshold), asc=False)
 
     scanned = docs.select(*carried.hidden(), whole_text(text_column).alias("text"))
-    scanned = scanned.withColumn("matches", matches)
+    # Nothing is inlined through a generator, so the matches are found once for all five columns.
+    scanned = scanned.withColumn("matches", F.explode_outer(F.array(matches)))
     strictness = F.transform("matches.terms", lambda each: F.array_position(_literal(TERMS), each))
     return scanned.select(
         *carried.restored(),
@@ -126,10 +132,11 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
 
 
 def _cue_words(bigrams: Sequence[str], threshold: float) -> list[str]:
-    """Take a template's longest words until a passage without any of them cannot match it."""
+    """Take a template's longest uncommon words until a passage without them cannot match it."""
     rest, cues = [bigram.split(" ") for bigram in bigrams], []
     while 2 * len(rest) / (len(rest) + len(bigrams)) >= threshold:
-        cues.append(max((word for pair in rest for word in pair), key=len))
+        words = (word for pair in rest for word in pair)
+        cues.append(max(words, key=lambda word: (word not in COMMON_WORDS, len(word))))
         rest = [pair for pair in rest if cues[-1] not in pair]
     return cues
 
