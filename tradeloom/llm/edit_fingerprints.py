@@ -7,6 +7,7 @@ samples eight bits of that embedding at each of 128 steps, spread over the whole
 these samples find candidates, whose edit distance is then verified.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,9 @@ BAND_SAMPLES = 8
 _TAPE = 1 << 21
 _PLACE_FACTOR = 0x9E3779B1
 
+# So many code points are walked at a time, which takes far less than one turn of the tape.
+_CHUNK = 1 << 14
+
 # A sample moves about ln(n) times in a walk of n steps, so this many outlast any text.
 _MOVES = 64
 
@@ -40,7 +44,7 @@ class RandomWalk:
         tape = np.arange(_TAPE, dtype=np.int32)
         heads = np.where(random.randint(2, size=_TAPE, dtype=bool), tape, _TAPE - 1)
         next_head = np.minimum.accumulate(heads[::-1])[::-1]
-        self._stays = (next_head - tape + 1).astype(np.uint8).tobytes()
+        self._stays = (next_head - tape + 1).astype(np.uint8).tobytes() * 2
 
         # Each sample is a reservoir of one step: it moves to step n with a chance of 1 / n. So it
         # is uniform over a walk of any length, and walks of similar length mostly share it.
@@ -50,21 +54,23 @@ class RandomWalk:
         self._moves = np.array(moves)
         self._mixers = random.randint(1 << 64, size=(2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 
-    def last_steps(self, points: np.ndarray) -> np.ndarray:
-        """Give, for each code point, the step from 1 at which the walk writes it for the last time."""
-        stays, wrap, step = self._stays, _TAPE - 1, 0
-        places = memoryview(points * np.uint32(_PLACE_FACTOR) & np.uint32(wrap))
-        steps = ((step := step + stays[step + place & wrap]) for place in places)
-        return np.fromiter(steps, np.int64, len(points))
+    def last_steps(self, points: np.ndarray, taken: int = 0) -> list[int]:
+        """Walk a chunk after `taken` steps, and count the further steps to each point's end."""
+        places = points * np.uint32(_PLACE_FACTOR) + np.uint32(taken % _TAPE) & np.uint32(_TAPE - 1)
+        stays, step = self._stays, 0
+        return [step := step + stays[step + place] for place in places.tolist()]
 
     def fingerprint(self, text: str) -> bytes:
         """Give one byte for each sample, from its step and the character written there."""
-        if not text:
-            return bytes(SAMPLES)
-        points = _code_points(text)
-        last_steps = self.last_steps(points)
-        steps = (self._moves * (self._moves <= last_steps[-1])).max(axis=0).astype(np.int64)
-        sampled = np.stack([steps, points[np.searchsorted(last_steps, steps)]]).astype(np.uint64)
+        sampled, taken = np.zeros((2, SAMPLES), np.uint64), 0
+        for start in range(0, len(text), _CHUNK):
+            points = _code_points(text[start : start + _CHUNK])
+            ends = self.last_steps(points, taken)
+            steps = (self._moves * (self._moves <= taken + ends[-1])).max(axis=0).astype(np.int64)
+            moved = steps > taken
+            written = [bisect_left(ends, step) for step in (steps[moved] - taken).tolist()]
+            sampled[:, moved] = steps[moved], points[written]
+            taken += ends[-1]
         return ((sampled * self._mixers).sum(axis=0) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
@@ -153,12 +159,14 @@ def _equal_runs(first: Column, second: Column, samples: int) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """Estimate from two fingerprints the share, 0 to 1, of steps at which their embeddings agree."""
+    """Estimate from two fingerprints the share of steps at which their embeddings agree."""
     return _equal_runs(first, second, 1) / SAMPLES
 
 
 def verified_edits(
-    fingerprints: tuple[Column, Column], texts: tuple[Column, Column], links: EditLinks = EditLinks()
+    fingerprints: tuple[Column, Column],
+    texts: tuple[Column, Column],
+    links: EditLinks = EditLinks(),
 ) -> Column:
     """Give the edit distance of two texts that share a band and are linked, and else null."""
     is_candidate = _equal_runs(*fingerprints, BAND_SAMPLES) > 0
