@@ -45,9 +45,9 @@ def test_only_the_queries_own_cluster_is_verified():
     class Watched(np.ndarray):
         verified = 0
 
-        def __getitem__(self, chosen):
+        def take(self, chosen, axis):
             Watched.verified += len(chosen)
-            return np.asarray(self)[chosen]
+            return np.asarray(self).take(chosen, axis)
 
     chance = np.random.default_rng(1)
     vectors = np.repeat(chance.normal(size=(100, 32)), 20, axis=0) + chance.normal(

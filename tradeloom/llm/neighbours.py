@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column
 
+# Windows cover whole pages of a sorted array, so that a vector's place in it fits one byte.
+_PAGES = 256
+_ARRAYS_AT_A_TIME = 16
+_LEADERS_PER_NEIGHBOUR = 6
+
 _FOUND = {"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}
 
 
@@ -36,7 +41,7 @@ class CollisionCounting:
     projections: int = 128
     window: float = 1.5
     first_radius: float = 0.125
-    growth: float = 1.4
+    growth: float = 4.0
     miss_rate: float = 0.02
     block_rows: int = 16_384
     batch_queries: int = 256
@@ -61,44 +66,67 @@ class BlockIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionCounting):
         self._ids, self._vectors, self._settings = ids, vectors, settings
-        self._norms = np.sqrt((vectors * vectors).sum(axis=1))
+        self._norms = np.sqrt(np.einsum("vd,vd->v", vectors, vectors))
         shape = (settings.projections, vectors.shape[1])
         self._directions = np.random.RandomState(settings.seed).standard_normal(shape)
         positions = self._directions @ (vectors / self._norms[:, None]).T
         order = positions.argsort(axis=1)
 
+        # Of each sorted array, only every vector's page and the value that ends a page are kept.
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(ids)) * _PAGES // len(ids), axis=1)
+        last_places = (np.arange(1, _PAGES) * len(ids) - 1) // _PAGES
+        page_ends = np.take_along_axis(positions, order[:, last_places], axis=1)
+
         # The arrays lie end to end, each in a lane of its own, so one search finds all windows.
         self._reach = 2 * np.linalg.norm(self._directions, axis=1).max() + 1
         self._lanes = 3 * self._reach * np.arange(settings.projections)
-        self._sorted = (np.take_along_axis(positions, order, axis=1) + self._lanes[:, None]).ravel()
-        self._rows = order.ravel()
+        self._page_ends = (page_ends + self._lanes[:, None]).ravel()
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Give the ids and cosines of the k nearest vectors found under other ids."""
-        settings, norm = self._settings, sqrt((query * query).sum())
+        """Give the ids and cosines of the k nearest vectors found under other ids.
+
+        The few vectors with the most collisions are verified even below the threshold. They show
+        early how far the radius has to grow at most, so that it can grow in large steps.
+        """
+        settings, norm = self._settings, sqrt(np.einsum("d,d->", query, query))
         centres = self._directions @ (query / norm) + self._lanes
-        left = right = np.searchsorted(self._sorted, centres)
-        collisions, is_open = np.zeros(len(self._ids), np.int64), self._ids != query_id
-        ids, scores = self._ids[:0], np.empty(0)
-        radius, threshold = settings.first_radius, settings.threshold
+        ids, scores, is_open = self._ids[:0], np.empty(0), self._ids != query_id
+        radius, needed, worst = settings.first_radius, np.inf, -np.inf
         while is_open.any():
-            half_width = min(settings.window * radius, self._reach)
-            low, high = np.searchsorted(self._sorted, [centres - half_width, centres + half_width])
-            gained = zip([*low.tolist(), *right.tolist()], [*left.tolist(), *high.tolist()])
-            entered = np.concatenate([self._rows[start:end] for start, end in gained])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            left, right = low, high
-
-            due = np.flatnonzero(is_open & (collisions >= threshold))
+            collisions = self._collisions(centres, min(settings.window * radius, self._reach))
+            enough = settings.threshold
+            if radius < needed:
+                at_least = np.bincount(collisions[is_open])[::-1].cumsum()
+                enough = min(enough, np.count_nonzero(at_least >= _LEADERS_PER_NEIGHBOUR * k))
+            due = np.flatnonzero(is_open & (collisions >= enough))
             is_open[due] = False
-            cosines = (self._vectors[due] * query).sum(axis=1) / (self._norms[due] * norm)
+
+            products = np.einsum("vd,d->v", self._vectors.take(due, axis=0), query)
+            cosines = products / (self._norms[due] * norm)
+            due, cosines = due[cosines >= worst], cosines[cosines >= worst]
             ids, scores = _best(np.append(ids, self._ids[due]), np.append(scores, cosines), k)
-            needed = sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else np.inf
+            worst = scores[-1] if len(ids) == k else worst
+            needed = sqrt(max(2 - 2 * worst, 0))
             if needed <= radius:
                 break
             radius = min(radius * settings.growth, needed)
         return ids, scores
 
+    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
+        """Count, for every vector, the windows around `centres` that hold it."""
+        first = np.searchsorted(self._page_ends, centres - half_width, "left")
+        last = np.searchsorted(self._page_ends, centres + half_width, "right")
+        low = (first - (_PAGES - 1) * np.arange(len(centres))).astype(np.uint8)[:, None]
+        further = (last - first).astype(np.uint8)[:, None]
+        collisions = np.zeros(len(self._ids), np.min_scalar_type(len(centres)))
+        for start in range(0, len(centres), _ARRAYS_AT_A_TIME):
+            some = slice(start, start + _ARRAYS_AT_A_TIME)
+            # A page before the window wraps round to a large number.
+            is_inside = self._pages[some] - low[some] <= further[some]
+            collisions += is_inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return collisions
+
 
 def nearest_neighbours(
     vectors: DataFrame,
