@@ -40,7 +40,10 @@ COARSE_PATTERN = r"(?U) ?\S+|\s+(?!\S)|\s+"
 # The bytes that a vocabulary spells as themselves. It spells the others from U+0100 on, in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_NUMBERED = "block bigint, part int, numbers array<int>, words array<string>"
+# Words travel with this byte between them, which UTF-8 never uses.
+_SEPARATOR = b"\xff"
+
+_NUMBERED = "block bigint, part int, numbers array<int>, words binary"
 _ANSWERS = "block bigint, part int, ids array<int>, lengths array<int>"
 
 
@@ -137,8 +140,8 @@ def decode_ids(
     carried = Carried(docs, without=[text_column])
     rows = docs.select(*carried.hidden(), column(ids_column).alias("ids"), table.alias("pieces"))
     spelled = F.array_join(F.transform("ids", lambda each: F.get("pieces", each)), "")
-    rows = rows.withColumn("text", F.make_valid_utf8(F.encode(spelled, "ISO-8859-1").cast("string")))
-    return rows.select(*carried.restored(), F.col("text").alias(text_column))
+    rows = rows.withColumn("text", F.encode(spelled, "ISO-8859-1").cast("string"))
+    return rows.select(*carried.restored(), F.make_valid_utf8("text").alias(text_column))
 
 
 def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -167,8 +170,8 @@ def _number_words(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         texts = dict(zip(texts.column_names, texts.columns))
         texts["numbers"] = _lists(coded.indices, _lengths(batch["words"]))
 
-        words = coded.dictionary
-        hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(False))
+        words = coded.dictionary.cast(pa.binary())
+        hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(False))
         part = (np.fromiter(hashes, np.uint64, len(words)) % np.uint64(parts)).astype(np.int32)
         keys = pa.table({"part": part, "word": words})
         order = pc.sort_indices(keys, [("part", "ascending"), ("word", "ascending")])
@@ -176,7 +179,7 @@ def _number_words(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         requests = {
             "part": used,
             "numbers": _lists(order.cast(pa.int32()), counts),
-            "words": _lists(words.take(order), counts),
+            "words": pc.binary_join(_lists(words.take(order), counts), _SEPARATOR),
         }
 
         rows = pa.concat_tables([pa.table(texts), pa.table(requests)], promote_options="default")
@@ -190,11 +193,12 @@ def _word_table(requests: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     tokenizer = requests.sparkSession.sparkContext.broadcast(bpe.tokenizer)
 
     def answer(lists: pa.Table) -> pa.Table:
-        coded = _flat(lists["words"]).dictionary_encode()
+        words = pc.split_pattern(lists["words"], _SEPARATOR)
+        coded = _flat(words).dictionary_encode()
         encode = partial(tokenizer.value.encode, add_special_tokens=False)
-        table = [encode(word).ids for word in coded.dictionary.to_numpy(False)]
+        table = [encode(word.decode()).ids for word in coded.dictionary.to_numpy(False)]
         ids = pa.array(table, pa.list_(pa.int32())).take(coded.indices)
-        counts = _lengths(lists["words"])
+        counts = _lengths(words)
         answers = lists.select(["block", "part"]).append_column("ids", _concatenated(ids, counts))
         return answers.append_column("lengths", _lists(_lengths(ids), counts))
 
