@@ -5,9 +5,6 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 results are narrow reports: texts, spans and token lists appear in them as counts and digests.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +26,9 @@ MIX_RECIPE = Recipe(budget=1.5, max_epochs=2)
 _QUALITY_COLUMNS = ("text_quality", "site_quality", "quality", "kept")
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    """Read one table of the input folder."""
-    return spark.read.parquet(join_path(input_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """Read one table of an input folder."""
+    return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
 def document_shards(spark: SparkSession, input_dir: str, shards: int = 40) -> DataFrame:
@@ -85,14 +82,14 @@ def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str, shingle_words: int = 2) -> DataFrame:
-    """Group the documents whose word shingles overlap by 80% or more, and keep each group's first."""
+    """Group documents whose word shingles overlap by 80% or more, and keep each group's first."""
     grouped = group_near_duplicates(read_table(spark, input_dir), MinMaxHashing(shingle_words))
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("kept"))
     return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score each document's quality. Its source stands for the host, and its language for the path."""
+    """Score each document's quality, with its source as its host and its language as its path."""
     docs = read_table(spark, input_dir)
     model = fit_quality_model(docs, read_table(spark, input_dir, "labels"))
     scored = score_quality(docs, model, [F.col("source"), F.col("lang")])
@@ -133,18 +130,21 @@ def edit_distance_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return grouped.select("doc_id", "component_id", "kept")
 
 
-def token_digests(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode each document into BPE tokens and decode it again, giving a digest of both."""
     bpe = ByteLevelBpe(folder=tokenizer_dir)
     encoded = encode_texts(read_table(spark, input_dir).select("doc_id", "text"), bpe)
+    packed = F.unhex(F.array_join(F.transform("token_ids", _little_endian_hex), ""))
     return decode_ids(encoded, bpe).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(packed, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
+def _little_endian_hex(number: Column) -> Column:
+    low, second, third, high = (F.shiftright(number, 8 * n).bitwiseAND(255) for n in range(4))
+    return F.lpad(F.hex(((low.cast("bigint") * 256 + second) * 256 + third) * 256 + high), 8, "0")
