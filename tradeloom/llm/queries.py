@@ -34,10 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 def document_shards(spark: SparkSession, input_dir: str, shards: int = 40) -> DataFrame:
     """Put all documents into shards of near equal bytes, by language, source and length."""
     docs = read_table(spark, input_dir)
+    docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
     return shard_documents(docs, ["lang", "source", "n_chars"], shards=shards).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
