@@ -137,8 +137,11 @@ def token_digests(
     """Encode each document into BPE tokens and decode it again, giving a digest of both."""
     bpe = ByteLevelBpe(folder=tokenizer_dir)
     encoded = encode_texts(read_table(spark, input_dir).select("doc_id", "text"), bpe)
-    packed = F.unhex(F.array_join(F.transform("token_ids", _little_endian_hex), ""))
-    return decode_ids(encoded, bpe).select(
+    all_ids = F.sequence(F.lit(0), F.lit(bpe.tokenizer.get_vocab_size() - 1))
+    spellings = spark.range(1).select(F.transform(all_ids, _little_endian_hex)).scalar()
+    decoded = decode_ids(encoded, bpe).withColumn("spellings", spellings)
+    packed = F.unhex(F.array_join(F.transform("token_ids", lambda n: F.col("spellings")[n]), ""))
+    return decoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(packed, 256).alias("ids_sha256"),
