@@ -15,6 +15,7 @@ from tradeloom.errors import (
 )
 from tradeloom.jobs.analytics import amount_by_weekday
 from tradeloom.jobs.export import export_tables, import_table
+from tradeloom.session import run_together
 from tradeloom.sources import files, storage
 from tradeloom.sources.inputs import Inputs
 from tradeloom.sources.jdbc import Database
@@ -160,3 +161,21 @@ def test_database_round_trip(spark, table, warehouse):
     assert rows(in_ranges) == [*rows(stored), (None, None)]
     assert rows(database.query("SELECT MAX(N) AS LARGEST FROM numbers")) == [(29,)]
     assert rows(import_table(warehouse, database, "numbers", "N")) == rows(in_ranges)
+
+
+def test_a_scope_frees_what_was_made_in_it_even_by_threads_or_before_a_failure(spark, warehouse):
+    def intermediate():
+        (path,) = storage.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return path
+
+    earlier = intermediate()
+    with pytest.raises(ZeroDivisionError), storage.scratch_scope(spark):
+        outer = run_together(spark, [intermediate, intermediate])
+        with storage.scratch_scope(spark):
+            inner = intermediate()
+            warehouse.replace("numbers", spark.read.parquet(inner))
+        assert [storage.exists(spark, path) for path in (*outer, inner)] == [True, True, False]
+        raise ZeroDivisionError
+    assert not any(storage.exists(spark, path) for path in outer)
+    assert storage.exists(spark, earlier) and storage.exists(spark, intermediate())
+    assert warehouse.read("numbers").count() == 3

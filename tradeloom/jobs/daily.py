@@ -24,6 +24,7 @@ from tradeloom.plans.facts import cleaned_fact
 from tradeloom.plans.summaries import stored_summaries
 from tradeloom.session import run_together
 from tradeloom.sources.inputs import Inputs
+from tradeloom.sources.storage import scratch_scope
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming.topics import FolderTopic, publish_afresh
 
@@ -52,7 +53,8 @@ def build_final_stocks(
     inputs, run = Inputs(spark, input_dir), Run(Warehouse(spark, warehouse), run_id)
     inputs.require(*schemas.RAW_TABLES)
     ids = partial(key_fingerprint, inputs.trades, "transaction_id")
-    _stream_and_merge(run, inputs.trades, partial(cleaned_fact, inputs), ids)
+    with scratch_scope(spark):
+        _stream_and_merge(run, inputs.trades, partial(cleaned_fact, inputs), ids)
     return run.warehouse.read(FINAL_STOCKS)
 
 
@@ -86,9 +88,10 @@ def daily_warehouse_run(
     def queries() -> None:
         analyst.run_query_batch(spark, input_dir, store.root, run.id)
 
-    run.stages([clean])
-    _stream_and_merge(run, inputs.trades, fact, ids)
-    run.stages([lookups, analytics], [reports, queries])
+    with scratch_scope(spark):
+        run.stages([clean])
+        _stream_and_merge(run, inputs.trades, fact, ids)
+        run.stages([lookups, analytics], [reports, queries])
 
     totals = _control_totals(store)
     _verify_totals(totals, ids().rows)

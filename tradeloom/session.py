@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -72,8 +73,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster.
 
-    Results come in the order of `actions`. A failure is raised once all of them have ended.
+    Results come in the order of `actions`. A failure is raised once all of them have ended. Each
+    inherits the caller's Spark properties and context variables.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

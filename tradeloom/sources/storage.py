@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.errors import WarehouseError
 
+# The folder of the innermost `scratch_scope`.
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a local path or a URI."""
@@ -70,11 +74,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
-    """Make a new, empty folder on shared storage that goes away when the application ends."""
-    path = join_path(parent or shared_folder(spark), f"tradeloom-{uuid.uuid4().hex}")
+    """Make a new, empty folder on shared storage.
+
+    It goes away when the application ends, or, if no `parent` is given, with the `scratch_scope`
+    that it is made in.
+    """
+    scope = None if parent else _SCOPE.get()
+    path = join_path(parent or scope or shared_folder(spark), f"tradeloom-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return path
 
 
@@ -90,6 +100,21 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free every intermediate result that is made inside the block when the block ends.
+
+    A long-lived application puts this around each job. Whatever is needed afterwards must have been
+    written to a place that was named or made outside the block.
+    """
+    with temporary_folder(spark) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into shared storage, and continue from there.
 
