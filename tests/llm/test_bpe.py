@@ -89,7 +89,10 @@ def test_each_distinct_word_is_encoded_once_and_texts_are_not_shuffled(spark, do
     texts, bpe = [f" {prose(n % 40, 50)}" for n in range(200)], ByteLevelBpe()
     calls = spark.sparkContext.accumulator(0)
     bpe.tokenizer = Counting(bpe.tokenizer, calls)
-    encoded = encode_texts(documents([*enumerate(texts)]).repartition(6), bpe)
+    # With batches this small, each part of the table receives its lists in many of them.
+    session = isolated_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    (path,) = documents([*enumerate(texts)]).inputFiles()
+    encoded = encode_texts(session.read.parquet(path).repartition(6), bpe)
     assert len(records(encoded)) == 200
     assert calls.value == len({word for text in texts for word in text.split()})
     assert not re.search(r"Exchange\nInput .*numbers", plan_of(encoded))

@@ -3,7 +3,8 @@
 1. Spark splits the texts into words. Each block of documents numbers its distinct words, and its
    texts become lists of these numbers. They are stored bucketed by block, and never shuffled.
 2. The blocks' words are dealt into parts by their hash. All occurrences of a word meet in one part
-   of the table, where it is encoded once. Even the commonest word comes only once per block.
+   of the table, where it is encoded once. Even the commonest word comes only once per block, and
+   a task streams its part's lists, holding only the distinct words among them.
 3. The ids return to the blocks that asked for them, and are joined to the texts by position.
 
 Words travel in one list per block and part, which is several times smaller than a row for each.
@@ -13,7 +14,7 @@ Decoding joins every id to its piece in the vocabulary, whose size the tokenizer
 import json
 import os
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import or_
 from pathlib import Path
 
@@ -108,6 +109,8 @@ def encode_texts(
     A special token written in a text gets its id. A null or empty text has no ids, and a long one
     is neither cut nor padded. Every row is kept with its other columns, whatever its id and
     however often it is repeated. An empty table gives no rows.
+
+    The word table has one part per shuffle partition, and a part's distinct words must fit a task.
     """
     spark, parts = docs.sparkSession, shuffle_partitions(docs)
     carried = Carried(docs, without=[text_column, ids_column])
@@ -192,15 +195,16 @@ def _word_table(requests: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     """Answer each list of words with their ids, end to end, and the number of ids per word."""
     tokenizer = requests.sparkSession.sparkContext.broadcast(bpe.tokenizer)
 
-    def answer(lists: pa.Table) -> pa.Table:
-        words = pc.split_pattern(lists["words"], _SEPARATOR)
-        coded = _flat(words).dictionary_encode()
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = partial(tokenizer.value.encode, add_special_tokens=False)
-        table = [encode(word.decode()).ids for word in coded.dictionary.to_numpy(False)]
-        ids = pa.array(table, pa.list_(pa.int32())).take(coded.indices)
-        counts = _lengths(words)
-        answers = lists.select(["block", "part"]).append_column("ids", _concatenated(ids, counts))
-        return answers.append_column("lengths", _lists(_lengths(ids), counts))
+        ids_of = cache(lambda word: encode(word.decode()).ids)
+        for lists in batches:
+            words = pc.split_pattern(lists["words"], _SEPARATOR)
+            coded, counts = words.flatten().dictionary_encode(), _lengths(words)
+            table = [ids_of(word) for word in coded.dictionary.to_numpy(False)]
+            ids = pa.array(table, pa.list_(pa.int32())).take(coded.indices)
+            answers = lists.drop_columns("words").append_column("ids", _concatenated(ids, counts))
+            yield answers.append_column("lengths", _lists(_lengths(ids), counts))
 
     return requests.select("block", "part", "words").groupBy("part").applyInArrow(answer, _ANSWERS)
 
