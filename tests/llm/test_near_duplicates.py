@@ -25,6 +25,8 @@ from tradeloom.llm.near_duplicates import (
 )
 from tradeloom.llm.queries import near_duplicate_groups, read_table
 from tradeloom.llm.rows import Addressed
+from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
+from tradeloom.session import isolated_session
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -99,6 +101,18 @@ def test_a_large_group_of_near_copies_takes_a_few_comparisons_each(spark, docume
     assert compared.value < 8 * len(copies)
 
 
+def test_hot_groups_come_out_right_when_nothing_is_small_enough_to_broadcast(spark, documents):
+    near = [with_words_changed(prose(1, 100), [n % 100], f"n{n}_") for n in range(150)]
+    chain = [with_words_changed(prose(7, 200), range(0, 20 * step, 4)) for step in range(6)]
+    texts = [*near, *[prose(2, 40)] * 150, *[None] * 60, *chain, *(prose(n, 40) for n in range(9))]
+    (path,) = documents([*enumerate(texts)]).inputFiles()
+    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    docs = isolated_session(spark, limits).read.parquet(path)
+    found = records(group_near_duplicates(docs, MinMaxHashing(2)))
+    assert len(found) == len(texts)
+    assert_equals_brute_force(found, 2)
+
+
 def test_signatures_estimate_the_similarity_without_bias():
     shared, only_a, only_b = np.random.default_rng(0).integers(
         1 << 63, size=(3, 40), dtype=np.uint64

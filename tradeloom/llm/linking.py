@@ -9,7 +9,8 @@ be connected, so the groups are those that verifying all such pairs would give.
 3. Where a bucket still holds several groups, the nodes outside its largest group are verified
    against all the others.
 
-Both steps work in tiles of bounded size, and a tile returns only links that join two groups.
+Both steps work in tiles of bounded size, and a tile returns only links that join two groups. What
+is known of a digest, bucket or group is aggregated first, and returns to its rows by a salted join.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +26,7 @@ from tradeloom.llm.components import LINK_SCHEMA, connected_components
 from tradeloom.llm.rows import Addressed
 from tradeloom.llm.scratch import Scratch, keep, temporary_tables
 from tradeloom.llm.text import per_row, whole_text
+from tradeloom.operators.joins import Lookup, attach
 
 # Each side of a tile holds about so many texts, and fewer if their sizes add up to more than this.
 TILE_TEXTS = 256
@@ -77,6 +79,11 @@ def find_groups(
         return keep(_memberships(sketches, nodes, stars, scratch))
 
 
+def _beside(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored table with one row per key to stored rows, however hot a key is."""
+    return attach(rows, Lookup(table, [key], grows=True), is_scan=True)
+
+
 def _spokes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """List the nodes of every shared bucket beside its hub, with their share of a tile."""
     load = F.greatest(F.col("size") / TILE_SIZE, F.lit(1 / TILE_TEXTS))
@@ -84,7 +91,7 @@ def _spokes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     entries = nodes.select("node", load, F.explode("bands").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
     hubs = scratch.store(hubs.where("nodes > 1"))
-    return scratch.store(entries.join(hubs, "bucket").where("node != hub"))
+    return scratch.store(_beside(entries, hubs, "bucket").where("node != hub"))
 
 
 def _slice_of(slices: Column) -> Column:
@@ -103,7 +110,7 @@ def _hub_tiles(spokes: DataFrame, scratch: Scratch) -> DataFrame:
     partners = scratch.store(spokes.select("hub", "node", "load").distinct())
     hubs = scratch.store(partners.groupBy("hub").agg(F.ceil(F.sum("load")).alias("slices")))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    members = partners.join(hubs, "hub").withColumn("slice", _slice_of(F.col("slices")))
+    members = _beside(partners, hubs, "hub").withColumn("slice", _slice_of(F.col("slices")))
     members = members.select("hub", "node", "slice").union(hubs.select("hub", "hub", every_slice))
     is_hub = F.col("node") == F.col("hub")
     return members.select(_placed([F.col("hub"), F.col("slice")], F.col("node"), is_hub, ~is_hub))
@@ -132,7 +139,8 @@ def _outsider_tiles(spokes: DataFrame, stars: DataFrame, scratch: Scratch) -> Da
     outsiders = F.col("roll").bitwiseXOR(F.col("largest.roll"))
     case = F.struct(outsiders.alias("outsiders"), F.col("largest.group").alias("inside"))
     unsettled = scratch.store(buckets.where("groups > 1").select("bucket", case.alias("case")))
-    members = scratch.store(members.join(unsettled, "bucket").drop("bucket").distinct())
+    members = _beside(members, unsettled, "bucket").where(F.isnotnull("case"))
+    members = scratch.store(members.drop("bucket").distinct())
 
     is_outsider = F.col("group") != F.col("case.inside")
     cases = members.groupBy("case").agg(
@@ -142,7 +150,7 @@ def _outsider_tiles(spokes: DataFrame, stars: DataFrame, scratch: Scratch) -> Da
     outer, inner, own, met = map(F.col, ("outer", "inner", "own", "met"))
     own_slice = F.when(is_outsider, _slice_of(outer)).otherwise(outer + _slice_of(inner))
     slices_met = F.when(is_outsider, outer + inner).otherwise(outer)
-    members = members.join(scratch.store(cases), "case").withColumn("own", own_slice)
+    members = _beside(members, scratch.store(cases), "case").withColumn("own", own_slice)
     members = members.withColumn("met", F.explode(F.sequence(F.lit(0), slices_met - 1)))
     tile = [F.col("case.outsiders"), F.col("case.inside"), F.least(own, met), F.greatest(own, met)]
     return members.select(_placed(tile, F.col("group"), own <= met, own >= met))
@@ -173,9 +181,9 @@ def _memberships(
     """Hand each group's first row down to its nodes, and from there to their copies."""
     grouped = scratch.store(_with_group(nodes.select("node", "digest", "leader"), stars))
     leaders = scratch.store(grouped.groupBy("group").agg(F.min("leader").alias("leader")))
-    by_digest = grouped.select("digest", "group").join(leaders, "group")
+    by_digest = _beside(grouped.select("digest", "group"), leaders, "group").drop("group")
     leader = F.coalesce("leader", "row")
-    return sketches.join(by_digest, "digest", "left").select(
+    return _beside(sketches.drop("bands"), scratch.store(by_digest), "digest").select(
         "row.address",
         "size",
         leader["id"].alias("component_id"),
