@@ -41,6 +41,23 @@ def test_recall_over_many_blocks_and_batches(spark, data_dir):
     assert_recall(found, vectors, range(30))
 
 
+def test_neither_batches_nor_single_precision_input_change_the_result(spark, data_dir):
+    singles = read_table(spark, data_dir("sf0.01"), "embeddings")
+    singles = singles.withColumn("embedding", singles["embedding"].cast("array<float>"))
+    doubles = singles.withColumn("embedding", singles["embedding"].cast("array<double>"))
+    many = CollisionCounting(batch_queries=7)
+    assert rows(nearest_neighbours(singles, singles.where("vec_id < 30"))) == rows(
+        nearest_neighbours(doubles, doubles.where("vec_id < 30"), 5, many)
+    )
+
+
+def test_vectors_are_sent_to_no_more_batches_than_memory_and_idle_cores_call_for():
+    batches = CollisionCounting().batches
+    assert batches(queries=0, blocks=1, cores=8) == batches(queries=200, blocks=1, cores=8) == 1
+    assert batches(queries=5000, blocks=2, cores=8) == 4
+    assert batches(queries=20_000, blocks=62, cores=8) == 2
+
+
 def test_only_the_queries_own_cluster_is_verified():
     class Watched(np.ndarray):
         verified = 0

@@ -6,7 +6,8 @@ in. Widening the windows stands in for hashing again at a larger radius. Only ve
 collisions are verified, and the search ends once the radius covers the k-th nearest of them.
 
 Vectors are indexed in blocks and queries asked in batches, so a task's memory is bounded whatever
-the table holds. Every batch meets every block, and each meeting returns k rows per query.
+the table holds. Every batch meets every block, and each meeting returns k rows per query. A vector
+is sent once for each batch, so batches are as few as memory and the number of cores allow.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ _PAGES = 256
 _ARRAYS_AT_A_TIME = 16
 _LEADERS_PER_NEIGHBOUR = 6
 
+# Fewer queries than this do not repay sending a block to one more core and indexing it there.
+_QUERIES_PER_CORE = 256
+
 _FOUND = {"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}
 
 
@@ -35,7 +39,8 @@ class CollisionCounting:
 
     At radius R, a distance between unit vectors, a window reaches `window` times R to each side.
     R starts at `first_radius` and grows by at most the factor `growth`. A vector within R falls
-    short of the collision threshold with a chance of about `miss_rate`.
+    short of the collision threshold with a chance of about `miss_rate`. A task holds about
+    `block_rows` vectors and at most about `batch_queries` queries; the latter changes no result.
     """
 
     projections: int = 128
@@ -44,7 +49,7 @@ class CollisionCounting:
     growth: float = 4.0
     miss_rate: float = 0.02
     block_rows: int = 16_384
-    batch_queries: int = 256
+    batch_queries: int = 16_384
     seed: int = 0
 
     def __post_init__(self):
@@ -60,6 +65,11 @@ class CollisionCounting:
         deviation = sqrt(self.projections * chance * (1 - chance))
         return floor(self.projections * chance + normal.inv_cdf(self.miss_rate) * deviation)
 
+    def batches(self, queries: int, blocks: int, cores: int) -> int:
+        """Give the fewest batches that fit a task each and leave no core idle needlessly."""
+        to_fill_cores = min(ceil(cores / blocks), ceil(queries / _QUERIES_PER_CORE))
+        return max(ceil(queries / self.batch_queries), to_fill_cores, 1)
+
 
 class BlockIndex:
     """The sorted projections of one block of vectors."""
@@ -148,7 +158,8 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     blocks = max(ceil(vectors.count() / settings.block_rows), 1)
-    batches = max(ceil(queries.count() / settings.batch_queries), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    batches = settings.batches(queries.count(), blocks, cores)
     indexed = _usable(vectors, id_column, vector_column).withColumn("block", _dealt(blocks))
     asked = _usable(queries, id_column, vector_column).withColumn("batch", _dealt(batches))
 
@@ -174,9 +185,10 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Keep each distinct id and vector that has a direction."""
-    vector = column(vector_column).cast("array<double>").alias("vector")
-    rows = rows.select(column(id_column).cast("bigint").alias("id"), vector)
+    """Keep each distinct id and vector that has a direction. Floats are widened only in a task."""
+    is_single = rows.select(column(vector_column)).dtypes[0][1] == "array<float>"
+    vector = column(vector_column).cast("array<float>" if is_single else "array<double>")
+    rows = rows.select(column(id_column).cast("bigint").alias("id"), vector.alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     rows = rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
     return rows.distinct().withColumn("length", F.size("vector"))
@@ -192,7 +204,7 @@ def _each_of(parts: int) -> Column:
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     """Stack vectors, each scaled by a power of two, which spares cosines overflow and rounding."""
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1)
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(rows.num_rows, -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
