@@ -13,8 +13,9 @@ from tradeloom.llm.language import fit_language_profiles, keep_known_languages
 from tradeloom.llm.near_duplicates import drop_near_duplicates
 from tradeloom.llm.pii import redact_personal_data
 from tradeloom.llm.queries import production_mix, read_table
-from tradeloom.llm.scratch import keep, temporary_tables
+from tradeloom.llm.scratch import Scratch, temporary_tables
 from tradeloom.llm.text import whole_text
+from tradeloom.sources.storage import scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,10 +75,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's `documents`, each from the Parquet files of the one before."""
-    docs = read_table(spark, sf_dir)
-    with temporary_tables(spark) as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        _, last_stage = STAGES[-1]
-        return keep(last_stage(spark, docs, sf_dir))
+    """Run all stages on the folder's `documents`, each from the Parquet files of the one before.
+
+    A stage's working tables are freed as soon as its output is written. Only the last output stays.
+    """
+    docs, result = read_table(spark, sf_dir), Scratch(spark)
+    with temporary_tables(spark) as between:
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            place = result if number == len(STAGES) else between
+            with scratch_scope(spark):
+                docs = place.store(stage(spark, docs, sf_dir))
+    return docs
