@@ -16,6 +16,7 @@ from tests.llm.corpus import (
 )
 from tradeloom.llm.bpe import ByteLevelBpe
 from tradeloom.llm.queries import read_table
+from tradeloom.sources.storage import list_folder, scratch_scope
 
 PLANTED = [
     (100, prose(100, 200), "en", "s0"),
@@ -85,9 +86,14 @@ def test_every_document_of_the_mix_is_tokenized(outputs):
     assert all(r["round_trips"] and r["n_tokens"] == len(r["token_ids"]) for r in outputs["bpe"])
 
 
-def test_a_whole_run_equals_its_stages(spark, folder, outputs):
-    whole = records(corpus_pipeline.run(spark, folder))
-    assert sorted(map(str, whole)) == sorted(map(str, outputs["bpe"]))
+def test_a_whole_run_equals_its_stages_and_leaves_only_its_result(spark, folder, outputs):
+    # The scope is this test's own folder, in which no other application's tables can appear.
+    with scratch_scope(spark):
+        whole = corpus_pipeline.run(spark, folder)
+        assert sorted(map(str, records(whole))) == sorted(map(str, outputs["bpe"]))
+        scope, result, table, _ = whole.inputFiles()[0].rsplit("/", 3)
+        assert list_folder(spark, scope) == [result]
+        assert list_folder(spark, f"{scope}/{result}") == [table]
 
 
 def test_every_stage_takes_raw_odd_rows(spark, odd_docs):

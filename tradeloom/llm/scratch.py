@@ -14,7 +14,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 class Scratch:
-    """A place for tables. Without a folder, they last as long as the application."""
+    """A place for tables. Without a folder, they last as long as a `scratch_folder`."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -48,5 +48,5 @@ def temporary_tables(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Store a result for as long as the application runs."""
+    """Store a result until the enclosing `scratch_scope` ends, or else the application."""
     return Scratch(df.sparkSession).store(df)
