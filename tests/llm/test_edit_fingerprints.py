@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     brute_force_groups,
     prose,
     records,
+    with_words_changed,
 )
 from tradeloom.llm.edit_fingerprints import (
     EditLinks,
@@ -38,6 +39,20 @@ def levenshtein(first, second):
     return row[-1]
 
 
+def long_levenshtein(first, second):
+    """Fill the same full table a row at a time, which is fast enough for long texts."""
+    points = np.array([*map(ord, second)])
+    row = places = np.arange(len(second) + 1)
+    for index, own in enumerate(first, start=1):
+        row = np.append(index, np.minimum(row[:-1] + (points != ord(own)), row[1:] + 1))
+        row = np.minimum.accumulate(row - places) + places
+    return row[-1]
+
+
+def within_a_tenth(first, second):
+    return long_levenshtein(first, second) <= max(len(first), len(second)) // 10
+
+
 def with_edits(text, count, seed):
     """Corrupt a text on purpose, by inserting, deleting or replacing so many characters."""
     chance = random.Random(seed)
@@ -65,6 +80,31 @@ def test_edit_distance_equals_the_full_table(first, second, limit):
     assert edit_distance(first, second, limit) == (exact if exact <= limit else None)
 
 
+@pytest.mark.parametrize("words, every", [(60, 20), (400, 15), (400, 4), (2500, 13)])
+def test_word_edited_copies_link_up_to_a_tenth_of_their_length(words, every):
+    # The copy is corrupted on purpose, with words made up for the test.
+    text = prose(words, words)
+    copy = with_words_changed(text, range(0, words, every))
+    exact = int(long_levenshtein(text, copy))
+    assert EditLinks().distance(text, copy) == (exact if exact <= len(text) // 10 else None)
+    assert [edit_distance(copy, text, exact - less) for less in (0, 1)] == [exact, None]
+
+
+def test_a_moved_passage_is_followed_along_the_outermost_diagonal():
+    text = prose(1, 1000)
+    moved = text[700:] + text[:700]
+    exact = int(long_levenshtein(text, moved))
+    for pair in ((text, moved), (moved, text)):
+        assert [edit_distance(*pair, exact - less) for less in (0, 1)] == [exact, None]
+
+
+def test_the_bounds_of_the_matcher_lose_no_link():
+    texts = [with_edits(prose(1, 50), count, count) for count in range(60)]
+    found = EditLinks().matcher(texts)(0, np.arange(len(texts)))
+    assert found.tolist() == [within_a_tenth(texts[0], each) for each in texts]
+    assert 30 < found.sum() < len(texts)
+
+
 def test_samples_estimate_the_hamming_distance_of_the_embeddings():
     text = prose(1, 400)
     for other in (with_edits(text, 6, 0), text[:1400] + prose(2, 200), text[:700], prose(3, 400)):
@@ -117,7 +157,7 @@ def test_groups_equal_brute_force_on_odd_rows_and_lightly_edited_copies(odd_docs
         found, brute_force_groups(texts, lambda *two: EditLinks().distance(*two) is not None)
     )
     component = {row["doc_id"]: row["component_id"] for row in found}
-    assert [component[key] for key in (106, 123, 130, 131)] == [100, 105, 130, 44]
+    assert [component[key] for key in (106, 123, 130, 131)] == [100, 105, 100, 44]
 
 
 def test_an_empty_table_has_no_groups(no_docs):

@@ -35,6 +35,13 @@ _CHUNK = 1 << 14
 # A sample moves about ln(n) times in a walk of n steps, so this many outlast any text.
 _MOVES = 64
 
+# The table of distances is filled so many columns at a time, at first for this many edits only.
+_COLUMNS = 128
+_FIRST_TRY = 1024
+
+# Pairs of neighbouring characters are counted in 2 ** _PAIR_BITS bins.
+_PAIR_BITS = 10
+
 
 class RandomWalk:
     """The shared coins and sampling steps, which the same seed makes alike in every task."""
@@ -81,34 +88,72 @@ def _code_points(text: str) -> np.ndarray:
 def edit_distance(first: str, second: str, limit: int) -> int | None:
     """Give the Levenshtein distance in code points, or None if it is above `limit`.
 
-    For each number of edits, only the furthest place reached on each diagonal is kept.
+    The search widens until it reaches `limit`, so long texts that differ little stay cheap.
     """
-    a, b = _code_points(first), _code_points(second)
-    if abs(len(a) - len(b)) > limit:
+    short, long = sorted(map(_code_points, (first, second)), key=len)
+    if len(long) - len(short) > limit:
         return None
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        before, reached = reached, {}
-        for shift in range(max(-edits, -len(a)), min(edits, len(b)) + 1):
-            options = ((shift, 1), (shift + 1, 1), (shift - 1, 0))
-            end = min(len(a), len(b) - shift)
-            row = min(max(before[each] + gain for each, gain in options if each in before), end)
-            differs = np.append(a[row:end] != b[row + shift : end + shift], True)
-            reached[shift] = row + int(differs.argmax())
-        if reached.get(len(b) - len(a)) == len(a):
-            return edits
-    return None
+    for _end in ("front", "back"):
+        shared = np.append(short != long[: len(short)], True).argmax()
+        short, long = short[shared:][::-1].copy(), long[shared:][::-1].copy()
+    tried = min(len(long) - len(short) + _FIRST_TRY, limit)
+    while (distance := _distance_within(short, long, tried)) is None and tried < limit:
+        tried = min(4 * tried, limit)
+    return distance
+
+
+def _distance_within(short: np.ndarray, long: np.ndarray, limit: int) -> int | None:
+    """Fill the diagonals that `limit` edits can use, bit-parallel (Myers, 1999; Hyyrö, 2003).
+
+    A column is held from row `top` to row `bottom`, as its first value and two sets of bits that
+    tell where it rises and falls. Values never fall along the diagonal that ends in the result.
+    """
+    distance = surplus = len(long) - len(short)
+    slack = (limit - surplus) // 2
+    top = bottom = first_value = rises = falls = 0
+
+    def value_at(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return first_value + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(short), _COLUMNS):
+        end = min(start + _COLUMNS, len(short))
+        dropped = max(start - slack, 0) - top
+        first_value, top = value_at(top + dropped), top + dropped
+        known, bottom = bottom - top, min(end + surplus + slack, len(long))
+        rows = (1 << (bottom - top)) - 1
+        rises, falls = (rises >> dropped) | (rows >> known << known), falls >> dropped
+
+        columns = short[start:end].tolist()
+        points = [*set(columns)]
+        equal = np.packbits(np.uint32(points)[:, None] == long[top:bottom], 1, "little")
+        places = {point: int.from_bytes(bits, "little") for point, bits in zip(points, equal)}
+        for point in columns:
+            level = places[point] | falls
+            level |= ((level & rises) + rises) ^ rises
+            grows = (falls | (rows ^ (level | rises))) << 1 | 1
+            rises = ((level & rises) << 1 | (rows ^ (level | grows))) & rows
+            falls = level & grows & rows
+        first_value += end - start
+        if (distance := value_at(end + surplus)) > limit:
+            return None
+    return distance
+
+
+def _pair_counts(text: str) -> np.ndarray:
+    points, factor = _code_points(text), np.uint32(_PLACE_FACTOR)
+    bins = (points[:-1] * factor + points[1:]) * factor >> np.uint32(32 - _PAIR_BITS)
+    return np.bincount(bins, minlength=1 << _PAIR_BITS).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class EditLinks:
-    """Links texts at most `max_edits` apart, and at most `max_share` of the longer one's length.
+    """Links texts whose edit distance is at most `max_share` of the longer one's length.
 
     A single walk may stay out of step for long after an edit, so texts are candidates if any of
     several `walks` gives them a band in common.
     """
 
-    max_edits: int = 16
     max_share: float = 0.1
     walks: int = 3
     seed: int = 0
@@ -117,18 +162,29 @@ class EditLinks:
         """Give the edit distance of two texts if it links them, and else None."""
         if first is None or second is None:
             return None
-        allowed = int(self.max_share * max(len(first), len(second)))
-        return edit_distance(first, second, min(self.max_edits, allowed))
+        return edit_distance(first, second, int(self.max_share * max(len(first), len(second))))
 
     def sketcher(self) -> Callable[[str], Sketch]:
         """Give a function from a text to its length, a digest and its band keys."""
         return partial(_sketch, [RandomWalk(self.seed + each) for each in range(self.walks)])
 
     def matcher(self, texts: list[str]) -> Matcher:
-        """Prepare to compare any of these texts with others."""
+        """Prepare to compare any of these texts with others.
+
+        Two bounds that cannot lose a link spare most comparisons: an edit changes the length by at
+        most one, and the length and the counts of character pairs together by at most four.
+        """
+        lengths, counts = np.array([*map(len, texts)]), np.array([*map(_pair_counts, texts)])
 
         def matches(row: int, others: np.ndarray) -> np.ndarray:
-            return np.array([self.distance(texts[row], texts[each]) is not None for each in others])
+            allowed = (self.max_share * np.maximum(lengths[others], lengths[row])).astype(np.int64)
+            surplus = np.abs(lengths[others] - lengths[row])
+            near = surplus <= allowed
+            changed = np.abs(counts[others[near]] - counts[row]).sum(axis=1)
+            near[np.flatnonzero(near)] = changed + surplus[near] <= 4 * allowed[near]
+            distances = [self.distance(texts[row], texts[each]) for each in others[near]]
+            near[np.flatnonzero(near)] = [each is not None for each in distances]
+            return near
 
         return matches
 

@@ -126,7 +126,7 @@ def embedding_neighbours(
 
 
 def edit_distance_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents that are a few character edits apart, and keep each group's first."""
+    """Group the documents that differ in at most a tenth of their characters; keep each first."""
     grouped = group_by_edit_distance(read_table(spark, input_dir))
     return grouped.select("doc_id", "component_id", "kept")
 
