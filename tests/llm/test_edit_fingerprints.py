@@ -50,7 +50,8 @@ def long_levenshtein(first, second):
 
 
 def within_a_tenth(first, second):
-    return long_levenshtein(first, second) <= max(len(first), len(second)) // 10
+    allowed = max(len(first), len(second)) // 10
+    return abs(len(first) - len(second)) <= allowed and long_levenshtein(first, second) <= allowed
 
 
 def with_edits(text, count, seed):
@@ -139,7 +140,7 @@ def test_likeness_and_verification_as_columns(table):
         "*", fingerprint_of("a").alias("first"), fingerprint_of("b").alias("second")
     )
     both, texts = (F.col("first"), F.col("second")), (F.col("a"), F.col("b"))
-    figures = {"near": likeness(*both), "edits": verified_edits(both, texts)}
+    figures = {"near": likeness(*both), "edits": verified_edits(texts)}
     found = records(prints.withColumns(figures))
     assert [row["near"] for row in found] == [agreement(a or "", b or "") for a, b in pairs]
     assert [row["edits"] for row in found] == [0, 2, None, None, None]
@@ -160,5 +161,30 @@ def test_groups_equal_brute_force_on_odd_rows_and_lightly_edited_copies(odd_docs
     assert [component[key] for key in (106, 123, 130, 131)] == [100, 105, 100, 44]
 
 
+def test_word_edited_copies_of_any_length_are_all_found(documents, table):
+    # The copies are corrupted on purpose, with words made up for the test.
+    cases = [(words, every) for words in (40, 150, 400, 900) for every in (5, 11, 16)]
+    pairs = [
+        (prose(seed, words), with_words_changed(prose(seed, words), range(1, words, every)))
+        for seed, (words, every) in enumerate(cases)
+    ]
+    exact = [long_levenshtein(*pair) if within_a_tenth(*pair) else None for pair in pairs]
+    assert [each is not None for each in exact] == [every > 5 for _, every in cases]
+    edits = verified_edits((F.col("a"), F.col("b")))
+    assert [each for (each,) in table("a string, b string", pairs).select(edits).collect()] == exact
+
+    texts = [text for pair in pairs for text in pair]
+    found = records(group_by_edit_distance(documents([*enumerate(texts)])))
+    assert_groups(found, brute_force_groups([row["text"] for row in found], within_a_tenth))
+
+
+@pytest.mark.parametrize("words", [10, 100, 1000, 10_000])
+def test_scattered_edits_leave_a_band_in_common_at_any_length(words):
+    sketch = EditLinks().sketcher()
+    for seed in range(10):
+        text = prose(seed, words)
+        assert set(sketch(text)[2]) & set(sketch(with_edits(text, len(text) // 20, seed))[2])
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert records(group_by_edit_distance(no_docs)) == []

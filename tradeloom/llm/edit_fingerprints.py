@@ -3,8 +3,11 @@
 A walk writes down the character that it stands on, and a coin that depends on the step and on that
 character decides whether it moves on. All texts share the coins, so walks over similar texts fall
 back into step soon after each edit, and what they write differs in few places. A fingerprint
-samples eight bits of that embedding at each of 128 steps, spread over the whole walk. Bands of
-these samples find candidates, whose edit distance is then verified.
+samples eight bits of that embedding at each of 128 steps, spread over the whole walk.
+
+After many edits a walk seldom regains its step. To find candidates in a corpus, it is therefore
+restarted at anchors that a text's content chooses. Bands of these short walks agree with a chance
+that follows the share of edits, not their number. The candidates' edit distance is then verified.
 """
 
 from bisect import bisect_left
@@ -28,6 +31,7 @@ BAND_SAMPLES = 8
 # The coins lie on a circular tape, which every code point reads from a place of its own.
 _TAPE = 1 << 21
 _PLACE_FACTOR = 0x9E3779B1
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # So many code points are walked at a time, which takes far less than one turn of the tape.
 _CHUNK = 1 << 14
@@ -35,6 +39,15 @@ _CHUNK = 1 << 14
 # A sample moves about ln(n) times in a walk of n steps, so this many outlast any text.
 _MOVES = 64
 
+# An anchor is a run of at least so many characters, after which the walk takes so many steps. A
+# band joins several anchors, so that a common phrase alone does not make two texts candidates.
+ANCHOR_WIDTH = 5
+ANCHOR_STEPS = 4
+BAND_ANCHORS = 3
+
+# Shorter texts have so few anchors that a few edits can spoil all, so they are also walked whole.
+SHORT_TEXT = 256
+
 # The table of distances is filled so many columns at a time, at first for this many edits only.
 _COLUMNS = 128
 _FIRST_TRY = 1024
@@ -80,6 +93,28 @@ class RandomWalk:
             taken += ends[-1]
         return ((sampled * self._mixers).sum(axis=0) >> np.uint64(56)).astype(np.uint8).tobytes()
 
+    def anchored(self, text: str, marks: np.ndarray, width: int) -> np.ndarray:
+        """Give for each mark a hash of its anchor and of what a walk restarted there writes.
+
+        A mark's anchor is the first run of `width` characters with the next hash on a circle.
+        Texts that share this run choose it alike, however far edits have shifted it.
+        """
+        padding = np.zeros(width + ANCHOR_STEPS, np.uint64)
+        points, runs = np.append(_code_points(text), padding), np.zeros(len(text), np.uint64)
+        for offset in range(width):
+            runs = (runs + points[offset : offset + len(text)]) * _HASH_FACTOR
+        runs = (runs ^ runs >> 32) * _HASH_FACTOR >> 32
+        circle = np.sort(runs << 32 | np.arange(len(text), dtype=np.uint64))
+        anchors = circle.take(circle.searchsorted(marks << 32), mode="wrap")
+
+        stays = np.frombuffer(self._stays, np.uint8)
+        hashes, at = anchors >> 32, (anchors & 0xFFFFFFFF).astype(np.int64) + width
+        for step in range(ANCHOR_STEPS):
+            written = points[at]
+            hashes = (hashes + written) * _HASH_FACTOR
+            at += stays[(written * _PLACE_FACTOR + marks + step) & (_TAPE - 1)] == 1
+        return hashes
+
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -150,13 +185,14 @@ def _pair_counts(text: str) -> np.ndarray:
 class EditLinks:
     """Links texts whose edit distance is at most `max_share` of the longer one's length.
 
-    A single walk may stay out of step for long after an edit, so texts are candidates if any of
-    several `walks` gives them a band in common.
+    Texts are candidates if they share any of so many `bands` of anchored walks, or, if they are
+    short, a band of any of several `walks` over the whole text.
     """
 
     max_share: float = 0.1
     walks: int = 3
     seed: int = 0
+    bands: int = 128
 
     def distance(self, first: str | None, second: str | None) -> int | None:
         """Give the edit distance of two texts if it links them, and else None."""
@@ -166,7 +202,10 @@ class EditLinks:
 
     def sketcher(self) -> Callable[[str], Sketch]:
         """Give a function from a text to its length, a digest and its band keys."""
-        return partial(_sketch, [RandomWalk(self.seed + each) for each in range(self.walks)])
+        walks = [RandomWalk(self.seed + each) for each in range(self.walks)]
+        random = np.random.RandomState(self.seed)
+        marks = random.randint(1 << 32, size=(self.bands, BAND_ANCHORS), dtype=np.uint64)
+        return partial(_sketch, walks, marks)
 
     def matcher(self, texts: list[str]) -> Matcher:
         """Prepare to compare any of these texts with others.
@@ -189,12 +228,21 @@ class EditLinks:
         return matches
 
 
-def _sketch(walks: list[RandomWalk], text: str) -> Sketch:
+def _sketch(walks: list[RandomWalk], marks: np.ndarray, text: str) -> Sketch:
     if not text:
         return 0, None, []
-    samples = b"".join(walk.fingerprint(text) for walk in walks)
-    starts = range(0, len(samples), BAND_SAMPLES)
-    keys = [xxhash.xxh3_64_intdigest(samples[at : at + BAND_SAMPLES], at) >> 1 for at in starts]
+    # Each band parts the lengths into octaves at other places, so near lengths meet in most bands.
+    octaves = (np.log2(len(text)) + np.arange(len(marks)) / len(marks)).astype(np.uint64)
+    keys = []
+    for octave in range(octaves[0], octaves[-1] + 1):
+        # Longer texts need wider anchors, or too few of their runs would name one place.
+        own, width = marks[octaves == octave], max(ANCHOR_WIDTH, octave // 2)
+        bands = ((walks[0].anchored(text, own, width) + octave) * (own | 1)).sum(axis=1)
+        keys += (bands >> 1).tolist()
+    if len(text) < SHORT_TEXT:
+        samples = b"".join(walk.fingerprint(text) for walk in walks)
+        for at in range(0, len(samples), BAND_SAMPLES):
+            keys.append(xxhash.xxh3_64_intdigest(samples[at : at + BAND_SAMPLES], at) >> 1)
     return len(text), xxhash.xxh3_128_digest(text.encode()), keys
 
 
@@ -219,13 +267,13 @@ def likeness(first: Column, second: Column) -> Column:
     return _equal_runs(first, second, 1) / SAMPLES
 
 
-def verified_edits(
-    fingerprints: tuple[Column, Column],
-    texts: tuple[Column, Column],
-    links: EditLinks = EditLinks(),
-) -> Column:
-    """Give the edit distance of two texts that share a band and are linked, and else null."""
-    is_candidate = _equal_runs(*fingerprints, BAND_SAMPLES) > 0
+def verified_edits(texts: tuple[Column, Column], links: EditLinks = EditLinks()) -> Column:
+    """Give the edit distance of two texts if it links them, and else null.
+
+    The pair is given, so no band has to find it: every pair is verified whose lengths allow a link.
+    """
+    first, second = map(F.length, texts)
+    is_candidate = F.abs(first - second) <= links.max_share * F.greatest(first, second)
     distance = per_row(lambda: links.distance, pa.int32())
     return distance(*(F.when(is_candidate, text) for text in texts))
 
