@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -12,17 +14,42 @@ from tradeloom.llm.licenses import scan_licenses
 from tradeloom.llm.queries import document_licenses, read_table
 
 
+def normalised(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+    words = normalised(text)
     return set(zip(words, words[1:]))
 
 
+def best_windows(text, threshold):
+    """Slide every template over the whole text, with no cue words and no bounds."""
+    known = [(normalised(template.text), template.license) for template in TEMPLATES]
+    uses = Counter(word for word, _ in {(word, name) for own, name in known for word in own})
+    words, best = normalised(text), {}
+    for own, name in known:
+        fewest = min(map(uses.get, own))
+        names, b = {word for word in own if uses[word] == fewest}, set(pairwise(own))
+        for start in range(len(words) - len(own) + 1):
+            window = words[start : start + len(own)]
+            a = set(pairwise(window))
+            match = (2 * len(a & b) / (len(a) + len(b)), len(own), name, start)
+            if match[0] >= threshold and names & set(window):
+                best[start] = max(match, best.get(start, match))
+    spans = {match: set(range(start, start + match[1])) for start, match in best.items()}
+    return {(a[0], a[2]) for a in spans if not any(b > a and spans[a] & spans[b] for b in spans)}
+
+
 def brute_force(text, threshold):
     known = [(bigrams(template.text), template.license) for template in TEMPLATES]
     breaks = (r"\n[^\w\n]*\n", r"\n", r"[.!?:]\s")
     passages = map(bigrams, [text, *(part for each in breaks for part in re.split(each, text))])
     best = (max((2 * len(a & b) / (len(a) + len(b)), name) for b, name in known) for a in passages)
-    return {match for match in best if match[0] >= threshold}
+    whole = {match for match in best if match[0] >= threshold}
+    reached = {name: dice for dice, name in sorted(whole)}
+    windows = best_windows(text, threshold)
+    return whole | {(dice, name) for dice, name in windows if dice > reached.get(name, 0)}
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -57,6 +84,24 @@ def test_notices_are_told_apart_whatever_their_layout(documents):
     assert {row["text"]: (row["licenses"], row["license_terms"]) for row in found} == cases
 
 
+def test_notices_inside_longer_sentences_are_found(documents):
+    # The notices and their owners are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Inc, all rights reserved.": ["All-Rights-Reserved"],
+        f"{prose(1, 500)} released under\nthe ISC licence {prose(2, 500)}": ["ISC"],
+        "Note that this work is licensed under CC BY-NC-SA 4.0 for now": ["CC-BY-NC-SA-4.0"],
+        "Code released under the MIT License and art licensed under CC0 1.0": ["CC0-1.0", "MIT"],
+        "We agree that this work is licensed under the terms of our contract": [],
+    }
+    found = records(scan_licenses(documents([*enumerate(cases)])))
+    assert {row["text"]: row["licenses"] for row in found} == cases
+    for row in found:
+        assert row["license_dice"] == (1 if row["licenses"] else None)
+        matches = [(match["dice"], match["license"]) for match in row["license_matches"]]
+        assert matches == sorted(brute_force(row["text"], 0.8), reverse=True)
+
+
 def test_sample_notices_are_all_found_without_python_or_a_shuffle(spark, data_dir):
     notices = {
         "All-Rights-Reserved": "All rights reserved.",

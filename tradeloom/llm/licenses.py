@@ -2,10 +2,12 @@
 
 The scan is one projection, with no shuffle. Two bounds, neither of which can lose a match, keep it
 cheap: a text needs one of a few cue words to be looked at closely, and a passage is compared only
-with the templates whose size is near enough to its own.
+with the templates whose size is near enough to its own. A notice inside a longer sentence is found
+by template-sized windows of words around the cue words.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,12 @@ def scan_licenses(
 
     The whole text and each of its paragraphs, lines and sentences is lower-cased and reduced to
     its runs of letters and digits. It matches the template with which its distinct word bigrams
-    have the highest Dice coefficient, if that reaches `threshold`. The columns are:
+    have the highest Dice coefficient, if that reaches `threshold`.
+
+    Every window of as many words as a template is compared with it too. A window may end before the
+    licence is named, so it must hold one of the template's words that the fewest licences share. It
+    counts unless a better window overlaps it, or a passage matches its licence at least as well.
+    Its `passage` is its normalised words. The columns are:
 
     - `license_matches`: `dice`, `license`, `terms` and `passage` of each match, the best first;
     - `licenses`: the distinct licences, sorted;
@@ -54,15 +61,18 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     known = _prepare(docs.sparkSession, templates)
-    cues = _literal(sorted({cue for each in known for cue in _cue_words(each.bigrams, threshold)}))
-    catalogue = F.array([_literal_template(each) for each in known])
+    cue_words = sorted({cue for each in known for cue in _cue_words(each.bigrams, threshold)})
+    cues = _literal(cue_words)
+    uses = Counter(word for word, _ in {(w, each.license) for each in known for w in each.words})
+    catalogue = F.array([_literal_template(each, uses) for each in known])
+    known_bigrams = _literal(sorted({bigram for each in known for bigram in each.bigrams}))
 
     def has_cue(text: Column) -> Column:
         return F.arrays_overlap(_words(text), cues)
 
     carried, text = Carried(docs, without=_FINDINGS), F.col("text")
     passages = F.concat(F.array(text), *(F.split(text, each) for each in PASSAGE_BREAKS))
-    cued = F.when(has_cue(text), F.filter(F.array_distinct(passages), has_cue)).otherwise(F.array())
+    cued = F.filter(F.array_distinct(passages), has_cue)
     passages = F.array_distinct(F.transform(cued, lambda each: F.btrim(each, F.lit(" .\r\n"))))
     passages = F.zip_with(
         passages,
@@ -70,7 +80,14 @@ def scan_licenses(
         lambda passage, bigrams: F.struct(passage.alias("text"), bigrams.alias("bigrams")),
     )
     best = F.transform(passages, lambda passage: _best_match(passage, catalogue, threshold))
-    matches = F.sort_array(F.filter(best, lambda match: match["dice"] >= threshold), asc=False)
+    whole = F.filter(best, lambda match: match["dice"] >= threshold)
+
+    def windows_in(words: Column) -> Column:
+        possible = _possible_templates(words, catalogue, known_bigrams, threshold)
+        return _once(possible, lambda each: _window_matches(words, each, cue_words, threshold))
+
+    matches = _once(whole, lambda found: _with_windows(found, _once(_words(text), windows_in)))
+    matches = F.when(has_cue(text), F.sort_array(matches, asc=False)).otherwise(F.array())
 
     scanned = docs.select(*carried.hidden(), whole_text(text_column).alias("text"))
     # Nothing is inlined through a generator, so the matches are found once for all five columns.
@@ -121,11 +138,94 @@ def _best_match(passage: Column, catalogue: Column, threshold: float) -> Column:
     return F.array_max(F.transform(F.filter(catalogue, is_candidate), compare))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _possible_templates(
+    words: Column, catalogue: Column, known_bigrams: Column, threshold: float
+) -> Column:
+    """Keep the templates of which the whole text holds enough bigrams for a window to match."""
+
+    def is_possible(template: Column, held: Column) -> Column:
+        shared = F.size(F.array_intersect(template["bigrams"], held))
+        return 2 * shared / (shared + F.size(template["bigrams"])) >= threshold
+
+    return _once(
+        F.array_intersect(_bigrams(words), known_bigrams),
+        lambda held: F.filter(catalogue, lambda each: (F.size(held) > 0) & is_possible(each, held)),
+    )
+
+
+def _window_matches(
+    words: Column, templates: Column, cues: Sequence[str], threshold: float
+) -> Column:
+    """Take the best window from each start near a cue word, and of overlapping ones the best."""
+    longest = F.array_max(templates["size"])
+
+    def starts_for(word: Column, index: Column) -> Column:
+        first = F.greatest(index + 2 - longest, F.lit(1))
+        return F.when(word.isin(cues), F.sequence(first, index + 1))
+
+    def compare(start: Column, template: Column) -> Column:
+        window, known = F.slice(words, start, template["size"]), template["bigrams"]
+        dice = _once(
+            _bigrams(window),
+            lambda own: 2 * F.size(F.array_intersect(own, known)) / (F.size(own) + F.size(known)),
+        )
+        match = F.struct(
+            dice.alias("dice"),
+            *(template[name].alias(name) for name in ("size", "license", "terms")),
+            start.alias("start"),
+        )
+        fits = start + template["size"] <= F.size(words) + 1
+        return F.when(fits & F.arrays_overlap(window, template["names"]), match)
+
+    def best_from(start: Column) -> Column:
+        return F.array_max(F.transform(templates, lambda template: compare(start, template)))
+
+    def as_match(window: Column) -> Column:
+        passage = F.array_join(F.slice(words, window["start"], window["size"]), " ")
+        fields = (window[name].alias(name) for name in ("dice", "license", "terms"))
+        return F.struct(*fields, passage.alias("passage"))
+
+    starts = F.array_distinct(F.flatten(F.array_compact(F.transform(words, starts_for))))
+    windows = F.filter(F.transform(starts, best_from), lambda each: each["dice"] >= threshold)
+    matches = F.transform(_once(windows, lambda each: _unbeaten(each, longest)), as_match)
+    return F.when(F.size(templates) > 0, matches).otherwise(F.array())
+
+
+def _unbeaten(windows: Column, longest: Column) -> Column:
+    """Drop the windows that a better one overlaps. Their starts rise, so rivals stand close by."""
+
+    def beats(rival: Column, own: Column) -> Column:
+        gap = rival["start"] - own["start"]
+        return (rival > own) & (gap < own["size"]) & (-gap < rival["size"])
+
+    def stands(own: Column, index: Column) -> Column:
+        near = F.sequence(F.greatest(index - longest, F.lit(0)), index + longest)
+        rivals = F.array_compact(F.transform(near, lambda at: F.get(windows, at)))
+        return ~F.exists(rivals, lambda rival: beats(rival, own))
+
+    return F.filter(windows, stands)
+
+
+def _with_windows(matches: Column, windows: Column) -> Column:
+    """Add the windows whose licence no whole passage matches as well."""
+
+    def is_new(own: Column) -> Column:
+        alike = F.filter(matches, lambda match: match["license"] == own["license"])
+        return F.forall(alike, lambda match: match["dice"] < own["dice"])
+
+    return F.concat(matches, F.filter(F.array_distinct(windows), is_new))
+
+
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
     """Normalise the templates with the very expressions that normalise the texts."""
     schema = StructType.fromDDL("license string, terms string, text string")
     table = literal_table(spark, templates, schema).withColumn("words", _words(F.col("text")))
-    known = table.select("license", "terms", _bigrams(F.col("words")).alias("bigrams")).collect()
+    known = table.drop("text").withColumn("bigrams", _bigrams(F.col("words"))).collect()
     if not known or not all(each.bigrams and each.terms in TERMS for each in known):
         raise ValueError(f"give templates of at least two words, with terms among {TERMS}")
     return known
@@ -146,9 +246,13 @@ def _literal(strings: Sequence[str]) -> Column:
     return F.split(F.lit(",".join(strings)), ",")
 
 
-def _literal_template(template: Row) -> Column:
+def _literal_template(template: Row, uses: Counter[str]) -> Column:
+    """Describe a template, given how many licences use each word."""
+    fewest = min(uses[word] for word in template.words)
     return F.struct(
         F.lit(template.license).alias("license"),
         F.lit(template.terms).alias("terms"),
         _literal(template.bigrams).alias("bigrams"),
+        F.lit(len(template.words)).alias("size"),
+        _literal(sorted({word for word in template.words if uses[word] == fewest})).alias("names"),
     )
