@@ -106,6 +106,36 @@ def test_the_bounds_of_the_matcher_lose_no_link():
     assert 30 < found.sum() < len(texts)
 
 
+@pytest.mark.parametrize("base", [prose(1, 50), "ab" * 270], ids=["prose", "repetitive"])
+def test_outlines_lose_no_link(base):
+    texts = [*(with_edits(base, count, count) for count in range(70)), "😀"]
+    screen = EditLinks().similarity().screen
+    passed = screen.matcher([*map(screen.outline, texts)])(0, np.arange(len(texts)))
+    linked = np.array([within_a_tenth(base, each) for each in texts])
+    assert passed[linked].all()
+    assert 30 < linked.sum() <= passed.sum() < len(texts)
+
+
+def test_texts_that_share_bands_by_chance_are_not_sent_to_be_verified(spark, documents):
+    received = spark.sparkContext.accumulator(0)
+
+    class CrowdedLinks(EditLinks):
+        def sketcher(self):
+            return lambda text: (len(text), text.encode(), [*set(map(ord, text[:6]))])
+
+        def matcher(self, texts):
+            received.add(len(texts))
+            return EditLinks().matcher(texts)
+
+    # Random letters, made up for the test: all as long as each other, and none alike.
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abcdefghijklmnopqrst", k=300)) for _ in range(80)]
+    docs = documents([*enumerate([*texts, texts[7][:-9]])])
+    found = records(group_by_edit_distance(docs, CrowdedLinks()))
+    assert {row["doc_id"]: row["component_id"] for row in found if not row["kept"]} == {80: 7}
+    assert 2 <= received.value <= 12
+
+
 def test_samples_estimate_the_hamming_distance_of_the_embeddings():
     text = prose(1, 400)
     for other in (with_edits(text, 6, 0), text[:1400] + prose(2, 200), text[:700], prose(3, 400)):

@@ -10,6 +10,7 @@ restarted at anchors that a text's content chooses. Bands of these short walks a
 that follows the share of edits, not their number. The candidates' edit distance is then verified.
 """
 
+import zlib
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.linking import Matcher, Similarity, Sketch, find_groups
+from tradeloom.llm.linking import Matcher, Screen, Similarity, Sketch, find_groups
 from tradeloom.llm.rows import Addressed
 from tradeloom.llm.text import per_row, whole_text
 
@@ -181,6 +182,13 @@ def _pair_counts(text: str) -> np.ndarray:
     return np.bincount(bins, minlength=1 << _PAIR_BITS).astype(np.int32)
 
 
+def _outline(text: str) -> bytes:
+    """Pack a text's length and pair counts. Counts stop at 255, which never widens a difference."""
+    packer = zlib.compressobj(wbits=-9, memLevel=5, strategy=zlib.Z_RLE)
+    counts = np.minimum(_pair_counts(text), 255).astype(np.uint8)
+    return len(text).to_bytes(4) + packer.compress(counts) + packer.flush()
+
+
 @dataclass(frozen=True)
 class EditLinks:
     """Links texts whose edit distance is at most `max_share` of the longer one's length.
@@ -208,24 +216,44 @@ class EditLinks:
         return partial(_sketch, walks, marks)
 
     def matcher(self, texts: list[str]) -> Matcher:
-        """Prepare to compare any of these texts with others.
-
-        Two bounds that cannot lose a link spare most comparisons: an edit changes the length by at
-        most one, and the length and the counts of character pairs together by at most four.
-        """
+        """Prepare to compare any of these texts with others."""
         lengths, counts = np.array([*map(len, texts)]), np.array([*map(_pair_counts, texts)])
+        may_match = self._bounds(lengths, counts)
 
         def matches(row: int, others: np.ndarray) -> np.ndarray:
+            near = may_match(row, others)
+            distances = [self.distance(texts[row], texts[each]) for each in others[near]]
+            near[np.flatnonzero(near)] = [each is not None for each in distances]
+            return near
+
+        return matches
+
+    def similarity(self) -> Similarity:
+        """Describe this measure to `linking`."""
+        screen = Screen(_outline, self._outline_matcher)
+        return Similarity(self.sketcher, self.matcher, 1 - self.max_share, screen)
+
+    def _outline_matcher(self, outlines: list[bytes]) -> Matcher:
+        lengths = np.array([int.from_bytes(each[:4]) for each in outlines])
+        counts = [np.frombuffer(zlib.decompress(each[4:], wbits=-9), np.uint8) for each in outlines]
+        return self._bounds(lengths, np.array(counts, np.int16))
+
+    def _bounds(self, lengths: np.ndarray, counts: np.ndarray) -> Matcher:
+        """Spare most comparisons by two bounds that cannot lose a link.
+
+        An edit changes the length by at most one, and the length and the counts of character pairs
+        together by at most four.
+        """
+
+        def may_match(row: int, others: np.ndarray) -> np.ndarray:
             allowed = (self.max_share * np.maximum(lengths[others], lengths[row])).astype(np.int64)
             surplus = np.abs(lengths[others] - lengths[row])
             near = surplus <= allowed
             changed = np.abs(counts[others[near]] - counts[row]).sum(axis=1)
             near[np.flatnonzero(near)] = changed + surplus[near] <= 4 * allowed[near]
-            distances = [self.distance(texts[row], texts[each]) for each in others[near]]
-            near[np.flatnonzero(near)] = [each is not None for each in distances]
             return near
 
-        return matches
+        return may_match
 
 
 def _sketch(walks: list[RandomWalk], marks: np.ndarray, text: str) -> Sketch:
@@ -293,5 +321,5 @@ def group_by_edit_distance(
     last, even if that row is repeated. An empty table gives no rows.
     """
     source = Addressed(docs)
-    groups = find_groups(source, Similarity(links.sketcher, links.matcher), id_column, text_column)
+    groups = find_groups(source, links.similarity(), id_column, text_column)
     return source.annotate(groups.drop("size"))

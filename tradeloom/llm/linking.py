@@ -11,6 +11,9 @@ be connected, so the groups are those that verifying all such pairs would give.
 
 Both steps work in tiles of bounded size, and a tile returns only links that join two groups. What
 is known of a digest, bucket or group is aggregated first, and returns to its rows by a salted join.
+
+The larger a corpus, the more tiles a node enters by chance. Whole texts are therefore shuffled once
+to be stored, and from there only to the tiles in which their sizes and outlines allow a link.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column
@@ -26,18 +29,33 @@ from tradeloom.llm.components import LINK_SCHEMA, connected_components
 from tradeloom.llm.rows import Addressed
 from tradeloom.llm.scratch import Scratch, keep, temporary_tables
 from tradeloom.llm.text import per_row, whole_text
-from tradeloom.operators.joins import Lookup, attach
+from tradeloom.operators.joins import Lookup, attach, has_hot_key
+from tradeloom.operators.sizing import estimated_bytes, shuffle_partitions
 
 # Each side of a tile holds about so many texts, and fewer if their sizes add up to more than this.
 TILE_TEXTS = 256
 TILE_SIZE = 500_000
 
+# The texts to verify are stored in parts that come from at most about so many bytes of the source.
+_PART_BYTES = 32 << 20
+
 _SKETCH = pa.struct({"size": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())})
 
 Sketch = tuple[int, bytes | None, Sequence[int]]
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class Screen:
+    """A test on short outlines of texts, which all similar texts pass and few others do.
+
+    `matcher(outlines)` works like the matcher of a `Similarity`.
+    """
+
+    outline: Callable[[str], bytes]
+    matcher: Callable[[list[bytes]], Matcher]
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What makes two texts similar.
@@ -45,10 +63,13 @@ class Similarity:
     `sketcher()` gives a function from a text to its size, digest and band keys. Texts with the same
     digest are interchangeable, and one without a digest is similar to nothing. `matcher(texts)`
     gives a function that tells, from the indexes of a text and of others, which are similar to it.
+    Of two similar texts, the smaller has at least `size_ratio` times the size of the larger.
     """
 
     sketcher: Callable[[], Callable[[str], Sketch]]
     matcher: Callable[[list[str]], Matcher]
+    size_ratio: float = 0.0
+    screen: Screen | None = None
 
 
 def find_groups(
@@ -68,30 +89,64 @@ def find_groups(
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         spokes = _spokes(nodes, scratch)
-        involved = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-        places = nodes.join(involved, "node", "left_semi").select("node", "leader.address")
-        texts = scratch.store(source.select(text=text).join(places, "address").drop("address"))
+        partners = scratch.store(spokes.select("hub", "hub_size", "node", "size").distinct())
+        involved = partners.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+        involved = nodes.join(involved, "node", "left_semi")
+        texts = _Texts(source.select(text=text), involved, similarity.screen, scratch)
 
-        links = _verify(_hub_tiles(spokes, scratch), texts, similarity)
+        links = _verify(_hub_tiles(partners, similarity.size_ratio, scratch), texts, similarity)
         stars = connected_components(links, scratch)
         links = _verify(_outsider_tiles(spokes, stars, scratch), texts, similarity)
         stars = connected_components(links.union(stars), scratch)
         return keep(_memberships(sketches, nodes, stars, scratch))
 
 
+class _Texts:
+    """The texts of some nodes and their outlines, stored so that no join shuffles or sorts them."""
+
+    def __init__(self, rows: DataFrame, nodes: DataFrame, screen: Screen | None, scratch: Scratch):
+        self._places = scratch.store(nodes.selectExpr("node", "string(leader.address) AS place"))
+        parts = max(shuffle_partitions(rows), estimated_bytes(rows) // _PART_BYTES)
+        rows, wanted = rows.selectExpr("string(address) AS place", "text"), self._places[["place"]]
+        if Lookup(wanted, ["place"], grows=True).fits_broadcast():
+            rows = rows.join(F.broadcast(wanted), "place").repartition(parts, "place")
+        else:
+            rows = rows.repartition(parts, "place").join(wanted.hint("shuffle_hash"), "place")
+        if screen:
+            rows = rows.withColumn("outline", per_row(lambda: screen.outline, pa.binary())("text"))
+        self._stored = scratch.store_bucketed(rows, "place", parts)
+
+    def add(self, name: str, tiles: DataFrame) -> DataFrame:
+        """Give each node of some tiles its `text` or its `outline`."""
+        placed = tiles.join(self._places, "node").hint("shuffle_hash")
+        return self._stored.select("place", name).join(placed, "place").drop("place")
+
+
 def _beside(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a stored table with one row per key to stored rows, however hot a key is."""
     return attach(rows, Lookup(table, [key], grows=True), is_scan=True)
 
 
 def _spokes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """List the nodes of every shared bucket beside its hub, with their share of a tile."""
-    load = F.greatest(F.col("size") / TILE_SIZE, F.lit(1 / TILE_TEXTS))
-    load = F.least(load, F.lit(1.0)).alias("load")
-    entries = nodes.select("node", load, F.explode("bands").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    hubs = scratch.store(hubs.where("nodes > 1"))
-    return scratch.store(_beside(entries, hubs, "bucket").where("node != hub"))
+    """List the nodes of every shared bucket beside its hub, with the sizes of both.
+
+    Most buckets hold one node, so aggregating them first would only add a shuffle. It is done just
+    for the few that are too large to be gathered in a task.
+    """
+    entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    is_hot, in_bucket = has_hot_key(entries, ["bucket"]), Window.partitionBy("bucket")
+    totals = {"first": F.min(F.struct("node", "size")), "nodes": F.count("*")}
+    usual, hot = entries.where(~is_hot), entries.where(is_hot)
+    usual = usual.withColumns({name: total.over(in_bucket) for name, total in totals.items()})
+    hubs = hot.groupBy("bucket").agg(*(total.alias(name) for name, total in totals.items()))
+    spokes = usual.unionByName(hot.join(F.broadcast(hubs), "bucket"))
+    spokes = spokes.withColumns({"hub": F.col("first.node"), "hub_size": F.col("first.size")})
+    return scratch.store(spokes.where("node != hub").drop("first"))
+
+
+def _load() -> Column:
+    """Give a node's share of one side of a tile."""
+    return F.least(F.greatest(F.col("size") / TILE_SIZE, F.lit(1 / TILE_TEXTS)), F.lit(1.0))
 
 
 def _slice_of(slices: Column) -> Column:
@@ -105,10 +160,12 @@ def _placed(tile: Sequence[Column], group: Column, asks: Column, answers: Column
     return [F.col("node"), *(value.alias(name) for name, value in named.items())]
 
 
-def _hub_tiles(spokes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Cut each hub's partners, from all its buckets, into slices, and add the hub to each."""
-    partners = scratch.store(spokes.select("hub", "node", "load").distinct())
-    hubs = scratch.store(partners.groupBy("hub").agg(F.ceil(F.sum("load")).alias("slices")))
+def _hub_tiles(partners: DataFrame, size_ratio: float, scratch: Scratch) -> DataFrame:
+    """Cut each hub's partners of a fitting size into slices, and add the hub to each."""
+    # The margin of one keeps rounding from losing a pair at the very ratio.
+    sizes = ("size", "hub_size")
+    partners = partners.where(F.least(*sizes) + 1 >= size_ratio * F.greatest(*sizes))
+    hubs = scratch.store(partners.groupBy("hub").agg(F.ceil(F.sum(_load())).alias("slices")))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     members = _beside(partners, hubs, "hub").withColumn("slice", _slice_of(F.col("slices")))
     members = members.select("hub", "node", "slice").union(hubs.select("hub", "hub", every_slice))
@@ -127,7 +184,7 @@ def _outsider_tiles(spokes: DataFrame, stars: DataFrame, scratch: Scratch) -> Da
     Buckets with the same outsiders and the same largest group make one case, so that a pair which
     shares many bands is seldom compared twice.
     """
-    members = _with_group(spokes.where("nodes > 2").select("bucket", "node", "load"), stars)
+    members = _with_group(spokes.where("nodes > 2").select("bucket", "node", "size"), stars)
     members = scratch.store(members)
     roll = F.bit_xor(F.xxhash64("node")).alias("roll")
     groups = members.groupBy("bucket", "group").agg(F.count("*").alias("nodes"), roll)
@@ -144,8 +201,8 @@ def _outsider_tiles(spokes: DataFrame, stars: DataFrame, scratch: Scratch) -> Da
 
     is_outsider = F.col("group") != F.col("case.inside")
     cases = members.groupBy("case").agg(
-        F.ceil(F.sum(F.when(is_outsider, F.col("load")))).alias("outer"),
-        F.ceil(F.sum(F.when(~is_outsider, F.col("load")))).alias("inner"),
+        F.ceil(F.sum(F.when(is_outsider, _load()))).alias("outer"),
+        F.ceil(F.sum(F.when(~is_outsider, _load()))).alias("inner"),
     )
     outer, inner, own, met = map(F.col, ("outer", "inner", "own", "met"))
     own_slice = F.when(is_outsider, _slice_of(outer)).otherwise(outer + _slice_of(inner))
@@ -156,7 +213,26 @@ def _outsider_tiles(spokes: DataFrame, stars: DataFrame, scratch: Scratch) -> Da
     return members.select(_placed(tile, F.col("group"), own <= met, own >= met))
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _screened(tiles: DataFrame, texts: _Texts, screen: Screen) -> DataFrame:
+    """Keep in each tile the nodes whose outlines allow a link to another group there."""
+
+    def hopeful_in(tile: pa.Table) -> pa.Table:
+        may_match = screen.matcher(tile["outline"].to_pylist())
+        group, answers = tile["group"].to_numpy(), tile["answers"].to_numpy().copy()
+        is_hopeful = np.zeros(len(tile), bool)
+        for row in np.flatnonzero(tile["asks"].to_numpy()):
+            answers[row] = False
+            others = np.flatnonzero(answers & (group != group[row]))
+            if is_hopeful[row]:
+                others = others[~is_hopeful[others]]
+            if len(others) and len(others := others[may_match(row, others)]):
+                is_hopeful[row] = is_hopeful[others] = True
+        return tile.drop_columns("outline").filter(is_hopeful)
+
+    return texts.add("outline", tiles).groupBy("tile").applyInArrow(hopeful_in, tiles.schema)
+
+
+def _verify(tiles: DataFrame, texts: _Texts, similarity: Similarity) -> DataFrame:
     """Compare texts tile by tile, skipping those that are in one group by then."""
 
     def links_in(tile: pa.Table) -> pa.Table:
@@ -172,7 +248,9 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
                 group[np.isin(group, joined)] = group[row]
         return pa.table([*np.array(links, np.int64).reshape(-1, 2).T], names=["node", "other"])
 
-    return tiles.join(texts, "node").groupBy("tile").applyInArrow(links_in, LINK_SCHEMA)
+    if similarity.screen:
+        tiles = _screened(tiles, texts, similarity.screen)
+    return texts.add("text", tiles).groupBy("tile").applyInArrow(links_in, LINK_SCHEMA)
 
 
 def _memberships(

@@ -89,7 +89,9 @@ class MinMaxHashing:
 
     def similarity(self) -> Similarity:
         """Describe this measure to `linking`."""
-        return Similarity(lambda: partial(self.sketch, self.permutations()), self.matcher)
+        return Similarity(
+            lambda: partial(self.sketch, self.permutations()), self.matcher, self.threshold
+        )
 
 
 def signature(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:

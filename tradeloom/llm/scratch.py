@@ -31,8 +31,9 @@ class Scratch:
         """Store a DataFrame so that it can be grouped or joined by `key` without a shuffle."""
         name = f"scratch_{uuid.uuid4().hex}"
         buckets = min(buckets, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        writer = df.write.bucketBy(buckets, key)
-        writer.saveAsTable(name, "parquet", path=join_path(self.folder, name), compression="zstd")
+        writer, path = df.write.bucketBy(buckets, key), join_path(self.folder, name)
+        with session_settings(self.spark, _FREE_SHUFFLES):
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
         try:
             return self.spark.table(name)
         finally:

@@ -78,6 +78,11 @@ def attach(rows: DataFrame, *lookups: Lookup, is_scan: bool = False) -> DataFram
     return joined if POSITION in rows.columns else joined.drop(POSITION)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Give a test for the few keys whose rows would fill half a task or more."""
+    return _pieces(rows, keys) > 1
+
+
 def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Give the number of pieces to cut a key's rows into: 1, unless it would fill half a task.
 
