@@ -221,6 +221,17 @@ def test_cleaning_reports_gaps_and_exports_the_fact(spark, awkward, warehouse, c
     assert f"{before} before filling, {filled['stock_price'].null_count} after" in caplog.text
 
 
+def test_a_daily_run_compresses_a_large_fact(spark, awkward, warehouse, monkeypatch):
+    monkeypatch.setattr("tradeloom.operators.sizing.SINGLE_TASK_BYTES", 0)
+    daily.daily_warehouse_run(spark, awkward, warehouse.root)
+    export = warehouse.csv_path("cleaned_trades")
+    assert {part.suffix for part in Path(export).glob("part-*")} == {".gz"}
+    exported = read_csv(spark, export, CLEANED_FACT)
+    assert_matches_sql(exported, cleaning_sql.CLEAN_AND_INTEGRATE_TRADES, awkward)
+    parts = Path(warehouse.path("final_stocks")).glob("part-*")
+    assert {part.suffixes[-2] for part in parts} == {".zstd"}
+
+
 def test_reports_from_the_encoded_fact_show_labels(spark, awkward, warehouse):
     prepare_dashboard_reports(spark, awkward, warehouse.root)
     assert_tables_match(warehouse, REPORT_TABLES, awkward)

@@ -58,7 +58,7 @@ def clean_and_integrate_trades(
     """Price and label every trade, and load the result as `cleaned_trades`, also as CSV."""
     store = Warehouse(spark, warehouse)
     stored = store_cleaned_trades(Inputs(spark, input_dir), store)
-    store.export_csv(CLEANED_TRADES, stored)
+    store.export_fact(CLEANED_TRADES, stored)
     return stored
 
 

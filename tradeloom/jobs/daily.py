@@ -74,7 +74,7 @@ def daily_warehouse_run(
     summaries = cache(lambda: stored_summaries(fact()))
 
     def clean() -> None:
-        store.export_csv(CLEANED_TRADES, store_cleaned_trades(inputs, store, ids().rows))
+        store.export_fact(CLEANED_TRADES, store_cleaned_trades(inputs, store, ids().rows))
 
     def lookups() -> None:
         encoding.replace_lookup_tables(_codebook(run), store)

@@ -17,10 +17,10 @@ from tradeloom.jobs import encoding, models
 from tradeloom.jobs.encoding import codebook_of
 from tradeloom.jobs.runs import Run
 from tradeloom.operators.encoding import fit_sorted
-from tradeloom.operators.joins import Lookup
+from tradeloom.operators.packing import pack_integers
 from tradeloom.operators.ranking import sort_with_repeats
 from tradeloom.operators.reshape import align_schema, literal_table, union_by_name
-from tradeloom.operators.salting import with_position
+from tradeloom.operators.salting import POSITION, with_position
 from tradeloom.plans import codes
 from tradeloom.plans.facts import observed_labels
 from tradeloom.session import run_together
@@ -282,21 +282,15 @@ def merge_sides(batch: DataFrame, streamed: DataFrame) -> DataFrame:
 
 
 def encode_and_merge(batch: DataFrame, streamed: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Encode a stored batch and merge it with stored, encoded stream rows, in the order of ids.
+    """Encode a stored batch and merge it with stored, encoded stream rows, in the order of ids."""
+    encoded = codes.encode_trades(with_position(batch), codebook)
+    return _in_id_order(merge_sides(encoded, with_position(streamed)))
 
-    A sort reads its input twice. So where the codebook is broadcast, which keeps the ranges, the
-    batch is encoded only after the shuffle, and stream rows pass through under other column names.
-    """
-    batch, streamed = with_position(batch), with_position(streamed)
-    if not Lookup(codebook, ["column_name", "original_value"]).fits_broadcast():
-        merged = merge_sides(codes.encode_trades(batch, codebook), streamed)
-        return sort_with_repeats(merged, "transaction_id")
-    aside = {name: f"{name}_code" for name in (*codes.LABELS, *codes.FLAGS, *codes.DAY_INDICATORS)}
-    merged = merge_sides(batch, streamed.withColumnsRenamed(aside))
-    encoded = codes.encode_trades(sort_with_repeats(merged, "transaction_id"), codebook)
-    encoded = encoded.withColumns({name: F.coalesce(code, name) for name, code in aside.items()})
-    columns = [*encoded.drop("origin", *aside.values()).columns, "origin"]
-    return encoded.select(columns).sortWithinPartitions("transaction_id")
+
+def _in_id_order(merged: DataFrame) -> DataFrame:
+    """Sort encoded rows that carry their position, with their codes packed during the shuffle."""
+    packed, unpack = pack_integers(merged, without=["transaction_id", POSITION])
+    return unpack(sort_with_repeats(packed, "transaction_id"))
 
 
 def _topic(

@@ -16,6 +16,9 @@ _CSV_DIALECT = {
 # noncharacter) as the null marker lets a quoted empty field stay the empty string.
 _NO_NULL_MARKER = chr(0xFFFF)
 
+# Higher levels take much longer on rows of numbers, and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 _JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -44,9 +47,9 @@ def read_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *, gzip: bool = False) -> None:
     """Write a new folder of CSV files with headers, keeping padding, commas and quotes."""
-    df.write.csv(path, **_CSV_DIALECT)
+    df.write.options(**(_GZIP if gzip else {})).csv(path, **_CSV_DIALECT)
 
 
 def read_json(

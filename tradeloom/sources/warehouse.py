@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tradeloom.errors import MissingTableError, VerificationError
 from tradeloom.operators.joins import Lookup, attach, except_keys
 from tradeloom.operators.reshape import literal_table, require_columns
+from tradeloom.operators.sizing import is_tiny
 from tradeloom.session import run_together
 from tradeloom.sources.files import append_parquet, write_csv, write_json
 from tradeloom.sources.storage import (
@@ -106,7 +107,7 @@ class Warehouse:
         target = self.path(name)
         with self._staging() as staging:
             new = join_path(staging, "new")
-            df.write.parquet(new, partitionBy=partition_by)
+            df.write.parquet(new, partitionBy=partition_by, compression="zstd")
             if partition_by and not _data_in(self.spark, new):
                 # Spark writes no file for an empty partitioned table, which would lose its schema.
                 nothing = literal_table(self.spark, [], df.drop(partition_by).schema)
@@ -188,6 +189,13 @@ class Warehouse:
         """Replace a CSV export and return its folder."""
         return self._export(name, self.csv_path(name), partial(write_csv, df))
 
+    def export_fact(self, name: str, df: DataFrame) -> str:
+        """Replace the CSV export of a stored fact, as `*.csv.gz` files unless the fact is tiny.
+
+        Plain CSV takes about five times the space of the table itself.
+        """
+        return self._export(name, self.csv_path(name), partial(write_csv, df, gzip=not is_tiny(df)))
+
     def export_json(self, name: str, df: DataFrame) -> str:
         """Replace a JSON export and return its folder."""
         return self._export(name, self.json_path(name), partial(write_json, df))
