@@ -1,5 +1,6 @@
 """Topics and consumers: what counts as a record, and that restarts change nothing."""
 
+import gzip
 import json
 import math
 import os
@@ -15,6 +16,7 @@ from tradeloom.errors import EmptyStreamError, MissingTableError
 from tradeloom.jobs import streams, streams_sql
 from tradeloom.jobs.encoding import encode_trades, first_seen_codebook, read_with_codebook
 from tradeloom.schemas import CLEANED_FACT, TRADES
+from tradeloom.sources.files import read_csv
 from tradeloom.sources.inputs import Inputs
 from tradeloom.streaming.records import parse_records, to_payloads
 from tradeloom.streaming.sinks import append_stream
@@ -160,6 +162,17 @@ def test_merge_needs_the_stored_batch_and_exports_in_id_order(spark, awkward, wa
     assert ids == [key for (key,) in rows(merged.select("transaction_id"))]
 
 
+def test_a_large_merge_is_exported_compressed_in_id_order(spark, awkward, warehouse, monkeypatch):
+    encode_trades(spark, awkward, warehouse.root)
+    monkeypatch.setattr("tradeloom.operators.sizing.SINGLE_TASK_BYTES", 0)
+    merged = streams.consume_and_merge_stream(spark, awkward, warehouse.root)
+    export = warehouse.csv_path("final_stocks")
+    parts = [gzip.decompress(part.read_bytes()) for part in sorted(Path(export).glob("part-*"))]
+    ids = [int(line.split(b",")[0]) for part in parts for line in part.splitlines()[1:]]
+    assert ids == [key for (key,) in rows(merged.select("transaction_id"))]
+    assert rows(read_csv(spark, export, merged.schema)) == rows(merged)
+
+
 def test_the_wide_stream_needs_stored_lookups(spark, awkward, warehouse):
     with pytest.raises(MissingTableError, match="first_seen_codebook"):
         streams.materialize_wide_stream(spark, awkward, warehouse.root)

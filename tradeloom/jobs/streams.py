@@ -133,11 +133,10 @@ def consume_and_merge_stream(
     batch, codebook = encoding.current_encoded_trades(store)
     streamed = consume_trades(_topic(inputs, topic), codebook, Run(store, run_id).work)
     merged = merge_sides(batch, streamed)
-    positioned = merge_sides(with_position(batch), with_position(streamed))
-    in_id_order = sort_with_repeats(positioned, "transaction_id")
+    in_id_order = _in_id_order(merge_sides(with_position(batch), with_position(streamed)))
     writes = [
         partial(encoding.store_with_codebook, store, FINAL_STOCKS, merged, codebook),
-        partial(store.export_csv, FINAL_STOCKS, in_id_order),
+        partial(store.export_fact, FINAL_STOCKS, in_id_order),
     ]
     return run_together(spark, writes)[0]
 
