@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, plan_of, rows, tuples
 from tradeloom.cli import jobs_in
-from tradeloom.jobs import analyst, analyst_sql, questions, serving
+from tradeloom.jobs import analyst, analyst_sql, questions, serving, serving_sql
 from tradeloom.jobs.analytics import run_trade_analytics
 from tradeloom.jobs.dashboard import prepare_dashboard_reports
 from tradeloom.sources.warehouse import Warehouse
@@ -97,3 +97,11 @@ def test_recent_trades_are_cut_between_copies(spark, table, warehouse):
     )
     recent = serving.recent_trades(spark, NO_INPUTS, warehouse.root, count=3)
     assert tuples(recent) == [(2, 5, "z"), (1, 5, "a"), (1, 5, "b")]
+
+
+def test_recent_trades_compress_the_export_of_their_load(spark, awkward, warehouse, monkeypatch):
+    monkeypatch.setattr("tradeloom.operators.sizing.SINGLE_TASK_BYTES", 0)
+    monkeypatch.setattr("tradeloom.sources.warehouse.scratch_folder", lambda _: warehouse.root)
+    assert_matches_sql(serving.recent_trades(spark, awkward), serving_sql.RECENT_TRADES, awkward)
+    parts = Path(warehouse.csv_path("final_stocks")).glob("part-*")
+    assert {part.suffix for part in parts} == {".gz"}
