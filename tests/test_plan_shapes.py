@@ -72,3 +72,10 @@ def test_filters_and_pruning_reach_the_scan_through_a_salted_join(spark, sample)
     assert "_salt" in plan
     assert re.search(r"PushedFilters: .*GreaterThan\(quantity,500\)", plan)
     assert not re.search("ReadSchema: .*trade_date", plan)
+
+
+def test_trades_are_not_sorted_to_meet_more_customers_than_can_be_broadcast(spark, awkward):
+    session = isolated_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(cleaned_fact(Inputs(session, awkward), ["customer_account_type", "quantity"]))
+    assert "ShuffledHashJoin LeftOuter BuildRight" in plan
+    assert "SortMergeJoin" not in plan

@@ -7,6 +7,7 @@ from tests.support import plan_of, rows, tuples
 from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach
 from tradeloom.operators.ranking import sort_with_repeats
 from tradeloom.operators.salting import with_position
+from tradeloom.operators.sizing import estimated_bytes
 from tradeloom.session import isolated_session, session_settings
 from tradeloom.sources.storage import materialize
 
@@ -46,6 +47,15 @@ def test_lookup_spreads_a_hot_key_and_equals_a_plain_join(cluster, hot_key):
     assert largest_share(salted) < 0.16
 
 
+def test_a_hashed_lookup_is_cut_into_parts_of_bounded_size(cluster, monkeypatch):
+    facts, names = skewed(cluster, None), cluster.range(4000).selectExpr("id AS key", "id AS name")
+    monkeypatch.setattr("tradeloom.operators.joins.HASHED_PART_BYTES", estimated_bytes(names) / 40)
+    joined = attach(facts, Lookup(names, ["key"], hashed=True))
+    assert plan_of(joined, "simple").count("Exchange") == 2
+    assert joined.rdd.getNumPartitions() == 40
+    assert rows(joined) == rows(facts.join(names, "key", "left"))
+
+
 def test_only_a_table_within_its_limit_is_broadcast(spark):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert Lookup(spark.range(100), ["id"]).fits_broadcast()
@@ -61,6 +71,13 @@ def test_sort_cuts_ranges_between_copies(spark):
     assert largest_share(ordered) < 0.22
 
 
+def test_more_rows_are_sorted_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr("tradeloom.operators.ranking.ROWS_PER_RANGE", ROWS // 40)
+    ordered = sort_with_repeats(with_position(skewed(spark, 2500)), "key")
+    assert tuples(ordered) == rows(skewed(spark, 2500))
+    assert largest_share(ordered) < 0.05
+
+
 def test_positions_spread_copies_that_share_a_partition(cluster):
     facts = with_position(skewed(cluster, 7).coalesce(1))
     names = cluster.range(4000).selectExpr("id AS key", "id AS name")

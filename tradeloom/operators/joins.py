@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 # Spark's size estimates start from compressed files. Rows take about this many times more memory.
 FILE_EXPANSION = 4
 
+# A task's part of a hashed lookup comes from at most about so many bytes of files.
+HASHED_PART_BYTES = 8 << 20
+
 # Hot keys are sought in this share of the rows. They decide only where rows go, never which.
 HOT_KEY_PROBE = 0.02
 
@@ -41,12 +44,17 @@ class Lookup:
     own threshold. Others, such as a calendar, have few keys to shuffle on and are broadcast up to
     `spark.tradeloom.broadcastLimitBytes`. `measured_bytes` takes the place of Spark's estimate,
     which cannot tell how much of a table a filter leaves.
+
+    If a `hashed` table is too large to broadcast, each task holds a bounded part of it in memory.
+    The rows then stream past it, instead of being sorted and spilled. Its size must be known from
+    its files, so it should not be the result of a join.
     """
 
     table: DataFrame
     keys: Sequence[str]
     grows: bool = False
     measured_bytes: int | None = None
+    hashed: bool = False
 
     def fits_broadcast(self) -> bool:
         """Check the table's size against its limit."""
@@ -110,7 +118,13 @@ def _salted_join(rows: DataFrame, lookup: Lookup, pieces: Column) -> DataFrame:
     table = lookup.table.withColumns(same_types)
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     salted = rows.withColumn("_salt", (salt_of(rows) % pieces).cast("int"))
-    return salted.join(table, [*lookup.keys, "_salt"], "left").drop("_salt")
+    keys = [*lookup.keys, "_salt"]
+    if lookup.hashed:
+        parts = ceil(estimated_bytes(lookup.table) / HASHED_PART_BYTES)
+        if parts > shuffle_partitions(rows):
+            salted, table = salted.repartition(parts, *keys), table.repartition(parts, *keys)
+        table = table.hint("shuffle_hash")
+    return salted.join(table, keys, "left").drop("_salt")
 
 
 def except_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

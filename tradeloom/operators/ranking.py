@@ -5,6 +5,7 @@ and text is ordered by Unicode code point.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tradeloom.operators.salting import POSITION, salt_of
 from tradeloom.operators.sizing import is_tiny, shuffle_partitions
 from tradeloom.sources.storage import materialize
 
+# A sorted range holds at most about so many rows, which a task can sort without spilling them.
+ROWS_PER_RANGE = 1_000_000
+
 
 def _ordering(key: str) -> Column:
     if key.startswith("-"):
@@ -31,11 +35,13 @@ def sort_with_repeats(df: DataFrame, *keys: str) -> DataFrame:
     """Sort by keys of which one value may fill much of the table.
 
     Equal keys are ordered by a salt, so ranges can be cut between them. The number of ranges is
-    fixed, because copies compress so well that adaptive execution would merge theirs again.
+    fixed, because copies compress so well that adaptive execution would merge theirs again. It
+    grows with the rows, and counting them is a further read, so `df` should be stored.
     """
     order = [_ordering(key) for key in keys]
+    tasks = max(shuffle_partitions(df), ceil(df.count() / ROWS_PER_RANGE))
     salted = df.withColumn(POSITION, salt_of(df))
-    ranges = salted.repartitionByRange(shuffle_partitions(df), *order, POSITION)
+    ranges = salted.repartitionByRange(tasks, *order, POSITION)
     return ranges.drop(POSITION).sortWithinPartitions(*order)
 
 

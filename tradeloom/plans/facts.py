@@ -117,7 +117,7 @@ def dimension_lookups(inputs: Inputs, columns: Collection[str]) -> list[Lookup]:
     lookups = []
     if wanted := _attributes(columns, schemas.DIM_CUSTOMER.names, "customer_id"):
         table = _project(inputs.customers, {"customer_id": "customer_id", **wanted})
-        lookups.append(Lookup(table, ["customer_id"], grows=True))
+        lookups.append(Lookup(table, ["customer_id"], grows=True, hashed=True))
     if wanted := _attributes(columns, schemas.DIM_STOCK.names, "stock_ticker"):
         table = _project(inputs.stocks, {"stock_ticker": "stock_ticker", **wanted})
         lookups.append(Lookup(table, ["stock_ticker"]))
