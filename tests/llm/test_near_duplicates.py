@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     with_words_changed,
     words_of,
 )
+from tests.support import plan_of, rows
 from tradeloom.llm import linking
 from tradeloom.llm.near_duplicates import (
     MinMaxHashing,
@@ -113,6 +114,15 @@ def test_hot_groups_come_out_right_when_nothing_is_small_enough_to_broadcast(spa
     assert_equals_brute_force(found, 2)
 
 
+def test_kept_texts_are_not_shuffled_when_their_addresses_are_too_many_to_send(spark, documents):
+    (path,) = documents([(n, prose(n // 2, 40)) for n in range(150)]).inputFiles()
+    session = isolated_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"})
+    docs = session.read.parquet(path)
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows(kept) == rows(docs.where("doc_id % 2 = 0"))
+
+
 def test_signatures_estimate_the_similarity_without_bias():
     shared, only_a, only_b = np.random.default_rng(0).integers(
         1 << 63, size=(3, 40), dtype=np.uint64

@@ -11,6 +11,7 @@ from tests.support import plan_of, rows
 from tradeloom.llm import components
 from tradeloom.llm.rows import Addressed, with_total_before
 from tradeloom.llm.scratch import Scratch, temporary_tables
+from tradeloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tradeloom.session import isolated_session
 from tradeloom.sources.storage import exists, shared_folder
 
@@ -27,6 +28,19 @@ def test_rows_that_share_a_place_in_a_file_still_get_addresses_of_their_own(odd_
     assert Addressed(doubled).select().distinct().count() == 2 * odd_docs.count()
 
 
+@pytest.mark.parametrize("limit", [1 << 20, -1], ids=["broadcast", "shuffled"])
+def test_picked_rows_come_once_from_every_file_and_place_in_a_mask(spark, limit):
+    limits = {BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    numbers = isolated_session(spark, limits).range(600, numPartitions=3)
+    source = Addressed(numbers.selectExpr("id AS mask", "-id AS file", "string(NULL) AS address"))
+    chosen = source.select(number=F.col("mask")).where("number % 3 = 0")
+    picked = source.pick(chosen.union(chosen))
+    assert ("BroadcastExchange" in plan_of(picked)) == (limit > 0)
+    assert picked.columns == ["mask", "file", "address"]
+    assert rows(picked) == [(n, -n, None) for n in range(0, 600, 3)]
+    assert rows(source.pick(chosen.where("number < 0"))) == []
+
+
 def test_running_totals_cross_the_ranges_of_a_hot_group(spark):
     session = isolated_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbers = session.range(900).selectExpr("IF(id % 9 = 0, 'rare', NULL) AS kind", "id")

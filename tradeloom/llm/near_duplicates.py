@@ -149,4 +149,4 @@ def drop_near_duplicates(
     """Return, unchanged, the rows that `group_near_duplicates` keeps."""
     source = Addressed(docs)
     groups = find_groups(source, hashing.similarity(), id_column, text_column)
-    return source.annotate(groups.where("kept").select("address"))
+    return source.pick(groups.where("kept"))

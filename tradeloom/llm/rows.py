@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import column
 from tradeloom.llm.scratch import Scratch, keep
+from tradeloom.operators.joins import broadcast_limit
+
+# A mask has a bit for each of so many neighbouring rows, and takes about so many bytes in a join.
+_MASK_ROWS = 64
+_MASK_BYTES = 96
 
 
 class Carried:
@@ -52,6 +57,24 @@ class Addressed:
         rows = self._rows.select(self._address, *carried.hidden())
         return rows.join(findings, "address").select(*carried.restored(), *added)
 
+    def pick(self, chosen: DataFrame) -> DataFrame:
+        """Return, unchanged and once each, the rows whose `address` is among the chosen.
+
+        The choice travels to the rows as one bit for each, so they are filtered where they are
+        read. They are shuffled only if even these masks exceed the broadcast limit.
+        """
+        row = F.col("address.row")
+        stretch = {"file": F.col("address.file"), "stretch": quotient(row, _MASK_ROWS)}
+        place = (row % _MASK_ROWS).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        masks = keep(chosen.withColumns(stretch).groupBy(*stretch).agg(F.bit_or(bit).alias("mask")))
+        if masks.count() * _MASK_BYTES <= broadcast_limit(masks.sparkSession):
+            masks = F.broadcast(masks)
+        carried = Carried(self._rows)
+        rows = self._rows.select(self._address, *carried.hidden()).withColumns(stretch)
+        picked = rows.join(masks, [*stretch]).where(F.bit_get("mask", place) == 1)
+        return picked.select(*carried.restored())
+
 
 def _is_parquet_scan(df: DataFrame) -> bool:
     plan = df._jdf.queryExecution().analyzed()
